@@ -1,0 +1,49 @@
+"""A snapshot is a folder holding each table as ``<name>.parquet``. The named queries run on one.
+
+A snapshot is never changed: a query that runs a job does so in a trial lake that starts from it.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tradelake.runs import Run
+from tradelake.schema import LANDING_FILES, LANDING_LINES, Table
+from tradelake.sources.lake import Lake
+from tradelake.sources.landing import LandingArchive
+from tradelake.sources.scratch import scratch_folder
+
+# The dates that the named queries use unless told otherwise: the run that is due, the first batch that
+# is still waiting, and the span of the batches already in the book.
+DUE_RUN = Run.on_schedule(date(2026, 8, 14))
+TODAY = DUE_RUN.today
+FIRST_WAITING_BATCH = date(2026, 8, 1)
+FIRST_BOOKED_BATCH = date(2024, 8, 1)
+LAST_BOOKED_BATCH = date(2026, 7, 31)
+
+
+def table_path(snapshot: str, table: Table) -> str:
+    return f"{snapshot}/{table.name}.parquet"
+
+
+def read_table(spark: SparkSession, snapshot: str, table: Table) -> DataFrame:
+    return spark.read.schema(table.ddl).parquet(table_path(snapshot, table))
+
+
+def read_tables(spark: SparkSession, snapshot: str, *tables: Table) -> list[DataFrame]:
+    return [read_table(spark, snapshot, table) for table in tables]
+
+
+def archived_landing(spark: SparkSession, snapshot: str) -> LandingArchive:
+    return LandingArchive(*read_tables(spark, snapshot, LANDING_FILES, LANDING_LINES))
+
+
+def trial_lake(spark: SparkSession, snapshot: str, *tables: Table) -> Lake:
+    """A new lake in scratch space whose given tables start as the snapshot's, without copying them."""
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    with lake.transaction():
+        for table in tables:
+            lake.adopt(table, table_path(snapshot, table))
+    return lake
