@@ -9,8 +9,8 @@ from tradelake.schema import NOTIONAL_TYPE, TOTAL_TYPE
 
 
 def total_of(notional: Column) -> Column:
-    """The exact sum as a 38-digit decimal, 0 if there is nothing to add. Summing adds ten digits."""
-    return F.coalesce(F.sum(notional.cast("decimal(28,2)")), F.lit(0).cast(TOTAL_TYPE))
+    """The exact sum as a 38-digit decimal, 0 if there is nothing to add."""
+    return F.coalesce(F.sum(notional.cast(TOTAL_TYPE)), F.lit(0).cast(TOTAL_TYPE))
 
 
 def to_cents(notional: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.runs import Run, window_days
@@ -21,6 +21,11 @@ def each_day(first: date, last: date) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
+def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
+    """One row per day, for reports that also list the days on which nothing happened."""
+    return spark.range(1, numPartitions=1).select(each_day(first, last).alias(name))
+
+
 def in_arrival_window(*runs: Run) -> Column:
     """Whether ``etl_date`` lies in the window of one of the runs. It prunes tables partitioned by that date."""
     return F.col("etl_date").isin(window_days(runs))

@@ -17,21 +17,13 @@ def highest_well_dated(staged: DataFrame, *tie_break: Column) -> DataFrame:
     return first_per_key(staged.where(is_well_dated()), ["trade_id"], [F.desc("version"), *tie_break])
 
 
-def with_book_version(trades: DataFrame, book: DataFrame) -> DataFrame:
-    """Add ``book_version``, null for a trade that the book lacks, to rows that are few per trade.
+def winners(staged: DataFrame, book: DataFrame, *tie_break: Column) -> DataFrame:
+    """The records that enter the book. An equal version replaces the stored one; a lower one does not.
 
-    An outer join could never broadcast ``trades``. Narrowing the book with a semi-join first lets Spark
-    do so when it finds a batch small, and the book is then not shuffled at all.
+    The book is only ever the probing side of a join, so for a small batch it is scanned but not shuffled.
     """
-    versions = book.select("trade_id", F.col("version").alias("book_version"))
-    return trades.join(versions.join(trades.select("trade_id"), "trade_id", "left_semi"), "trade_id", "left")
-
-
-def winners(staged: DataFrame, book: DataFrame, *tie_break: Column) -> DataFrame:
-    """The records that enter the book. An equal version replaces the stored one; a lower one does not."""
-    candidates = with_book_version(highest_well_dated(staged, *tie_break), book)
-    is_not_older = F.col("book_version").isNull() | (F.col("version") >= F.col("book_version"))
-    return candidates.where(is_not_older).drop("book_version")
+    ahead = book.join(_offers(staged), F.expr("trade_id = offered_id AND version > offered_version"), "left_semi")
+    return highest_well_dated(staged, *tie_break).join(ahead.select("trade_id"), "trade_id", "left_anti")
 
 
 def expiries(book: DataFrame, today: date) -> DataFrame:
@@ -42,6 +34,11 @@ def expiries(book: DataFrame, today: date) -> DataFrame:
 def book_changes(staged: DataFrame, book: DataFrame, today: date, *tie_break: Column) -> DataFrame:
     """The rows to upsert into the book: the winners among stamped records, and other rows that expire."""
     accepted = winners(staged, book, *tie_break).withColumn("trade_status", status_on(today))
-    offers = staged.where(is_well_dated()).groupBy(F.col("trade_id").alias("offered_id")).agg(F.max("version").alias("offered"))
-    is_replaced = (F.col("trade_id") == F.col("offered_id")) & (F.col("version") <= F.col("offered"))
-    return accepted.select(*VALID.columns).unionByName(expiries(book, today).join(offers, is_replaced, "left_anti"))
+    is_replaced = F.expr("trade_id = offered_id AND version <= offered_version")
+    expired = expiries(book, today).join(_offers(staged), is_replaced, "left_anti")
+    return accepted.select(*VALID.columns).unionByName(expired)
+
+
+def _offers(staged: DataFrame) -> DataFrame:
+    by_trade = staged.where(is_well_dated()).groupBy(F.col("trade_id").alias("offered_id"))
+    return by_trade.agg(F.max("version").alias("offered_version"))

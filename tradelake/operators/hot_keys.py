@@ -7,22 +7,21 @@ aggregate on the same key.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A hot key is spread over this many slices. Other keys only pay for the slices that they occupy.
-SALTS = 4096
+# Hot keys are found by counting rows in this many hash buckets, which also bounds what is broadcast.
+KEY_BUCKETS = 65_536
+# A bucket with fewer rows than this is never worth splitting.
+MIN_SLICE_ROWS = 20_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def salt_of(column: str) -> Column:
-    """A row's slice within its key. It is a hash, not a random draw, so a retried task repeats it."""
-    return F.pmod(F.xxhash64(column), F.lit(SALTS))
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of every key, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every task before the shuffle too, so a hot key arrives already thinned.
@@ -36,33 +35,51 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "rank_in_key").drop("rank_in_key")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table of any size, copying each table row only to the slices that ask for it."""
-    salted = rows.withColumn("salt", salt_of(spread_by))
-    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash buckets that hold over twice their share of the rows, and how many ``slices`` each needs.
 
+    This costs one scan of the key columns and next to no shuffle, however many keys there are.
+    """
+    sizes = rows.groupBy(_bucket_of(keys).alias("key_bucket")).count().where(F.col("count") > MIN_SLICE_ROWS)
+    slice_rows = F.greatest(F.sum("count") * 2 / KEY_BUCKETS, F.lit(MIN_SLICE_ROWS))
+    return (
+        sizes.agg(F.collect_list(F.struct("key_bucket", "count")).alias("sizes"), slice_rows.alias("slice_rows"))
+        .select(F.inline("sizes"), "slice_rows")
+        .selectExpr("key_bucket", "ceil(count / slice_rows) AS slices")
+        .where("slices > 1")
+    )
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Join rows to a table that is usually small: broadcast if measuring confirms that, salted if not."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= BROADCAST_LIMIT_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, spread_by, how)
 
+def with_slices(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Add ``slices`` from ``crowded_buckets``: null for an ordinary key. At most ``KEY_BUCKETS`` rows are broadcast."""
+    return rows.join(F.broadcast(crowded), _bucket_of(keys) == F.col("key_bucket"), "left").drop("key_bucket")
 
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    **totals: tuple[Callable[[Column], Column], Column],
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Give every row totals over its group, as ``name=(F.sum, value)``, ``F.min`` or ``F.max``.
+    """Join rows with hot keys to a table of any size that has few rows per key.
 
-    Each slice is reduced first, so no window sees more than ``SALTS`` rows. Keys must not be null.
+    A hot key's rows are spread by a hash of ``spread_by``, so a retried task repeats the choice, and its
+    table rows are copied to every slice. Ordinary keys are not copied.
     """
-    salted = rows.withColumn("salt", salt_of(spread_by))
-    slices = salted.groupBy(*keys, "salt").agg(*(reduce(value).alias(name) for name, (reduce, value) in totals.items()))
-    group = Window.partitionBy(*keys)
-    merged = slices.withColumns({name: reduce(F.col(name)).over(group) for name, (reduce, _) in totals.items()})
-    return salted.join(merged, [*keys, "salt"]).drop("salt")
+    crowded = crowded_buckets(rows, keys)
+    slices = F.coalesce("slices", F.lit(1))
+    spread = with_slices(rows, keys, crowded).withColumn("salt", F.pmod(F.xxhash64(spread_by), slices))
+    copies = with_slices(table, keys, crowded).withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.drop("slices").join(copies.drop("slices"), [*keys, "salt"], how).drop("salt")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table that is usually small: broadcast if measuring confirms that, salted if not.
+
+    The table is evaluated once more for measuring, so materialize it first if it is costly.
+    """
+    (size,) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= BROADCAST_LIMIT_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
+
+
+def _bucket_of(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))

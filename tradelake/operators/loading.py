@@ -12,7 +12,7 @@ from tradelake.functions.csv_lines import field_value, is_data_line, is_well_for
 from tradelake.functions.file_names import batch_date_of, days_named_in, names_a_batch
 from tradelake.operators.hot_keys import first_per_key
 from tradelake.runs import Run
-from tradelake.schema import LOAD_HISTORY, TRADE_FIELDS
+from tradelake.schema import LOAD_HISTORY, TRADE_FIELDS, WHOLE_DELIVERY
 
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 
@@ -50,7 +50,7 @@ def files_of_any_batch(files: DataFrame) -> DataFrame:
 def not_yet_loaded(files: DataFrame, history: DataFrame) -> DataFrame:
     """The files, or pieces of files, that the load history does not cover."""
     loaded = history.select(F.col("file_path").alias("loaded_path"), F.col("piece").alias("loaded_piece"))
-    overlaps = F.coalesce(F.col("piece") == F.col("loaded_piece"), F.lit(True))
+    overlaps = F.col("piece").isin(WHOLE_DELIVERY, F.col("loaded_piece")) | (F.col("loaded_piece") == WHOLE_DELIVERY)
     return files.join(loaded, (F.col("file_path") == F.col("loaded_path")) & overlaps, "left_anti")
 
 
@@ -69,11 +69,11 @@ def load_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One load history row per file, empty files included."""
     counts = (
         lines.where(is_data_line())
-        .groupBy("delivery_id")
+        .groupBy("delivery_id", "piece")
         .agg(F.count("*").alias("rows_parsed"), F.count_if(is_well_formed(F.col("line_text"))).alias("rows_loaded"))
     )
     return (
-        files.join(counts, "delivery_id", "left")
+        files.join(counts, ["delivery_id", "piece"], "left")
         .fillna(0, ["rows_parsed", "rows_loaded"])
         .withColumn("errors_seen", F.col("rows_parsed") - F.col("rows_loaded"))
         .select(*LOAD_HISTORY.columns)

@@ -2,38 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.rules import is_well_dated, rejection_reason
-from tradelake.operators.acceptance import with_book_version
-from tradelake.operators.hot_keys import salt_of
+from tradelake.operators.hot_keys import salted_join
 
 
-def with_existing_version(staged: DataFrame, book: DataFrame, by_run: bool = False) -> DataFrame:
-    """Add ``existing_version``: what the book holds for the trade once these records have been accepted.
+def rejections(staged: DataFrame, book: DataFrame, by_run: bool = False) -> DataFrame:
+    """The badly dated and the stale records, each with its ``rejection_reason``.
 
-    So a version is stale even if its successor came in the same batch, and the result is the same
-    whether ``book`` is from before or after acceptance. With ``by_run``, records carry a ``run_date``
-    and see only the runs up to their own. Versions are reduced per salted slice first, so a trade with
-    millions of them is never in one task.
+    A version is stale against what the book holds once these records have been accepted. So it is stale
+    even if its successor came in the same batch, and it does not matter whether ``book`` is from before
+    or after acceptance. With ``by_run``, records carry a ``run_date`` and see only the runs up to their own.
     """
-    slice_key = ["trade_id", "salt", *(["run_date"] if by_run else [])]
-    so_far = Window.partitionBy("trade_id").orderBy("run_date") if by_run else Window.partitionBy("trade_id")
-
-    salted = staged.withColumn("salt", salt_of("version"))
-    slices = salted.groupBy(*slice_key).agg(F.max(F.when(is_well_dated(), F.col("version"))).alias("best_version"))
-    existing_version = F.greatest(F.max("best_version").over(so_far), F.col("book_version"))
-    existing = with_book_version(slices, book).select(*slice_key, existing_version.alias("existing_version"))
-    return salted.join(existing, slice_key).drop("salt")
-
+    keys = ["trade_id", "run_date"] if by_run else ["trade_id"]
+    judged = salted_join(staged, _superseding_versions(staged, book, keys), keys, spread_by="version", how="left")
+    existing_version = F.col("existing_version")
+    refused = judged.where(~is_well_dated() | (F.col("version") < existing_version))
+    return refused.select(*staged.columns, rejection_reason(existing_version).alias("rejection_reason"))
 
-def is_refused() -> Column:
-    """Whether a record that carries its ``existing_version`` breaks any rule."""
-    return ~is_well_dated() | (F.col("version") < F.col("existing_version"))
 
+def _superseding_versions(staged: DataFrame, book: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``existing_version`` of those trades for which it makes a record stale.
 
-def rejections(staged: DataFrame, book: DataFrame, by_run: bool = False) -> DataFrame:
-    """The badly dated and the stale records, each with its ``rejection_reason``."""
-    refused = with_existing_version(staged, book, by_run).where(is_refused())
-    return refused.withColumn("rejection_reason", rejection_reason(F.col("existing_version"))).drop("existing_version")
+    An outer join could never broadcast the batch. Narrowing the book with a semi-join first lets Spark do
+    so when it finds the batch small, and the book is then not shuffled at all.
+    """
+    offers = staged.where(is_well_dated()).groupBy(*keys)
+    offered = offers.agg(F.min("version").alias("lowest"), F.max("version").alias("highest"))
+    stored = book.join(staged.select("trade_id").distinct(), "trade_id", "left_semi").select("trade_id", "version")
+    highest = F.col("highest")
+    if "run_date" in keys:
+        highest = F.max(highest).over(Window.partitionBy("trade_id").orderBy("run_date"))
+    existing = offered.join(stored, "trade_id", "left").withColumn("existing_version", F.greatest(highest, "version"))
+    return existing.where("lowest < existing_version").select(*keys, "existing_version")

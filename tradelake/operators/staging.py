@@ -14,6 +14,7 @@ from tradelake.schema import DEFAULT_CURRENCY, RECORD_COLUMNS, TRADE_FIELDS, UNK
 
 # The fields whose text has to be read as a number or a date.
 TYPED_FIELDS = tuple(name for name, data_type in TRADE_FIELDS.items() if data_type != "string")
+DATE_FIELDS = tuple(name for name, data_type in TRADE_FIELDS.items() if data_type == "date")
 
 # Of several deliveries of a version the latest wins. The other columns only make ties repeatable.
 DELIVERY_PRECEDENCE = ("etl_date", "notional", "counterparty", "currency", "maturity_date", "execution_date")

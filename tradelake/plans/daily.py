@@ -39,22 +39,28 @@ def run_day(
 
     The batch date defaults to today and the run time to now. Every stage is published on its own and can
     be repeated, so after a stop the same call finishes the run. Other runs wait until this one has ended.
-
-    A full refresh discards the four layers and the load history and builds them from the window's files
-    alone. It is published in one step, so readers never see the emptied tables.
+    With ``full_refresh``, the stages are those of ``refresh``.
     """
     run = Run.starting_now(lake.spark, batch_date, run_time)
     await_batch_file(landing, run.batch_date, wait)
     with lake.lock.held():
         if full_refresh:
-            with lake.transaction():
-                lake.clear(RAW, LOAD_HISTORY, STAGED, LEADING_VERSIONS, VALID, REJECTED)
-                _run_stages(lake, landing, run)
+            refresh(lake, landing, run)
         else:
             _run_stages(lake, landing, run)
         return enforce_quality(lake)
 
 
+def refresh(lake: Lake, landing: Landing, run: Run) -> None:
+    """Discard the four layers and the load history, and build them from the window's files alone.
+
+    All is published in one step, so readers never see the emptied tables.
+    """
+    with lake.transaction():
+        lake.clear(RAW, LOAD_HISTORY, STAGED, LEADING_VERSIONS, VALID, REJECTED)
+        _run_stages(lake, landing, run)
+
+
 def await_batch_file(landing: Landing, batch_date: date, wait: timedelta) -> None:
     """Return once the day's main file is there; raise ``MissingBatchError`` if it is not after ``wait``."""
     name = batch_file_name(batch_date)

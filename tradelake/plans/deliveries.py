@@ -14,6 +14,7 @@ from tradelake.schema import LANDING_FILES, LANDING_LINES, QUARANTINE
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import Landing, LandingFolder
 from tradelake.sources.location import Location
+from tradelake.sources.scratch import materialize
 from tradelake.sources.text_files import LINES_PER_PIECE, write_text_files
 
 
@@ -31,13 +32,12 @@ def upload(landing: Landing, folder: Location, lines_per_piece: int = LINES_PER_
     target = F.concat("file_path", F.lit(".gz"))
     files = landing.files()
     offered = first_deliveries(files.where(is_uploadable(F.col("file_path"))))
-    new_files = offered.withColumn("uploaded_name", target).where(~target.isin(folder.names()))
-    names = dict(new_files.select("delivery_id", "uploaded_name").collect())
+    new_files = materialize(offered.where(~target.isin(folder.names())))
     with landing.open(new_files) as lines:
-        line_counts = write_text_files(lines, names, folder, lines_per_piece)
+        line_counts = write_text_files(lines, new_files.withColumn("file_path", target), folder, lines_per_piece)
 
     uploaded = new_files.join(line_counts, "delivery_id", "left").select(
-        "delivery_id", "uploaded_name", F.coalesce("lines", F.lit(0)).alias("uploaded_lines")
+        "delivery_id", target.alias("uploaded_name"), F.coalesce("lines", F.lit(0)).alias("uploaded_lines")
     )
     outcome = (
         F.when(F.col("uploaded_name").isNotNull(), "UPLOADED")

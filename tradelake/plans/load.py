@@ -21,6 +21,7 @@ from tradelake.runs import Run
 from tradelake.schema import LOAD_HISTORY, RAW
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import Landing
+from tradelake.sources.scratch import materialized
 
 
 def load_files(lake: Lake, landing: Landing, files: DataFrame) -> DataFrame:
@@ -28,11 +29,14 @@ def load_files(lake: Lake, landing: Landing, files: DataFrame) -> DataFrame:
 
     The rows and the history entries are published together, so no stop can lose or double a file.
     """
-    with lake.transaction():
-        new_files = not_yet_loaded(files, lake.read(LOAD_HISTORY))
-        with landing.open(new_files.withColumn("etl_date", batch_date_of(F.col("file_path")))) as lines:
-            lake.add(LOAD_HISTORY, load_counts(new_files, lines))
-            return lake.add(RAW, raw_rows(lines))
+    dated = files.withColumn("etl_date", batch_date_of(F.col("file_path")))
+    with (
+        lake.transaction(),
+        materialized(not_yet_loaded(dated, lake.read(LOAD_HISTORY))) as new_files,
+        landing.open(new_files) as lines,
+    ):
+        lake.add(LOAD_HISTORY, load_counts(new_files, lines))
+        return lake.add(RAW, raw_rows(lines))
 
 
 def load_window(lake: Lake, landing: Landing, run: Run) -> DataFrame:

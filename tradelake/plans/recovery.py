@@ -62,19 +62,17 @@ def backfill(
 ) -> list[date]:
     """Run past batch dates again with today's clock, and return them.
 
-    By default these are the dates with a file that came too late for its window and is still not loaded.
-    All files and rows of each window take part. Everything is published at once, so a stopped backfill
-    starts over cleanly and a finished one finds nothing left to do.
+    By default these are the ``missed_batch_dates``. All files and rows of each window take part. Everything
+    is published at once, so a stopped backfill starts over cleanly and a finished one finds nothing to do.
     """
     run_time = run_time or now(lake.spark)
     with lake.transaction():
-        files = first_deliveries(landing.files())
-        dates = sorted(set(_missed_batch_dates(lake, files) if batch_dates is None else batch_dates))
+        dates = sorted(set(missed_batch_dates(lake, landing) if batch_dates is None else batch_dates))
         log.info("backfilling %d batch dates", len(dates))
         if dates:
             runs = [Run(batch_date, run_time) for batch_date in dates]
             stored = _visible_to_all(lake.read(RAW))
-            loaded = load_files(lake, landing, files_for_runs(files, runs))
+            loaded = load_files(lake, landing, files_for_runs(first_deliveries(landing.files()), runs))
             apply_runs(lake, stored.unionByName(loaded.withColumn("visible_from", F.col("run_date"))), runs)
         return dates
 
@@ -93,8 +91,9 @@ def rebuild(lake: Lake, run_time: datetime | None = None, since: date | None = N
         lake.replace(REJECTED, rejections(staged, no_book))
 
 
-def _missed_batch_dates(lake: Lake, files: DataFrame) -> list[date]:
-    missed = not_yet_loaded(files.where(days_late() >= 2), lake.read(LOAD_HISTORY))
+def missed_batch_dates(lake: Lake, landing: Landing) -> list[date]:
+    """The batch dates with a file that came too late for its window and is still not loaded."""
+    missed = not_yet_loaded(first_deliveries(landing.files()).where(days_late() >= 2), lake.read(LOAD_HISTORY))
     return [row[0] for row in missed.select(batch_date_of(F.col("file_path"))).distinct().collect()]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tradelake.reports.history import trade_version_history
+from tradelake.reports.history import version_periods
 from tradelake.schema import STAGED, VALID, VERSION_HISTORY, Table
 from tradelake.sources.lake import Lake
 
@@ -18,4 +18,4 @@ def compact(lake: Lake, table: Table) -> None:
 def publish_version_history(lake: Lake) -> DataFrame:
     """Rewrite the table of which version of each trade was in force when, and return it."""
     with lake.transaction():
-        return lake.replace(VERSION_HISTORY, trade_version_history(lake.read(STAGED), lake.read(VALID)))
+        return lake.replace(VERSION_HISTORY, version_periods(lake.read(STAGED), lake.read(VALID)))

@@ -14,6 +14,8 @@ ACCEPTED_CURRENCIES = ("USD", "EUR", "GBP", "JPY", "AUD", "CAD", "CHF")
 # The states of an accepted trade.
 ACTIVE = "ACTIVE"
 EXPIRED = "EXPIRED"
+# What reports call a trade that has only ever been refused.
+NEVER_ACCEPTED = "NEVER_ACCEPTED"
 
 # The codes that open a rejection reason.
 INVALID_MATURITY_DATE = "INVALID_MATURITY_DATE"
@@ -96,7 +98,8 @@ RAW = Table(
     },
     partitioned_by=("etl_date",),
 )
-# piece is null if the whole delivery was loaded at once; a stream loads long ones piece by piece.
+# A stream loads a long delivery piece by piece. Every other load records this value as the piece.
+WHOLE_DELIVERY = ""
 LOAD_HISTORY = Table(
     "load_history",
     "raw",
@@ -107,7 +110,7 @@ LOAD_HISTORY = Table(
         "rows_parsed": "bigint",
         "errors_seen": "bigint",
         "rows_loaded": "bigint",
-        "piece": "bigint",
+        "piece": "string",
     },
 )
 BATCH_TOTALS = Table(

@@ -64,9 +64,12 @@ def generate_trades(
 
 def deliver_trades(trades: DataFrame, day: date, folder: Location) -> Location:
     """Write generated trades, shuffled, as the day's main landing file. An existing file is never replaced."""
-    # Drawing line numbers from a range as wide as the file shuffles it without a global sort.
-    line_no = F.pmod(F.xxhash64(*TRADE_FIELDS), F.lit(trades.count() + 1)) + 2
+    # Ids look random, so line numbers made from them shuffle the file without a global sort.
+    version = F.col("version").cast("bigint")
+    place = (F.conv("trade_id", 16, 10).cast("bigint") + version * _ID_STRIDE) % _ID_SPACE
+    line_no = 1 + place * max(*SINGLE_VERSIONS, *VERSIONS_PER_AMENDED_TRADE) + version
     records = trades.select(line_no.alias("line_no"), F.concat_ws(",", *TRADE_FIELDS).alias("line_text"))
-    header = trades.sparkSession.range(1, 2, numPartitions=1).select("id", F.lit(HEADER_LINE))
-    write_text_files(records.union(header).withColumn("delivery_id", F.lit(0)), {0: batch_file_name(day)}, folder)
+    one = trades.sparkSession.range(1, 2, numPartitions=1)
+    lines = records.union(one.select("id", F.lit(HEADER_LINE))).selectExpr("1L AS delivery_id", "*")
+    write_text_files(lines, one.select("id", F.lit(batch_file_name(day))).toDF("delivery_id", "file_path"), folder)
     return folder / batch_file_name(day)

@@ -50,12 +50,18 @@ class Lake:
         self._manifests = self.root / "_manifests"
         self._thread = threading.local()
 
+    def exists(self) -> bool:
+        """Whether anything has been published here."""
+        return self._manifests.exists()
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing this state whatever is written later."""
+        return self._read(table, self._manifest())
+
+    def read_together(self, *tables: Table) -> list[DataFrame]:
+        """Several tables from one published state, even while a job is writing."""
         manifest = self._manifest()
-        base = manifest.bases.get(table.name)
-        stored = self.spark.read.schema(table.ddl).parquet(base) if base else self._empty(table)
-        return self._with_changes(table, stored.select(*table.columns), manifest.changes.get(table.name, []))
+        return [self._read(table, manifest) for table in tables]
 
     def mark(self, name: str) -> str | None:
         """A note that a job left about its progress."""
@@ -144,6 +150,11 @@ class Lake:
         typed.write.partitionBy(*table.partitioned_by).parquet(folder)
         return folder
 
+    def _read(self, table: Table, manifest: Manifest) -> DataFrame:
+        base = manifest.bases.get(table.name)
+        stored = self.spark.read.schema(table.ddl).parquet(base) if base else self._empty(table)
+        return self._with_changes(table, stored.selectExpr(*table.columns), manifest.changes.get(table.name, []))
+
     def _with_changes(self, table: Table, stored: DataFrame, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return stored
@@ -156,7 +167,7 @@ class Lake:
 
     def _read_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.ddl}, change string").option("basePath", folders[0].rpartition("/")[0])
-        return reader.parquet(*folders).select(*table.columns, "change")
+        return reader.parquet(*folders).selectExpr(*table.columns, "change")
 
     def _empty(self, table: Table) -> DataFrame:
         nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items())

@@ -1,11 +1,11 @@
-"""Deliveries of trade files, from a landing folder or from tables that archive one."""
+"""Deliveries of trade files as they lie in a landing folder."""
 
 from __future__ import annotations
 
 import codecs
 import re
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from os import PathLike
 from typing import Protocol
 
@@ -16,38 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tradelake.operators.hot_keys import lookup
+from tradelake.schema import LANDING_FILES, WHOLE_DELIVERY
 from tradelake.sources.location import Location
+from tradelake.sources.scratch import materialized
 
 # A very long delivery is a folder of pieces, each named for the number of its first line.
-_PIECE_SUFFIX = r"/from_line=(\d+)/[^/]+$"
+_PIECE_SUFFIX = r"/from_line=(-?\d+)/[^/]+$"
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 _GLOB_CHARACTERS = r"([\\{}\[\]*?])"
+_LISTING = pa.schema({"relative_path": pa.string(), "size": pa.int64(), "modified_millis": pa.int64()})
 
 
 class Landing(Protocol):
     """What the jobs need from a source of deliveries."""
 
     def files(self) -> DataFrame:
-        """delivery_id, file_path, arrived_at, and piece, which is null for a whole delivery."""
+        """delivery_id, file_path, arrived_at and piece."""
 
     def open(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
         """The lines of some of these files: the columns of ``files``, then line_no and line_text."""
 
 
-class LandingArchive:
-    """Deliveries held as rows: one table of files, redeliveries included, and one of their lines."""
-
-    def __init__(self, files: DataFrame, lines: DataFrame):
-        self._files = files
-        self._lines = lines
-
-    def files(self) -> DataFrame:
-        return self._files.withColumn("piece", F.lit(None).cast("bigint"))
-
-    def open(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(lookup(self._lines, files, ["delivery_id"], spread_by="line_no"))
-
-
 class LandingFolder:
     """Plain or compressed text files below a folder. A file arrived when it was last modified.
 
@@ -61,73 +50,92 @@ class LandingFolder:
         self._verbatim = verbatim
 
     def files(self) -> DataFrame:
-        arrivals: dict[str, int] = {}
-        for entry in self.root.walk():
-            path = re.sub(_PIECE_SUFFIX, "", entry.relative_path)
-            arrivals[path] = max(entry.modified_millis, arrivals.get(path, 0))
-        listing = pa.table(
-            {"file_path": pa.array(list(arrivals), pa.string()), "millis": pa.array(list(arrivals.values()), pa.int64())}
-        )
-        arrived_at = F.timestamp_millis("millis").cast("timestamp_ntz")
-        files = self.spark.createDataFrame(listing).withColumn("arrived_at", arrived_at)
-        return _identified(files.withColumn("piece", F.lit(None).cast("bigint")))
+        deliveries = self._listing().groupBy("stored_path").agg(F.max("modified_at").alias("modified_at"))
+        return _as_files(self.identify(deliveries).withColumn("piece", F.lit(WHOLE_DELIVERY)))
+
+    def pieces(self) -> DataFrame:
+        """The files as a stream meets them: a long delivery piece by piece, and an empty file not at all."""
+        return _as_files(self.identify(self._listing().where("size > 0")))
+
+    def identify(self, stored: DataFrame) -> DataFrame:
+        """Add the delivery to rows of ``stored_path`` and ``modified_at``. A file delivered again gets a new id."""
+        arrived_at = F.col("modified_at").cast("timestamp_ntz")
+        delivery_id = F.xxhash64("stored_path", "modified_at")
+        return stored.withColumns({"delivery_id": delivery_id, "file_path": F.col("stored_path"), "arrived_at": arrived_at})
+
+    def stored_paths(self, files: DataFrame) -> list[str]:
+        """Where below the root these deliveries lie."""
+        return [row.file_path for row in files.select("file_path").collect()]
 
     @contextmanager
     def open(self, files: DataFrame) -> Iterator[DataFrame]:
         """Only the chosen files are read, so a run's cost does not grow with the folder's history."""
-        paths = [row.file_path for row in files.select("file_path").collect()]
+        paths = self.stored_paths(files)
         literal_paths = [re.sub(_GLOB_CHARACTERS, r"\\\1", str(self.root / path)) for path in paths]
-        scan = scan_text(self.spark.read, literal_paths, keep_carriage_returns=self._verbatim)
-        with closing(ScannedFiles(scan, self.root)) as scanned:
+        with self.numbered(scan_text(self.spark.read, literal_paths, self._verbatim)) as scanned:
             lines = scanned.lines(files, on=["file_path"])
             yield self._with_byte_order_marks(lines, set(paths)) if self._verbatim else lines
 
+    @contextmanager
+    def numbered(self, scan: DataFrame) -> Iterator[ScannedFiles]:
+        """Number the lines of a ``scan_text`` result, such as a micro-batch, without shuffling them.
+
+        Lines are counted per file split, and each split is told how many lines come before it. The scan is
+        cached so that both passes see the same splits; a block lost with its executor is simply read again.
+        """
+        lines = scan.withColumn("position", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+        counted = lines.groupBy("uri", "split_start", "modified_at").agg(
+            F.min("position").alias("first_position"), F.count("*").alias("lines")
+        )
+        first_line = F.coalesce(F.col("piece").try_cast("bigint"), F.lit(1))
+        lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("lines")
+        located = counted.withColumns(_stored_path_and_piece(self._relative_path(F.col("uri"))))
+        splits = self.identify(located.withColumn("line_offset", first_line + lines_before - F.col("first_position")))
+        try:
+            with materialized(splits) as stored_splits:
+                yield ScannedFiles(lines.drop("modified_at"), stored_splits)
+        finally:
+            lines.unpersist()
+
+    def _listing(self) -> DataFrame:
+        entries = pa.Table.from_pylist([entry._asdict() for entry in self.root.walk()], _LISTING)
+        return self.spark.createDataFrame(entries).withColumns(
+            {**_stored_path_and_piece(F.col("relative_path")), "modified_at": F.timestamp_millis("modified_millis")}
+        )
+
+    def _relative_path(self, uri: Column) -> Column:
+        root_path = re.sub(_SCHEME_AND_HOST, "", str(self.root))
+        # A plus sign in a file's URI is literal, but url_decode would read it as a space.
+        path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(root_path) + 2))
+
     def _with_byte_order_marks(self, lines: DataFrame, paths: set[str]) -> DataFrame:
         """Spark's text reader drops the mark without a trace, so the files' first bytes are looked at."""
         plain_files = (entry.relative_path for entry in self.root.walk() if entry.relative_path in paths)
         marked = [path for path in plain_files if (self.root / path).read_bytes(3) == codecs.BOM_UTF8]
         lost_its_mark = (F.col("line_no") == 1) & F.col("file_path").isin(marked)
-        return lines.withColumn("line_text", F.concat(F.when(lost_its_mark, "\ufeff").otherwise(""), "line_text"))
+        mark = F.when(lost_its_mark, codecs.BOM_UTF8.decode()).otherwise("")
+        return lines.withColumn("line_text", F.concat(mark, "line_text"))
 
 
 class ScannedFiles:
-    """The deliveries in a ``scan_text`` result, such as a micro-batch, with their lines numbered.
-
-    Numbering takes no shuffle. Lines are counted per file split, and each split is told how many lines
-    come before it. The scan is cached so that both passes see the same splits; a lost block is simply
-    read again. Close the object to release the cache.
-    """
+    """The files, or pieces of files, that one scan has read."""
 
-    def __init__(self, scan: DataFrame, root: Location):
-        self._scan = scan.withColumn("position", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-        counted = self._scan.groupBy("uri", "split_start", "modified_at").agg(
-            F.min("position").alias("first_position"), F.count("*").alias("lines")
-        )
-        first_line = F.coalesce(F.regexp_extract("uri", _PIECE_SUFFIX, 1).try_cast("bigint"), F.lit(1))
-        lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("lines")
-        self._splits = counted.select(
-            "uri",
-            "split_start",
-            delivery_path(F.col("uri"), root).alias("file_path"),
-            F.col("modified_at").cast("timestamp_ntz").alias("arrived_at"),
-            first_line.alias("piece"),
-            (first_line + lines_before - F.col("first_position")).alias("line_offset"),
-        )
+    def __init__(self, lines: DataFrame, splits: DataFrame):
+        self._lines = lines
+        self._splits = splits
 
     def files(self) -> DataFrame:
-        return _identified(self._splits.where(F.col("split_start") == 0))
+        return _as_files(self._splits.where("split_start = 0"))
 
     def open(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
         return nullcontext(self.lines(files, on=["file_path", "piece"]))
 
     def lines(self, files: DataFrame, on: list[str]) -> DataFrame:
         splits = self._splits.select(*on, "uri", "split_start", "line_offset").join(files, on)
-        lines = lookup(self._scan, splits, ["uri", "split_start"], spread_by="position")
+        lines = lookup(self._lines, splits, ["uri", "split_start"], spread_by="position")
         return lines.select(*files.columns, (F.col("position") + F.col("line_offset")).alias("line_no"), "line_text")
 
-    def close(self) -> None:
-        self._scan.unpersist()
-
 
 def scan_text(
     reader: DataFrameReader | DataStreamReader, paths: str | list[str], keep_carriage_returns: bool = False
@@ -145,14 +153,12 @@ def scan_text(
     )
 
 
-def delivery_path(uri: Column, root: Location) -> Column:
-    """The path below the landing folder of the delivery that a scanned file is, or is a piece of."""
-    root_path = re.sub(_SCHEME_AND_HOST, "", str(root))
-    # A plus sign in a file's URI is literal, but url_decode would read it as a space.
-    path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(F.substr(path, F.lit(len(root_path) + 2)), _PIECE_SUFFIX, "")
+def _stored_path_and_piece(relative_path: Column) -> dict[str, Column]:
+    return {
+        "stored_path": F.regexp_replace(relative_path, _PIECE_SUFFIX, ""),
+        "piece": F.regexp_extract(relative_path, _PIECE_SUFFIX, 1),
+    }
 
 
-def _identified(files: DataFrame) -> DataFrame:
-    """A file keeps its delivery id from listing to listing, and gets a new one if it is delivered again."""
-    return files.select(F.xxhash64("file_path", "arrived_at", "piece").alias("delivery_id"), "file_path", "arrived_at", "piece")
+def _as_files(identified: DataFrame) -> DataFrame:
+    return identified.select(*LANDING_FILES.columns, "piece")

@@ -1,9 +1,12 @@
-"""Write numbered lines as named text files, in order, without sending a long file through one task."""
+"""Write numbered lines as text files, in order, without sending a long file through one task.
+
+A delivery is cut into pieces of about ``LINES_PER_PIECE`` lines, each in a folder ``from_line=<n>``. They
+are written in parallel, and unlike one huge gzip file they can be read in parallel too.
+"""
 
 from __future__ import annotations
 
 import gzip
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,55 +17,61 @@ from tradelake.sources.scratch import materialize
 
 LINES_PER_PIECE = 500_000
 _BLOCKS_PER_PIECE = 10
+_PIECE = ("delivery_id", "from_line")
+_COMPRESSIONS = ("none", "gzip")
 
 
 def write_text_files(
-    lines: DataFrame, names: Mapping[int, str], folder: Location, lines_per_piece: int = LINES_PER_PIECE
+    lines: DataFrame, files: DataFrame, folder: Location, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
-    """Write the lines of each delivery id under its name, gzip-compressed if that ends in '.gz'.
+    """Write each of the ``files`` at its ``file_path``: as one file, or as a folder of pieces if it is long.
 
-    A delivery of up to about ``lines_per_piece`` lines becomes one file. A longer one becomes a folder
-    of that name with pieces ``from_line=<n>/``: they are written in parallel, and unlike one huge gzip
-    file they can be read in parallel too. Each name appears whole, by a rename, or not at all; one that
-    exists already raises ``FileExistsError``. Returns delivery_id and lines for deliveries with any line.
+    Each path appears whole, by a rename, or not at all; one that exists already raises ``FileExistsError``.
+    Returns what ``write_pieces`` does.
     """
-    in_blocks = lines.select("delivery_id", "line_no", "line_text").withColumn(
-        "block", F.expr(f"line_no div {max(1, lines_per_piece // _BLOCKS_PER_PIECE)}")
-    )
-    blocks = materialize(_assign_pieces(in_blocks, lines_per_piece))
-    in_pieces = lookup(in_blocks, blocks, ["delivery_id", "block"], spread_by="line_no")
-
     staging = folder.fresh_child("_writing")
     try:
-        for compression in ("none", "gzip"):
-            chosen = {key: name for key, name in names.items() if name.endswith(".gz") == (compression == "gzip")}
-            if not chosen:
-                continue
-            _write_pieces(in_pieces.where(f"delivery_id IN ({', '.join(map(str, chosen))})"), staging, compression)
-            for delivery_id, name in chosen.items():
-                _finished(staging / compression / f"delivery_id={delivery_id}", compression).move_to(folder / name)
+        line_counts = write_pieces(lines, files, staging, lines_per_piece)
+        for delivery_id, path in files.select("delivery_id", "file_path").toLocalIterator():
+            compression = "gzip" if path.endswith(".gz") else "none"
+            _finished(staging / compression / f"delivery_id={delivery_id}", compression).move_to(folder / path)
     finally:
         staging.remove()
+    return line_counts
+
+
+def write_pieces(
+    lines: DataFrame, files: DataFrame, folder: Location, lines_per_piece: int = LINES_PER_PIECE
+) -> DataFrame:
+    """Write the lines of the ``files`` below ``<compression>/delivery_id=<id>``, compressed if named '.gz'.
+
+    Returns ``delivery_id`` and the number of ``lines`` for the deliveries that have any.
+    """
+    block_size = max(1, lines_per_piece // _BLOCKS_PER_PIECE)
+    in_blocks = lines.selectExpr("delivery_id", "line_no", "line_text", f"floor((line_no - 1) / {block_size}) AS block")
+    compression = F.when(F.col("file_path").endswith(".gz"), "gzip").otherwise("none").alias("compression")
+    chosen = _assign_pieces(in_blocks, lines_per_piece).join(files.select("delivery_id", compression), "delivery_id")
+    blocks = materialize(chosen)
+    in_pieces = lookup(in_blocks, blocks, ["delivery_id", "block"], spread_by="line_no")
+
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for codec in _COMPRESSIONS:
+        grouped = in_pieces.where(F.col("compression") == codec).repartition(tasks, *_PIECE)
+        in_order = grouped.sortWithinPartitions(*_PIECE, "line_no").select(*_PIECE, "line_text")
+        in_order.write.partitionBy(*_PIECE).text(str(folder / codec), codec)
     return blocks.groupBy("delivery_id").agg(F.sum("lines").alias("lines"))
 
 
 def _assign_pieces(in_blocks: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Group consecutive blocks of line numbers into pieces by counting lines, since numbers may skip."""
-    counted = in_blocks.groupBy("delivery_id", "block").agg(F.count("*").alias("lines"))
+    """Group blocks of line numbers into pieces by counting lines, since numbers may skip. Line 1 opens a piece."""
+    blocks = in_blocks.groupBy("delivery_id", "block").agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
     lines_before = F.sum("lines").over(Window.partitionBy("delivery_id").orderBy("block")) - F.col("lines")
-    piece = Window.partitionBy("delivery_id", F.expr(f"lines_before div {lines_per_piece}"))
-    return counted.withColumn("lines_before", lines_before).select(
-        "delivery_id", "block", "lines", (F.min("lines_before").over(piece) + 1).alias("from_line")
+    piece = Window.partitionBy("delivery_id", F.expr(f"lines_before div {lines_per_piece}"), F.col("block") < 0)
+    return blocks.withColumn("lines_before", lines_before).select(
+        "delivery_id", "block", "lines", F.min("first").over(piece).alias("from_line")
     )
 
 
-def _write_pieces(lines: DataFrame, staging: Location, compression: str) -> None:
-    piece = ["delivery_id", "from_line"]
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = lines.repartition(tasks, *piece).sortWithinPartitions(*piece, "line_no")
-    in_order.select(*piece, "line_text").write.partitionBy(*piece).text(str(staging / compression), compression)
-
-
 def _finished(delivery: Location, compression: str) -> Location:
     """What to publish for a delivery: an empty file, its only file, or its folder of pieces."""
     parts = list(delivery.walk())

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import closing
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelake.operators.loading import files_for_runs, files_of_any_batch
+from tradelake.operators.loading import files_for_runs, files_of_any_batch, not_yet_loaded
 from tradelake.plans.load import load_files
 from tradelake.plans.recovery import apply_runs
 from tradelake.runs import Run, scheduled_runs
-from tradelake.schema import RAW
+from tradelake.schema import LOAD_HISTORY, RAW
 from tradelake.sources.lake import Lake
-from tradelake.sources.landing import LandingFolder, ScannedFiles, scan_text
+from tradelake.sources.landing import LandingFolder, scan_text
 from tradelake.streaming.options import StreamOptions, start
 
 CLOSED_THROUGH = "daily stream closed through"
+IDLE_CHECK_SECONDS = 60
 
 
 def start_loading(landing: LandingFolder, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -29,53 +29,51 @@ def start_loading(landing: LandingFolder, lake: Lake, options: StreamOptions = S
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        with closing(ScannedFiles(batch, landing.root)) as arrivals:
+        with landing.numbered(batch) as arrivals:
             load_files(lake, arrivals, files_of_any_batch(arrivals.files()))
 
     return start("loading", _line_stream(landing, options), lake, apply_batch, options)
 
 
-def start_daily_runs(
+def run_daily_stream(
     landing: LandingFolder, lake: Lake, first: date, last: date, options: StreamOptions = StreamOptions()
-) -> StreamingQuery:
+) -> None:
     """Drive the daily runs for the batch dates ``first`` to ``last`` from the stream of landing files.
 
-    A file is loaded as it lands, on behalf of the first open run that would take it. Files come in order
-    of arrival, so one that arrived at or after a run's scheduled time shows that run to be complete, and
-    its day is closed. When no more files come, ``close_due_days`` closes the remaining days.
+    A file is loaded as it lands, on behalf of the first open run that would take it, and days are closed
+    as they fall due, also while no files come. Returns when the stream ends.
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        with closing(ScannedFiles(batch, landing.root)) as arrivals:
-            files = arrivals.files()
-            load_files(lake, arrivals, files_for_runs(files, _open_runs(lake, first, last), only_if_arrived=True))
-            latest_arrival = files.agg(F.max("arrived_at")).first()[0]
-        if latest_arrival:
-            # A file stamped in the future must not close days that have not happened yet.
-            close_due_days(lake, first, last, min(latest_arrival, options.clock(lake.spark)))
-
-    return start("daily_runs", _line_stream(landing, options), lake, apply_batch, options)
-
-
-def close_due_days(lake: Lake, first: date, last: date, moment: datetime) -> None:
-    """Carry out the open runs that were due by ``moment``. All files up to then must have been streamed."""
+        with landing.numbered(batch) as arrivals:
+            runs = _open_runs(lake, first, last)
+            load_files(lake, arrivals, files_for_runs(arrivals.files(), runs, only_if_arrived=True))
+        close_due_days(lake, landing, first, last, options.clock(lake.spark))
+
+    stream = start("daily_runs", _line_stream(landing, options), lake, apply_batch, options)
+    try:
+        ended = False
+        while not ended:
+            ended = stream.awaitTermination(IDLE_CHECK_SECONDS)
+            if ended or not stream.status["isTriggerActive"]:
+                close_due_days(lake, landing, first, last, options.clock(lake.spark))
+    finally:
+        stream.stop()
+
+
+def close_due_days(lake: Lake, landing: LandingFolder, first: date, last: date, moment: datetime) -> None:
+    """Carry out the open runs that were due by ``moment``, up to the first whose files are not all loaded yet."""
     with lake.transaction():
         due = [run for run in _open_runs(lake, first, last) if run.run_time <= moment]
+        if due:
+            waiting = not_yet_loaded(files_for_runs(landing.pieces(), due, only_if_arrived=True), lake.read(LOAD_HISTORY))
+            (held_up,) = waiting.agg(F.min("run_date")).first()
+            due = [run for run in due if held_up is None or run.batch_date < held_up]
         if due:
             apply_runs(lake, lake.read(RAW).withColumn("visible_from", F.col("run_date")), due)
             lake.set_mark(CLOSED_THROUGH, str(due[-1].batch_date))
 
 
-def run_daily_stream(
-    landing: LandingFolder, lake: Lake, first: date, last: date, options: StreamOptions = StreamOptions()
-) -> None:
-    """Stream the landed files through the daily runs; after draining them, close the days that were due."""
-    started_at = options.clock(lake.spark)
-    start_daily_runs(landing, lake, first, last, options).awaitTermination()
-    if not options.interval:
-        close_due_days(lake, first, last, started_at)
-
-
 def _open_runs(lake: Lake, first: date, last: date) -> Sequence[Run]:
     if closed_through := lake.mark(CLOSED_THROUGH):
         first = max(first, date.fromisoformat(closed_through) + timedelta(days=1))
