@@ -10,13 +10,15 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tradelake.functions.file_names import batch_file_name
+from tradelake.plans.deliveries import upload
 from tradelake.plans.gate import RunFailedError, enforce_quality
 from tradelake.plans.load import load_window
 from tradelake.plans.stages import accept_window, reject_window, stage_window
 from tradelake.runs import Run
 from tradelake.schema import LEADING_VERSIONS, LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
 from tradelake.sources.lake import Lake
-from tradelake.sources.landing import Landing
+from tradelake.sources.landing import Landing, LandingFolder
+from tradelake.sources.location import Location
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +36,21 @@ def run_day(
     run_time: datetime | None = None,
     full_refresh: bool = False,
     wait: timedelta = timedelta(0),
+    upload_folder: Location | None = None,
 ) -> list[Row]:
     """Load, stage, accept and reject one batch, then enforce the quality checks and return their results.
 
     The batch date defaults to today and the run time to now. Every stage is published on its own and can
     be repeated, so after a stop the same call finishes the run. Other runs wait until this one has ended.
-    With ``full_refresh``, the stages are those of ``refresh``.
+    With ``full_refresh``, the stages are those of ``refresh``. With an ``upload_folder``, the landed files
+    are first uploaded there, and the run loads what that folder holds.
     """
     run = Run.starting_now(lake.spark, batch_date, run_time)
     await_batch_file(landing, run.batch_date, wait)
     with lake.lock.held():
+        if upload_folder:
+            upload(landing, upload_folder)
+            landing = LandingFolder(lake.spark, upload_folder)
         if full_refresh:
             refresh(lake, landing, run)
         else:

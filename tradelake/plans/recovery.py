@@ -38,7 +38,7 @@ def apply_runs(lake: Lake, raw: DataFrame, runs: Sequence[Run]) -> None:
         lake.add(REJECTED, as_last_written(rejections(judged, book, by_run=True)))
 
 
-def replay(lake: Lake, first: date, last: date, days_per_step: int = 31, again: bool = False) -> None:
+def replay(lake: Lake, first: date, last: date, again: bool = False, days_per_step: int = 31) -> None:
     """Catch up on loaded batches, leaving the tables that punctual runs from ``first`` to ``last`` would have.
 
     Progress is published with every step, and a repeated call goes on from there. That matters here:
