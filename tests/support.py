@@ -3,8 +3,11 @@
 import gzip
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -28,6 +31,25 @@ class Stopped(Exception):
     """Stands in for whatever might stop a job half-way."""
 
 
+@contextmanager
+def stopping_at(lake, table, after_writes=0):
+    """Make jobs stop right after they have written to the table, but before that is published."""
+    write, writes = lake._write, count()
+
+    def write_and_stop(written_table, *arguments):
+        folder = write(written_table, *arguments)
+        if written_table is table and next(writes) == after_writes:
+            raise Stopped
+        return folder
+
+    with patch.object(lake, "_write", write_and_stop):
+        yield
+
+
+def frame_of(spark, **columns):
+    return spark.createDataFrame(pa.table(columns))
+
+
 def write_table(path, table, rows):
     columns = RECORD_COLUMNS if table is RAW else table.columns
     schema = pa.schema({name: ARROW_TYPES[table.types[name]] for name in columns})

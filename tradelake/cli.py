@@ -124,7 +124,7 @@ def _add_daily_jobs(add: Callable) -> None:
         return call.lake, call.landing, call.run.batch_date, call.run.run_time, args.full_refresh, wait, upload_folder
 
     add("run", daily.run_day, "lake landing batch-date run-time full-refresh wait-minutes upload-to", run_arguments)
-    add("upload", deliveries.upload, "landing to", lambda c: (c.landing, c.target))
+    add("upload", deliveries.upload_between, "landing to", lambda c: (c.spark, c.args.landing, c.args.to))
     add("load", load.load_window, "lake landing batch-date", lambda c: (c.lake, c.landing, c.run))
     add("stage", stages.stage_window, "lake batch-date run-time", lambda c: (c.lake, c.run))
     add("accept", stages.accept_window, "lake batch-date run-time", lambda c: (c.lake, c.run))

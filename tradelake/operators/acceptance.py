@@ -11,19 +11,32 @@ from tradelake.functions.rules import is_due_to_expire, is_well_dated, status_on
 from tradelake.operators.hot_keys import first_per_key
 from tradelake.schema import EXPIRED, VALID
 
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def highest_well_dated(staged: DataFrame, *tie_break: Column) -> DataFrame:
     """Each trade's best candidate. Dates are checked first, so a badly dated version blocks no lower one."""
     return first_per_key(staged.where(is_well_dated()), ["trade_id"], [F.desc("version"), *tie_break])
 
 
-def winners(staged: DataFrame, book: DataFrame, *tie_break: Column) -> DataFrame:
-    """The records that enter the book. An equal version replaces the stored one; a lower one does not.
+def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """``trade_id`` and ``book_version`` for at least the trades of a batch.
 
-    The book is only ever the probing side of a join, so for a small batch it is scanned but not shuffled.
+    A small batch filters the book where it is scanned, so that a quiet day or a micro-batch does not
+    shuffle it. Eight bytes are broadcast per row, however long the ids are.
     """
-    ahead = book.join(_offers(staged), F.expr("trade_id = offered_id AND version > offered_version"), "left_semi")
-    return highest_well_dated(staged, *tie_break).join(ahead.select("trade_id"), "trade_id", "left_anti")
+    versions = book.select("trade_id", F.col("version").alias("book_version"))
+    if batch_rows > SMALL_BATCH_ROWS:
+        return versions
+    wanted = F.broadcast(batch.selectExpr("xxhash64(trade_id) AS wanted"))
+    return versions.join(wanted, F.expr("xxhash64(trade_id) = wanted"), "left_semi")
+
+
+def winners(staged: DataFrame, book: DataFrame, *tie_break: Column) -> DataFrame:
+    """The records that enter the book. An equal version replaces the stored one; a lower one does not."""
+    held = book_versions(book, staged, staged.count()).withColumnRenamed("trade_id", "held_id")
+    is_behind = F.expr("trade_id = held_id AND version < book_version")
+    return highest_well_dated(staged, *tie_break).join(held, is_behind, "left_anti")
 
 
 def expiries(book: DataFrame, today: date) -> DataFrame:
@@ -31,14 +44,9 @@ def expiries(book: DataFrame, today: date) -> DataFrame:
     return book.where(is_due_to_expire(today)).withColumn("trade_status", F.lit(EXPIRED))
 
 
-def book_changes(staged: DataFrame, book: DataFrame, today: date, *tie_break: Column) -> DataFrame:
-    """The rows to upsert into the book: the winners among stamped records, and other rows that expire."""
-    accepted = winners(staged, book, *tie_break).withColumn("trade_status", status_on(today))
+def book_changes(accepted: DataFrame, offered: DataFrame, book: DataFrame, today: date) -> DataFrame:
+    """The rows to upsert into the book: those ``accepted`` among the ``offered`` records, and others that expire."""
+    offers = offered.where(is_well_dated()).groupBy(F.col("trade_id").alias("offered_id"))
     is_replaced = F.expr("trade_id = offered_id AND version <= offered_version")
-    expired = expiries(book, today).join(_offers(staged), is_replaced, "left_anti")
-    return accepted.select(*VALID.columns).unionByName(expired)
-
-
-def _offers(staged: DataFrame) -> DataFrame:
-    by_trade = staged.where(is_well_dated()).groupBy(F.col("trade_id").alias("offered_id"))
-    return by_trade.agg(F.max("version").alias("offered_version"))
+    expired = expiries(book, today).join(offers.agg(F.max("version").alias("offered_version")), is_replaced, "left_anti")
+    return accepted.withColumn("trade_status", status_on(today)).selectExpr(*VALID.columns).unionByName(expired)

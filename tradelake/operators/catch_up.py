@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.calendar import each_run_date_covering, in_arrival_window, run_time_of
-from tradelake.operators.hot_keys import first_per_key
+from tradelake.operators.rejection import SLICE_KEY, is_refused, with_existing_version
 from tradelake.operators.staging import cleaned_fields, latest_deliveries
 from tradelake.runs import Run
-from tradelake.schema import STAGED, VERSION_KEY
+from tradelake.schema import STAGED
 
 
 def copied_to_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -41,14 +41,24 @@ def staged_by_runs(raw: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return latest_deliveries(dated.select(*STAGED.columns, "run_date"), "run_date")
 
 
-def judged_by_runs(newly_staged: DataFrame, stored: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """What each run judges: what it staged, and stored rows in its window that no run has replaced by then."""
-    replacements = newly_staged.select(*(F.col(name).alias(f"new_{name}") for name in (*VERSION_KEY, "run_date")))
-    is_replaced = [F.col(name) == F.col(f"new_{name}") for name in VERSION_KEY]
-    is_replaced.append(F.col("run_date") >= F.col("new_run_date"))
-    return newly_staged.unionByName(copied_to_runs(stored, runs).join(replacements, is_replaced, "left_anti"))
+def stored_by_runs(stored: DataFrame, newly_staged: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """What each run judges besides what it staged: stored rows in its window that no run has replaced by then."""
+    replacements = newly_staged.selectExpr("trade_id AS new_id", "version AS new_version", "run_date AS replaced_on")
+    is_replaced = F.expr("trade_id = new_id AND version = new_version AND run_date >= replaced_on")
+    return copied_to_runs(stored, runs).join(replacements, is_replaced, "left_anti")
 
 
-def as_last_written(rows: DataFrame) -> DataFrame:
-    """Of the rows that several runs write for a trade version, the one that remains."""
-    return first_per_key(rows, VERSION_KEY, [F.desc("run_date")])
+def lasting_writes(newly_staged: DataFrame, stored: DataFrame, book: DataFrame) -> DataFrame:
+    """Judge the records of all runs, and flag those that remain: ``in_staged``, ``in_book`` and ``in_rejected``."""
+    records = newly_staged.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    same_version = Window.partitionBy(*SLICE_KEY, "version")
+
+    def is_last(written: Column) -> Column:
+        return written & (F.col("run_date") == F.max(F.when(written, F.col("run_date"))).over(same_version))
+
+    flags = {
+        "in_staged": is_last(F.col("is_new")),
+        "in_book": is_last(~is_refused() & (F.col("version") == F.col("final_version"))),
+        "in_rejected": is_last(is_refused()),
+    }
+    return with_existing_version(records, book, by_run=True).withColumns(flags).where(" OR ".join(flags))

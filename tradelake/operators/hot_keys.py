@@ -7,17 +7,20 @@ aggregate on the same key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Hot keys are found by counting rows in this many hash buckets, which also bounds what is broadcast.
 KEY_BUCKETS = 65_536
 # A bucket with fewer rows than this is never worth splitting.
 MIN_SLICE_ROWS = 20_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+_CROWDED = pa.schema({"key_bucket": pa.int64(), "slices": pa.int64()})
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -35,39 +38,49 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "rank_in_key").drop("rank_in_key")
 
 
-def crowded_buckets(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash buckets that hold over twice their share of the rows, and how many ``slices`` each needs.
+class HotKeys:
+    """The keys that hold too many of some rows for one task, and the means to cut them into slices.
 
-    This costs one scan of the key columns and next to no shuffle, however many keys there are.
+    Finding them takes one scan of the key columns and next to no shuffle, however many keys there are:
+    rows are counted per hash bucket, and a bucket with over twice its share is sliced. No more than
+    ``KEY_BUCKETS`` pairs of numbers are ever collected or broadcast.
     """
-    sizes = rows.groupBy(_bucket_of(keys).alias("key_bucket")).count().where(F.col("count") > MIN_SLICE_ROWS)
-    slice_rows = F.greatest(F.sum("count") * 2 / KEY_BUCKETS, F.lit(MIN_SLICE_ROWS))
-    return (
-        sizes.agg(F.collect_list(F.struct("key_bucket", "count")).alias("sizes"), slice_rows.alias("slice_rows"))
-        .select(F.inline("sizes"), "slice_rows")
-        .selectExpr("key_bucket", "ceil(count / slice_rows) AS slices")
-        .where("slices > 1")
-    )
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+        sizes = rows.groupBy(self._bucket.alias("key_bucket")).count()
+        large = f"collect_list(IF(count > {MIN_SLICE_ROWS}, struct(key_bucket, count), NULL))"
+        self.row_count, large_buckets = sizes.selectExpr("coalesce(sum(count), 0)", large).first()
+
+        slice_rows = max(MIN_SLICE_ROWS, 2 * self.row_count / KEY_BUCKETS)
+        slices = {bucket: math.ceil(size / slice_rows) for bucket, size in large_buckets if size > slice_rows}
+        crowded = pa.table([list(slices), list(slices.values())], schema=_CROWDED)
+        self._crowded = rows.sparkSession.createDataFrame(crowded)
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_hot``."""
+        return self._with_slices(rows).selectExpr("* EXCEPT (key_bucket, slices)", "slices IS NOT NULL AS is_hot")
+
+    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+        """Add ``salt``, a row's slice of its key. It is a hash, not a random draw, so a retried task repeats it."""
+        salt = f"coalesce(pmod(xxhash64({by}), slices), 0) AS salt"
+        return self._with_slices(rows).selectExpr("* EXCEPT (key_bucket, slices)", salt)
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row for every ``salt`` of its key. Ordinary keys have just one."""
+        salt = "explode(sequence(0, coalesce(slices, 1) - 1)) AS salt"
+        return self._with_slices(rows).selectExpr("* EXCEPT (key_bucket, slices)", salt)
 
-def with_slices(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
-    """Add ``slices`` from ``crowded_buckets``: null for an ordinary key. At most ``KEY_BUCKETS`` rows are broadcast."""
-    return rows.join(F.broadcast(crowded), _bucket_of(keys) == F.col("key_bucket"), "left").drop("key_bucket")
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._crowded), self._bucket == F.col("key_bucket"), "left")
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows with hot keys to a table of any size that has few rows per key.
-
-    A hot key's rows are spread by a hash of ``spread_by``, so a retried task repeats the choice, and its
-    table rows are copied to every slice. Ordinary keys are not copied.
-    """
-    crowded = crowded_buckets(rows, keys)
-    slices = F.coalesce("slices", F.lit(1))
-    spread = with_slices(rows, keys, crowded).withColumn("salt", F.pmod(F.xxhash64(spread_by), slices))
-    copies = with_slices(table, keys, crowded).withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.drop("slices").join(copies.drop("slices"), [*keys, "salt"], how).drop("salt")
+    """Join rows with hot keys to a table of any size that has few rows per key."""
+    hot = HotKeys(rows, keys)
+    return hot.spread(rows, spread_by).join(hot.copied(table), [*keys, "salt"], how).drop("salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -79,7 +92,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
-
-
-def _bucket_of(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))

@@ -1,39 +1,55 @@
-"""Finding the trade versions to refuse, and why."""
+"""Judging trade versions: which are refused, and why."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.rules import is_well_dated, rejection_reason
-from tradelake.operators.hot_keys import salted_join
+from tradelake.operators.acceptance import book_versions
+from tradelake.operators.hot_keys import HotKeys
 
+# Judged records are partitioned by these columns, so a window that includes them needs no new shuffle.
+SLICE_KEY = ("trade_id", "salt")
 
-def rejections(staged: DataFrame, book: DataFrame, by_run: bool = False) -> DataFrame:
-    """The badly dated and the stale records, each with its ``rejection_reason``.
-
-    A version is stale against what the book holds once these records have been accepted. So it is stale
-    even if its successor came in the same batch, and it does not matter whether ``book`` is from before
-    or after acceptance. With ``by_run``, records carry a ``run_date`` and see only the runs up to their own.
-    """
-    keys = ["trade_id", "run_date"] if by_run else ["trade_id"]
-    judged = salted_join(staged, _superseding_versions(staged, book, keys), keys, spread_by="version", how="left")
-    existing_version = F.col("existing_version")
-    refused = judged.where(~is_well_dated() | (F.col("version") < existing_version))
-    return refused.select(*staged.columns, rejection_reason(existing_version).alias("rejection_reason"))
 
+def with_existing_version(staged: DataFrame, book: DataFrame, by_run: bool = False) -> DataFrame:
+    """Add ``existing_version``: what the book holds for the trade once these records have been accepted.
 
-def _superseding_versions(staged: DataFrame, book: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``existing_version`` of those trades for which it makes a record stale.
+    So a version is stale even if its successor came in the same batch, and it does not matter whether
+    ``book`` is from before or after acceptance. With ``by_run``, records carry a ``run_date`` and see only
+    the runs up to their own, and ``final_version`` is what the book holds after all of them.
 
-    An outer join could never broadcast the batch. Narrowing the book with a semi-join first lets Spark do
-    so when it finds the batch small, and the book is then not shuffled at all.
+    The records are shuffled once. A runaway trade is cut into slices by version, and every slice is given
+    the trade's best offer as a helper row without a version of its own.
     """
-    offers = staged.where(is_well_dated()).groupBy(*keys)
-    offered = offers.agg(F.min("version").alias("lowest"), F.max("version").alias("highest"))
-    stored = book.join(staged.select("trade_id").distinct(), "trade_id", "left_semi").select("trade_id", "version")
-    highest = F.col("highest")
-    if "run_date" in keys:
-        highest = F.max(highest).over(Window.partitionBy("trade_id").orderBy("run_date"))
-    existing = offered.join(stored, "trade_id", "left").withColumn("existing_version", F.greatest(highest, "version"))
-    return existing.where("lowest < existing_version").select(*keys, "existing_version")
+    hot = HotKeys(staged, ["trade_id"])
+    records = staged.withColumn("offer", F.when(is_well_dated(), F.col("version")))
+    hot_trades = hot.marked(records).where("is_hot").groupBy("trade_id", *(["run_date"] if by_run else []))
+    helpers = hot.copied(hot_trades.agg(F.max("offer").alias("offer")))
+    held = hot.copied(book_versions(book, staged, hot.row_count))
+
+    in_slice = Window.partitionBy(*SLICE_KEY)
+    spans = {"existing_version": in_slice}
+    if by_run:
+        so_far = in_slice.orderBy("run_date")
+        all_runs = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        spans = {"existing_version": so_far, "final_version": all_runs}
+    return (
+        hot.spread(records, by="version")
+        .unionByName(helpers, allowMissingColumns=True)
+        .join(held, list(SLICE_KEY), "left")
+        .withColumns({name: F.greatest(F.max("offer").over(span), "book_version") for name, span in spans.items()})
+        .where("version IS NOT NULL")
+        .drop("offer", "book_version")
+    )
+
+
+def is_refused() -> Column:
+    """Whether a record that carries its ``existing_version`` breaks a rule. If not, it enters the book."""
+    return ~is_well_dated() | (F.col("version") < F.col("existing_version"))
+
+
+def refused(judged: DataFrame) -> DataFrame:
+    """The badly dated and the stale among judged records, each with its ``rejection_reason``."""
+    return judged.where(is_refused()).withColumn("rejection_reason", rejection_reason(F.col("existing_version")))

@@ -7,10 +7,10 @@ each block as a few helper rows. Ordinary trades are one block and get none.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tradelake.operators.hot_keys import crowded_buckets, first_per_key, with_slices
+from tradelake.operators.hot_keys import HotKeys, first_per_key
 
 VERSIONS_PER_BLOCK = 10_000
 
@@ -39,7 +39,7 @@ def with_known_versions(records: DataFrame) -> DataFrame:
     Both are maxima, so a block may be told of other versions of its trade more than once.
     """
     blocks = _in_blocks(records)
-    slices = blocks.where("is_runaway").groupBy(*_BLOCK, "etl_date").agg(F.max("version").alias("version"))
+    slices = blocks.where("is_hot").groupBy(*_BLOCK, "etl_date").agg(F.max("version").alias("version"))
     highest_before = F.max("version").over(_earlier_batches("trade_id"))
     day_tops = slices.groupBy("trade_id", "etl_date").agg(F.max("version").alias("version"))
     overtakers = (
@@ -66,9 +66,9 @@ def numbered_by_arrival(records: DataFrame, tie_break: Column) -> DataFrame:
     A runaway trade is cut by batch date as well. Each slice is framed by two helper rows that weigh as
     much as all records before and after it, so that summing weights numbers the records.
     """
-    blocks = _in_blocks(records).withColumn("slice_date", F.when(F.col("is_runaway"), F.col("etl_date")))
+    blocks = _in_blocks(records).withColumn("slice_date", F.when(F.col("is_hot"), F.col("etl_date")))
     weighted = blocks.selectExpr("*", "0 AS place", "1L AS weight")
-    framed = weighted.unionByName(_frames(blocks.where("is_runaway")), allowMissingColumns=True)
+    framed = weighted.unionByName(_frames(blocks.where("is_hot")), allowMissingColumns=True)
     in_order = Window.partitionBy(*_BLOCK, "slice_date").orderBy("place", "etl_date", "version", tie_break)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -81,21 +81,19 @@ def numbered_by_arrival(records: DataFrame, tie_break: Column) -> DataFrame:
 
 
 def _in_blocks(records: DataFrame) -> DataFrame:
-    is_runaway = F.col("slices").isNotNull()
-    block = F.when(is_runaway, F.floor(F.col("version").cast("bigint") / VERSIONS_PER_BLOCK))
-    sliced = with_slices(records, ["trade_id"], crowded_buckets(records, ["trade_id"]))
-    return sliced.withColumns({"is_runaway": is_runaway, "block": block, "is_helper": F.lit(False)}).drop("slices")
+    block = F.when(F.col("is_hot"), F.floor(F.col("version").cast("bigint") / VERSIONS_PER_BLOCK))
+    return HotKeys(records, ["trade_id"]).marked(records).withColumns({"block": block, "is_helper": F.lit(False)})
 
 
 def _with_preceding_records(blocks: DataFrame, *preferred_first: Column) -> DataFrame:
     """Copy the highest record of every block into the trade's next block."""
-    tops = first_per_key(blocks.where("is_runaway"), _BLOCK, [F.desc("version"), *preferred_first])
+    tops = first_per_key(blocks.where("is_hot"), _BLOCK, [F.desc("version"), *preferred_first])
     next_block = F.lead("block").over(Window.partitionBy("trade_id").orderBy("block"))
     copies = tops.withColumns({"block": next_block, "is_helper": F.lit(True)})
     return blocks.unionByName(copies.where("block IS NOT NULL"))
 
 
-def _earlier_batches(*keys: str):
+def _earlier_batches(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("etl_date")).rangeBetween(Window.unboundedPreceding, -1)
 
 

@@ -13,7 +13,7 @@ from tradelake.functions.file_names import batch_file_name
 from tradelake.plans.deliveries import upload
 from tradelake.plans.gate import RunFailedError, enforce_quality
 from tradelake.plans.load import load_window
-from tradelake.plans.stages import accept_window, reject_window, stage_window
+from tradelake.plans.stages import process_window
 from tradelake.runs import Run
 from tradelake.schema import LEADING_VERSIONS, LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
 from tradelake.sources.lake import Lake
@@ -80,8 +80,7 @@ def await_batch_file(landing: Landing, batch_date: date, wait: timedelta) -> Non
 
 
 def _run_stages(lake: Lake, landing: Landing, run: Run) -> None:
-    log.info("batch %s: load_window", run.batch_date)
+    log.info("batch %s: loading files", run.batch_date)
     load_window(lake, landing, run)
-    for stage in (stage_window, accept_window, reject_window):
-        log.info("batch %s: %s", run.batch_date, stage.__name__)
-        stage(lake, run)
+    log.info("batch %s: staging and judging records", run.batch_date)
+    process_window(lake, run)

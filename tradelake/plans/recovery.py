@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.file_names import batch_date_of
 from tradelake.operators.acceptance import book_changes
-from tradelake.operators.catch_up import as_last_written, judged_by_runs, staged_by_runs
+from tradelake.operators.catch_up import lasting_writes, staged_by_runs, stored_by_runs
 from tradelake.operators.loading import days_late, files_for_runs, first_deliveries, not_yet_loaded
-from tradelake.operators.rejection import rejections
+from tradelake.operators.rejection import refused
 from tradelake.operators.staging import stage_records, stamped
 from tradelake.plans.load import load_files
+from tradelake.plans.stages import judge_records
 from tradelake.runs import Run, now, scheduled_runs
 from tradelake.schema import LEADING_VERSIONS, LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
 from tradelake.sources.lake import Lake
@@ -30,12 +31,16 @@ def apply_runs(lake: Lake, raw: DataFrame, runs: Sequence[Run]) -> None:
 
     ``raw`` has a ``visible_from`` column: the first run that sees the row, or null for all runs.
     """
-    with lake.transaction(), materialized(staged_by_runs(raw, runs)) as newly_staged:
-        judged = judged_by_runs(newly_staged, lake.read(STAGED), runs)
-        book = lake.read(VALID)
-        lake.add(STAGED, as_last_written(newly_staged))
-        lake.add(VALID, book_changes(judged, book, runs[-1].today, F.desc("run_date")))
-        lake.add(REJECTED, as_last_written(rejections(judged, book, by_run=True)))
+    with (
+        lake.transaction(),
+        materialized(staged_by_runs(raw, runs)) as newly_staged,
+        materialized(stored_by_runs(lake.read(STAGED), newly_staged, runs)) as stored,
+        materialized(lasting_writes(newly_staged, stored, lake.read(VALID))) as writes,
+    ):
+        accepted = writes.where("in_book")
+        lake.add(STAGED, writes.where("in_staged"))
+        lake.add(VALID, book_changes(accepted, accepted, lake.read(VALID), runs[-1].today))
+        lake.add(REJECTED, refused(writes.where("in_rejected")))
 
 
 def replay(lake: Lake, first: date, last: date, again: bool = False, days_per_step: int = 31) -> None:
@@ -82,13 +87,10 @@ def rebuild(lake: Lake, run_time: datetime | None = None, since: date | None = N
     run_time = run_time or now(lake.spark)
     with lake.transaction():
         raw = lake.read(RAW) if since is None else lake.read(RAW).where(F.col("etl_date") >= since)
-        lake.clear(VALID, LEADING_VERSIONS)
-        no_book = lake.read(VALID)
+        lake.clear(VALID, REJECTED, LEADING_VERSIONS)
         # Without regrouping, every task would write a small file into every batch's partition.
         records = stage_records(raw, run_time.date()).hint("rebalance", "etl_date")
-        staged = lake.replace(STAGED, stamped(records, run_time))
-        lake.replace(VALID, book_changes(staged, no_book, run_time.date()))
-        lake.replace(REJECTED, rejections(staged, no_book))
+        judge_records(lake, lake.replace(STAGED, stamped(records, run_time)), run_time)
 
 
 def missed_batch_dates(lake: Lake, landing: Landing) -> list[date]:

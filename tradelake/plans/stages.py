@@ -1,18 +1,19 @@
-"""The stages of a run after the load. Each writes only the rows that it changes, and returns them."""
+"""The stages of a run after the load. Each writes only the rows that it changes."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from tradelake.functions.calendar import in_arrival_window
-from tradelake.operators.acceptance import book_changes, expiries
-from tradelake.operators.rejection import rejections
+from tradelake.operators.acceptance import book_changes, expiries, winners
+from tradelake.operators.rejection import is_refused, refused, with_existing_version
 from tradelake.operators.staging import stage_records, stamped
 from tradelake.runs import Run
 from tradelake.schema import RAW, REJECTED, STAGED, VALID
 from tradelake.sources.lake import Lake
+from tradelake.sources.scratch import materialized
 
 
 def stage_window(lake: Lake, run: Run) -> DataFrame:
@@ -25,13 +26,32 @@ def stage_window(lake: Lake, run: Run) -> DataFrame:
 def accept_window(lake: Lake, run: Run) -> DataFrame:
     """Merge each trade's best staged version of the window into the book, and expire matured trades."""
     with lake.transaction():
-        return lake.add(VALID, book_changes(_judged(lake, run), lake.read(VALID), run.today))
+        records, book = stamped(_staged_in_window(lake, run), run.run_time), lake.read(VALID)
+        return lake.add(VALID, book_changes(winners(records, book), records, book, run.today))
 
 
 def reject_window(lake: Lake, run: Run) -> DataFrame:
     """Upsert the window's badly dated and stale versions into the rejected table, which never loses a row."""
     with lake.transaction():
-        return lake.add(REJECTED, rejections(_judged(lake, run), lake.read(VALID)))
+        judged = with_existing_version(_staged_in_window(lake, run), lake.read(VALID))
+        return lake.add(REJECTED, stamped(refused(judged), run.run_time))
+
+
+def process_window(lake: Lake, run: Run) -> None:
+    """Stage, accept and reject, with the same outcome as the three stages on their own but less work."""
+    with lake.lock.held():
+        stored = _staged_in_window(lake, run)
+        newly_staged = stage_window(lake, run)
+        with materialized(stored.join(newly_staged, list(STAGED.key), "left_anti")) as untouched:
+            judge_records(lake, newly_staged.unionByName(untouched), run.run_time)
+
+
+def judge_records(lake: Lake, records: DataFrame, run_time: datetime) -> None:
+    """Update the book and then the rejected table from staged records, joining them to the book only once."""
+    with lake.transaction(), materialized(with_existing_version(records, lake.read(VALID))) as judged:
+        accepted = stamped(judged.where(~is_refused()), run_time)
+        lake.add(VALID, book_changes(accepted, accepted, lake.read(VALID), run_time.date()))
+        lake.add(REJECTED, stamped(refused(judged), run_time))
 
 
 def expire_matured(lake: Lake, today: date) -> DataFrame:
@@ -40,5 +60,5 @@ def expire_matured(lake: Lake, today: date) -> DataFrame:
         return lake.add(VALID, expiries(lake.read(VALID), today))
 
 
-def _judged(lake: Lake, run: Run) -> DataFrame:
-    return stamped(lake.read(STAGED).where(in_arrival_window(run)), run.run_time)
+def _staged_in_window(lake: Lake, run: Run) -> DataFrame:
+    return lake.read(STAGED).where(in_arrival_window(run))

@@ -11,6 +11,7 @@ from tradelake.functions.rules import reason_code
 from tradelake.operators.hot_keys import salted_join, top_per_key
 from tradelake.operators.order_statistics import with_rank_by_rate
 from tradelake.schema import INVALID_MATURITY_DATE, MATURITY_BEFORE_EXECUTION, NEVER_ACCEPTED, STALE_VERSION
+from tradelake.sources.scratch import materialize
 
 
 def monthly_reasons(rejected: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def scorecard(book: DataFrame, rejected: DataFrame) -> DataFrame:
         F.count_if(code == STALE_VERSION).alias("stale_rows"),
     )
     rate = F.expr("(invalid_maturity_rows + early_maturity_rows) / (valid_rows + rejected_rows)")
-    rated = counts.withColumn("date_fault_rate", rate)
+    rated = materialize(counts.withColumn("date_fault_rate", rate))
     return with_rank_by_rate(rated, "date_fault_rate", rank="fault_rank", spread_by="counterparty")
 
 

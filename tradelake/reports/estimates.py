@@ -63,14 +63,16 @@ def runaway_trades(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     half of the threshold. So no such trade is missed, and none below half of the threshold is reported.
     """
     tracked = 10 * one_in
+    # Spark fails to combine no sketches at all, so even an empty table gets one, of an uncounted null.
+    no_trade = raw.sparkSession.sql("SELECT CAST(NULL AS string)")
     frequent = (
-        _in_merge_groups(raw.select(_trade().alias("trade")))
+        _in_merge_groups(raw.select(_trade().alias("trade")).union(no_trade))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(trade, {tracked})").alias("sketch"))
+        .agg(F.count("trade").alias("rows"), F.expr(f"approx_top_k_accumulate(trade, {tracked})").alias("sketch"))
         .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (trade_id, estimated_rows)", "total_rows")
     )
-    return frequent.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
+    return frequent.where(f"trade_id IS NOT NULL AND estimated_rows * {one_in} >= total_rows")
 
 
 def _trade() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.rules import is_well_dated
 from tradelake.operators.acceptance import highest_well_dated
-from tradelake.operators.hot_keys import first_per_key
+from tradelake.operators.hot_keys import HotKeys, first_per_key
 from tradelake.operators.sequences import numbered_by_arrival, with_known_versions, with_previous_version
 from tradelake.schema import RECORD_COLUMNS, STAGED, TERMS, TRADE_FIELDS, VALID
 
@@ -29,15 +29,21 @@ def live_trades_as_of(staged: DataFrame, book: DataFrame, day: date) -> DataFram
 def version_periods(staged: DataFrame, book: DataFrame) -> DataFrame:
     """Which version of each trade was in force from which batch date, up to but not including which.
 
-    A trade is first thinned to one record per batch, so its window is short however often it is amended.
+    A runaway trade is first thinned to one record per batch, so that its window is short too.
     """
     records = _records(staged.where(is_well_dated()), book)
-    daily = first_per_key(records, ["trade_id", "etl_date"], [F.desc("version"), _staged_first()])
-    by_batch = Window.partitionBy("trade_id").orderBy("etl_date")
-    in_force = daily.withColumn("highest_yet", F.max("version").over(by_batch)).where("version = highest_yet")
-    return in_force.select(
-        *TRADE_FIELDS, F.col("etl_date").alias("valid_from"), F.lead("etl_date").over(by_batch).alias("valid_to")
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    marked = HotKeys(records, ["trade_id"]).marked(records)
+    best_first = [F.desc("version"), _staged_first()]
+    thinned = marked.where("NOT is_hot").union(first_per_key(marked.where("is_hot"), ["trade_id", "etl_date"], best_first))
+
+    in_order = Window.partitionBy("trade_id").orderBy("etl_date", *best_first)
+    leads_its_batch = ~F.lag("etl_date").over(in_order).eqNullSafe(F.col("etl_date"))
+    return (
+        thinned.withColumn("takes_effect", leads_its_batch & (F.col("version") == F.max("version").over(in_order)))
+        .where("takes_effect")
+        .select(*TRADE_FIELDS, F.col("etl_date").alias("valid_from"), F.lead("etl_date").over(in_order).alias("valid_to"))
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )
 
 
 def audit_trail(staged: DataFrame, book: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tradelake.functions.calendar import calendar, in_arrival_window
 from tradelake.functions.rules import is_well_dated
 from tradelake.operators.acceptance import highest_well_dated
 from tradelake.operators.catch_up import copied_to_runs
-from tradelake.operators.rejection import rejections
+from tradelake.operators.rejection import is_refused, with_existing_version
 from tradelake.reports.layers import with_total_trades
 from tradelake.runs import Run
 from tradelake.schema import ACTIVE, EXPIRED, VERSION_KEY
@@ -80,7 +80,7 @@ def status_trend(staged: DataFrame, book: DataFrame, rejected: DataFrame, runs:
     makes it, and the changes are added up.
     """
     first, last = runs[0].batch_date, runs[-1].batch_date
-    refused = rejections(copied_to_runs(staged, runs), book, by_run=True)
+    refused = with_existing_version(copied_to_runs(staged, runs), book, by_run=True).where(is_refused())
     first_refusals = refused.groupBy(*VERSION_KEY).agg(F.min("run_date").alias("run_date"))
     new_rejections = first_refusals.join(rejected, list(VERSION_KEY), "left_anti").select("run_date")
     all_rejections = new_rejections.union(rejected.select(F.lit(first)))

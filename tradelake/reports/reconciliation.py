@@ -53,22 +53,23 @@ def conflicting_deliveries(raw: DataFrame, today: date) -> DataFrame:
         .groupBy(*VERSION_KEY, *TERMS)
         .agg(F.count("*").alias("copies"), F.min("etl_date").alias("first_sent"), F.max("etl_date").alias("last_sent"))
     )
-    # The latest batch agrees if its greatest terms are also its least.
-    terms, day_no = F.struct(*TERMS).alias("terms"), F.unix_date("last_sent")
-    greatest, least = F.max(F.struct(day_no, terms))["terms"], F.min(F.struct(-day_no, terms))["terms"]
-    return (
-        variants.groupBy(*VERSION_KEY)
-        .agg(
-            F.sum("copies").alias("deliveries"),
-            F.count("*").alias("variants"),
-            F.min("first_sent").alias("first_etl_date"),
-            F.max("last_sent").alias("last_etl_date"),
-            F.min("notional").alias("min_notional"),
-            F.max("notional").alias("max_notional"),
-            (greatest != least).alias("undecided"),
-        )
-        .where("variants > 1")
+    by_last_batch = variants.groupBy(*VERSION_KEY, "last_sent").agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("last_seen_here"),
+        F.min("first_sent").alias("first_sent"),
+        F.min("notional").alias("least"),
+        F.max("notional").alias("greatest"),
     )
+    versions = by_last_batch.groupBy(*VERSION_KEY).agg(
+        F.sum("copies").alias("deliveries"),
+        F.sum("last_seen_here").alias("variants"),
+        F.min("first_sent").alias("first_etl_date"),
+        F.max("last_sent").alias("last_etl_date"),
+        F.min("least").alias("min_notional"),
+        F.max("greatest").alias("max_notional"),
+        (F.max_by("last_seen_here", "last_sent") > 1).alias("undecided"),
+    )
+    return versions.where("variants > 1")
 
 
 def records_without_id(raw: DataFrame, today: date) -> DataFrame:

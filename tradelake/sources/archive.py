@@ -34,7 +34,9 @@ class LandingArchive:
         # A line feed would split an archived line in two, and a last carriage return would pass for a line end.
         one_line = F.replace("line_text", F.lit("\n"), F.lit("\r"))
         text = F.when(one_line.endswith("\r"), F.concat(one_line, F.lit("\r"))).otherwise(one_line)
-        write_pieces(self._lines.withColumn("line_text", text), log, folder, lines_per_piece)
+        # The header has to come first, so any lines numbered before it go last.
+        line_no = F.expr(f"IF(line_no < 1, line_no + {2**62}, line_no)")
+        write_pieces(self._lines.withColumns({"line_no": line_no, "line_text": text}), log, folder, lines_per_piece)
         return UnpackedFolder(folder, log)
 
 

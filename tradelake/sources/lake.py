@@ -86,6 +86,8 @@ class Lake:
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Upsert rows that are unique on the table's key, or append them if it has none. Returns them as stored."""
         with self.transaction() as manifest:
+            if table.name not in manifest.bases:
+                return self.replace(table, rows)
             folders = manifest.changes.get(table.name, [])
             if table.key and len(folders) >= MAX_CHANGE_FOLDERS:
                 folders = [self._write(table, self._with_changes(table, self._empty(table), folders), "change")]

@@ -63,10 +63,10 @@ def write_pieces(
 
 
 def _assign_pieces(in_blocks: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Group blocks of line numbers into pieces by counting lines, since numbers may skip. Line 1 opens a piece."""
+    """Group blocks of line numbers into pieces by counting lines, since numbers may skip."""
     blocks = in_blocks.groupBy("delivery_id", "block").agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
     lines_before = F.sum("lines").over(Window.partitionBy("delivery_id").orderBy("block")) - F.col("lines")
-    piece = Window.partitionBy("delivery_id", F.expr(f"lines_before div {lines_per_piece}"), F.col("block") < 0)
+    piece = Window.partitionBy("delivery_id", F.expr(f"lines_before div {lines_per_piece}"))
     return blocks.withColumn("lines_before", lines_before).select(
         "delivery_id", "block", "lines", F.min("first").over(piece).alias("from_line")
     )

@@ -9,15 +9,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelake.operators.acceptance import book_changes, highest_well_dated
-from tradelake.operators.rejection import rejections
-from tradelake.operators.staging import later_than_stored, latest_deliveries, latest_first, stage_records, stamped
-from tradelake.operators.upsert import upsert
+from tradelake.operators.acceptance import book_changes, winners
+from tradelake.operators.hot_keys import first_per_key
+from tradelake.operators.rejection import is_refused, refused, with_existing_version
+from tradelake.operators.staging import later_than_stored, latest_first, stage_records, stamped
 from tradelake.reports.layers import status_counts
 from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID, VERSION_KEY
 from tradelake.sources.lake import Lake
+from tradelake.sources.scratch import materialized
 from tradelake.streaming.options import StreamOptions, start
 
 
@@ -28,25 +30,24 @@ def start_staging(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOpt
 
 def start_accepting(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Keep the book current from a stream of staged versions, expiring matured trades with every batch."""
-    return start("accepting", staged, lake, lambda batch: _accept(lake, batch, options.clock(lake.spark)), options)
 
+    def apply_batch(batch: DataFrame) -> None:
+        run_time = options.clock(lake.spark)
+        _accept(lake, winners(batch, lake.read(VALID), *latest_first()), batch, run_time)
 
-def start_rejecting(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Feed the rejected table from a stream of staged versions, including those that a later one supersedes."""
+    return start("accepting", staged, lake, apply_batch, options)
 
-    def apply_batch(batch: DataFrame) -> None:
-        _reject(lake, latest_deliveries(batch), options.clock(lake.spark))
 
-    return start("rejecting", staged, lake, apply_batch, options)
+def start_rejecting(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Feed the rejected table from a stream of staged versions, including those that a later one supersedes."""
+    return start("rejecting", staged, lake, lambda batch: _reject(lake, batch, options.clock(lake.spark)), options)
 
 
 def start_dashboard(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Judge a stream of staged versions, and publish the dashboard's counts together with each batch."""
 
     def apply_batch(batch: DataFrame) -> None:
-        run_time = options.clock(lake.spark)
-        _reject(lake, latest_deliveries(batch), run_time)
-        _accept(lake, batch, run_time)
+        _judge(lake, batch, options.clock(lake.spark))
         lake.replace(STATUS_COUNTS, status_counts(lake.read(VALID), lake.read(REJECTED)))
 
     return start("dashboard", staged, lake, apply_batch, options)
@@ -60,9 +61,7 @@ def start_micro_batch_runs(raw: DataFrame, lake: Lake, options: StreamOptions =
 
     def apply_batch(batch: DataFrame) -> None:
         run_time = options.clock(lake.spark)
-        changed = _stage(lake, batch, run_time)
-        _reject(lake, changed, run_time)
-        _accept(lake, changed, run_time)
+        _judge(lake, _stage(lake, batch, run_time), run_time)
 
     return start("micro_batch_runs", raw, lake, apply_batch, options)
 
@@ -72,14 +71,23 @@ def _stage(lake: Lake, raw: DataFrame, run_time: datetime) -> DataFrame:
     return lake.add(STAGED, stamped(records, run_time))
 
 
-def _accept(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
-    lake.add(VALID, book_changes(stamped(staged, run_time), lake.read(VALID), run_time.date(), *latest_first()))
+def _judge(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
+    accepted = _reject(lake, staged, run_time)
+    _accept(lake, accepted, accepted, run_time)
+
+
+def _accept(lake: Lake, accepted: DataFrame, offered: DataFrame, run_time: datetime) -> None:
+    lake.add(VALID, book_changes(stamped(accepted, run_time), offered, lake.read(VALID), run_time.date()))
 
 
-def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
-    """Judge the batch together with the leading version that earlier batches left for each of its trades."""
-    arrivals = staged.select(*RECORD_COLUMNS)
+def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> DataFrame:
+    """Judge the batch together with each of its trades' leading version so far, and return the new leaders."""
+    arrivals = staged.selectExpr(*RECORD_COLUMNS, "true AS is_arrival")
     leaders = lake.read(LEADING_VERSIONS).join(arrivals.select("trade_id").distinct(), "trade_id", "left_semi")
-    contenders = upsert(leaders, arrivals, VERSION_KEY)
-    lake.add(REJECTED, rejections(stamped(contenders, run_time), lake.read(VALID)))
-    lake.add(LEADING_VERSIONS, highest_well_dated(contenders))
+    both = arrivals.unionByName(leaders.withColumn("is_arrival", F.lit(False)))
+    with (
+        materialized(first_per_key(both, VERSION_KEY, [F.desc("is_arrival"), *latest_first()])) as contenders,
+        materialized(with_existing_version(contenders, lake.read(VALID))) as judged,
+    ):
+        lake.add(REJECTED, stamped(refused(judged), run_time))
+        return lake.add(LEADING_VERSIONS, judged.where(F.col("is_arrival") & ~is_refused()))
