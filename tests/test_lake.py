@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +37,8 @@ def test_the_latest_change_wins_however_changes_are_merged(lake, monkeypatch):
     compact(lake, BATCH_TOTALS)
     assert content(lake.read(BATCH_TOTALS)) == sorted(expected.items())
     assert len(lake.read(BATCH_TOTALS).inputFiles()) == 1
+    unused = lake.unused_folders()
+    assert len(unused) == 5 and not any(Path(folder).name in lake.read(BATCH_TOTALS).inputFiles()[0] for folder in unused)
 
 
 def test_readers_see_nothing_of_an_open_or_failed_transaction(spark, lake):

@@ -4,13 +4,24 @@ import re
 
 import pytest
 
-from tests.support import frame_of
+from tests.support import assert_same_rows, frame_of, sql, tuples
 from tradelake.functions.calendar import in_arrival_window
-from tradelake.operators import hot_keys
+from tradelake.operators import acceptance, hot_keys
+from tradelake.operators.rejection import with_existing_version
 from tradelake.operators.staging import stage_records
+from tradelake.plans.stages import accept_window
+from tradelake.plans.upkeep import compact
 from tradelake.queries.catalog import QUERIES
-from tradelake.queries.snapshot import DUE_RUN, read_table
-from tradelake.schema import RAW
+from tradelake.queries.runs_sql import ACCEPT_TRADES
+from tradelake.queries.snapshot import DUE_RUN, read_table, trial_lake
+from tradelake.schema import RAW, STAGED, VALID
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
@@ -53,12 +64,20 @@ def test_the_dashboard_reads_one_column(spark, odd, plan_of):
     assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["trade_status:string", ""]
 
 
-def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, plan_of, monkeypatch):
+def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, plan_of, monkeypatch, no_automatic_broadcast):
     rows, table = frame_of(spark, key=[1, 2], value=[3, 4]), frame_of(spark, key=[1], note=["x" * 100])
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "Broadcast" in plan_of(hot_keys.lookup(rows, table, ["key"], "value"))
-        monkeypatch.setattr(hot_keys, "BROADCAST_LIMIT_BYTES", 100)
-        assert "Broadcast" not in plan_of(hot_keys.lookup(rows, table, ["key"], "value"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Broadcast" in plan_of(hot_keys.lookup(rows, table, ["key"], "value"))
+    monkeypatch.setattr(hot_keys, "BROADCAST_LIMIT_BYTES", 100)
+    assert "Broadcast" not in plan_of(hot_keys.lookup(rows, table, ["key"], "value"))
+
+
+def test_a_large_batch_meets_a_bucketed_book_in_place(spark, odd, plan_of, monkeypatch, no_automatic_broadcast):
+    monkeypatch.setattr(acceptance, "SMALL_BATCH_ROWS", 0)
+    lake = trial_lake(spark, odd, STAGED, VALID)
+    compact(lake, VALID, buckets=8)
+    # A later application starts with a catalog that has never heard of the table.
+    for table in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {table.name}")
+    accept_window(lake, DUE_RUN)
+    assert_same_rows(tuples(lake.read(VALID)), sql(odd, ACCEPT_TRADES).fetchall())
+    assert "Bucketed: true" in plan_of(with_existing_version(lake.read(STAGED), lake.read(VALID)))

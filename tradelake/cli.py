@@ -43,6 +43,7 @@ OPTIONS = {
     "full-refresh": {"action": "store_true", "help": "discard the four layers first"},
     "wait-minutes": {"type": float, "default": 0, "help": "how long to wait for the day's file"},
     "upload-to": {"help": "upload the landed files to this folder and load them from there"},
+    "buckets": {"type": int, "help": "bucket the table on its key; aim for a few hundred MB per bucket"},
     "again": {"action": "store_true", "help": "ignore the progress of an earlier replay"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; default: drain and end"},
     "max-files": {"type": int, "help": "files per micro-batch"},
@@ -148,7 +149,8 @@ def _add_occasional_jobs(add: Callable) -> None:
     add("archive", deliveries.archive, "lake landing", lambda c: (c.lake, c.landing))
     add("quarantine", deliveries.quarantine, "lake", lambda c: (c.lake,))
     add("history", upkeep.publish_version_history, "lake", lambda c: (c.lake,))
-    add("compact", upkeep.compact, "lake table", lambda c: (c.lake, TABLES[c.args.table]))
+    add("compact", upkeep.compact, "lake table buckets", lambda c: (c.lake, TABLES[c.args.table], c.args.buckets))
+    add("unused", _print_unused_folders, "lake", lambda c: (c.lake,))
     add("adopt", Lake.adopt, "lake table source", lambda c: (c.lake, TABLES[c.args.table], c.args.source))
     add("place-layer", Lake.place_layer, "lake layer to", lambda c: (c.lake, c.args.layer, c.target))
     add("export", write_batch_files, "lake to", lambda c: (c.lake.read(RAW), c.target))
@@ -195,6 +197,12 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         command.set_defaults(action=_run_query, query=query)
 
 
+def _print_unused_folders(lake: Lake) -> None:
+    """List the folders that no table uses any more."""
+    for folder in lake.unused_folders():
+        print(folder)
+
+
 def _run_query(call: Call) -> None:
     args, run = call.args, call.run
     clocks = {"run": run, "today": run.today, "run_time": run.run_time, "options": StreamOptions(run_time=run.run_time)}

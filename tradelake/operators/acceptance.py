@@ -22,12 +22,12 @@ def highest_well_dated(staged: DataFrame, *tie_break: Column) -> DataFrame:
 def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
     """``trade_id`` and ``book_version`` for at least the trades of a batch.
 
-    A small batch filters the book where it is scanned, so that a quiet day or a micro-batch does not
-    shuffle it. Eight bytes are broadcast per row, however long the ids are.
+    The semi-join reaches the book where it is scanned, so a bucketed book is not shuffled. Nor is any book
+    for a quiet day or a micro-batch: that is broadcast, as eight bytes per row however long the ids are.
     """
     versions = book.select("trade_id", F.col("version").alias("book_version"))
     if batch_rows > SMALL_BATCH_ROWS:
-        return versions
+        return versions.join(batch.select("trade_id").distinct(), "trade_id", "left_semi")
     wanted = F.broadcast(batch.selectExpr("xxhash64(trade_id) AS wanted"))
     return versions.join(wanted, F.expr("xxhash64(trade_id) = wanted"), "left_semi")
 

@@ -35,8 +35,7 @@ def load_files(lake: Lake, landing: Landing, files: DataFrame) -> DataFrame:
         materialized(not_yet_loaded(dated, lake.read(LOAD_HISTORY))) as new_files,
         landing.open(new_files) as lines,
     ):
-        lake.add(LOAD_HISTORY, load_counts(new_files, lines))
-        return lake.add(RAW, raw_rows(lines))
+        return lake.add_together({RAW: raw_rows(lines), LOAD_HISTORY: load_counts(new_files, lines)})[RAW]
 
 
 def load_window(lake: Lake, landing: Landing, run: Run) -> DataFrame:

@@ -38,9 +38,13 @@ def apply_runs(lake: Lake, raw: DataFrame, runs: Sequence[Run]) -> None:
         materialized(lasting_writes(newly_staged, stored, lake.read(VALID))) as writes,
     ):
         accepted = writes.where("in_book")
-        lake.add(STAGED, writes.where("in_staged"))
-        lake.add(VALID, book_changes(accepted, accepted, lake.read(VALID), runs[-1].today))
-        lake.add(REJECTED, refused(writes.where("in_rejected")))
+        lake.add_together(
+            {
+                STAGED: writes.where("in_staged"),
+                VALID: book_changes(accepted, accepted, lake.read(VALID), runs[-1].today),
+                REJECTED: refused(writes.where("in_rejected")),
+            }
+        )
 
 
 def replay(lake: Lake, first: date, last: date, again: bool = False, days_per_step: int = 31) -> None:

@@ -9,10 +9,14 @@ from tradelake.schema import STAGED, VALID, VERSION_HISTORY, Table
 from tradelake.sources.lake import Lake
 
 
-def compact(lake: Lake, table: Table) -> None:
-    """Fold a table's changes into a new base of evenly sized files, so that reading it takes no join."""
+def compact(lake: Lake, table: Table, buckets: int | None = None) -> None:
+    """Fold a table's changes into a new base of evenly sized files, so that reading it takes no join.
+
+    With ``buckets``, the base is laid out by key. Later runs then shuffle their batch to it and leave it in place.
+    """
     with lake.transaction():
-        lake.replace(table, lake.read(table).hint("rebalance", *table.partitioned_by))
+        rows = lake.read(table)
+        lake.replace(table, rows if buckets else rows.hint("rebalance", *table.partitioned_by), buckets)
 
 
 def publish_version_history(lake: Lake) -> DataFrame:

@@ -18,6 +18,7 @@ from tradelake.schema import LANDING_FILES, LANDING_LINES, REJECTED, TRADE_FIELD
 from tradelake.sources.archive import LandingArchive
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import LandingFolder
+from tradelake.sources.parquet import read_parquet
 from tradelake.sources.scratch import scratch_folder
 
 # The dates that the named queries use unless told otherwise: the run that is due, the first batch that
@@ -38,7 +39,7 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     lake = Lake(spark, folder)
     if lake.exists():
         return lake.read_together(*tables)
-    return [spark.read.schema(table.ddl).parquet(table_path(folder, table)) for table in tables]
+    return [read_parquet(spark, table, table_path(folder, table)) for table in tables]
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -43,13 +43,17 @@ RECORD_COLUMNS = (*TRADE_FIELDS, "etl_date")
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. New rows replace those with the same ``key``; without a key they are appended."""
+    """A stored table. New rows replace those with the same ``key``; without a key they are appended.
+
+    A bulky table is too large to be rewritten in passing, so only ``compact`` merges its folders.
+    """
 
     name: str
     layer: str
     types: dict[str, str]
     key: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
+    is_bulky: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -69,6 +73,7 @@ LANDING_LINES = Table(
     "landing_lines",
     "landing",
     {"delivery_id": "bigint", "line_no": "bigint", "line_text": "string"},
+    is_bulky=True,
 )
 QUARANTINE = Table(
     "quarantined_lines",
@@ -97,6 +102,7 @@ RAW = Table(
         "run_date": "date",
     },
     partitioned_by=("etl_date",),
+    is_bulky=True,
 )
 # A stream loads a long delivery piece by piece. Every other load records this value as the piece.
 WHOLE_DELIVERY = ""

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch compiles a few hundred classes, and the next one can reuse them if they are still there.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

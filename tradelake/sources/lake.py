@@ -2,8 +2,9 @@
 
 Parquet has no ``MERGE``, and rewriting a whole table for one day's trades costs far more than the day
 does. So a job writes only the rows that it changes, to a new folder, and then publishes the next
-manifest. Readers apply those changes to the table's base. Until the manifest is published nothing has
-happened, which is what makes every job safe to stop and repeat. Nothing is overwritten or deleted.
+manifest. Readers apply those changes to the table's base with an anti-join. Until the manifest is
+published nothing has happened, which is what makes every job safe to stop and repeat. Nothing is
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,19 +25,21 @@ from tradelake.operators.upsert import upsert, upsert_in_order
 from tradelake.schema import TABLES, Table
 from tradelake.sources.location import Location
 from tradelake.sources.lock import DEFAULT_PATIENCE, RunLock
+from tradelake.sources.parallel import run_side_by_side
+from tradelake.sources.parquet import empty_table, read_parquet, write_parquet
 
-# Beyond this many change folders, those of a keyed table are merged into one. The base stays as it is.
+# Beyond this many change folders, a table's changes are merged into one. The base stays as it is.
 MAX_CHANGE_FOLDERS = 32
 
 
 @dataclass
 class Manifest:
-    """One published state of the lake. ``bases`` and ``changes`` hold folders by table name."""
+    """One published state of the lake. ``bases``, their ``buckets`` and ``changes`` go by table name."""
 
     number: int = 0
-    writes: int = 0
     layer_folders: dict[str, str] = field(default_factory=dict)
     bases: dict[str, str] = field(default_factory=dict)
+    buckets: dict[str, int] = field(default_factory=dict)
     changes: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
 
@@ -47,12 +51,11 @@ class Lake:
         self.spark = spark
         self.root = Location(spark, root).qualified()
         self.lock = RunLock(self.root / "_locks", patience)
-        self._manifests = self.root / "_manifests"
         self._thread = threading.local()
 
     def exists(self) -> bool:
         """Whether anything has been published here."""
-        return self._manifests.exists()
+        return self._manifest_file(1).exists()
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. The DataFrame keeps showing this state whatever is written later."""
@@ -89,20 +92,34 @@ class Lake:
             if table.name not in manifest.bases:
                 return self.replace(table, rows)
             folders = manifest.changes.get(table.name, [])
-            if table.key and len(folders) >= MAX_CHANGE_FOLDERS:
-                folders = [self._write(table, self._with_changes(table, self._empty(table), folders), "change")]
-            written = self._write(table, rows, "change")
+            if len(folders) >= MAX_CHANGE_FOLDERS and not table.is_bulky:
+                merged = self._with_changes(table, empty_table(self.spark, table), folders)
+                folders = [self._write(table, merged, _change_name(0))]
+            written = self._write(table, rows, _change_name(len(folders)))
             manifest.changes[table.name] = [*folders, written]
         return self._read_changes(table, [written]).drop("change")
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content. Returns them as stored."""
-        with self.transaction():
-            self.adopt(table, self._write(table, rows, "base"))
+    def add_together(self, rows_by_table: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """Like ``add``, for several tables that are written at the same time and published as one."""
+        with self.transaction() as manifest:
+
+            def add_in_this_transaction(table: Table) -> DataFrame:
+                self._thread.pending = manifest
+                return self.add(table, rows_by_table[table])
+
+            writes = [partial(add_in_this_transaction, table) for table in rows_by_table]
+            return dict(zip(rows_by_table, run_side_by_side(self.spark, writes)))
+
+    def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Make the rows the table's whole content, bucketed on its key if asked. Returns them as stored."""
+        with self.transaction() as manifest:
+            self.adopt(table, self._write(table, rows, "base", buckets))
+            if buckets:
+                manifest.buckets[table.name] = buckets
             return self.read(table)
 
     def adopt(self, table: Table, parquet_path: str | PathLike | Location) -> None:
-        """Make existing Parquet data the table's whole content. It is read in place and never changed."""
+        """Make existing Parquet data a table's whole content. It is read in place and never changed."""
         with self.transaction() as manifest:
             self.clear(table)
             manifest.bases[table.name] = str(Location(self.spark, parquet_path).qualified())
@@ -111,51 +128,64 @@ class Lake:
         """Make the tables empty. Their files stay where they are."""
         with self.transaction() as manifest:
             for table in tables:
-                manifest.bases.pop(table.name, None)
-                manifest.changes.pop(table.name, None)
+                for entries in (manifest.bases, manifest.buckets, manifest.changes):
+                    entries.pop(table.name, None)
 
     def set_mark(self, name: str, value: str) -> None:
         with self.transaction() as manifest:
             manifest.marks[name] = value
 
     def place_layer(self, layer: str, folder: str | PathLike | Location) -> None:
-        """Store a layer outside the root, for example under other access rights. Do so before writing to it."""
+        """Write a layer outside the root from now on, for example under other access rights."""
         with self.transaction() as manifest:
             if any(TABLES[name].layer == layer for name in manifest.changes):
                 raise ValueError(f"layer {layer} already holds changes; compact its tables before moving it")
             manifest.layer_folders[layer] = str(Location(self.spark, folder).qualified())
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table uses any more. They may be deleted once their last reader has finished."""
+        with self.transaction() as manifest:
+            used = set(manifest.bases.values()).union(*manifest.changes.values())
+            folders = (str(home / name) for home in map(self._table_folder, TABLES.values()) for name in home.names())
+            return [folder for folder in folders if folder not in used]
+
     def _manifest(self) -> Manifest:
         return getattr(self._thread, "pending", None) or self._published()
 
+    def _manifest_file(self, number: int) -> Location:
+        return self.root / "_manifests" / f"{number:010d}.json"
+
     def _published(self) -> Manifest:
-        names = self._manifests.names()
-        return Manifest(**json.loads((self._manifests / names[-1]).read_bytes())) if names else Manifest()
+        """Numbers have no gaps, so the last is found by probing. Listing would slow down with every micro-batch."""
+        number, step = 0, 1
+        while step:
+            if self._manifest_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return Manifest(**json.loads(self._manifest_file(number).read_bytes())) if number else Manifest()
 
     def _publish(self, manifest: Manifest) -> None:
         """The rename fails if the number is taken, so a run that lost its lock cannot undo another's work."""
         manifest.number += 1
-        draft = self._manifests.fresh_child("_draft")
+        draft = self.root.fresh_child("_draft")
         draft.create(json.dumps(asdict(manifest), indent=1).encode())
-        draft.move_to(self._manifests / f"{manifest.number:010d}.json")
+        draft.move_to(self._manifest_file(manifest.number))
 
     def _table_folder(self, table: Table) -> Location:
         layer_folder = self._manifest().layer_folders.get(table.layer, self.root / table.layer)
         return Location(self.spark, layer_folder) / table.name
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> str:
-        """Folder names sort in the order of writing, and Spark reads them back as a partition column."""
-        manifest = self._manifest()
-        manifest.writes += 1
-        folder = str(self._table_folder(table) / f"{kind}={manifest.writes:010d}-{uuid.uuid4().hex[:8]}")
-        typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in table.types.items()))
-        typed.write.partitionBy(*table.partitioned_by).parquet(folder)
+    def _write(self, table: Table, rows: DataFrame, name: str, buckets: int | None = None) -> str:
+        folder = str(self._table_folder(table) / f"{name}-{uuid.uuid4().hex}")
+        write_parquet(rows, table, folder, buckets)
         return folder
 
     def _read(self, table: Table, manifest: Manifest) -> DataFrame:
-        base = manifest.bases.get(table.name)
-        stored = self.spark.read.schema(table.ddl).parquet(base) if base else self._empty(table)
-        return self._with_changes(table, stored.selectExpr(*table.columns), manifest.changes.get(table.name, []))
+        if table.name not in manifest.bases:
+            return empty_table(self.spark, table)
+        base = read_parquet(self.spark, table, manifest.bases[table.name], manifest.buckets.get(table.name))
+        return self._with_changes(table, base, manifest.changes.get(table.name, []))
 
     def _with_changes(self, table: Table, stored: DataFrame, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -171,6 +201,7 @@ class Lake:
         reader = self.spark.read.schema(f"{table.ddl}, change string").option("basePath", folders[0].rpartition("/")[0])
         return reader.parquet(*folders).selectExpr(*table.columns, "change")
 
-    def _empty(self, table: Table) -> DataFrame:
-        nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items())
-        return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+
+def _change_name(position: int) -> str:
+    """These names sort in the order of writing, and Spark reads them back as the partition column ``change``."""
+    return f"change={position:010d}"

@@ -7,12 +7,14 @@ are written in parallel, and unlike one huge gzip file they can be read in paral
 from __future__ import annotations
 
 import gzip
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.operators.hot_keys import lookup
 from tradelake.sources.location import Location
+from tradelake.sources.parallel import run_side_by_side
 from tradelake.sources.scratch import materialize
 
 LINES_PER_PIECE = 500_000
@@ -54,11 +56,8 @@ def write_pieces(
     blocks = materialize(chosen)
     in_pieces = lookup(in_blocks, blocks, ["delivery_id", "block"], spread_by="line_no")
 
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for codec in _COMPRESSIONS:
-        grouped = in_pieces.where(F.col("compression") == codec).repartition(tasks, *_PIECE)
-        in_order = grouped.sortWithinPartitions(*_PIECE, "line_no").select(*_PIECE, "line_text")
-        in_order.write.partitionBy(*_PIECE).text(str(folder / codec), codec)
+    writes = [partial(_write_in_order, in_pieces, folder, codec) for codec in _COMPRESSIONS]
+    run_side_by_side(lines.sparkSession, writes)
     return blocks.groupBy("delivery_id").agg(F.sum("lines").alias("lines"))
 
 
@@ -72,6 +71,13 @@ def _assign_pieces(in_blocks: DataFrame, lines_per_piece: int) -> DataFrame:
     )
 
 
+def _write_in_order(in_pieces: DataFrame, folder: Location, compression: str) -> None:
+    tasks = int(in_pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = in_pieces.where(F.col("compression") == compression).repartition(tasks, *_PIECE)
+    in_order = grouped.sortWithinPartitions(*_PIECE, "line_no").select(*_PIECE, "line_text")
+    in_order.write.partitionBy(*_PIECE).text(str(folder / compression), compression)
+
+
 def _finished(delivery: Location, compression: str) -> Location:
     """What to publish for a delivery: an empty file, its only file, or its folder of pieces."""
     parts = list(delivery.walk())

@@ -89,5 +89,6 @@ def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> DataFrame:
         materialized(first_per_key(both, VERSION_KEY, [F.desc("is_arrival"), *latest_first()])) as contenders,
         materialized(with_existing_version(contenders, lake.read(VALID))) as judged,
     ):
-        lake.add(REJECTED, stamped(refused(judged), run_time))
-        return lake.add(LEADING_VERSIONS, judged.where(F.col("is_arrival") & ~is_refused()))
+        new_leaders = judged.where(F.col("is_arrival") & ~is_refused())
+        stored = lake.add_together({REJECTED: stamped(refused(judged), run_time), LEADING_VERSIONS: new_leaders})
+        return stored[LEADING_VERSIONS]
