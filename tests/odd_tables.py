@@ -10,7 +10,8 @@ from decimal import Decimal
 from tradelake.functions.csv_lines import HEADER_LINE
 from tradelake.schema import LANDING_FILES, LANDING_LINES, RAW, REJECTED, STAGED, VALID
 
-IDS = [f"T{number:02d}" for number in range(45)] + ["UNKNOWN", "t01", "T01\t", "T 02", "T03\N{NO-BREAK SPACE}", "é", "É"]
+IDS = [f"T{number:02d}" for number in range(45)]
+IDS += ["UNKNOWN", "t01", "T01\t", "T 02", "T03\N{NO-BREAK SPACE}", "é", "É"]
 COUNTERPARTIES = ["CP_001"] * 6 + ["CP_002"] * 3 + ["UNKNOWN", "cp_001", 'A, "B"', "\N{GRINNING FACE}", "～", "a\\b"]
 CURRENCIES = ["USD"] * 6 + ["EUR"] * 2 + ["usd", "XXX"]
 VERSIONS = [1] * 5 + [2, 2, 3, 3, 4, 7, 0, -1, -20_001, 25_000, 9_999_999_999]
@@ -19,8 +20,8 @@ STATUSES = ["ACTIVE"] * 5 + ["EXPIRED", "EXPIRED", "active"]
 REASONS = ["STALE_VERSION: a: b", "INVALID_MATURITY_DATE: c", "MATURITY_BEFORE_EXECUTION: d", "no colon", ""]
 
 MISSING_TEXTS = [None, "", "  "]
-ODD_NUMBERS = [" 2 ", "\t3", "2.5", "-2.5", "+2", "02", ".5", "5.", "1e1", "1.005", "v2", "1,000", "NaN", "$5", "1 2", "٣"]
-ODD_NUMBERS += ["9999999999.5", "12345678901", "99999999999999999"]
+ODD_NUMBERS = [" 2 ", "\t3", "2.5", "-2.5", "+2", "02", ".5", "5.", "1e1", "1.005", "v2", "1,000", "NaN", "$5", "1 2"]
+ODD_NUMBERS += ["\N{ARABIC-INDIC DIGIT THREE}", "9999999999.5", "12345678901", "99999999999999999"]
 ODD_DATES = [" 2027-1-5 ", "2026-02-30", "0000-01-01", "2027", "2027-01", "2027-01-01\t", "+2027-01-01", "12027-01-01"]
 ODD_DATES += ["02/03/2027", "13/01/2027", "20270203", "2027-02-03T10:00:00", "2027-02-03 24:00:00", "TBD"]
 ODD_LINES = ["", "   ", "\t", ",,,,,,", HEADER_LINE, '"TRADE_ID",a,b,c,d,e,f', "TRADE_ID", "T01,1", "a;b;c", '"open,1']
@@ -50,7 +51,8 @@ def odd_tables(seed):
 
     def terms():
         execution = draw.choice([date(2026, 7, 20), day(-40, 15), day(-800, 15)])
-        return draw.choice(COUNTERPARTIES), Decimal(draw.choice(NOTIONALS)), draw.choice(CURRENCIES), maturity(), execution
+        counterparty, notional, currency = map(draw.choice, (COUNTERPARTIES, NOTIONALS, CURRENCIES))
+        return counterparty, Decimal(notional), currency, maturity(), execution
 
     def versions(count):
         keys = sorted({(draw.choice(IDS), Decimal(draw.choice(VERSIONS))) for _ in range(count)})
@@ -59,8 +61,9 @@ def odd_tables(seed):
 
     def texts():
         values = map(str, (draw.choice(IDS), draw.choice(VERSIONS), *terms()))
-        oddities = ([" T01 "], ODD_NUMBERS, [" CP_001", "two\r\nlines", "\\N"], ODD_NUMBERS, [" EUR "], ODD_DATES, ODD_DATES)
-        return [draw.choice(odd + MISSING_TEXTS) if draw.random() < 0.15 else text for text, odd in zip(values, oddities)]
+        odd_names = [" CP_001", "two\r\nlines", "\\N"]
+        fields = zip(values, ([" T01 "], ODD_NUMBERS, odd_names, ODD_NUMBERS, [" EUR "], ODD_DATES, ODD_DATES))
+        return [draw.choice(odd + MISSING_TEXTS) if draw.random() < 0.15 else text for text, odd in fields]
 
     def line():
         fields = [text or "" for text in texts()] + ["extra"] * (draw.random() < 0.05)

@@ -92,7 +92,7 @@ def tuples(frame, *columns):
 
 def bag(rows):
     """Rows without their order, and floats without their last digits."""
-    return Counter(tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.10g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def assert_same_rows(actual, expected):

@@ -34,7 +34,8 @@ def test_each_path_is_loaded_once_and_left_in_place(lake, landing, landing_path)
     load_window(lake, landing, DUE_RUN)
 
     assert again.exists()
-    assert_same_rows(tuples(lake.read(RAW), "trade_id", "version", "line_no"), [("A", "1", 2), ("C", "1", 5), ("D", "1", 2)])
+    loaded = tuples(lake.read(RAW), "trade_id", "version", "line_no")
+    assert_same_rows(loaded, [("A", "1", 2), ("C", "1", 5), ("D", "1", 2)])
     assert_same_rows(
         tuples(lake.read(LOAD_HISTORY), "file_path", "rows_parsed", "errors_seen", "rows_loaded"),
         [

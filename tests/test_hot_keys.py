@@ -71,7 +71,8 @@ def test_the_versions_of_one_trade_are_shared_among_tasks(spark, uncoalesced):
         *(f"DATE'2026-08-14' AS {name}" for name in ("maturity_date", "execution_date", "etl_date")),
     )
     none = versions.limit(0)
-    for result in (with_existing_version(versions, none), audit_trail(versions, none, none), field_changes(versions, none)):
+    results = with_existing_version(versions, none), audit_trail(versions, none, none), field_changes(versions, none)
+    for result in results:
         by_task = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64(*result.columns)))
         sizes = [size for _, size, _ in tuples(by_task)]
         assert sum(sizes) >= 239_999 and max(sizes) < sum(sizes) / 2
@@ -82,5 +83,6 @@ def test_the_median_search_narrows_down_among_close_amounts(spark, monkeypatch):
     trades = spark.range(1001).selectExpr(
         "string(id) AS trade_id", "id % 2 AS side", "CAST(1000000 + id * id / 100 AS decimal(18,2)) AS notional"
     )
-    medians = order_statistics.median_notionals(trades, ["side"]).selectExpr("side", "group_size", "string(median_notional)")
+    medians = order_statistics.median_notionals(trades, ["side"])
+    medians = medians.selectExpr("side", "group_size", "string(median_notional)")
     assert_same_rows(tuples(medians), [(0, 501, "1002500.00"), (1, 500, "1002490.01")])

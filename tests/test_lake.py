@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import Stopped, frame_of, tuples
 from tradelake.plans.upkeep import compact
+from tradelake.queries.snapshot import trial_lake
 from tradelake.schema import BATCH_TOTALS
 from tradelake.sources import lake as lake_module
 from tradelake.sources.lake import Lake
@@ -36,9 +37,9 @@ def test_the_latest_change_wins_however_changes_are_merged(lake, monkeypatch):
         assert content(lake.read(BATCH_TOTALS)) == sorted(expected.items())
     compact(lake, BATCH_TOTALS)
     assert content(lake.read(BATCH_TOTALS)) == sorted(expected.items())
-    assert len(lake.read(BATCH_TOTALS).inputFiles()) == 1
     unused = lake.unused_folders()
-    assert len(unused) == 5 and not any(Path(folder).name in lake.read(BATCH_TOTALS).inputFiles()[0] for folder in unused)
+    (current_file,) = lake.read(BATCH_TOTALS).inputFiles()
+    assert len(unused) == 5 and not any(Path(folder).name in current_file for folder in unused)
 
 
 def test_readers_see_nothing_of_an_open_or_failed_transaction(spark, lake):
@@ -59,12 +60,22 @@ def test_a_reader_keeps_its_state_while_the_table_is_cleared(lake):
     assert (content(before), content(lake.read(BATCH_TOTALS))) == ([("USD", 1)], [])
 
 
-def test_a_layer_can_live_outside_the_root(lake, tmp_path):
+def test_a_layer_can_move_outside_the_root(lake, tmp_path):
+    add(lake, USD=1, EUR=1)
+    add(lake, USD=2, GBP=2)
     lake.place_layer(BATCH_TOTALS.layer, tmp_path / "elsewhere")
-    add(lake, USD=1)
-    add(lake, USD=2)
-    assert all("/elsewhere/" in path for path in lake.read(BATCH_TOTALS).inputFiles())
-    assert content(lake.read(BATCH_TOTALS)) == [("USD", 2)]
+    add(lake, USD=3)
+    assert any("/elsewhere/" in path for path in lake.read(BATCH_TOTALS).inputFiles())
+    assert content(lake.read(BATCH_TOTALS)) == [("EUR", 1), ("GBP", 2), ("USD", 3)]
+
+
+def test_a_trial_leaves_the_lake_that_it_starts_from_unchanged(spark, lake):
+    add(lake, USD=1, EUR=1)
+    add(lake, USD=2, GBP=2)
+    trial = trial_lake(spark, str(lake.root), BATCH_TOTALS)
+    add(trial, USD=3)
+    assert content(trial.read(BATCH_TOTALS)) == [("EUR", 1), ("GBP", 2), ("USD", 3)]
+    assert content(lake.read(BATCH_TOTALS)) == [("EUR", 1), ("GBP", 2), ("USD", 2)]
 
 
 def test_a_second_run_is_kept_out_until_the_first_ends(spark, lake):

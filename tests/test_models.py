@@ -43,7 +43,8 @@ def test_risk_ranks_new_records_as_well_as_raw_fault_rates(spark, sample):
 
 def test_risk_ignores_the_dates_of_scored_records_and_is_even_without_history(spark, odd):
     staged, cut = read_table(spark, odd, STAGED), date(2026, 8, 12)
-    spoiled = staged.withColumn("maturity_date", F.when(F.col("etl_date") <= cut, F.col("maturity_date"))).repartition(5)
+    earlier_maturities = F.when(F.col("etl_date") <= cut, F.col("maturity_date"))
+    spoiled = staged.withColumn("maturity_date", earlier_maturities).repartition(5)
     first, second = (tuples(risk_of_later_batches(rows, cut).drop("faulty")) for rows in (staged, spoiled))
     assert sorted(first) == sorted(second)
     assert set(tuples(risk_of_later_batches(staged, date(2000, 1, 1)), "risk")) == {(0.5,)}

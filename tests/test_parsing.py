@@ -59,7 +59,8 @@ def slow_fields(line):
 
 
 def test_numbers_round_half_away_from_zero_and_never_fail(spark):
-    extremes = ["1e999999999999", "1e-999999999999", "0e99999999999", "0" * 60 + "7", "0." + "0" * 60 + "7e61", "9" * 60]
+    extremes = ["1e999999999999", "1e-999999999999", "0e99999999999"]
+    extremes += ["0" * 60 + "7", "0." + "0" * 60 + "7e61", "9" * 60]
     extremes += ["1." + "4" * 60, "7" + "0" * 50 + "e-50", "9999999999999999.995", "\x001", "1\x1f", "1d", "0x10", "-0"]
     texts = ODD_NUMBERS + MISSING_TEXTS + extremes + jumbles("00155999..e-+ \t", 3000, 9)
     readers = (lambda text: read_number(text, "decimal(10,0)"), lambda text: read_number(text, "decimal(18,2)"))
@@ -68,7 +69,8 @@ def test_numbers_round_half_away_from_zero_and_never_fail(spark):
 
 
 def test_only_real_days_in_iso_order_are_dates(spark):
-    years, parts = ("0000", "0001", "1582", "1900", "2024", "2026", "999"), ("0", "2", "02", "10", "13", "29", "31", "002")
+    years = ("0000", "0001", "1582", "1900", "2024", "2026", "999")
+    parts = ("0", "2", "02", "10", "13", "29", "31", "002")
     texts = ODD_DATES + MISSING_TEXTS + ["2026-01-01\n"] + [f"{y}-{m}-{d}" for y in years for m in parts for d in parts]
     for text, day in applied(spark, texts, read_date):
         assert day == slow_date(text), repr(text)
@@ -79,7 +81,8 @@ def test_lines_are_split_by_the_quoting_rules(spark):
         return F.when(is_well_formed(line), F.array(*(field_value(split_fields(line), n) for n in range(4))))
 
     very_long = ['"' + 'x""' * 50_000 + '",1', '"a",' * 20_000]
-    for line, fields in applied(spark, ODD_LINES + very_long + jumbles(['"', '"', ",", "a", " ", "\\N"], 3000, 9), first_fields):
+    lines = ODD_LINES + very_long + jumbles(['"', '"', ",", "a", " ", "\\N"], 3000, 9)
+    for line, fields in applied(spark, lines, first_fields):
         expected = slow_fields(line)
         if expected is not None:
             expected = [None if field in ("", "\\N") else field for field in (expected + [""] * 4)[:4]]

@@ -19,7 +19,8 @@ def test_all_nine_checks_can_fail_together(spark, tmp_path):
     def booked(trade_id, currency, maturity, status):
         return trade_id, one, "CP_001", one, currency, maturity, day, status, day, stamp
 
-    book = [booked("A", "usd", day, "ACTIVE")] * 3 + [booked(None, None, None, None)] * 2 + [booked("B", "", day, "Open")]
+    book = [booked("A", "usd", day, "ACTIVE")] * 3 + [booked(None, None, None, None)] * 2
+    book.append(booked("B", "", day, "Open"))
     broken = {STAGED: [(None,) * 9] * 2, VALID: book, REJECTED: [(None,) * 10]}
     snapshot = write_snapshot(tmp_path, broken)
 

@@ -22,11 +22,12 @@ from tradelake.streaming import files, records, totals
 from tradelake.streaming.options import table_stream
 
 FILE_BY_FILE = replace(DRAIN, max_files=1)
+BOTH_LAYERS = [VALID, REJECTED]
 RECORD_STREAMS = {
     "stage": (records.start_staging, RAW, [], STAGED, streams_sql.STREAM_STAGE_TRADES),
     "accept": (records.start_accepting, STAGED, [VALID], VALID, streams_sql.STREAM_ACCEPT_TRADES),
     "reject": (records.start_rejecting, STAGED, [VALID], REJECTED, streams_sql.STREAM_REJECT_TRADES),
-    "dashboard": (records.start_dashboard, STAGED, [VALID, REJECTED], STATUS_COUNTS, streams_sql.STREAM_DASHBOARD_COUNTS),
+    "dashboard": (records.start_dashboard, STAGED, BOTH_LAYERS, STATUS_COUNTS, streams_sql.STREAM_DASHBOARD_COUNTS),
     "totals": (totals.start_batch_totals, RAW, [], BATCH_TOTALS, streams_sql.STREAM_BATCH_TOTALS),
 }
 
@@ -77,7 +78,8 @@ def test_micro_batch_runs_lose_no_trade_or_rejection_and_lower_no_version(spark,
     rows = tuples(stream_micro_batch_runs(spark, odd), "layer", "trade_id", "version")
     book = [(trade, version) for layer, trade, version in rows if layer == "valid"]
     assert len(dict(book)) == len(book) and len(set(rows)) == len(rows)
-    assert all(dict(book)[trade] >= version for trade, version in sql(odd, "SELECT trade_id, version FROM valid_trades").fetchall())
+    stored = sql(odd, "SELECT trade_id, version FROM valid_trades").fetchall()
+    assert all(dict(book)[trade] >= version for trade, version in stored)
     assert set(rows) > set(sql(odd, "SELECT 'rejected', trade_id, version FROM rejected_trades").fetchall())
 
 
@@ -90,7 +92,8 @@ def test_the_stream_and_the_batch_load_share_the_files(spark, lake, landing, lan
 
     files.start_loading(landing, lake, replace(DRAIN, max_files=3)).awaitTermination()
     load_window(lake, landing, DUE_RUN)
-    assert_same_rows(tuples(lake.read(RAW), "trade_id"), [("by the batch load",), ("very late",)] + [("in pieces",)] * 15)
+    expected = [("by the batch load",), ("very late",)] + [("in pieces",)] * 15
+    assert_same_rows(tuples(lake.read(RAW), "trade_id"), expected)
 
 
 def test_a_day_closes_when_it_is_due_and_all_its_files_are_loaded(lake, landing, landing_path):

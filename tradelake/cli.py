@@ -8,12 +8,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.plans import daily, deliveries, gate, load, recovery, stages, upkeep
 from tradelake.queries.catalog import QUERIES
 from tradelake.runs import Run
-from tradelake.schema import RAW, STAGED, TABLES
+from tradelake.schema import RAW, STAGED, TABLES, Table
 from tradelake.session import session_builder
 from tradelake.sources.batch_files import write_batch_files
 from tradelake.sources.generator import deliver_trades, generate_trades
@@ -26,6 +27,8 @@ from tradelake.streaming.options import StreamOptions, table_stream
 
 log = logging.getLogger("tradelake")
 
+SHOWN_ROWS = 100
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     "lake": {"required": True, "help": "root folder of the stored tables"},
@@ -34,6 +37,7 @@ OPTIONS = {
     "source": {"required": True, "help": "Parquet file or folder to read"},
     "table": {"required": True, "choices": TABLES},
     "layer": {"required": True, "choices": sorted({table.layer for table in TABLES.values()})},
+    "statement": {"required": True},
     "batch-date": {**_DAY, "help": "default: the day of the run time"},
     "run-time": {"type": datetime.fromisoformat, "help": "stands in for the clock; default: now"},
     "first": {**_DAY, "required": True, "help": "first batch date"},
@@ -53,14 +57,11 @@ OPTIONS = {
     "seed": {"type": int, "default": 0},
 }
 
-RECORD_STREAMS = {
-    "stream-stage": (records.start_staging, RAW),
-    "stream-accept": (records.start_accepting, STAGED),
-    "stream-reject": (records.start_rejecting, STAGED),
-    "stream-dashboard": (records.start_dashboard, STAGED),
-    "stream-totals": (totals.start_batch_totals, RAW),
-    "stream-runs": (records.start_micro_batch_runs, RAW),
-}
+_CLOCKS = ("batch-date", "run-time")
+_PACE = ("interval", "max-files", "run-time")
+
+# Every command's function, with the options that it takes.
+COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {}
 
 
 class Call:
@@ -87,6 +88,11 @@ class Call:
     def stream_options(self) -> StreamOptions:
         return StreamOptions(interval=self.args.interval, max_files=self.args.max_files, run_time=self.args.run_time)
 
+    def stream(self, start: Callable[[DataFrame, Lake, StreamOptions], StreamingQuery], table: Table) -> None:
+        """Run a stream over the source's records until it ends."""
+        source = table_stream(self.spark, self.args.source, table, self.stream_options)
+        start(source, self.lake, self.stream_options).awaitTermination()
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
@@ -103,106 +109,239 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    for action, options in COMMANDS.items():
+        name = action.__name__.strip("_").replace("_", "-")
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        for option in options:
+            subparser.add_argument(f"--{option}", **OPTIONS[option])
+        subparser.set_defaults(action=action)
+
+    query_command = commands.add_parser("query", help="Show or save a named query.")
+    names = query_command.add_subparsers(required=True, metavar="name")
+    for name, query in QUERIES.items():
+        _add_query_options(names.add_parser(name, help=query.__doc__, description=query.__doc__), query)
+    return parser
 
-    def add(name: str, job: Callable, options: str, arguments: Callable[[Call], tuple], summary: str = "") -> None:
-        command = commands.add_parser(name, help=summary or _summary(job), description=summary or job.__doc__)
-        for option in options.split():
-            command.add_argument(f"--{option}", **OPTIONS[option])
-        command.set_defaults(action=lambda call: job(*arguments(call)))
 
-    _add_daily_jobs(add)
-    _add_occasional_jobs(add)
-    _add_streams(add)
-    _add_queries(commands.add_parser("query", help="Show or save a named query."))
-    return parser
+def command(*options: str) -> Callable:
+    """Make a function a command of the same name."""
 
+    def register(action: Callable[[Call], None]) -> Callable[[Call], None]:
+        COMMANDS[action] = options
+        return action
 
-def _add_daily_jobs(add: Callable) -> None:
-    def run_arguments(call: Call) -> tuple:
-        args = call.args
-        upload_folder = Location(call.spark, args.upload_to) if args.upload_to else None
-        wait = timedelta(minutes=args.wait_minutes)
-        return call.lake, call.landing, call.run.batch_date, call.run.run_time, args.full_refresh, wait, upload_folder
+    return register
 
-    add("run", daily.run_day, "lake landing batch-date run-time full-refresh wait-minutes upload-to", run_arguments)
-    add("upload", deliveries.upload_between, "landing to", lambda c: (c.spark, c.args.landing, c.args.to))
-    add("load", load.load_window, "lake landing batch-date", lambda c: (c.lake, c.landing, c.run))
-    add("stage", stages.stage_window, "lake batch-date run-time", lambda c: (c.lake, c.run))
-    add("accept", stages.accept_window, "lake batch-date run-time", lambda c: (c.lake, c.run))
-    add("reject", stages.reject_window, "lake batch-date run-time", lambda c: (c.lake, c.run))
-    add("expire", stages.expire_matured, "lake run-time", lambda c: (c.lake, c.run.today))
-    add("check", gate.enforce_quality, "lake", lambda c: (c.lake,))
 
+@command("lake", "landing", *_CLOCKS, "full-refresh", "wait-minutes", "upload-to")
+def _run(call: Call) -> None:
+    """Load, stage, accept and reject one batch, then enforce the quality checks."""
+    args = call.args
+    daily.run_day(
+        call.lake,
+        LandingFolder(call.spark, args.landing, verbatim=bool(args.upload_to)),
+        call.run.batch_date,
+        call.run.run_time,
+        full_refresh=args.full_refresh,
+        wait=timedelta(minutes=args.wait_minutes),
+        upload_folder=Location(call.spark, args.upload_to) if args.upload_to else None,
+    )
 
-def _add_occasional_jobs(add: Callable) -> None:
-    def generated(call: Call) -> tuple:
-        args, day = call.args, call.run.batch_date
-        return generate_trades(call.spark, day, args.ordinary, args.amended, args.faulty, args.seed), day, call.target
 
-    def backfilled(call: Call) -> tuple:
-        return call.lake, call.landing, call.run.run_time, call.args.dates
+@command("landing", "to")
+def _upload(call: Call) -> None:
+    """Copy new trade files to an upload folder, compressed, overwriting none."""
+    deliveries.upload_between(call.spark, call.args.landing, call.args.to).groupBy("outcome").count().show()
 
-    add("backfill", recovery.backfill, "lake landing run-time dates", backfilled)
-    add("replay", recovery.replay, "lake first last again", lambda c: (c.lake, c.args.first, c.args.last, c.args.again))
-    add("rebuild", recovery.rebuild, "lake run-time since", lambda c: (c.lake, c.run.run_time, c.args.since))
-    add("reload", load.reload_archive, "lake landing", lambda c: (c.lake, c.landing))
-    add("archive", deliveries.archive, "lake landing", lambda c: (c.lake, c.landing))
-    add("quarantine", deliveries.quarantine, "lake", lambda c: (c.lake,))
-    add("history", upkeep.publish_version_history, "lake", lambda c: (c.lake,))
-    add("compact", upkeep.compact, "lake table buckets", lambda c: (c.lake, TABLES[c.args.table], c.args.buckets))
-    add("unused", _print_unused_folders, "lake", lambda c: (c.lake,))
-    add("adopt", Lake.adopt, "lake table source", lambda c: (c.lake, TABLES[c.args.table], c.args.source))
-    add("place-layer", Lake.place_layer, "lake layer to", lambda c: (c.lake, c.args.layer, c.target))
-    add("export", write_batch_files, "lake to", lambda c: (c.lake.read(RAW), c.target))
-    add("generate", deliver_trades, "to batch-date ordinary amended faulty seed", generated)
 
+@command("lake", "landing", "batch-date")
+def _load(call: Call) -> None:
+    """Append the new files of the arrival window to the raw table."""
+    load.load_window(call.lake, call.landing, call.run)
 
-def _add_streams(add: Callable) -> None:
-    def until_ended(start: Callable, *arguments: object) -> None:
-        start(*arguments).awaitTermination()
 
-    def over_files(call: Call) -> tuple:
-        return files.start_loading, call.landing, call.lake, call.stream_options
+@command("lake", *_CLOCKS)
+def _stage(call: Call) -> None:
+    """Clean and deduplicate the window's raw rows into the staged table."""
+    stages.stage_window(call.lake, call.run)
 
-    def over_days(call: Call) -> tuple:
-        return call.landing, call.lake, call.args.first, call.args.last, call.stream_options
 
-    pace = "interval max-files run-time"
-    add("stream-load", until_ended, f"lake landing {pace}", over_files, _summary(files.start_loading))
-    add("stream-daily", files.run_daily_stream, f"lake landing first last {pace}", over_days)
-    for name, (start, table) in RECORD_STREAMS.items():
+@command("lake", *_CLOCKS)
+def _accept(call: Call) -> None:
+    """Merge the window's best versions into the book and expire matured trades."""
+    stages.accept_window(call.lake, call.run)
 
-        def over_records(call: Call, start=start, table=table) -> tuple:
-            options = call.stream_options
-            return start, table_stream(call.spark, call.args.source, table, options), call.lake, options
 
-        add(name, until_ended, f"lake source {pace}", over_records, _summary(start))
+@command("lake", *_CLOCKS)
+def _reject(call: Call) -> None:
+    """Store the window's badly dated and stale versions with their reasons."""
+    stages.reject_window(call.lake, call.run)
 
 
-def _add_queries(parser: argparse.ArgumentParser) -> None:
-    """A query's parameters become options. Clocks default to now, and other dates have to be given."""
-    names = parser.add_subparsers(required=True, metavar="name")
-    for name, query in QUERIES.items():
-        command = names.add_parser(name, help=_summary(query), description=query.__doc__)
-        command.add_argument("--tables", required=True, help="a snapshot, or for a report also a lake's root folder")
-        command.add_argument("--to", help="new folder for the whole result as Parquet; default: show the first rows")
-        for option in ("batch-date", "run-time"):
-            command.add_argument(f"--{option}", **OPTIONS[option])
-        for parameter in _parameters(query):
-            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if type(default) is date and parameter.name != "today":
-                command.add_argument(option, required=True, **_DAY)
-            elif isinstance(default, int | str):
-                command.add_argument(option, type=type(default), default=default)
-        command.set_defaults(action=_run_query, query=query)
-
-
-def _print_unused_folders(lake: Lake) -> None:
+@command("lake", "run-time")
+def _expire(call: Call) -> None:
+    """Mark matured trades as expired, on a day without a batch."""
+    stages.expire_matured(call.lake, call.run.today)
+
+
+@command("lake")
+def _check(call: Call) -> None:
+    """Run the quality checks, and fail if any does."""
+    gate.enforce_quality(call.lake)
+
+
+@command("lake", "landing", "run-time", "dates")
+def _backfill(call: Call) -> None:
+    """Run past batch dates again with today's clock."""
+    recovery.backfill(call.lake, call.landing, call.run.run_time, call.args.dates)
+
+
+@command("lake", "first", "last", "again")
+def _replay(call: Call) -> None:
+    """Catch up on loaded batches as if each had been run punctually."""
+    recovery.replay(call.lake, call.args.first, call.args.last, again=call.args.again)
+
+
+@command("lake", "landing")
+def _reload(call: Call) -> None:
+    """Replace the raw table with all landed trade files."""
+    load.reload_archive(call.lake, call.landing)
+
+
+@command("lake", "run-time", "since")
+def _rebuild(call: Call) -> None:
+    """Replace the staged, valid and rejected tables from the raw history."""
+    recovery.rebuild(call.lake, call.run.run_time, call.args.since)
+
+
+@command("lake", "landing", *_PACE)
+def _stream_load(call: Call) -> None:
+    """Append trade files to the raw table as they land."""
+    files.start_loading(call.landing, call.lake, call.stream_options).awaitTermination()
+
+
+@command("lake", "landing", "first", "last", *_PACE)
+def _stream_daily(call: Call) -> None:
+    """Drive the daily runs from the stream of landing files."""
+    files.run_daily_stream(call.landing, call.lake, call.args.first, call.args.last, call.stream_options)
+
+
+@command("lake", "source", *_PACE)
+def _stream_stage(call: Call) -> None:
+    """Keep the staged table current from a stream of raw records."""
+    call.stream(records.start_staging, RAW)
+
+
+@command("lake", "source", *_PACE)
+def _stream_accept(call: Call) -> None:
+    """Keep the book current from a stream of staged versions."""
+    call.stream(records.start_accepting, STAGED)
+
+
+@command("lake", "source", *_PACE)
+def _stream_reject(call: Call) -> None:
+    """Feed the rejected table from a stream of staged versions."""
+    call.stream(records.start_rejecting, STAGED)
+
+
+@command("lake", "source", *_PACE)
+def _stream_runs(call: Call) -> None:
+    """Stage, accept and reject on every micro-batch of raw records."""
+    call.stream(records.start_micro_batch_runs, RAW)
+
+
+@command("lake", "source", *_PACE)
+def _stream_dashboard(call: Call) -> None:
+    """Judge a stream of staged versions and publish the status counts."""
+    call.stream(records.start_dashboard, STAGED)
+
+
+@command("lake", "source", *_PACE)
+def _stream_totals(call: Call) -> None:
+    """Publish control totals per batch and currency over a stream of raw records."""
+    call.stream(totals.start_batch_totals, RAW)
+
+
+@command("lake", "landing")
+def _archive(call: Call) -> None:
+    """Keep new deliveries and their lines as tables, for the delivery reports."""
+    deliveries.archive(call.lake, call.landing)
+
+
+@command("lake")
+def _quarantine(call: Call) -> None:
+    """Rewrite the table of archived lines that senders should fix."""
+    deliveries.quarantine(call.lake)
+
+
+@command("lake", "to")
+def _export(call: Call) -> None:
+    """Write the raw table as daily CSV files in the landing format."""
+    write_batch_files(call.lake.read(RAW), call.target)
+
+
+@command("to", "batch-date", "ordinary", "amended", "faulty", "seed")
+def _generate(call: Call) -> None:
+    """Write a day's landing file of made-up trades."""
+    args, day = call.args, call.run.batch_date
+    trades = generate_trades(call.spark, day, args.ordinary, args.amended, args.faulty, args.seed)
+    log.info("wrote %s", deliver_trades(trades, day, call.target))
+
+
+@command("lake")
+def _history(call: Call) -> None:
+    """Rewrite the table of which version of each trade was in force when."""
+    upkeep.publish_version_history(call.lake)
+
+
+@command("lake", "table", "buckets")
+def _compact(call: Call) -> None:
+    """Fold a table's changes into its base."""
+    upkeep.compact(call.lake, TABLES[call.args.table], call.args.buckets)
+
+
+@command("lake")
+def _unused(call: Call) -> None:
     """List the folders that no table uses any more."""
-    for folder in lake.unused_folders():
+    for folder in call.lake.unused_folders():
         print(folder)
 
 
+@command("lake", "table", "source")
+def _adopt(call: Call) -> None:
+    """Make existing Parquet data a table's content, without copying it."""
+    call.lake.adopt(TABLES[call.args.table], call.args.source)
+
+
+@command("lake", "layer", "to")
+def _place_layer(call: Call) -> None:
+    """Write a layer to another folder from now on."""
+    call.lake.place_layer(call.args.layer, call.target)
+
+
+@command("lake", "statement")
+def _sql(call: Call) -> None:
+    """Show the result of Spark SQL in which the lake's tables are views."""
+    for name, rows in zip(TABLES, call.lake.read_together(*TABLES.values())):
+        rows.createOrReplaceTempView(name)
+    call.spark.sql(call.args.statement).show(SHOWN_ROWS, truncate=False)
+
+
+def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None:
+    """A query's parameters become options. Clocks default to now, and other dates have to be given."""
+    parser.add_argument("--tables", required=True, help="a snapshot, or the root folder of a lake")
+    parser.add_argument("--to", help="new folder for the whole result as Parquet; default: show the first rows")
+    for option in _CLOCKS:
+        parser.add_argument(f"--{option}", **OPTIONS[option])
+    for parameter in _parameters(query):
+        option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if type(default) is date and parameter.name != "today":
+            parser.add_argument(option, required=True, **_DAY)
+        elif isinstance(default, int | str):
+            parser.add_argument(option, type=type(default), default=default)
+    parser.set_defaults(action=_run_query, query=query)
+
+
 def _run_query(call: Call) -> None:
     args, run = call.args, call.run
     clocks = {"run": run, "today": run.today, "run_time": run.run_time, "options": StreamOptions(run_time=run.run_time)}
@@ -211,12 +350,8 @@ def _run_query(call: Call) -> None:
     if args.to:
         result.write.parquet(args.to)
     else:
-        result.show(100, truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _parameters(query: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(query).parameters.values())[2:]
-
-
-def _summary(job: Callable) -> str:
-    return inspect.getdoc(job).splitlines()[0].replace("``", "")

@@ -28,7 +28,7 @@ def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFra
 
 def in_arrival_window(*runs: Run) -> Column:
     """Whether ``etl_date`` lies in the window of one of the runs. It prunes tables partitioned by that date."""
-    return F.col("etl_date").isin(window_days(runs))
+    return F.col("etl_date").isin([F.expr(f"DATE'{day}'") for day in window_days(runs)])
 
 
 def each_run_date_covering(day: Column) -> Column:

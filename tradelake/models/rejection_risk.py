@@ -42,7 +42,8 @@ def fit_risk(staged: DataFrame) -> RiskModel:
     history = materialize(counts)
     # Summed as decimals, so that the order of addition cannot change a score.
     squares = F.sum((F.pow("faults", 2) / F.col("records")).cast("decimal(28,9)"))
-    senders, records, faults, sum_of_squares = history.agg(F.count("*"), F.sum("records"), F.sum("faults"), squares).first()
+    totals = history.agg(F.count("*"), F.sum("records"), F.sum("faults"), squares)
+    senders, records, faults, sum_of_squares = totals.first()
     least, most = PRIOR_RECORDS
     if not senders:
         return RiskModel(history, 0.5, most)

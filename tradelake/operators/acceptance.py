@@ -48,5 +48,6 @@ def book_changes(accepted: DataFrame, offered: DataFrame, book: DataFrame, today
     """The rows to upsert into the book: those ``accepted`` among the ``offered`` records, and others that expire."""
     offers = offered.where(is_well_dated()).groupBy(F.col("trade_id").alias("offered_id"))
     is_replaced = F.expr("trade_id = offered_id AND version <= offered_version")
-    expired = expiries(book, today).join(offers.agg(F.max("version").alias("offered_version")), is_replaced, "left_anti")
+    best_offers = offers.agg(F.max("version").alias("offered_version"))
+    expired = expiries(book, today).join(best_offers, is_replaced, "left_anti")
     return accepted.withColumn("trade_status", status_on(today)).selectExpr(*VALID.columns).unionByName(expired)

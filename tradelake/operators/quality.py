@@ -63,12 +63,13 @@ def failing_values(read: Callable[[Table], DataFrame], checks: Sequence[Check] =
 def quality_report(read: Callable[[Table], DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
     """One row per check, and whether all passed. ``failures`` counts rows for not_null, else values."""
     failing = failing_values(read, checks)
-    declared = failing.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*(F.struct(*_labels(check)) for check in checks))))
+    every_check = F.inline(F.array(*(F.struct(*_labels(check)) for check in checks)))
+    declared = failing.sparkSession.range(1, numPartitions=1).select(every_check)
     failures = F.when(F.col("check_name") == NOT_NULL, F.col("failing_rows")).otherwise(F.col("failing_values"))
     return (
         declared.unionByName(failing, allowMissingColumns=True)
         .groupBy(*_LABELS)
-        .agg(F.count("row_count").alias("failing_values"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("failing_rows"))
+        .agg(F.count("row_count").alias("failing_values"), F.expr("coalesce(sum(row_count), 0) AS failing_rows"))
         .select(*_LABELS, failures.alias("failures"), "failing_rows", (failures == 0).alias("passed"))
         .withColumn("gate_passed", F.bool_and("passed").over(Window.partitionBy()))
     )

@@ -37,6 +37,11 @@ def recover_unreadable_dates(spark: SparkSession, folder: str) -> DataFrame:
     return raw_values.recovered_dates(read_table(spark, folder, RAW))
 
 
+def repaired_raw_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records whose misformatted dates could be recovered, rewritten and ready to be resent."""
+    return raw_values.with_repaired_dates(read_table(spark, folder, RAW))
+
+
 def execution_date_drift(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Records whose acceptance depends on the day they are staged."""
     return raw_values.clock_dependent_records(read_table(spark, folder, RAW), today)

@@ -61,6 +61,17 @@ RECOVER_UNREADABLE_DATES = rf"""
            {day_in("iso")} AS recovered_date
     FROM reordered"""
 
+REPAIRED_RAW_TRADES = f"""
+    WITH days AS (
+        SELECT DISTINCT raw_text, recovered_date::VARCHAR AS iso FROM ({RECOVER_UNREADABLE_DATES})
+        WHERE layout IS NOT NULL)
+    SELECT r.* REPLACE (
+        coalesce(m.iso, maturity_date) AS maturity_date, coalesce(e.iso, execution_date) AS execution_date)
+    FROM raw_trades r
+    LEFT JOIN days m ON m.raw_text = trim(maturity_date, ' ')
+    LEFT JOIN days e ON e.raw_text = trim(execution_date, ' ')
+    WHERE m.iso IS NOT NULL OR e.iso IS NOT NULL"""
+
 EXECUTION_DATE_DRIFT = f"""
     SELECT *, maturity_date >= etl_date AS valid_on_batch_date, maturity_date >= {TODAY} AS valid_today,
            valid_on_batch_date <> valid_today AS flips, ({TODAY} - etl_date)::INT AS drift_days

@@ -109,7 +109,8 @@ def _counts_after_each_run(first: date, last: date) -> str:
         )
     return f"""
         WITH {", ".join(steps)}
-        SELECT *, active_trades + expired_trades + rejected_trades AS total_trades FROM ({" UNION ALL ".join(counts)})"""
+        SELECT *, active_trades + expired_trades + rejected_trades AS total_trades
+        FROM ({" UNION ALL ".join(counts)})"""
 
 
 STATUS_TREND_BY_RUN = _counts_after_each_run(date(2026, 8, 1), date(2026, 8, 15))

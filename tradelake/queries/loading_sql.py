@@ -20,7 +20,8 @@ UPLOAD_LANDING_FILES = """
                AS uploaded_lines
     FROM (
         SELECT *, CASE WHEN NOT regexp_full_match(file_path, 'trades_[^/]*[.]csv') THEN 'IGNORED'
-                       WHEN row_number() OVER (PARTITION BY file_path ORDER BY arrived_at, delivery_id) > 1 THEN 'SKIPPED'
+                       WHEN row_number() OVER (PARTITION BY file_path ORDER BY arrived_at, delivery_id) > 1
+                           THEN 'SKIPPED'
                        ELSE 'UPLOADED' END AS outcome
         FROM landing_files) f"""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators.quality import failing_values, quality_report
 from tradelake.queries.snapshot import (
+    DUE_RUN,
     FIRST_BOOKED_BATCH,
     FIRST_WAITING_BATCH,
     LAST_BOOKED_BATCH,
@@ -16,7 +17,8 @@ from tradelake.queries.snapshot import (
     read_table,
     read_tables,
 )
-from tradelake.reports import estimates, layers
+from tradelake.reports import estimates, layers, reconciliation
+from tradelake.runs import Run
 from tradelake.schema import LANDING_FILES, RAW, REJECTED, STAGED, VALID
 
 
@@ -50,11 +52,18 @@ def currency_violations(spark: SparkSession, folder: str) -> DataFrame:
     return layers.unaccepted_currencies(read_layers(spark, folder, STAGED, VALID, REJECTED))
 
 
-def missing_batches(spark: SparkSession, folder: str, first: date = FIRST_WAITING_BATCH, last: date = TODAY) -> DataFrame:
+def missing_batches(
+    spark: SparkSession, folder: str, first: date = FIRST_WAITING_BATCH, last: date = TODAY
+) -> DataFrame:
     """The days for which no batch reached the raw table, and whether files are waiting."""
     return layers.days_without_batch(*read_tables(spark, folder, RAW, LANDING_FILES), first, last)
 
 
+def unjudged_batches(spark: SparkSession, folder: str, run: Run = DUE_RUN) -> DataFrame:
+    """Staged batches that left the arrival window with versions still unjudged, and so need a backfill."""
+    return reconciliation.stranded_versions(*read_tables(spark, folder, STAGED, VALID, REJECTED), run)
+
+
 def batch_volume_anomalies(
     spark: SparkSession, folder: str, first: date = FIRST_BOOKED_BATCH, last: date = LAST_BOOKED_BATCH
 ) -> DataFrame:

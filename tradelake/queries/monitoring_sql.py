@@ -1,6 +1,6 @@
 """What the queries in ``monitoring`` return, in DuckDB SQL."""
 
-from tradelake.queries.rules_sql import CURRENCIES
+from tradelake.queries.rules_sql import BATCH_DATE, CURRENCIES
 
 _CHECKS = [
     ("not_null", "stg_trades", "trade_id", "value IS NULL"),
@@ -17,7 +17,8 @@ _TYPED_TABLES = ["stg_trades", "valid_trades", "rejected_trades"]
 
 FAILED_CHECK_VALUES = " UNION ALL ".join(
     f"""
-    SELECT '{check}' AS check_name, '{table}' AS table_name, '{column}' AS column_name, value AS failing_value, row_count
+    SELECT '{check}' AS check_name, '{table}' AS table_name, '{column}' AS column_name,
+           value AS failing_value, row_count
     FROM (SELECT {column}::VARCHAR AS value, count(*) AS row_count FROM {table} GROUP BY ALL) WHERE {fails}"""
     for check, table, column, fails in _CHECKS
 )
@@ -72,6 +73,18 @@ MISSING_BATCHES = """
     FROM (SELECT DATE '2026-08-01' + range::INT AS batch_date FROM range(15))
     WHERE NOT EXISTS (SELECT * FROM raw_trades WHERE etl_date = batch_date)"""
 
+UNJUDGED_BATCHES = f"""
+    SELECT s.etl_date, count(*) AS unjudged_versions,
+           count(*) FILTER (sound AND v.version IS NULL) AS unbooked_versions,
+           count(*) FILTER (sound AND v.version < s.version) AS unapplied_amendments,
+           count(*) FILTER (NOT sound) AS unrecorded_rejections
+    FROM (
+        SELECT *, coalesce(maturity_date >= execution_date, false) AS sound
+        FROM stg_trades ANTI JOIN rejected_trades USING (trade_id, version)) s
+    LEFT JOIN valid_trades v USING (trade_id)
+    WHERE s.etl_date < {BATCH_DATE} - 1 AND (sound AND v.version >= s.version) IS NOT TRUE
+    GROUP BY s.etl_date"""
+
 BATCH_VOLUME_ANOMALIES = """
     WITH days AS (
         SELECT batch_date, count(etl_date) AS row_count

@@ -53,7 +53,8 @@ def window_of(table: str, batch_date: str) -> str:
 def loaded(condition: str) -> str:
     """The raw rows of the first deliveries that meet a condition, with their file's columns and line_no."""
     values = ", ".join(
-        rf"""nullif(nullif(replace(regexp_replace(fields[{number}], '^"(.*)"$', '\1'), '""', '"'), ''), '\N') AS {name}"""
+        rf"""nullif(nullif(replace(regexp_replace(fields[{number}], '^"(.*)"$', '\1'), '""', '"'), ''), '\N')
+            AS {name}"""
         for number, name in enumerate(FIELDS.split(", "), 1)
     )
     return f"""(
@@ -119,7 +120,8 @@ def refused(judged: str, book_after_acceptance: str, run_time: str = RUN_TIME) -
 
 def both_layers(book: str, rejected: str) -> str:
     return f"""
-        SELECT 'valid' AS layer, {FIELDS}, trade_status, etl_date, NULL AS rejection_reason, last_updated_date FROM {book}
+        SELECT 'valid' AS layer, {FIELDS}, trade_status, etl_date, NULL AS rejection_reason, last_updated_date
+        FROM {book}
         UNION ALL
         SELECT 'rejected', {FIELDS}, NULL, etl_date, rejection_reason, last_updated_date FROM {rejected}"""
 

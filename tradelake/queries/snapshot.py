@@ -1,7 +1,7 @@
 """A snapshot is a folder holding each table as ``<name>.parquet``. The named queries run on one.
 
 A snapshot is never changed: a query that runs a job does so in a trial lake that starts from it, which
-shows what the job would do. Queries that only read also accept the root folder of a lake.
+shows what the job would do. All but the record streams also accept the root folder of a lake.
 """
 
 from __future__ import annotations
@@ -63,7 +63,10 @@ def unpacked_landing(spark: SparkSession, snapshot: str, runs: Sequence[Run] | N
 
 def trial_lake(spark: SparkSession, snapshot: str, *tables: Table) -> Lake:
     """A new lake in scratch space whose given tables start as the snapshot's, without copying them."""
-    lake = Lake(spark, scratch_folder(spark, "lake"))
+    lake, origin = Lake(spark, scratch_folder(spark, "lake")), Lake(spark, snapshot)
+    if origin.exists():
+        lake.start_from(origin, *tables)
+        return lake
     with lake.transaction():
         for table in tables:
             lake.adopt(table, table_path(snapshot, table))

@@ -16,7 +16,8 @@ from tradelake.sources.scratch import materialize
 
 def monthly_reasons(rejected: DataFrame) -> DataFrame:
     """Rejections per month and reason, with their share of the month and the count of the month before."""
-    counts = rejected.groupBy(F.trunc("etl_date", "month").alias("batch_month"), reason_code().alias("reason_code")).agg(
+    month = F.trunc("etl_date", "month").alias("batch_month")
+    counts = rejected.groupBy(month, reason_code().alias("reason_code")).agg(
         F.count("*").alias("rejections"),
         F.count_distinct("trade_id").alias("trades"),
         F.count_distinct("counterparty").alias("counterparties"),
@@ -51,7 +52,8 @@ def resolutions(rejected: DataFrame, book: DataFrame, today: date) -> DataFrame:
 def scorecard(book: DataFrame, rejected: DataFrame) -> DataFrame:
     """Counterparties ranked by the share of their records that were refused for bad dates."""
     code = F.col("code")
-    records = rejected.select("counterparty", reason_code().alias("code")).union(book.selectExpr("counterparty", "NULL"))
+    refusals = rejected.select("counterparty", reason_code().alias("code"))
+    records = refusals.union(book.selectExpr("counterparty", "NULL"))
     counts = records.groupBy("counterparty").agg(
         F.count_if(code.isNull()).alias("valid_rows"),
         F.count(code).alias("rejected_rows"),

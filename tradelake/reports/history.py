@@ -34,15 +34,16 @@ def version_periods(staged: DataFrame, book: DataFrame) -> DataFrame:
     records = _records(staged.where(is_well_dated()), book)
     marked = HotKeys(records, ["trade_id"]).marked(records)
     best_first = [F.desc("version"), _staged_first()]
-    thinned = marked.where("NOT is_hot").union(first_per_key(marked.where("is_hot"), ["trade_id", "etl_date"], best_first))
+    runaways = first_per_key(marked.where("is_hot"), ["trade_id", "etl_date"], best_first)
+    thinned = marked.where("NOT is_hot").union(runaways)
 
     in_order = Window.partitionBy("trade_id").orderBy("etl_date", *best_first)
     leads_its_batch = ~F.lag("etl_date").over(in_order).eqNullSafe(F.col("etl_date"))
     return (
         thinned.withColumn("takes_effect", leads_its_batch & (F.col("version") == F.max("version").over(in_order)))
         .where("takes_effect")
-        .select(*TRADE_FIELDS, F.col("etl_date").alias("valid_from"), F.lead("etl_date").over(in_order).alias("valid_to"))
-        .withColumn("is_current", F.col("valid_to").isNull())
+        .withColumn("valid_to", F.lead("etl_date").over(in_order))
+        .selectExpr(*TRADE_FIELDS, "etl_date AS valid_from", "valid_to", "valid_to IS NULL AS is_current")
     )
 
 

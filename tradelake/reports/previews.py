@@ -127,7 +127,8 @@ def _status_changes(staged: DataFrame, book: DataFrame, runs: Sequence[Run]) ->
         .where("version = highest_yet")
         .withColumn("leaves", F.coalesce(F.lead("enters").over(in_order), end))
         .withColumn("enters", F.coalesce("enters", F.lit(first)))
-        .groupBy("trade_status", "enters", "leaves", F.expr("least(greatest(maturity_date, enters), leaves) AS expires"))
+        .withColumn("expires", F.least(F.greatest("maturity_date", "enters"), "leaves"))
+        .groupBy("trade_status", "enters", "expires", "leaves")
         .count()
     )
     weighted = periods.selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.parsing import character_shape, is_blank, read_date_in_extra_layout
 from tradelake.operators.hot_keys import salted_join
 from tradelake.operators.staging import DATE_FIELDS, TYPED_FIELDS, cleaned_fields, read_field
-from tradelake.schema import TRADE_FIELDS
+from tradelake.schema import RECORD_COLUMNS, TRADE_FIELDS
 from tradelake.sources.scratch import materialize
 
 # White space that may hide in an id: space, tab, carriage return, line feed and no-break space.
@@ -82,6 +82,15 @@ def recovered_dates(raw: DataFrame) -> DataFrame:
     return texts.withColumn("read", read_date_in_extra_layout(F.col("raw_text"))).select(*texts.columns, "read.*")
 
 
+def with_repaired_dates(raw: DataFrame) -> DataFrame:
+    """The raw rows with a date in one of the extra layouts, rewritten as yyyy-MM-dd so that they can be resent."""
+    recovered = {name: read_date_in_extra_layout(F.trim(name))["recovered_date"] for name in DATE_FIELDS}
+    # Trying the layouts is the costly part, so it is left to the rows that cleaning stumbles over.
+    repairable = F.coalesce(*(F.when(_is_unreadable(name), day) for name, day in recovered.items())).isNotNull()
+    repaired = {name: F.coalesce(day.cast("string"), name) for name, day in recovered.items()}
+    return raw.where(repairable).withColumns(repaired).select(*RECORD_COLUMNS)
+
+
 def clock_dependent_records(raw: DataFrame, today: date) -> DataFrame:
     """The records whose execution date is taken from the clock, so that the day of staging decides their fate."""
     cleaned = cleaned_fields(today)
@@ -110,7 +119,8 @@ def id_variants(raw: DataFrame, book: DataFrame) -> DataFrame:
     Such a trade has at least one unusual spelling, so the search starts from those few.
     """
     normal_id = F.translate("trade_id", string.ascii_lowercase + ID_WHITE_SPACE, string.ascii_uppercase)
-    mentions = raw.selectExpr("trim(trade_id) AS trade_id", "false AS in_book").union(book.selectExpr("trade_id", "true"))
+    sent = raw.selectExpr("trim(trade_id) AS trade_id", "false AS in_book")
+    mentions = sent.union(book.selectExpr("trade_id", "true"))
     spellings = mentions.groupBy("trade_id").agg(
         F.count_if(~F.col("in_book")).alias("raw_rows"), F.bool_or("in_book").alias("in_book")
     )

@@ -1,4 +1,4 @@
-"""Accounting for the raw rows that staging drops without leaving a trace."""
+"""Accounting for the records that drop out between the layers without leaving a trace."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.rules import has_no_maturity, is_well_dated, matures_before_execution
+from tradelake.operators.hot_keys import salted_join
 from tradelake.operators.staging import clean_batches, latest_deliveries, stage_records
+from tradelake.runs import Run
 from tradelake.schema import RECORD_COLUMNS, TERMS, UNKNOWN, VERSION_KEY
 
 
@@ -46,6 +48,27 @@ def batch_outcomes(raw: DataFrame, book: DataFrame, today: date) -> DataFrame:
     )
 
 
+def stranded_versions(staged: DataFrame, book: DataFrame, rejected: DataFrame, run: Run) -> DataFrame:
+    """Per batch before the run's window, the staged versions that no run has judged, and no regular run will.
+
+    A judged version is in the rejected table, or is well dated and at or below the book's version.
+    """
+    past = staged.where(F.col("etl_date") < run.window[0])
+    versions = past.select(*VERSION_KEY, "etl_date", is_well_dated().alias("is_sound"))
+    held = book.select("trade_id", F.col("version").alias("book_version"))
+    unjudged = (
+        salted_join(versions, held, ["trade_id"], spread_by="version", how="left")
+        .where("NOT is_sound OR book_version IS NULL OR book_version < version")
+        .join(rejected.select(*VERSION_KEY), list(VERSION_KEY), "left_anti")
+    )
+    return unjudged.groupBy("etl_date").agg(
+        F.count("*").alias("unjudged_versions"),
+        F.expr("count_if(is_sound AND book_version IS NULL)").alias("unbooked_versions"),
+        F.expr("count_if(is_sound AND book_version IS NOT NULL)").alias("unapplied_amendments"),
+        F.expr("count_if(NOT is_sound)").alias("unrecorded_rejections"),
+    )
+
+
 def conflicting_deliveries(raw: DataFrame, today: date) -> DataFrame:
     """The trade versions delivered with differing terms. They are ``undecided`` if even the latest batch disagrees."""
     variants = (

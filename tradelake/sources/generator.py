@@ -47,7 +47,8 @@ def generate_trades(
         F.array(draw(SINGLE_VERSIONS, "version", "id"))
     )
     row = ("id", "version_no")
-    term = F.when(is_faulty, draw(DAYS_TO_FAULTY_MATURITY, "term", *row)).otherwise(draw(DAYS_TO_MATURITY, "term", *row))
+    faulty_term, sound_term = (draw(days, "term", *row) for days in (DAYS_TO_FAULTY_MATURITY, DAYS_TO_MATURITY))
+    term = F.when(is_faulty, faulty_term).otherwise(sound_term)
     currency_no = draw((0, len(ACCEPTED_CURRENCIES) - 1), "currency", *row).cast("int")
     values = {
         "trade_id": F.format_string("%08X", (F.col("id") * _ID_STRIDE + draw((0, _ID_SPACE - 1), "ids")) % _ID_SPACE),
@@ -59,7 +60,8 @@ def generate_trades(
         "execution_date": F.lit(day),
     }
     records = spark.range(ordinary + amended + faulty).withColumn("version_no", F.explode(versions))
-    return records.select(*(value.cast("string").alias(name) for name, value in values.items()), F.lit(day).alias("etl_date"))
+    texts = (value.cast("string").alias(name) for name, value in values.items())
+    return records.select(*texts, F.lit(day).alias("etl_date"))
 
 
 def deliver_trades(trades: DataFrame, day: date, folder: Location) -> Location:

@@ -10,13 +10,15 @@ overwritten or deleted.
 from __future__ import annotations
 
 import json
+import posixpath
 import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,9 @@ class Manifest:
     changes: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
 
+    def by_table(self) -> tuple[dict, ...]:
+        return self.bases, self.buckets, self.changes
+
 
 class Lake:
     """All stored tables under one root folder. A table that was never written reads as empty."""
@@ -124,11 +129,19 @@ class Lake:
             self.clear(table)
             manifest.bases[table.name] = str(Location(self.spark, parquet_path).qualified())
 
+    def start_from(self, other: Lake, *tables: Table) -> None:
+        """Make the tables what they are now in another lake, whose files are read in place and never changed."""
+        theirs = other._manifest()
+        with self.transaction() as manifest:
+            self.clear(*tables)
+            for ours, entries in zip(manifest.by_table(), theirs.by_table()):
+                ours.update((table.name, entries[table.name]) for table in tables if table.name in entries)
+
     def clear(self, *tables: Table) -> None:
         """Make the tables empty. Their files stay where they are."""
         with self.transaction() as manifest:
             for table in tables:
-                for entries in (manifest.bases, manifest.buckets, manifest.changes):
+                for entries in manifest.by_table():
                     entries.pop(table.name, None)
 
     def set_mark(self, name: str, value: str) -> None:
@@ -138,8 +151,6 @@ class Lake:
     def place_layer(self, layer: str, folder: str | PathLike | Location) -> None:
         """Write a layer outside the root from now on, for example under other access rights."""
         with self.transaction() as manifest:
-            if any(TABLES[name].layer == layer for name in manifest.changes):
-                raise ValueError(f"layer {layer} already holds changes; compact its tables before moving it")
             manifest.layer_folders[layer] = str(Location(self.spark, folder).qualified())
 
     def unused_folders(self) -> list[str]:
@@ -198,8 +209,12 @@ class Lake:
         return upsert_in_order(stored, changes, table.key, "change")
 
     def _read_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, change string").option("basePath", folders[0].rpartition("/")[0])
-        return reader.parquet(*folders).selectExpr(*table.columns, "change")
+        """One scan for each parent folder. There are several once a layer has moved, or after ``start_from``."""
+        scans = (
+            self.spark.read.schema(f"{table.ddl}, change string").option("basePath", parent).parquet(*siblings)
+            for parent, siblings in groupby(folders, key=posixpath.dirname)
+        )
+        return reduce(DataFrame.unionByName, scans).selectExpr(*table.columns, "change")
 
 
 def _change_name(position: int) -> str:

@@ -59,9 +59,12 @@ class LandingFolder:
 
     def identify(self, stored: DataFrame) -> DataFrame:
         """Add the delivery to rows of ``stored_path`` and ``modified_at``. A file delivered again gets a new id."""
-        arrived_at = F.col("modified_at").cast("timestamp_ntz")
-        delivery_id = F.xxhash64("stored_path", "modified_at")
-        return stored.withColumns({"delivery_id": delivery_id, "file_path": F.col("stored_path"), "arrived_at": arrived_at})
+        return stored.selectExpr(
+            "*",
+            "xxhash64(stored_path, modified_at) AS delivery_id",
+            "stored_path AS file_path",
+            "CAST(modified_at AS timestamp_ntz) AS arrived_at",
+        )
 
     def stored_paths(self, files: DataFrame) -> list[str]:
         """Where below the root these deliveries lie."""

@@ -125,10 +125,6 @@ class Location:
                 raise FileNotFoundError(self._text) from error
             raise
 
-    def set_modified_millis(self, millis: int) -> None:
-        store, path = self._resolve()
-        store.setTimes(path, millis, -1)
-
     def remove(self) -> None:
         """Delete a file or folder. Only for paths that the caller has just made itself."""
         store, path = self._resolve()

@@ -66,7 +66,8 @@ def close_due_days(lake: Lake, landing: LandingFolder, first: date, last: date,
     with lake.transaction():
         due = [run for run in _open_runs(lake, first, last) if run.run_time <= moment]
         if due:
-            waiting = not_yet_loaded(files_for_runs(landing.pieces(), due, only_if_arrived=True), lake.read(LOAD_HISTORY))
+            wanted = files_for_runs(landing.pieces(), due, only_if_arrived=True)
+            waiting = not_yet_loaded(wanted, lake.read(LOAD_HISTORY))
             (held_up,) = waiting.agg(F.min("run_date")).first()
             due = [run for run in due if held_up is None or run.batch_date < held_up]
         if due:

@@ -43,7 +43,9 @@ class StreamOptions:
         return spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **size)
 
 
-def table_stream(spark: SparkSession, path: str | PathLike, table: Table, options: StreamOptions = StreamOptions()) -> DataFrame:
+def table_stream(
+    spark: SparkSession, path: str | PathLike, table: Table, options: StreamOptions = StreamOptions()
+) -> DataFrame:
     """The rows of a Parquet file, or of the files that appear in a folder, as a stream."""
     parent, _, name = str(path).rstrip("/").rpartition("/")
     # A file stream insists on a folder unless the path is a pattern. This one matches just the given name.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,41 +13,60 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelake.functions.amounts import total_of
 from tradelake.functions.parsing import is_blank, text_or
 from tradelake.operators.staging import read_field
-from tradelake.schema import BATCH_TOTALS, DEFAULT_CURRENCY, RECORD_COLUMNS
+from tradelake.schema import BATCH_TOTALS, DEFAULT_CURRENCY, TRADE_FIELDS
 from tradelake.sources.lake import Lake
 from tradelake.streaming.options import StreamOptions, start
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A resend may come at any time, so every record is remembered. That takes a state store on disk.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def batch_totals(raw: DataFrame) -> DataFrame:
     """Records, notional and missing ids per batch and currency, counting exact resends once.
 
-    It works on a table as well as on a stream.
+    It works on a table as well as on a stream. A record is known by a 128-bit hash of its fields, which
+    keeps the state small however long they are.
     """
-    records = raw.where(F.col("etl_date").isNotNull()).select(*RECORD_COLUMNS).dropDuplicates()
-    return records.groupBy("etl_date", text_or(F.col("currency"), DEFAULT_CURRENCY).alias("currency")).agg(
-        F.count("*").alias("records"),
-        total_of(read_field("notional")).alias("total_notional"),
-        F.count_if(is_blank(F.col("trade_id"))).alias("missing_ids"),
+    # The hash passes over nulls, so it is also told which fields those are.
+    content = [*TRADE_FIELDS, *map(F.isnull, TRADE_FIELDS)]
+    records = raw.where("etl_date IS NOT NULL").select(
+        "etl_date",
+        *(F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in range(2)),
+        text_or(F.col("currency"), DEFAULT_CURRENCY).alias("currency"),
+        read_field("notional").alias("notional"),
+        is_blank(F.col("trade_id")).alias("lacks_id"),
+    )
+    return (
+        records.dropDuplicates(["etl_date", "digest_0", "digest_1"])
+        .groupBy("etl_date", "currency")
+        .agg(
+            F.count("*").alias("records"),
+            total_of(F.col("notional")).alias("total_notional"),
+            F.count_if("lacks_id").alias("missing_ids"),
+        )
     )
 
 
 def start_batch_totals(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Publish the totals that each micro-batch of raw records changes."""
-    with _state_on_disk(lake.spark):
-        return start("batch_totals", batch_totals(raw), lake, lambda totals: lake.add(BATCH_TOTALS, totals), options, "update")
+    with _with_defaults(lake.spark, STATE_SETTINGS):
+        return start("batch_totals", batch_totals(raw), lake, partial(lake.add, BATCH_TOTALS), options, "update")
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A resend may come at any time, so every record is remembered; that must not be on the heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are needed only for that moment."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
