@@ -1,6 +1,7 @@
 """Reading, uploading, archiving and exporting real files. Their content is made up for the tests."""
 
 import gzip
+import random
 from datetime import date, datetime
 
 import pytest
@@ -100,6 +101,17 @@ def test_the_archive_keeps_a_redelivery_beside_the_original(lake, landing, landi
     assert_same_rows(tuples(lake.read(LANDING_LINES).where("line_no > 1"), "line_text"), [("first",), ("second",)])
 
 
+def test_any_value_survives_an_export(spark, tmp_path):
+    draw, characters = random.Random(1), "\"\\,\r\n \t#\0aé'\x85\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}"
+    values = {
+        name: ["".join(draw.choices(characters, k=draw.randint(0, 4))) or None for _ in range(5000)]
+        for name in TRADE_FIELDS
+    }
+    raw = frame_of(spark, **values, etl_date=[date(2026, 8, 14)] * 5000)
+    write_batch_files(raw, Location(spark, tmp_path))
+    assert_same_rows(tuples(read_batch_files(Location(spark, tmp_path))), tuples(raw))
+
+
 def test_a_repeated_export_replaces_only_its_own_days(spark, tmp_path):
     def batches(trade_id, *days):
         rows = frame_of(spark, etl_date=[date(2026, 8, day) for day in days])

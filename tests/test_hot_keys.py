@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql, tuples
 from tests.test_queries_match_sql import STATEMENTS
-from tradelake.operators import acceptance, hot_keys, order_statistics, sequences
+from tradelake.operators import hot_keys, order_statistics, sequences, upsert
 from tradelake.operators.hot_keys import HotKeys
 from tradelake.operators.rejection import with_existing_version
 from tradelake.queries.catalog import QUERIES
@@ -34,7 +34,7 @@ def everything_is_large(monkeypatch):
     """Limits so low that a few rows take the paths meant for billions: no broadcasts, and sliced keys."""
     monkeypatch.setattr(hot_keys, "MIN_SLICE_ROWS", 3)
     monkeypatch.setattr(hot_keys, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(acceptance, "SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
     monkeypatch.setattr(sequences, "VERSIONS_PER_BLOCK", 2)
     monkeypatch.setattr(order_statistics, "CELLS_PER_PASS", 2)
 
@@ -58,7 +58,7 @@ def test_only_the_hot_key_is_spread_and_copied(spark):
     hot = HotKeys(rows, ["key"])
     slices = tuples(hot.spread(rows, "id").where("key = 'hot'").groupBy("salt").count(), "count")
     assert len(slices) > 4 and max(slices)[0] < 1.1 * hot_keys.MIN_SLICE_ROWS
-    assert hot.copied(rows.select("key").distinct()).count() < 200_100
+    assert hot.copied(rows.select("key").distinct()).count() == 200_000 + len(slices)
 
 
 def test_the_versions_of_one_trade_are_shared_among_tasks(spark, uncoalesced):

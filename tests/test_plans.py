@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame_of, sql, tuples
 from tradelake.functions.calendar import in_arrival_window
-from tradelake.operators import acceptance, hot_keys
+from tradelake.operators import hot_keys, upsert
 from tradelake.operators.rejection import with_existing_version
 from tradelake.operators.staging import stage_records
 from tradelake.plans.stages import accept_window
@@ -72,7 +72,7 @@ def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, plan_of,
 
 
 def test_a_large_batch_meets_a_bucketed_book_in_place(spark, odd, plan_of, monkeypatch, no_automatic_broadcast):
-    monkeypatch.setattr(acceptance, "SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
     lake = trial_lake(spark, odd, STAGED, VALID)
     compact(lake, VALID, buckets=8)
     # A later application starts with a catalog that has never heard of the table.

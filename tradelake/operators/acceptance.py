@@ -9,29 +9,15 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.rules import is_due_to_expire, is_well_dated, status_on
 from tradelake.operators.hot_keys import first_per_key
+from tradelake.operators.upsert import trades_of_batch
 from tradelake.schema import EXPIRED, VALID
 
-SMALL_BATCH_ROWS = 1_000_000
-
 
 def highest_well_dated(staged: DataFrame, *tie_break: Column) -> DataFrame:
     """Each trade's best candidate. Dates are checked first, so a badly dated version blocks no lower one."""
     return first_per_key(staged.where(is_well_dated()), ["trade_id"], [F.desc("version"), *tie_break])
 
 
-def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-    """``trade_id`` and ``book_version`` for at least the trades of a batch.
-
-    The semi-join reaches the book where it is scanned, so a bucketed book is not shuffled. Nor is any book
-    for a quiet day or a micro-batch: that is broadcast, as eight bytes per row however long the ids are.
-    """
-    versions = book.select("trade_id", F.col("version").alias("book_version"))
-    if batch_rows > SMALL_BATCH_ROWS:
-        return versions.join(batch.select("trade_id").distinct(), "trade_id", "left_semi")
-    wanted = F.broadcast(batch.selectExpr("xxhash64(trade_id) AS wanted"))
-    return versions.join(wanted, F.expr("xxhash64(trade_id) = wanted"), "left_semi")
-
-
 def winners(staged: DataFrame, book: DataFrame, *tie_break: Column) -> DataFrame:
     """The records that enter the book. An equal version replaces the stored one; a lower one does not."""
     held = book_versions(book, staged, staged.count()).withColumnRenamed("trade_id", "held_id")
@@ -39,6 +25,11 @@ def winners(staged: DataFrame, book: DataFrame, *tie_break: Column) -> DataFrame
     return highest_well_dated(staged, *tie_break).join(held, is_behind, "left_anti")
 
 
+def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """``trade_id`` and ``book_version`` for at least the trades of a batch."""
+    return trades_of_batch(book, batch, batch_rows).select("trade_id", F.col("version").alias("book_version"))
+
+
 def expiries(book: DataFrame, today: date) -> DataFrame:
     """The stored rows that expire today, with their new status. Expiry is one-way and leaves no new stamp."""
     return book.where(is_due_to_expire(today)).withColumn("trade_status", F.lit(EXPIRED))

@@ -7,7 +7,6 @@ aggregate on the same key.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ KEY_BUCKETS = 65_536
 MIN_SLICE_ROWS = 20_000
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-_CROWDED = pa.schema({"key_bucket": pa.int64(), "slices": pa.int64()})
+_HOT_KEYS = pa.schema({"key_hash": pa.int64(), "slices": pa.int64()})
 
 
 def top_per_key(
@@ -41,38 +40,39 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 class HotKeys:
     """The keys that hold too many of some rows for one task, and the means to cut them into slices.
 
-    Finding them takes one scan of the key columns and next to no shuffle, however many keys there are:
-    rows are counted per hash bucket, and a bucket with over twice its share is sliced. No more than
-    ``KEY_BUCKETS`` pairs of numbers are ever collected or broadcast.
+    Finding them takes next to no shuffle, however many keys there are: rows are counted per hash bucket,
+    and single keys only within buckets that hold over twice their share. A hot key has at least that many
+    rows, so fewer than ``KEY_BUCKETS`` pairs of numbers are ever collected or broadcast.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-        sizes = rows.groupBy(self._bucket.alias("key_bucket")).count()
-        large = f"collect_list(IF(count > {MIN_SLICE_ROWS}, struct(key_bucket, count), NULL))"
-        self.row_count, large_buckets = sizes.selectExpr("coalesce(sum(count), 0)", large).first()
-
-        slice_rows = max(MIN_SLICE_ROWS, 2 * self.row_count / KEY_BUCKETS)
-        slices = {bucket: math.ceil(size / slice_rows) for bucket, size in large_buckets if size > slice_rows}
-        crowded = pa.table([list(slices), list(slices.values())], schema=_CROWDED)
-        self._crowded = rows.sparkSession.createDataFrame(crowded)
+        self._hash = F.xxhash64(*keys)
+        hashes = rows.select(self._hash.alias("key_hash")).selectExpr("*", f"pmod(key_hash, {KEY_BUCKETS}) AS bucket")
+        large = f"collect_list(IF(count > {MIN_SLICE_ROWS}, struct(bucket, count), NULL))"
+        self.row_count, buckets = hashes.groupBy("bucket").count().selectExpr("coalesce(sum(count), 0)", large).first()
+        slice_rows = max(MIN_SLICE_ROWS, 2 * self.row_count // KEY_BUCKETS)
+
+        hot = []
+        if crowded := [str(bucket) for bucket, size in buckets if size > slice_rows]:
+            sizes = hashes.where(f"bucket IN ({', '.join(crowded)})").groupBy("key_hash").count()
+            hot = sizes.selectExpr("key_hash", f"ceil(count / {slice_rows}) AS slices").where("slices > 1").collect()
+        self._hot = rows.sparkSession.createDataFrame(pa.Table.from_pylist([key.asDict() for key in hot], _HOT_KEYS))
 
     def marked(self, rows: DataFrame) -> DataFrame:
         """Add ``is_hot``."""
-        return self._with_slices(rows).selectExpr("* EXCEPT (key_bucket, slices)", "slices IS NOT NULL AS is_hot")
+        return self._extended(rows, "slices IS NOT NULL AS is_hot")
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Add ``salt``, a row's slice of its key. It is a hash, not a random draw, so a retried task repeats it."""
-        salt = f"coalesce(pmod(xxhash64({by}), slices), 0) AS salt"
-        return self._with_slices(rows).selectExpr("* EXCEPT (key_bucket, slices)", salt)
+        return self._extended(rows, f"coalesce(pmod(xxhash64({by}), slices), 0) AS salt")
 
     def copied(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every ``salt`` of its key. Ordinary keys have just one."""
-        salt = "explode(sequence(0, coalesce(slices, 1) - 1)) AS salt"
-        return self._with_slices(rows).selectExpr("* EXCEPT (key_bucket, slices)", salt)
+        return self._extended(rows, "explode(sequence(0, coalesce(slices, 1) - 1)) AS salt")
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._crowded), self._bucket == F.col("key_bucket"), "left")
+    def _extended(self, rows: DataFrame, expression: str) -> DataFrame:
+        with_slices = rows.join(F.broadcast(self._hot), self._hash == F.col("key_hash"), "left")
+        return with_slices.selectExpr("* EXCEPT (key_hash, slices)", expression)
 
 
 def salted_join(

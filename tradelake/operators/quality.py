@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.schema import ACCEPTED_CURRENCIES, ACTIVE, EXPIRED, REJECTED, STAGED, VALID, Table
@@ -71,7 +71,8 @@ def quality_report(read: Callable[[Table], DataFrame], checks: Sequence[Check] =
         .groupBy(*_LABELS)
         .agg(F.count("row_count").alias("failing_values"), F.expr("coalesce(sum(row_count), 0) AS failing_rows"))
         .select(*_LABELS, failures.alias("failures"), "failing_rows", (failures == 0).alias("passed"))
-        .withColumn("gate_passed", F.bool_and("passed").over(Window.partitionBy()))
+        .selectExpr("collect_list(struct(*)) AS checks", "bool_and(passed) AS gate_passed")
+        .select(F.inline("checks"), "gate_passed")
     )
 
 

@@ -1,4 +1,7 @@
-"""Update-or-insert on a key, as anti-joins. Filters on other columns still reach the scans below them."""
+"""Matching a batch with a stored table by key.
+
+Update-or-insert is an anti-join and a union, so filters on other columns still reach the scans below it.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SMALL_BATCH_ROWS = 1_000_000
+
+
+def is_small(batch_rows: int) -> bool:
+    """Whether a batch, such as a quiet day's or a stream's, may be given to ``narrowed_to``."""
+    return batch_rows <= SMALL_BATCH_ROWS
+
+
+def narrowed_to(stored: DataFrame, small_batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the stored rows whose key is in the batch, found while scanning, so that the rest is not shuffled.
+
+    The batch is broadcast as eight bytes per row, however long its keys are.
+    """
+    wanted = F.broadcast(small_batch.select(F.xxhash64(*key).alias("wanted")))
+    return stored.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")
+
+
+def trades_of_batch(stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """At least the stored rows of the trades in a batch of any size. A bucketed table is never shuffled for this."""
+    if is_small(batch_rows):
+        return narrowed_to(stored, batch, ["trade_id"])
+    return stored.join(batch.select("trade_id").distinct(), "trade_id", "left_semi")
+
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows, with each change inserted or wholly replacing the row of its key."""

@@ -16,6 +16,7 @@ ROWS_PER_FILE = 2_000_000
 _FORMAT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

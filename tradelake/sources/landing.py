@@ -21,10 +21,10 @@ from tradelake.sources.location import Location
 from tradelake.sources.scratch import materialized
 
 # A very long delivery is a folder of pieces, each named for the number of its first line.
-_PIECE_SUFFIX = r"/from_line=(-?\d+)/[^/]+$"
+_PIECE_PREFIX = "from_line="
+_PIECE_SUFFIX = rf"/{_PIECE_PREFIX}(-?\d+)/[^/]+$"
 _SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_GLOB_CHARACTERS = r"([\\{}\[\]*?])"
-_LISTING = pa.schema({"relative_path": pa.string(), "size": pa.int64(), "modified_millis": pa.int64()})
+_LISTING = pa.schema({"relative_path": pa.string(), "modified_millis": pa.int64()})
 
 
 class Landing(Protocol):
@@ -50,12 +50,17 @@ class LandingFolder:
         self._verbatim = verbatim
 
     def files(self) -> DataFrame:
-        deliveries = self._listing().groupBy("stored_path").agg(F.max("modified_at").alias("modified_at"))
-        return _as_files(self.identify(deliveries).withColumn("piece", F.lit(WHOLE_DELIVERY)))
+        entries = [entry._asdict() for entry in self.root.walk(stop_at=(_PIECE_PREFIX,))]
+        stored = self.spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING)).select(
+            _stored_path(F.col("relative_path")), F.timestamp_millis("modified_millis").alias("modified_at")
+        )
+        return _as_files(self.identify(stored).withColumn("piece", F.lit(WHOLE_DELIVERY)))
 
     def pieces(self) -> DataFrame:
         """The files as a stream meets them: a long delivery piece by piece, and an empty file not at all."""
-        return _as_files(self.identify(self._listing().where("size > 0")))
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root.pattern())
+        stored = listing.select(*self._located(F.col("_metadata.file_path")), F.expr("modificationTime AS modified_at"))
+        return _as_files(self.identify(stored))
 
     def identify(self, stored: DataFrame) -> DataFrame:
         """Add the delivery to rows of ``stored_path`` and ``modified_at``. A file delivered again gets a new id."""
@@ -74,7 +79,7 @@ class LandingFolder:
     def open(self, files: DataFrame) -> Iterator[DataFrame]:
         """Only the chosen files are read, so a run's cost does not grow with the folder's history."""
         paths = self.stored_paths(files)
-        literal_paths = [re.sub(_GLOB_CHARACTERS, r"\\\1", str(self.root / path)) for path in paths]
+        literal_paths = [(self.root / path).pattern() for path in paths]
         with self.numbered(scan_text(self.spark.read, literal_paths, self._verbatim)) as scanned:
             lines = scanned.lines(files, on=["file_path"])
             yield self._with_byte_order_marks(lines, set(paths)) if self._verbatim else lines
@@ -92,7 +97,7 @@ class LandingFolder:
         )
         first_line = F.coalesce(F.col("piece").try_cast("bigint"), F.lit(1))
         lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("lines")
-        located = counted.withColumns(_stored_path_and_piece(self._relative_path(F.col("uri"))))
+        located = counted.select("*", *self._located(F.col("uri")))
         splits = self.identify(located.withColumn("line_offset", first_line + lines_before - F.col("first_position")))
         try:
             with materialized(splits) as stored_splits:
@@ -100,21 +105,17 @@ class LandingFolder:
         finally:
             lines.unpersist()
 
-    def _listing(self) -> DataFrame:
-        entries = pa.Table.from_pylist([entry._asdict() for entry in self.root.walk()], _LISTING)
-        return self.spark.createDataFrame(entries).withColumns(
-            {**_stored_path_and_piece(F.col("relative_path")), "modified_at": F.timestamp_millis("modified_millis")}
-        )
-
-    def _relative_path(self, uri: Column) -> Column:
+    def _located(self, uri: Column) -> tuple[Column, Column]:
+        """``stored_path`` and ``piece`` of a scanned file."""
         root_path = re.sub(_SCHEME_AND_HOST, "", str(self.root))
         # A plus sign in a file's URI is literal, but url_decode would read it as a space.
         path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-        return F.substr(path, F.lit(len(root_path) + 2))
+        relative_path = F.substr(path, F.lit(len(root_path) + 2))
+        return _stored_path(relative_path), F.regexp_extract(relative_path, _PIECE_SUFFIX, 1).alias("piece")
 
     def _with_byte_order_marks(self, lines: DataFrame, paths: set[str]) -> DataFrame:
         """Spark's text reader drops the mark without a trace, so the files' first bytes are looked at."""
-        plain_files = (entry.relative_path for entry in self.root.walk() if entry.relative_path in paths)
+        plain_files = paths.intersection(entry.relative_path for entry in self.root.walk(stop_at=(_PIECE_PREFIX,)))
         marked = [path for path in plain_files if (self.root / path).read_bytes(3) == codecs.BOM_UTF8]
         lost_its_mark = (F.col("line_no") == 1) & F.col("file_path").isin(marked)
         mark = F.when(lost_its_mark, codecs.BOM_UTF8.decode()).otherwise("")
@@ -156,11 +157,8 @@ def scan_text(
     )
 
 
-def _stored_path_and_piece(relative_path: Column) -> dict[str, Column]:
-    return {
-        "stored_path": F.regexp_replace(relative_path, _PIECE_SUFFIX, ""),
-        "piece": F.regexp_extract(relative_path, _PIECE_SUFFIX, 1),
-    }
+def _stored_path(relative_path: Column) -> Column:
+    return F.regexp_replace(relative_path, _PIECE_SUFFIX, "").alias("stored_path")
 
 
 def _as_files(identified: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
@@ -19,7 +20,6 @@ class FileEntry(NamedTuple):
     """A file found below a folder."""
 
     relative_path: str
-    size: int
     modified_millis: int
 
 
@@ -45,6 +45,10 @@ class Location:
         store, path = self._resolve()
         return Location(self.spark, store.makeQualified(path).toString())
 
+    def pattern(self) -> str:
+        """The path for Spark's readers, which take wildcards in it for a pattern unless they are escaped."""
+        return re.sub(r"([\\{}\[\]*?])", r"\\\1", self._text)
+
     def fresh_child(self, prefix: str) -> Location:
         """A name inside this folder that nothing else uses."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
@@ -61,8 +65,11 @@ class Location:
         names = (status.getPath().getName() for status in store.listStatus(path))
         return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
-    def walk(self) -> Iterator[FileEntry]:
-        """All visible files below this folder. Unlike Spark's own listing, this includes empty ones."""
+    def walk(self, stop_at: tuple[str, ...] = ()) -> Iterator[FileEntry]:
+        """The visible files below this folder. Unlike Spark's own listing, this includes empty ones.
+
+        A folder is not listed beyond its first subfolder that has one of the prefixes ``stop_at``.
+        """
         store, root = self._resolve()
         folders = [("", root)] if store.exists(root) else []
         while folders:
@@ -74,8 +81,10 @@ class Location:
                     continue
                 if status.isDirectory():
                     folders.append((f"{prefix}{name}/", path))
+                    if name.startswith(stop_at):
+                        break
                 else:
-                    yield FileEntry(prefix + name, status.getLen(), status.getModificationTime())
+                    yield FileEntry(prefix + name, status.getModificationTime())
 
     def make_folder(self) -> None:
         store, path = self._resolve()

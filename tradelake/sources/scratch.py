@@ -14,16 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder under ``spark.checkpoint.dir``, removed when the application ends.
-
-    Only a local session may leave the setting unset; it then uses the machine's temporary folder.
-    """
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    folder = Location(spark, shared).fresh_child(f"tradelake-{purpose}")
+    """A new folder under ``spark.checkpoint.dir``, removed when the application ends."""
+    folder = _unused_name(spark, purpose)
     folder.make_folder()
     folder.remove_on_exit()
     return folder
@@ -31,20 +23,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers. Written as Parquet, they keep column pruning and a known size."""
-    return _written_to(scratch_folder(rows.sparkSession, "step"), rows)
+    return _written_to(scratch_folder(rows.sparkSession, "step") / "rows", rows)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the space is given back after the block, as a long-running job needs."""
-    folder = scratch_folder(rows.sparkSession, "step")
+    folder = _unused_name(rows.sparkSession, "step")
     try:
         yield _written_to(folder, rows)
     finally:
         folder.remove()
 
 
+def _unused_name(spark: SparkSession, purpose: str) -> Location:
+    """Only a local session may leave the setting unset; it then uses the machine's temporary folder."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        shared = tempfile.gettempdir()
+    return Location(spark, shared).fresh_child(f"tradelake-{purpose}")
+
+
 def _written_to(folder: Location, rows: DataFrame) -> DataFrame:
-    path = str(folder / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

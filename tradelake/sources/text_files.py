@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import gzip
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def write_text_files(
     staging = folder.fresh_child("_writing")
     try:
         line_counts = write_pieces(lines, files, staging, lines_per_piece)
-        for delivery_id, path in files.select("delivery_id", "file_path").toLocalIterator():
+        for delivery_id, path in files.select("delivery_id", "file_path").collect():
             compression = "gzip" if path.endswith(".gz") else "none"
             _finished(staging / compression / f"delivery_id={delivery_id}", compression).move_to(folder / path)
     finally:
@@ -80,7 +81,7 @@ def _write_in_order(in_pieces: DataFrame, folder: Location, compression: str) ->
 
 def _finished(delivery: Location, compression: str) -> Location:
     """What to publish for a delivery: an empty file, its only file, or its folder of pieces."""
-    parts = list(delivery.walk())
+    parts = list(islice(delivery.walk(), 2))
     if len(parts) > 1:
         return delivery
     if parts:

@@ -82,4 +82,4 @@ def _open_runs(lake: Lake, first: date, last: date) -> Sequence[Run]:
 
 
 def _line_stream(landing: LandingFolder, options: StreamOptions) -> DataFrame:
-    return scan_text(options.reader(landing.spark), str(landing.root))
+    return scan_text(options.reader(landing.spark), landing.root.pattern())

@@ -15,13 +15,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelake.operators.acceptance import book_changes, winners
 from tradelake.operators.hot_keys import first_per_key
 from tradelake.operators.rejection import is_refused, refused, with_existing_version
-from tradelake.operators.staging import later_than_stored, latest_first, stage_records, stamped
+from tradelake.operators.staging import latest_first, stage_news, stamped
+from tradelake.operators.upsert import trades_of_batch
 from tradelake.reports.layers import status_counts
 from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID, VERSION_KEY
 from tradelake.sources.lake import Lake
+from tradelake.sources.parquet import empty_table
 from tradelake.sources.scratch import materialized
 from tradelake.streaming.options import StreamOptions, start
 
+SWEPT_ON = "streams expired matured trades on"
+
 
 def start_staging(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Keep the staged table at the latest delivery of every trade version in a stream of raw records."""
@@ -29,7 +33,7 @@ def start_staging(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOpt
 
 
 def start_accepting(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Keep the book current from a stream of staged versions, expiring matured trades with every batch."""
+    """Keep the book current from a stream of staged versions, and expire matured trades."""
 
     def apply_batch(batch: DataFrame) -> None:
         run_time = options.clock(lake.spark)
@@ -67,8 +71,7 @@ def start_micro_batch_runs(raw: DataFrame, lake: Lake, options: StreamOptions =
 
 
 def _stage(lake: Lake, raw: DataFrame, run_time: datetime) -> DataFrame:
-    records = later_than_stored(stage_records(raw, run_time.date()), lake.read(STAGED))
-    return lake.add(STAGED, stamped(records, run_time))
+    return lake.add(STAGED, stamped(stage_news(raw, lake.read(STAGED), run_time.date()), run_time))
 
 
 def _judge(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
@@ -77,13 +80,17 @@ def _judge(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
 
 
 def _accept(lake: Lake, accepted: DataFrame, offered: DataFrame, run_time: datetime) -> None:
-    lake.add(VALID, book_changes(stamped(accepted, run_time), offered, lake.read(VALID), run_time.date()))
+    """Trades mature only when the date changes, so only a day's first batch searches the whole book for them."""
+    today = run_time.date()
+    unswept = empty_table(lake.spark, VALID) if lake.mark(SWEPT_ON) == str(today) else lake.read(VALID)
+    lake.add(VALID, book_changes(stamped(accepted, run_time), offered, unswept, today))
+    lake.set_mark(SWEPT_ON, str(today))
 
 
 def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> DataFrame:
     """Judge the batch together with each of its trades' leading version so far, and return the new leaders."""
     arrivals = staged.selectExpr(*RECORD_COLUMNS, "true AS is_arrival")
-    leaders = lake.read(LEADING_VERSIONS).join(arrivals.select("trade_id").distinct(), "trade_id", "left_semi")
+    leaders = trades_of_batch(lake.read(LEADING_VERSIONS), staged, staged.count())
     both = arrivals.unionByName(leaders.withColumn("is_arrival", F.lit(False)))
     with (
         materialized(first_per_key(both, VERSION_KEY, [F.desc("is_arrival"), *latest_first()])) as contenders,
