@@ -54,6 +54,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(lake, landing, l
     assert_same_rows(tuples(lake.read(RAW), "trade_id", "line_no"), [(str(n), n) for n in range(2, 400)] * 2)
 
 
+def test_line_numbers_survive_the_loss_of_cached_blocks(spark, landing, landing_path, tiny_splits):
+    deliver(landing_path, "trades_2020-01-01.csv", [str(number) for number in range(2, 400)])
+    with landing.open(landing.files()) as lines:
+        # Losing executors takes their blocks away, and changes how a new scan would split the files.
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+        numbered = tuples(lines.where("line_no > 1"), "line_text", "line_no")
+    assert_same_rows(numbered, [(str(n), n) for n in range(2, 400)])
+
+
 def test_upload_keeps_the_text_and_never_overwrites(spark, landing_path, tmp_path):
     content = "\N{ZERO WIDTH NO-BREAK SPACE}header\r\n\r\né,1\r\n".encode()
     (landing_path / "trades_a.csv").write_bytes(content)

@@ -15,16 +15,15 @@ _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"\A\s*+[+-]?+{_DIGITS}\s*+\z"
 _EXPONENT_NUMBER = rf"\A\s*+[+-]?+{_DIGITS}[eE][+-]?+0*\d{{1,5}}\s*+\z"
 # Zero times any power of ten, or an exponent so negative that rescaling it would exhaust the task.
-_VANISHING_NUMBER = (
-    rf"\A\s*+[+-]?+(?:(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++|{_DIGITS}[eE]-0*+\d{{6,}}+)\s*+\z"
-)
-_ISO_DAY = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\z"
+_VANISHING_NUMBER = rf"\A\s*+[+-]?+(?:(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++|{_DIGITS}[eE]-0*+\d{{6,}}+)\s*+\z"
+_YEAR = r"(?!0000)\d{4}"
+_ISO_DAY = rf"\A{_YEAR}-\d\d?-\d\d?\z"
 
 # Date layouts that senders use by mistake: the pattern of each, and its groups in ISO order.
 EXTRA_DATE_LAYOUTS = {
-    "MM/dd/yyyy": (r"\A(\d{2})/(\d{2})/(\d{4})\z", "$3-$1-$2"),
-    "yyyyMMdd": (r"\A(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3"),
-    "timestamp": (r"\A(\d{4}-\d{2}-\d{2})[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z", "$1"),
+    "MM/dd/yyyy": (rf"\A(\d\d)/(\d\d)/({_YEAR})\z", "$3-$1-$2"),
+    "yyyyMMdd": (rf"\A({_YEAR})(\d\d)(\d\d)\z", "$1-$2-$3"),
+    "timestamp": (rf"\A({_YEAR}-\d\d-\d\d)[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z", "$1"),
 }
 
 
@@ -54,14 +53,18 @@ def read_date(text: Column) -> Column:
     return F.when(trimmed.rlike(_ISO_DAY), trimmed.try_cast("date"))
 
 
+def extra_layout_of(text: Column) -> Column:
+    """The name of the extra layout that a text is shaped like, be the day real or not."""
+    return F.coalesce(*(F.when(text.rlike(pattern), name) for name, (pattern, _) in EXTRA_DATE_LAYOUTS.items()))
+
+
 def read_date_in_extra_layout(text: Column) -> Column:
-    """A struct of ``layout`` and ``recovered_date`` for a real day in one of the extra layouts."""
-    attempts = []
-    for layout, (pattern, iso_order) in EXTRA_DATE_LAYOUTS.items():
-        day = read_date(F.regexp_replace(text, pattern, iso_order))
-        found = F.struct(F.lit(layout).alias("layout"), day.alias("recovered_date"))
-        attempts.append(F.when(text.rlike(pattern) & day.isNotNull(), found))
-    return F.coalesce(*attempts)
+    """A real day written in one of the extra layouts."""
+    reordered = (
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_order))
+        for pattern, iso_order in EXTRA_DATE_LAYOUTS.values()
+    )
+    return F.coalesce(*reordered).try_cast("date")
 
 
 def character_shape(text: Column) -> Column:

@@ -31,8 +31,11 @@ def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int) -> DataFra
 
 
 def expiries(book: DataFrame, today: date) -> DataFrame:
-    """The stored rows that expire today, with their new status. Expiry is one-way and leaves no new stamp."""
-    return book.where(is_due_to_expire(today)).withColumn("trade_status", F.lit(EXPIRED))
+    """The stored rows that expire today, with their new status. Expiry is one-way and leaves no new stamp.
+
+    They are a few from every file of the book, so they are gathered rather than written as that many files.
+    """
+    return book.where(is_due_to_expire(today)).withColumn("trade_status", F.lit(EXPIRED)).hint("rebalance")
 
 
 def book_changes(accepted: DataFrame, offered: DataFrame, book: DataFrame, today: date) -> DataFrame:

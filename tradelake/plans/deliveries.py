@@ -14,6 +14,7 @@ from tradelake.schema import LANDING_FILES, LANDING_LINES, QUARANTINE
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import Landing, LandingFolder
 from tradelake.sources.location import Location
+from tradelake.sources.parquet import regrouped
 from tradelake.sources.scratch import materialize
 from tradelake.sources.text_files import LINES_PER_PIECE, write_text_files
 
@@ -65,4 +66,5 @@ def archive(lake: Lake, landing: Landing) -> DataFrame:
 def quarantine(lake: Lake) -> DataFrame:
     """Rewrite the quarantine table with the archived lines that senders should fix, and return it."""
     with lake.transaction():
-        return lake.replace(QUARANTINE, bad_lines(lake.read(LANDING_FILES), lake.read(LANDING_LINES)))
+        lines = bad_lines(lake.read(LANDING_FILES), lake.read(LANDING_LINES))
+        return lake.replace(QUARANTINE, regrouped(lines, QUARANTINE))

@@ -21,6 +21,7 @@ from tradelake.runs import Run, now, scheduled_runs
 from tradelake.schema import LEADING_VERSIONS, LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import Landing
+from tradelake.sources.parquet import regrouped
 from tradelake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
@@ -92,9 +93,8 @@ def rebuild(lake: Lake, run_time: datetime | None = None, since: date | None = N
     with lake.transaction():
         raw = lake.read(RAW) if since is None else lake.read(RAW).where(F.col("etl_date") >= since)
         lake.clear(VALID, REJECTED, LEADING_VERSIONS)
-        # Without regrouping, every task would write a small file into every batch's partition.
-        records = stage_records(raw, run_time.date()).hint("rebalance", "etl_date")
-        judge_records(lake, lake.replace(STAGED, stamped(records, run_time)), run_time)
+        records = stamped(stage_records(raw, run_time.date()), run_time)
+        judge_records(lake, lake.replace(STAGED, regrouped(records, STAGED)), run_time)
 
 
 def missed_batch_dates(lake: Lake, landing: Landing) -> list[date]:

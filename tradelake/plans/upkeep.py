@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tradelake.reports.history import version_periods
 from tradelake.schema import STAGED, VALID, VERSION_HISTORY, Table
 from tradelake.sources.lake import Lake
+from tradelake.sources.parquet import regrouped
 
 
 def compact(lake: Lake, table: Table, buckets: int | None = None) -> None:
@@ -16,7 +17,7 @@ def compact(lake: Lake, table: Table, buckets: int | None = None) -> None:
     """
     with lake.transaction():
         rows = lake.read(table)
-        lake.replace(table, rows if buckets else rows.hint("rebalance", *table.partitioned_by), buckets)
+        lake.replace(table, rows if buckets else regrouped(rows, table), buckets)
 
 
 def publish_version_history(lake: Lake) -> DataFrame:

@@ -53,13 +53,14 @@ AMENDMENT_FIELD_CHANGES = f"""
 )
 
 VERSION_SEQUENCE_FAULTS = f"""
-    SELECT s.trade_id, s.version, s.etl_date, max(k.version) FILTER (k.version < s.version) AS previous_version,
-           coalesce(s.version - previous_version - 1, 0)::BIGINT AS missing_versions,
-           max(k.version) FILTER (k.etl_date < s.etl_date AND k.version > s.version) AS overtaken_by
-    FROM stg_trades s JOIN {_RECORDS} k USING (trade_id)
-    WHERE s.version >= 1 AND k.version >= 1
-    GROUP BY s.trade_id, s.version, s.etl_date
-    HAVING missing_versions > 0 OR overtaken_by IS NOT NULL"""
+    SELECT trade_id, version, etl_date, max(version) OVER lower AS previous_version,
+           coalesce(version - previous_version - 1, 0)::BIGINT AS missing_versions,
+           if(max(version) OVER earlier > version, max(version) OVER earlier, NULL) AS overtaken_by
+    FROM {_RECORDS} WHERE version >= 1
+    WINDOW lower AS (PARTITION BY trade_id ORDER BY version RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           earlier AS (
+               PARTITION BY trade_id ORDER BY etl_date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+    QUALIFY source_table = 'stg_trades' AND (missing_versions > 0 OR overtaken_by IS NOT NULL)"""
 
 MERGE_CHANGE_FEED = f"""
     SELECT trade_id,

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.parsing import character_shape, is_blank, read_date_in_extra_layout
+from tradelake.functions.parsing import character_shape, extra_layout_of, is_blank, read_date_in_extra_layout
 from tradelake.operators.hot_keys import salted_join
 from tradelake.operators.staging import DATE_FIELDS, TYPED_FIELDS, cleaned_fields, read_field
 from tradelake.schema import RECORD_COLUMNS, TRADE_FIELDS
@@ -78,15 +78,15 @@ def unreadable_shapes(raw: DataFrame) -> DataFrame:
 
 def recovered_dates(raw: DataFrame) -> DataFrame:
     """Every date text that cleaning refuses, with the day that it names if it fits one of the extra layouts."""
-    texts = _unreadable_texts(raw, DATE_FIELDS)
-    return texts.withColumn("read", read_date_in_extra_layout(F.col("raw_text"))).select(*texts.columns, "read.*")
+    day = read_date_in_extra_layout(F.col("raw_text"))
+    layout = F.when(day.isNotNull(), extra_layout_of(F.col("raw_text")))
+    return _unreadable_texts(raw, DATE_FIELDS).withColumns({"layout": layout, "recovered_date": day})
 
 
 def with_repaired_dates(raw: DataFrame) -> DataFrame:
     """The raw rows with a date in one of the extra layouts, rewritten as yyyy-MM-dd so that they can be resent."""
-    recovered = {name: read_date_in_extra_layout(F.trim(name))["recovered_date"] for name in DATE_FIELDS}
-    # Trying the layouts is the costly part, so it is left to the rows that cleaning stumbles over.
-    repairable = F.coalesce(*(F.when(_is_unreadable(name), day) for name, day in recovered.items())).isNotNull()
+    recovered = {name: read_date_in_extra_layout(F.trim(name)) for name in DATE_FIELDS}
+    repairable = F.coalesce(*recovered.values()).isNotNull()
     repaired = {name: F.coalesce(day.cast("string"), name) for name, day in recovered.items()}
     return raw.where(repairable).withColumns(repaired).select(*RECORD_COLUMNS)
 

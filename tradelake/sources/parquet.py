@@ -5,9 +5,21 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.schema import Table
 
+# A large partition is shared among this many tasks, and adaptive execution splits them further.
+WRITERS_PER_PARTITION = 16
+
+
+def regrouped(rows: DataFrame, table: Table) -> DataFrame:
+    """Shuffle rows so that they make evenly sized files, rather than a small one per task and partition."""
+    if not table.partitioned_by:
+        return rows.hint("rebalance")
+    writer_no = F.pmod(F.xxhash64(*table.columns), F.lit(WRITERS_PER_PARTITION))
+    return rows.withColumn("writer_no", writer_no).hint("rebalance", *table.partitioned_by, "writer_no")
+
 
 def write_parquet(rows: DataFrame, table: Table, folder: str, buckets: int | None = None) -> None:
     """Write the table's columns to a new folder. With ``buckets``, joins on the table's key need not shuffle it."""

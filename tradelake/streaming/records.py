@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.operators.acceptance import book_changes, winners
 from tradelake.operators.hot_keys import first_per_key
-from tradelake.operators.rejection import is_refused, refused, with_existing_version
+from tradelake.operators.rejection import SLICE_KEY, is_refused, refused, with_existing_version
 from tradelake.operators.staging import latest_first, stage_news, stamped
 from tradelake.operators.upsert import trades_of_batch
 from tradelake.reports.layers import status_counts
-from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID, VERSION_KEY
+from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID
 from tradelake.sources.lake import Lake
 from tradelake.sources.parquet import empty_table
 from tradelake.sources.scratch import materialized
@@ -89,13 +89,17 @@ def _accept(lake: Lake, accepted: DataFrame, offered: DataFrame, run_time: datet
 
 def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> DataFrame:
     """Judge the batch together with each of its trades' leading version so far, and return the new leaders."""
-    arrivals = staged.selectExpr(*RECORD_COLUMNS, "true AS is_arrival")
-    leaders = trades_of_batch(lake.read(LEADING_VERSIONS), staged, staged.count())
-    both = arrivals.unionByName(leaders.withColumn("is_arrival", F.lit(False)))
     with (
-        materialized(first_per_key(both, VERSION_KEY, [F.desc("is_arrival"), *latest_first()])) as contenders,
-        materialized(with_existing_version(contenders, lake.read(VALID))) as judged,
+        materialized(trades_of_batch(lake.read(LEADING_VERSIONS), staged, staged.count())) as leaders,
+        materialized(_judged(staged, leaders, lake.read(VALID))) as judged,
     ):
         new_leaders = judged.where(F.col("is_arrival") & ~is_refused())
         stored = lake.add_together({REJECTED: stamped(refused(judged), run_time), LEADING_VERSIONS: new_leaders})
         return stored[LEADING_VERSIONS]
+
+
+def _judged(staged: DataFrame, leaders: DataFrame, book: DataFrame) -> DataFrame:
+    """A version that came several times keeps its latest accepted and its latest refused delivery."""
+    contenders = staged.selectExpr(*RECORD_COLUMNS, "true AS is_arrival").union(leaders.selectExpr("*", "false"))
+    judged = with_existing_version(contenders, book).withColumn("is_refused", is_refused())
+    return first_per_key(judged, [*SLICE_KEY, "version", "is_refused"], [F.desc("is_arrival"), *latest_first()])
