@@ -28,18 +28,21 @@ def content(table):
 
 
 def test_the_latest_change_wins_however_changes_are_merged(lake, monkeypatch):
-    monkeypatch.setattr(lake_module, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(lake_module, "MAX_CHANGE_FOLDERS", 3)
     expected = {}
     assert content(lake.read(BATCH_TOTALS)) == []
-    for change in ({"USD": 1, "EUR": 1}, {"USD": 2, "GBP": 2}, {"GBP": 3, "JPY": 3}, {"USD": 4}):
+    for number, currencies in enumerate(["USD EUR", "USD GBP", "GBP JPY", "USD", "JPY CHF", "CHF", "GBP"]):
+        change = dict.fromkeys(currencies.split(), number)
         add(lake, **change)
         expected |= change
         assert content(lake.read(BATCH_TOTALS)) == sorted(expected.items())
+    in_use = sorted({Path(file).parent.name.partition("-")[0] for file in lake.read(BATCH_TOTALS).inputFiles()})
+    assert in_use == ["base", "change=0000000003", "change=0000000005", "change=0000000006"]
+
     compact(lake, BATCH_TOTALS)
     assert content(lake.read(BATCH_TOTALS)) == sorted(expected.items())
-    unused = lake.unused_folders()
-    (current_file,) = lake.read(BATCH_TOTALS).inputFiles()
-    assert len(unused) == 5 and not any(Path(folder).name in current_file for folder in unused)
+    (current_file,), unused = lake.read(BATCH_TOTALS).inputFiles(), lake.unused_folders()
+    assert len(unused) == 9 and not any(Path(folder).name in current_file for folder in unused)
 
 
 def test_readers_see_nothing_of_an_open_or_failed_transaction(spark, lake):

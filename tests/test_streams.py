@@ -96,6 +96,28 @@ def test_the_stream_and_the_batch_load_share_the_files(spark, lake, landing, lan
     assert_same_rows(tuples(lake.read(RAW), "trade_id"), expected)
 
 
+def test_a_running_stream_takes_each_landed_file_through_to_the_book(lake, landing, landing_path):
+    stream = files.start_loading(landing, lake, replace(DRAIN, interval="1 second"), into_book=True)
+    try:
+        for version in (1, 2):
+            sent = deliver(landing_path, "_sending", [f"A,{version},CP_001,1,USD,2027-01-01,2026-08-01"])
+            sent.rename(landing_path / f"trades_2026-08-0{version}.csv")
+            stream.processAllAvailable()
+            assert tuples(lake.read(VALID), "version") == [(version,)]
+    finally:
+        stream.stop()
+    assert tuples(lake.read(REJECTED), "version") == [(1,)]
+
+
+def test_a_new_day_expires_trades_that_the_stream_does_not_mention(spark, lake, tmp_path):
+    for day in (15, 16):
+        record = f"T{day}", "1", "CP_001", "1", "USD", f"2026-08-{day}", "2026-08-01", date(2026, 8, day)
+        write_table(tmp_path / "source" / f"{day}.parquet", RAW, [record])
+        clock = replace(DRAIN, run_time=datetime(2026, 8, day))
+        records.start_micro_batch_runs(table_stream(spark, tmp_path / "source", RAW), lake, clock).awaitTermination()
+    assert_same_rows(tuples(lake.read(VALID), "trade_id", "trade_status"), [("T15", "EXPIRED"), ("T16", "ACTIVE")])
+
+
 def test_a_day_closes_when_it_is_due_and_all_its_files_are_loaded(lake, landing, landing_path):
     def land(name, trade_id, version, day, hour):
         deliver(landing_path, name, [f"{trade_id},{version},CP_001,1,USD,2027-01-01,"], datetime(2026, 8, day, hour))

@@ -49,6 +49,7 @@ OPTIONS = {
     "upload-to": {"help": "upload the landed files to this folder and load them from there"},
     "buckets": {"type": int, "help": "bucket the table on its key; aim for a few hundred MB per bucket"},
     "again": {"action": "store_true", "help": "ignore the progress of an earlier replay"},
+    "into-book": {"action": "store_true", "help": "also stage and judge the records at once"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; default: drain and end"},
     "max-files": {"type": int, "help": "files per micro-batch"},
     "ordinary": {"type": int, "default": 1000, "help": "number of ordinary trades"},
@@ -214,10 +215,10 @@ def _rebuild(call: Call) -> None:
     recovery.rebuild(call.lake, call.run.run_time, call.args.since)
 
 
-@command("lake", "landing", *_PACE)
+@command("lake", "landing", "into-book", *_PACE)
 def _stream_load(call: Call) -> None:
     """Append trade files to the raw table as they land."""
-    files.start_loading(call.landing, call.lake, call.stream_options).awaitTermination()
+    files.start_loading(call.landing, call.lake, call.stream_options, call.args.into_book).awaitTermination()
 
 
 @command("lake", "landing", "first", "last", *_PACE)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +26,13 @@ def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFra
     return spark.range(1, numPartitions=1).select(each_day(first, last).alias(name))
 
 
+def is_batch_of(days: Iterable[date]) -> Column:
+    """Whether ``etl_date`` is one of the days. It prunes tables partitioned by that date."""
+    return F.col("etl_date").isin([F.expr(f"DATE'{day}'") for day in days])
+
+
 def in_arrival_window(*runs: Run) -> Column:
-    """Whether ``etl_date`` lies in the window of one of the runs. It prunes tables partitioned by that date."""
-    return F.col("etl_date").isin([F.expr(f"DATE'{day}'") for day in window_days(runs)])
+    return is_batch_of(window_days(runs))
 
 
 def each_run_date_covering(day: Column) -> Column:

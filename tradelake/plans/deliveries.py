@@ -20,7 +20,7 @@ from tradelake.sources.text_files import LINES_PER_PIECE, write_text_files
 
 
 def upload_between(spark: SparkSession, landing_folder: str | PathLike, upload_folder: str | PathLike) -> DataFrame:
-    """Upload the trade files of a landing folder with their text unchanged. See ``upload``."""
+    """Upload the trade files of a landing folder with their lines unchanged. See ``upload``."""
     return upload(LandingFolder(spark, landing_folder, verbatim=True), Location(spark, upload_folder))
 
 

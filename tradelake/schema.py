@@ -119,6 +119,20 @@ LOAD_HISTORY = Table(
         "piece": "string",
     },
 )
+# The distinct raw records that the batch totals include.
+COUNTED_RECORDS = Table(
+    "counted_records",
+    "raw",
+    {
+        "digest_0": "bigint",
+        "digest_1": "bigint",
+        "currency": "string",
+        "notional": NOTIONAL_TYPE,
+        "lacks_id": "boolean",
+        "etl_date": "date",
+    },
+    partitioned_by=("etl_date",),
+)
 BATCH_TOTALS = Table(
     "batch_totals",
     "raw",
@@ -174,6 +188,7 @@ TABLES = {
         QUARANTINE,
         RAW,
         LOAD_HISTORY,
+        COUNTED_RECORDS,
         BATCH_TOTALS,
         STAGED,
         LEADING_VERSIONS,

@@ -28,9 +28,9 @@ from tradelake.schema import TABLES, Table
 from tradelake.sources.location import Location
 from tradelake.sources.lock import DEFAULT_PATIENCE, RunLock
 from tradelake.sources.parallel import run_side_by_side
-from tradelake.sources.parquet import empty_table, read_parquet, write_parquet
+from tradelake.sources.parquet import empty_table, read_parquet, regrouped, write_parquet
 
-# Beyond this many change folders, a table's changes are merged into one. The base stays as it is.
+# Beyond this many change folders, a table's newest ones are merged. The base stays as it is.
 MAX_CHANGE_FOLDERS = 32
 
 
@@ -98,9 +98,8 @@ class Lake:
                 return self.replace(table, rows)
             folders = manifest.changes.get(table.name, [])
             if len(folders) >= MAX_CHANGE_FOLDERS and not table.is_bulky:
-                merged = self._with_changes(table, empty_table(self.spark, table), folders)
-                folders = [self._write(table, merged, _change_name(0))]
-            written = self._write(table, rows, _change_name(len(folders)))
+                folders = self._with_newest_merged(table, folders)
+            written = self._write(table, rows, _change_name(_change_no(folders[-1]) + 1 if folders else 1))
             manifest.changes[table.name] = [*folders, written]
         return self._read_changes(table, [written]).drop("change")
 
@@ -192,6 +191,15 @@ class Lake:
         write_parquet(rows, table, folder, buckets)
         return folder
 
+    def _with_newest_merged(self, table: Table, folders: list[str]) -> list[str]:
+        """A folder that holds more changes than all later ones together is left, so no row is rewritten often."""
+        ends = [0, *map(_change_no, folders)]
+        kept = 0
+        while kept < len(folders) - 2 and ends[kept + 1] - ends[kept] > ends[-1] - ends[kept + 1]:
+            kept += 1
+        merged = self._with_changes(table, empty_table(self.spark, table), folders[kept:])
+        return [*folders[:kept], self._write(table, regrouped(merged, table), _change_name(ends[-1]))]
+
     def _read(self, table: Table, manifest: Manifest) -> DataFrame:
         if table.name not in manifest.bases:
             return empty_table(self.spark, table)
@@ -217,6 +225,11 @@ class Lake:
         return reduce(DataFrame.unionByName, scans).selectExpr(*table.columns, "change")
 
 
-def _change_name(position: int) -> str:
+def _change_name(change_no: int) -> str:
     """These names sort in the order of writing, and Spark reads them back as the partition column ``change``."""
-    return f"change={position:010d}"
+    return f"change={change_no:010d}"
+
+
+def _change_no(folder: str) -> int:
+    """The number of the last change that a folder holds."""
+    return int(folder.rpartition("=")[2].partition("-")[0])

@@ -17,20 +17,26 @@ from tradelake.schema import LOAD_HISTORY, RAW
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import LandingFolder, scan_text
 from tradelake.streaming.options import StreamOptions, start
+from tradelake.streaming.records import run_micro_batch
 
 CLOSED_THROUGH = "daily stream closed through"
 IDLE_CHECK_SECONDS = 60
 
 
-def start_loading(landing: LandingFolder, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def start_loading(
+    landing: LandingFolder, lake: Lake, options: StreamOptions = StreamOptions(), into_book: bool = False
+) -> StreamingQuery:
     """Append trade files to the raw table as they land, however late.
 
     The stream shares the load history with the batch load, so between them each path is loaded once.
+    With ``into_book``, their records are also staged and judged at once instead of by a daily run.
     """
 
     def apply_batch(batch: DataFrame) -> None:
         with landing.numbered(batch) as arrivals:
-            load_files(lake, arrivals, files_of_any_batch(arrivals.files()))
+            loaded = load_files(lake, arrivals, files_of_any_batch(arrivals.files()))
+        if into_book:
+            run_micro_batch(lake, loaded, options.clock(lake.spark))
 
     return start("loading", _line_stream(landing, options), lake, apply_batch, options)
 

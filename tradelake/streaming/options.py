@@ -54,12 +54,7 @@ def table_stream(
 
 
 def start(
-    name: str,
-    stream: DataFrame,
-    lake: Lake,
-    apply_batch: Callable[[DataFrame], object],
-    options: StreamOptions,
-    output_mode: str = "append",
+    name: str, stream: DataFrame, lake: Lake, apply_batch: Callable[[DataFrame], object], options: StreamOptions
 ) -> StreamingQuery:
     """Start a stream that applies each micro-batch atomically. Its checkpoint lives in the lake."""
 
@@ -68,10 +63,5 @@ def start(
             apply_batch(batch)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", str(lake.root / "_streams" / name))
-        .trigger(**trigger)
-        .foreachBatch(apply_atomically)
-        .start()
-    )
+    writer = stream.writeStream.option("checkpointLocation", str(lake.root / "_streams" / name))
+    return writer.trigger(**trigger).foreachBatch(apply_atomically).start()

@@ -58,18 +58,23 @@ def start_dashboard(staged: DataFrame, lake: Lake, options: StreamOptions = Stre
 
 
 def start_micro_batch_runs(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Stage, accept, expire and reject on every micro-batch of raw records, publishing the tables together.
-
-    Only records that change the staged table are judged, so a resend costs no write to the book.
-    """
+    """Stage, accept, expire and reject on every micro-batch of raw records."""
 
     def apply_batch(batch: DataFrame) -> None:
-        run_time = options.clock(lake.spark)
-        _judge(lake, _stage(lake, batch, run_time), run_time)
+        run_micro_batch(lake, batch, options.clock(lake.spark))
 
     return start("micro_batch_runs", raw, lake, apply_batch, options)
 
 
+def run_micro_batch(lake: Lake, raw: DataFrame, run_time: datetime) -> None:
+    """Take raw records through to the book, publishing all tables together.
+
+    Only records that change the staged table are judged, so a resend costs no write to the book.
+    """
+    with lake.transaction():
+        _judge(lake, _stage(lake, raw, run_time), run_time)
+
+
 def _stage(lake: Lake, raw: DataFrame, run_time: datetime) -> DataFrame:
     return lake.add(STAGED, stamped(stage_news(raw, lake.read(STAGED), run_time.date()), run_time))
 

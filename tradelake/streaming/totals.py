@@ -1,72 +1,63 @@
-"""Running control totals that senders can compare with what they believe they sent."""
+"""Running control totals that senders can compare with what they believe they sent.
+
+A resend may come at any time, so every record has to be remembered. Spark's streaming deduplication
+would hold them all on the executors for ever, and send all copies of a flooding record to one task.
+Here copies are dropped before the shuffle, and records are remembered in a table by batch date.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.functions.amounts import total_of
+from tradelake.functions.calendar import is_batch_of
 from tradelake.functions.parsing import is_blank, text_or
 from tradelake.operators.staging import read_field
-from tradelake.schema import BATCH_TOTALS, DEFAULT_CURRENCY, TRADE_FIELDS
+from tradelake.operators.upsert import is_small, narrowed_to
+from tradelake.schema import BATCH_TOTALS, COUNTED_RECORDS, DEFAULT_CURRENCY, TRADE_FIELDS
 from tradelake.sources.lake import Lake
 from tradelake.streaming.options import StreamOptions, start
 
-# A resend may come at any time, so every record is remembered. That takes a state store on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_DIGEST = ["digest_0", "digest_1"]
+
 
+def start_batch_totals(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Keep records, notional and missing ids per batch and currency current, counting exact resends once."""
+    return start("batch_totals", raw.where("etl_date IS NOT NULL"), lake, partial(_count_batch, lake), options)
+
+
+def _count_batch(lake: Lake, raw: DataFrame) -> None:
+    records = _digested(raw)
+    rows_by_day = dict(raw.groupBy("etl_date").count().collect())
+    counted = lake.read(COUNTED_RECORDS).where(is_batch_of(rows_by_day))
+    if is_small(sum(rows_by_day.values())):
+        counted = narrowed_to(counted, records, _DIGEST)
+    news = lake.add(COUNTED_RECORDS, records.dropDuplicates(_DIGEST).join(counted, _DIGEST, "left_anti"))
+
+    additions = news.selectExpr("etl_date", "currency", "1L", "notional", "bigint(lacks_id)")
+    totals = lake.read(BATCH_TOTALS).union(additions).groupBy(*BATCH_TOTALS.key)
+    lake.replace(
+        BATCH_TOTALS,
+        totals.agg(
+            F.sum("records").alias("records"),
+            total_of(F.col("total_notional")).alias("total_notional"),
+            F.sum("missing_ids").alias("missing_ids"),
+        ),
+    )
 
-def batch_totals(raw: DataFrame) -> DataFrame:
-    """Records, notional and missing ids per batch and currency, counting exact resends once.
 
-    It works on a table as well as on a stream. A record is known by a 128-bit hash of its fields, which
-    keeps the state small however long they are.
-    """
+def _digested(raw: DataFrame) -> DataFrame:
+    """What the totals need of a record, and a 128-bit hash to know it by however long its fields are."""
     # The hash passes over nulls, so it is also told which fields those are.
-    content = [*TRADE_FIELDS, *map(F.isnull, TRADE_FIELDS)]
-    records = raw.where("etl_date IS NOT NULL").select(
-        "etl_date",
-        *(F.xxhash64(F.lit(seed), *content).alias(f"digest_{seed}") for seed in range(2)),
+    content = ["etl_date", *TRADE_FIELDS, *map(F.isnull, TRADE_FIELDS)]
+    return raw.select(
+        *(F.xxhash64(F.lit(name), *content).alias(name) for name in _DIGEST),
         text_or(F.col("currency"), DEFAULT_CURRENCY).alias("currency"),
         read_field("notional").alias("notional"),
         is_blank(F.col("trade_id")).alias("lacks_id"),
+        "etl_date",
     )
-    return (
-        records.dropDuplicates(["etl_date", "digest_0", "digest_1"])
-        .groupBy("etl_date", "currency")
-        .agg(
-            F.count("*").alias("records"),
-            total_of(F.col("notional")).alias("total_notional"),
-            F.count_if("lacks_id").alias("missing_ids"),
-        )
-    )
-
-
-def start_batch_totals(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Publish the totals that each micro-batch of raw records changes."""
-    with _with_defaults(lake.spark, STATE_SETTINGS):
-        return start("batch_totals", batch_totals(raw), lake, partial(lake.add, BATCH_TOTALS), options, "update")
-
-
-@contextmanager
-def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are needed only for that moment."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
