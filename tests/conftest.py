@@ -42,6 +42,14 @@ def empty(tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep all shuffle partitions, empty ones too, as a large job has them."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")

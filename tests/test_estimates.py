@@ -14,7 +14,7 @@ TRADE = "coalesce(nullif(trim(trade_id, ' '), ''), 'UNKNOWN')"
 
 
 @pytest.fixture(autouse=True)
-def several_merge_groups(monkeypatch):
+def several_merge_groups(monkeypatch, uncoalesced):
     monkeypatch.setattr(estimates, "TASKS_PER_MERGE", 3)
 
 

@@ -66,7 +66,7 @@ def test_line_numbers_survive_the_loss_of_cached_blocks(spark, landing, landing_
 
 
 def test_upload_keeps_the_text_and_never_overwrites(spark, landing_path, tmp_path):
-    content = "\N{ZERO WIDTH NO-BREAK SPACE}header\r\n\r\né,1\r\n".encode()
+    content = "\N{BYTE ORDER MARK}header\r\n\r\né,1\r\n".encode()
     (landing_path / "trades_a.csv").write_bytes(content)
     (landing_path / "trades_empty.csv").touch()
     deliver(landing_path, "trades_taken.csv", ["new"])
@@ -88,11 +88,12 @@ def test_upload_keeps_the_text_and_never_overwrites(spark, landing_path, tmp_pat
 
 
 def test_a_long_file_is_uploaded_in_pieces_that_load_as_one(spark, lake, landing, landing_path, tmp_path):
-    deliver(landing_path, "trades_2026-08-14.csv", [str(number) for number in range(2, 46)])
+    lines = [(f"\N{BYTE ORDER MARK}{number}", number) for number in range(2, 46)]
+    deliver(landing_path, "trades_2026-08-14.csv", [text for text, _ in lines])
     upload(landing, Location(spark, tmp_path / "upload"), lines_per_piece=20)
     assert len(list((tmp_path / "upload" / "trades_2026-08-14.csv.gz").glob("from_line=*"))) == 3
     load_window(lake, LandingFolder(spark, tmp_path / "upload"), DUE_RUN)
-    assert_same_rows(tuples(lake.read(RAW), "trade_id", "line_no"), [(str(n), n) for n in range(2, 46)])
+    assert_same_rows(tuples(lake.read(RAW), "trade_id", "line_no"), lines)
 
 
 def test_archived_lines_are_uploaded_in_order(spark, odd, tmp_path):
@@ -113,7 +114,7 @@ def test_the_archive_keeps_a_redelivery_beside_the_original(lake, landing, landi
 
 
 def test_any_value_survives_an_export(spark, tmp_path):
-    draw, characters = random.Random(1), "\"\\,\r\n \t#\0aé'\x85\N{LINE SEPARATOR}\N{ZERO WIDTH NO-BREAK SPACE}"
+    draw, characters = random.Random(1), "\"\\,\r\n \t#\0aé'\x85\N{LINE SEPARATOR}\N{BYTE ORDER MARK}"
     values = {
         name: ["".join(draw.choices(characters, k=draw.randint(0, 4))) or None for _ in range(5000)]
         for name in TRADE_FIELDS

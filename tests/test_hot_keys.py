@@ -10,6 +10,7 @@ from tradelake.operators.hot_keys import HotKeys
 from tradelake.operators.rejection import with_existing_version
 from tradelake.queries.catalog import QUERIES
 from tradelake.reports.history import audit_trail, field_changes
+from tradelake.sources import archive
 
 SLICED_QUERIES = [
     "accept_trades",
@@ -26,6 +27,8 @@ SLICED_QUERIES = [
     "notional_outliers",
     "trade_id_variants",
     "quarantine_bad_lines",
+    "load_raw_trades",
+    "stream_batch_totals",
 ]
 
 
@@ -37,13 +40,7 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
     monkeypatch.setattr(sequences, "VERSIONS_PER_BLOCK", 2)
     monkeypatch.setattr(order_statistics, "CELLS_PER_PASS", 2)
-
-
-@pytest.fixture
-def uncoalesced(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    monkeypatch.setattr(archive, "PIECE_LINES", (4, 4))
 
 
 @pytest.mark.parametrize("name", SLICED_QUERIES)

@@ -13,6 +13,7 @@ from tradelake.schema import TRADE_FIELDS
 
 HEADER_FIELDS = [name.upper() for name in TRADE_FIELDS]
 HEADER_LINE = ",".join(HEADER_FIELDS)
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Field values that stand for null.
 NULL_TEXTS = ["", "\\N"]

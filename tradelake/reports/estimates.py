@@ -1,4 +1,4 @@
-"""Monitors built on mergeable sketches. They scan the table once and shuffle only the sketches.
+"""Monitors built on mergeable sketches. They shuffle the sketches instead of the table.
 
 A scan of a very large table has too many tasks for one reducer to merge all their sketches, so the
 tasks are dealt into groups that are merged side by side first.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.amounts import from_cents, to_cents
 from tradelake.functions.parsing import text_or
+from tradelake.operators.hot_keys import KEY_BUCKETS
 from tradelake.schema import UNKNOWN
 
 # 2^14 registers count distinct trades with a standard error of 0.8%.
@@ -57,22 +58,17 @@ def notional_quantiles(book: DataFrame) -> DataFrame:
 
 
 def runaway_trades(raw: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The trades that hold at least one in ``one_in`` of all raw rows, with an estimate of their rows.
+    """The trades that hold at least one in ``one_in`` of all raw rows, and how many.
 
-    The frequent-items sketch never counts too few, and is sized so that it counts too many by less than
-    half of the threshold. So no such trade is missed, and none below half of the threshold is reported.
+    A first scan counts rows per hash bucket, like a count-min sketch of one row. At most ``one_in`` buckets
+    can reach the threshold, and a second scan counts only their trades, so the estimate comes out exact.
     """
-    tracked = 10 * one_in
-    # Spark fails to combine no sketches at all, so even an empty table gets one, of an uncounted null.
-    no_trade = raw.sparkSession.sql("SELECT CAST(NULL AS string)")
-    frequent = (
-        _in_merge_groups(raw.select(_trade().alias("trade")).union(no_trade))
-        .groupBy("merge_group")
-        .agg(F.count("trade").alias("rows"), F.expr(f"approx_top_k_accumulate(trade, {tracked})").alias("sketch"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (trade_id, estimated_rows)", "total_rows")
-    )
-    return frequent.where(f"trade_id IS NOT NULL AND estimated_rows * {one_in} >= total_rows")
+    trades = raw.select(_trade().alias("trade_id")).withColumn("bucket", F.pmod(F.xxhash64("trade_id"), KEY_BUCKETS))
+    total_rows = raw.count()
+    is_frequent = F.col("count") * one_in >= total_rows
+    crowded = trades.groupBy("bucket").count().where(is_frequent)
+    frequent = trades.join(F.broadcast(crowded), "bucket", "left_semi").groupBy("trade_id").count().where(is_frequent)
+    return frequent.selectExpr("trade_id", "count AS estimated_rows", f"{total_rows}L AS total_rows")
 
 
 def _trade() -> Column:

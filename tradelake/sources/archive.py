@@ -12,7 +12,11 @@ from tradelake.schema import LANDING_FILES, WHOLE_DELIVERY
 from tradelake.sources.landing import LandingFolder
 from tradelake.sources.location import Location
 from tradelake.sources.scratch import materialize
-from tradelake.sources.text_files import LINES_PER_PIECE, write_pieces
+from tradelake.sources.text_files import write_pieces
+
+# Unpacked files are cut so that tasks share them evenly, but into pieces neither tiny nor huge.
+PIECES_PER_TASK = 8
+PIECE_LINES = (10_000, 5_000_000)
 
 
 class LandingArchive:
@@ -28,7 +32,7 @@ class LandingArchive:
     def open(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
         return nullcontext(lookup(self._lines, files, ["delivery_id"], spread_by="line_no"))
 
-    def unpack(self, files: DataFrame, folder: Location, lines_per_piece: int = LINES_PER_PIECE) -> UnpackedFolder:
+    def unpack(self, files: DataFrame, folder: Location) -> UnpackedFolder:
         """Write some of the deliveries to a new folder as the plain or gzip files that they were."""
         log = materialize(files.select(*LANDING_FILES.columns))
         # A line feed would split an archived line in two, and a last carriage return would pass for a line end.
@@ -36,9 +40,14 @@ class LandingArchive:
         text = F.when(one_line.endswith("\r"), F.concat(one_line, F.lit("\r"))).otherwise(one_line)
         # The header has to come first, so any lines numbered before it go last.
         line_no = F.expr(f"IF(line_no < 1, line_no + {2**62}, line_no)")
-        write_pieces(self._lines.withColumns({"line_no": line_no, "line_text": text}), log, folder, lines_per_piece)
+        write_pieces(self._lines.withColumns({"line_no": line_no, "line_text": text}), log, folder, self._piece_size())
         return UnpackedFolder(folder, log)
 
+    def _piece_size(self) -> int:
+        tasks = int(self._lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shortest, longest = PIECE_LINES
+        return min(max(self._lines.count() // (tasks * PIECES_PER_TASK), shortest), longest)
+
 
 class UnpackedFolder(LandingFolder):
     """Files named for their delivery ids, with a log of the path and arrival time of each.

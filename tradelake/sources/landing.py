@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tradelake.functions.csv_lines import BYTE_ORDER_MARK
 from tradelake.operators.hot_keys import lookup
 from tradelake.schema import LANDING_FILES, WHOLE_DELIVERY
 from tradelake.sources.location import Location
@@ -116,9 +116,9 @@ class LandingFolder:
     def _with_byte_order_marks(self, lines: DataFrame, paths: set[str]) -> DataFrame:
         """Spark's text reader drops the mark without a trace, so the files' first bytes are looked at."""
         plain_files = paths.intersection(entry.relative_path for entry in self.root.walk(stop_at=(_PIECE_PREFIX,)))
-        marked = [path for path in plain_files if (self.root / path).read_bytes(3) == codecs.BOM_UTF8]
+        marked = [path for path in plain_files if (self.root / path).read_bytes(3) == BYTE_ORDER_MARK.encode()]
         lost_its_mark = (F.col("line_no") == 1) & F.col("file_path").isin(marked)
-        mark = F.when(lost_its_mark, codecs.BOM_UTF8.decode()).otherwise("")
+        mark = F.when(lost_its_mark, BYTE_ORDER_MARK).otherwise("")
         return lines.withColumn("line_text", F.concat(mark, "line_text"))
 
 

@@ -13,6 +13,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.functions.csv_lines import BYTE_ORDER_MARK
 from tradelake.operators.hot_keys import lookup
 from tradelake.sources.location import Location
 from tradelake.sources.parallel import run_side_by_side
@@ -75,7 +76,11 @@ def _assign_pieces(in_blocks: DataFrame, lines_per_piece: int) -> DataFrame:
 def _write_in_order(in_pieces: DataFrame, folder: Location, compression: str) -> None:
     tasks = int(in_pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = in_pieces.where(F.col("compression") == compression).repartition(tasks, *_PIECE)
-    in_order = grouped.sortWithinPartitions(*_PIECE, "line_no").select(*_PIECE, "line_text")
+    # Readers drop a byte order mark at the start of a piece, so one that belongs to a data line is doubled.
+    line = F.col("line_text")
+    loses_mark = F.expr("line_no = from_line AND line_no != 1") & line.startswith(BYTE_ORDER_MARK)
+    text = F.when(loses_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    in_order = grouped.sortWithinPartitions(*_PIECE, "line_no").select(*_PIECE, text.alias("line_text"))
     in_order.write.partitionBy(*_PIECE).text(str(folder / compression), compression)
 
 
