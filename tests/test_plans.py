@@ -26,8 +26,8 @@ def no_automatic_broadcast(spark):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(frame):
-        frame.explain("formatted")
+    def explained(frame, mode="formatted"):
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explained
@@ -74,10 +74,12 @@ def test_a_lookup_broadcasts_only_what_it_has_measured_as_small(spark, plan_of,
 def test_a_large_batch_meets_a_bucketed_book_in_place(spark, odd, plan_of, monkeypatch, no_automatic_broadcast):
     monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
     lake = trial_lake(spark, odd, STAGED, VALID)
-    compact(lake, VALID, buckets=8)
+    compact(lake, VALID, buckets=12)
     # A later application starts with a catalog that has never heard of the table.
     for table in spark.catalog.listTables():
         spark.sql(f"DROP TABLE {table.name}")
     accept_window(lake, DUE_RUN)
     assert_same_rows(tuples(lake.read(VALID)), sql(odd, ACCEPT_TRADES).fetchall())
-    assert "Bucketed: true" in plan_of(with_existing_version(lake.read(STAGED), lake.read(VALID)))
+    plan = plan_of(with_existing_version(lake.read(STAGED), lake.read(VALID)), "simple")
+    above_the_scan = plan[: plan.index("tradelake_valid_trades")]
+    assert "Exchange" not in above_the_scan[above_the_scan.rindex("LeftSemi") :]

@@ -1,4 +1,4 @@
-"""The checks on tables that break the promises which the jobs themselves keep."""
+"""The checks on made-up tables that break the promises which the jobs themselves keep."""
 
 from datetime import date, datetime
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Micro-batch sizes, arrival order, failures and restarts do not change what a stream leaves."""
+"""Micro-batch sizes, arrival order, failures and restarts do not change what a stream leaves.
+
+The trades are made up for the tests.
+"""
 
 import random
 from dataclasses import replace

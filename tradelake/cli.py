@@ -47,7 +47,7 @@ OPTIONS = {
     "full-refresh": {"action": "store_true", "help": "discard the four layers first"},
     "wait-minutes": {"type": float, "default": 0, "help": "how long to wait for the day's file"},
     "upload-to": {"help": "upload the landed files to this folder and load them from there"},
-    "buckets": {"type": int, "help": "bucket the table on its key; aim for a few hundred MB per bucket"},
+    "buckets": {"type": int, "help": "bucket the table on its key; use at least the number of shuffle partitions"},
     "again": {"action": "store_true", "help": "ignore the progress of an earlier replay"},
     "into-book": {"action": "store_true", "help": "also stage and judge the records at once"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; default: drain and end"},
@@ -275,10 +275,11 @@ def _quarantine(call: Call) -> None:
     deliveries.quarantine(call.lake)
 
 
-@command("lake", "to")
+@command("lake", "to", "since")
 def _export(call: Call) -> None:
     """Write the raw table as daily CSV files in the landing format."""
-    write_batch_files(call.lake.read(RAW), call.target)
+    raw, since = call.lake.read(RAW), call.args.since
+    write_batch_files(raw.where(raw.etl_date >= since) if since else raw, call.target)
 
 
 @command("to", "batch-date", "ordinary", "amended", "faulty", "seed")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tradelake.functions.calendar import wall_clock
 from tradelake.functions.parsing import read_date, read_number, text_or
 from tradelake.operators.hot_keys import first_per_key
-from tradelake.operators.upsert import is_small, narrowed_to
 from tradelake.schema import DEFAULT_CURRENCY, RECORD_COLUMNS, TRADE_FIELDS, UNKNOWN, VERSION_KEY
 
 # The fields whose text has to be read as a number or a date.
@@ -69,14 +68,12 @@ def stage_records(raw: DataFrame, today: date) -> DataFrame:
     return latest_deliveries(clean_batches(raw, today))
 
 
-def stage_news(raw: DataFrame, staged: DataFrame, today: date) -> DataFrame:
-    """Of the records staged from raw rows, those that are new, or a later delivery than the stored one."""
-    if is_small(raw.count()):
-        staged = narrowed_to(staged, clean_batches(raw, today), VERSION_KEY)
+def later_than_stored(records: DataFrame, staged: DataFrame) -> DataFrame:
+    """The records that are new, or a later delivery than the staged row of their version."""
     precedence = f"struct({', '.join(DELIVERY_PRECEDENCE)})"
     stored = staged.selectExpr("trade_id AS stored_id", "version AS stored_version", f"{precedence} AS stored")
     is_no_news = F.expr(f"trade_id = stored_id AND version = stored_version AND {precedence} <= stored")
-    return stage_records(raw, today).join(stored, is_no_news, "left_anti")
+    return records.join(stored, is_no_news, "left_anti")
 
 
 def stamped(records: DataFrame, run_time: datetime) -> DataFrame:

@@ -28,7 +28,7 @@ def narrowed_to(stored: DataFrame, small_batch: DataFrame, key: Sequence[str]) -
 
 
 def trades_of_batch(stored: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
-    """At least the stored rows of the trades in a batch of any size. A bucketed table is never shuffled for this."""
+    """At least the stored rows of the trades in a batch of any size. A bucketed table can stay in place."""
     if is_small(batch_rows):
         return narrowed_to(stored, batch, ["trade_id"])
     return stored.join(batch.select("trade_id").distinct(), "trade_id", "left_semi")

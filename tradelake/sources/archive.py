@@ -11,6 +11,7 @@ from tradelake.operators.hot_keys import lookup
 from tradelake.schema import LANDING_FILES, WHOLE_DELIVERY
 from tradelake.sources.landing import LandingFolder
 from tradelake.sources.location import Location
+from tradelake.sources.parallel import shuffle_tasks
 from tradelake.sources.scratch import materialize
 from tradelake.sources.text_files import write_pieces
 
@@ -44,7 +45,7 @@ class LandingArchive:
         return UnpackedFolder(folder, log)
 
     def _piece_size(self) -> int:
-        tasks = int(self._lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self._lines.sparkSession)
         shortest, longest = PIECE_LINES
         return min(max(self._lines.count() // (tasks * PIECES_PER_TASK), shortest), longest)
 

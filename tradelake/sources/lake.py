@@ -13,7 +13,7 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -33,6 +33,12 @@ from tradelake.sources.parquet import empty_table, read_parquet, regrouped, writ
 # Beyond this many change folders, a table's newest ones are merged. The base stays as it is.
 MAX_CHANGE_FOLDERS = 32
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass
 class Manifest:
@@ -62,9 +68,12 @@ class Lake:
         """Whether anything has been published here."""
         return self._manifest_file(1).exists()
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. The DataFrame keeps showing this state whatever is written later."""
-        return self._read(table, self._manifest())
+    def read(self, table: Table, narrow: Narrowing = _everything) -> DataFrame:
+        """The table as it is now. The DataFrame keeps showing this state whatever is written later.
+
+        ``narrow`` may drop rows by their key. It does so before the changes are joined to the base.
+        """
+        return self._read(table, self._manifest(), narrow)
 
     def read_together(self, *tables: Table) -> list[DataFrame]:
         """Several tables from one published state, even while a job is writing."""
@@ -200,16 +209,18 @@ class Lake:
         merged = self._with_changes(table, empty_table(self.spark, table), folders[kept:])
         return [*folders[:kept], self._write(table, regrouped(merged, table), _change_name(ends[-1]))]
 
-    def _read(self, table: Table, manifest: Manifest) -> DataFrame:
+    def _read(self, table: Table, manifest: Manifest, narrow: Narrowing = _everything) -> DataFrame:
         if table.name not in manifest.bases:
             return empty_table(self.spark, table)
         base = read_parquet(self.spark, table, manifest.bases[table.name], manifest.buckets.get(table.name))
-        return self._with_changes(table, base, manifest.changes.get(table.name, []))
+        return self._with_changes(table, narrow(base), manifest.changes.get(table.name, []), narrow)
 
-    def _with_changes(self, table: Table, stored: DataFrame, folders: Sequence[str]) -> DataFrame:
+    def _with_changes(
+        self, table: Table, stored: DataFrame, folders: Sequence[str], narrow: Narrowing = _everything
+    ) -> DataFrame:
         if not folders:
             return stored
-        changes = self._read_changes(table, folders)
+        changes = narrow(self._read_changes(table, folders))
         if not table.key:
             return stored.unionByName(changes.drop("change"))
         if len(folders) == 1:

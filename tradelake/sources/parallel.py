@@ -1,4 +1,4 @@
-"""Independent Spark actions at the same time, so that the last tasks of one do not leave the cluster idle."""
+"""Keeping the whole cluster busy while writing."""
 
 from __future__ import annotations
 
@@ -12,8 +12,15 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
-    """Wait for all actions, even if one fails. They run in the caller's job group and are cancelled with it."""
+    """Run independent Spark actions at the same time, so that the last tasks of one leave no executor idle.
+
+    All are awaited, even if one fails. They run in the caller's job group and are cancelled with it.
+    """
     with ThreadPoolExecutor(len(actions)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in outcomes]

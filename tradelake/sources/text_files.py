@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.csv_lines import BYTE_ORDER_MARK
 from tradelake.operators.hot_keys import lookup
 from tradelake.sources.location import Location
-from tradelake.sources.parallel import run_side_by_side
+from tradelake.sources.parallel import run_side_by_side, shuffle_tasks
 from tradelake.sources.scratch import materialize
 
 LINES_PER_PIECE = 500_000
@@ -74,7 +74,7 @@ def _assign_pieces(in_blocks: DataFrame, lines_per_piece: int) -> DataFrame:
 
 
 def _write_in_order(in_pieces: DataFrame, folder: Location, compression: str) -> None:
-    tasks = int(in_pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(in_pieces.sparkSession)
     grouped = in_pieces.where(F.col("compression") == compression).repartition(tasks, *_PIECE)
     # Readers drop a byte order mark at the start of a piece, so one that belongs to a data line is doubled.
     line = F.col("line_text")

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelake.operators.acceptance import book_changes, winners
 from tradelake.operators.hot_keys import first_per_key
 from tradelake.operators.rejection import SLICE_KEY, is_refused, refused, with_existing_version
-from tradelake.operators.staging import latest_first, stage_news, stamped
-from tradelake.operators.upsert import trades_of_batch
+from tradelake.operators.staging import clean_batches, later_than_stored, latest_first, stage_records, stamped
+from tradelake.operators.upsert import is_small, narrowed_to, trades_of_batch
 from tradelake.reports.layers import status_counts
-from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID
+from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID, Table
 from tradelake.sources.lake import Lake
 from tradelake.sources.parquet import empty_table
 from tradelake.sources.scratch import materialized
@@ -36,8 +36,8 @@ def start_accepting(staged: DataFrame, lake: Lake, options: StreamOptions = Stre
     """Keep the book current from a stream of staged versions, and expire matured trades."""
 
     def apply_batch(batch: DataFrame) -> None:
-        run_time = options.clock(lake.spark)
-        _accept(lake, winners(batch, lake.read(VALID), *latest_first()), batch, run_time)
+        run_time, book = options.clock(lake.spark), _read_for(lake, VALID, batch, batch.count())
+        _accept(lake, winners(batch, book, *latest_first()), batch, run_time)
 
     return start("accepting", staged, lake, apply_batch, options)
 
@@ -75,8 +75,17 @@ def run_micro_batch(lake: Lake, raw: DataFrame, run_time: datetime) -> None:
         _judge(lake, _stage(lake, raw, run_time), run_time)
 
 
+def _read_for(lake: Lake, table: Table, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """At least the rows that share a key with the batch. For a small one, the table is scanned but not shuffled."""
+    if is_small(batch_rows):
+        return lake.read(table, lambda rows: narrowed_to(rows, batch, table.key))
+    return lake.read(table)
+
+
 def _stage(lake: Lake, raw: DataFrame, run_time: datetime) -> DataFrame:
-    return lake.add(STAGED, stamped(stage_news(raw, lake.read(STAGED), run_time.date()), run_time))
+    today = run_time.date()
+    stored = _read_for(lake, STAGED, clean_batches(raw, today), raw.count())
+    return lake.add(STAGED, stamped(later_than_stored(stage_records(raw, today), stored), run_time))
 
 
 def _judge(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
@@ -94,9 +103,11 @@ def _accept(lake: Lake, accepted: DataFrame, offered: DataFrame, run_time: datet
 
 def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> DataFrame:
     """Judge the batch together with each of its trades' leading version so far, and return the new leaders."""
+    batch_rows = staged.count()
+    leading, book = (_read_for(lake, table, staged, batch_rows) for table in (LEADING_VERSIONS, VALID))
     with (
-        materialized(trades_of_batch(lake.read(LEADING_VERSIONS), staged, staged.count())) as leaders,
-        materialized(_judged(staged, leaders, lake.read(VALID))) as judged,
+        materialized(trades_of_batch(leading, staged, batch_rows)) as leaders,
+        materialized(_judged(staged, leaders, book)) as judged,
     ):
         new_leaders = judged.where(F.col("is_arrival") & ~is_refused())
         stored = lake.add_together({REJECTED: stamped(refused(judged), run_time), LEADING_VERSIONS: new_leaders})
