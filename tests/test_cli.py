@@ -3,12 +3,17 @@
 import csv
 from collections import Counter
 from datetime import date
+from unittest.mock import create_autospec
 
 import pytest
 
-from tests.support import tuples
+from tests.support import assert_same_rows, sql, tuples, write_table
+from tradelake import cli
 from tradelake.cli import build_parser, main
 from tradelake.queries.catalog import QUERIES
+from tradelake.queries.runs_sql import ACCEPT_TRADES
+from tradelake.queries.snapshot import trial_lake
+from tradelake.schema import RAW, STAGED, VALID
 from tradelake.sources.generator import generate_trades
 
 
@@ -51,6 +56,34 @@ def test_a_failed_check_is_named_and_fails_the_command(spark, odd, tmp_path, cap
     assert "accepted_values on valid_trades.currency" in caplog.records[-1].getMessage()
 
 
+def test_every_other_command_reaches_its_job(spark, monkeypatch, tmp_path):
+    """The jobs have tests of their own, so here they only check the arguments that they are given."""
+    jobs = []
+    for name in ("daily", "deliveries", "gate", "load", "recovery", "stages", "upkeep", "files", "records", "totals"):
+        jobs.append(create_autospec(getattr(cli, name)))
+        monkeypatch.setattr(cli, name, jobs[-1])
+    write_table(tmp_path / "source" / "raw.parquet", RAW, [(*"ABCDEFG", date(2026, 8, day)) for day in (13, 14)])
+    values = {name: str(tmp_path / name) for name in ("lake", "landing", "to", "source")}
+    values |= dict.fromkeys(("first", "last", "since", "dates"), "2026-08-14")
+    values |= {"table": "raw_trades", "layer": "book", "statement": "SELECT * FROM raw_trades", "buckets": "8"}
+
+    for name in ["adopt", *(name for name in cli.COMMANDS if name not in ("adopt", "generate"))]:
+        calls = sum(len(job.mock_calls) for job in jobs)
+        options = [f"--{option}={values[option]}" for option in cli.COMMANDS[name].options if option in values]
+        assert main([name, *options]) == 0
+        needs_no_job = name in ("adopt", "export", "unused", "place-layer", "sql")
+        assert needs_no_job or sum(len(job.mock_calls) for job in jobs) > calls, name
+    assert [path.name for path in (tmp_path / "to").iterdir()] == ["trades_2026-08-14.csv"]
+
+
+def test_a_job_query_on_a_lake_is_a_dry_run(spark, odd, tmp_path):
+    lake, result = trial_lake(spark, odd, STAGED, VALID), str(tmp_path / "result")
+    clocks = ["--batch-date", "2026-08-14", "--run-time", "2026-08-15T06:00"]
+    assert main(["query", "accept_trades", "--tables", str(lake.root), "--to", result, *clocks]) == 0
+    assert_same_rows(tuples(spark.read.parquet(result)), sql(odd, ACCEPT_TRADES).fetchall())
+    assert_same_rows(tuples(lake.read(VALID)), sql(odd, "FROM valid_trades").fetchall())
+
+
 @pytest.mark.parametrize("command", [[], ["run"], ["query"], *(["query", name] for name in QUERIES)], ids=" ".join)
 def test_help_is_available(command):
     with pytest.raises(SystemExit, match="0"):

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -61,8 +62,13 @@ OPTIONS = {
 _CLOCKS = ("batch-date", "run-time")
 _PACE = ("interval", "max-files", "run-time")
 
-# Every command's function, with the options that it takes.
-COMMANDS: dict[Callable[[Call], None], tuple[str, ...]] = {}
+
+class Command(NamedTuple):
+    action: Callable[[Call], None]
+    options: tuple[str, ...]
+
+
+COMMANDS: dict[str, Command] = {}
 
 
 class Call:
@@ -110,8 +116,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradelake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for action, options in COMMANDS.items():
-        name = action.__name__.strip("_").replace("_", "-")
+    for name, (action, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
@@ -128,7 +133,7 @@ def command(*options: str) -> Callable:
     """Make a function a command of the same name."""
 
     def register(action: Callable[[Call], None]) -> Callable[[Call], None]:
-        COMMANDS[action] = options
+        COMMANDS[action.__name__.strip("_").replace("_", "-")] = Command(action, options)
         return action
 
     return register
