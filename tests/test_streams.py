@@ -17,7 +17,7 @@ from tradelake.plans.deliveries import upload
 from tradelake.plans.load import load_window
 from tradelake.queries import streams_sql
 from tradelake.queries.snapshot import DUE_RUN, trial_lake
-from tradelake.queries.streams import DRAIN, stream_micro_batch_runs
+from tradelake.queries.streams import DRAIN, stream_daily_runs, stream_micro_batch_runs
 from tradelake.schema import BATCH_TOTALS, RAW, REJECTED, STAGED, STATUS_COUNTS, VALID
 from tradelake.sources.landing import LandingFolder
 from tradelake.sources.location import Location
@@ -121,6 +121,11 @@ def test_a_new_day_expires_trades_that_the_stream_does_not_mention(spark, lake,
     assert_same_rows(tuples(lake.read(VALID), "trade_id", "trade_status"), [("T15", "EXPIRED"), ("T16", "ACTIVE")])
 
 
+def test_days_wait_for_files_that_are_streamed_out_of_order(spark, odd):
+    result = stream_daily_runs(spark, odd, replace(DRAIN, max_files=14))
+    assert_same_rows(tuples(result), sql(odd, streams_sql.STREAM_DAILY_RUNS).fetchall())
+
+
 def test_a_day_closes_when_it_is_due_and_all_its_files_are_loaded(lake, landing, landing_path):
     def land(name, trade_id, version, day, hour):
         deliver(landing_path, name, [f"{trade_id},{version},CP_001,1,USD,2027-01-01,"], datetime(2026, 8, day, hour))
