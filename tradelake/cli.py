@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradelake.plans import daily, deliveries, gate, load, recovery, stages, upkeep
 from tradelake.queries.catalog import QUERIES
+from tradelake.reports.raw_values import with_repaired_dates
 from tradelake.runs import Run
 from tradelake.schema import RAW, STAGED, TABLES, Table
 from tradelake.session import session_builder
@@ -49,6 +50,7 @@ OPTIONS = {
     "wait-minutes": {"type": float, "default": 0, "help": "how long to wait for the day's file"},
     "upload-to": {"help": "upload the landed files to this folder and load them from there"},
     "buckets": {"type": int, "help": "bucket the table on its key; use at least the number of shuffle partitions"},
+    "any-date": {"action": "store_true", "help": "load all new trade files, not only those of the window"},
     "again": {"action": "store_true", "help": "ignore the progress of an earlier replay"},
     "into-book": {"action": "store_true", "help": "also stage and judge the records at once"},
     "interval": {"help": "keep running with this trigger, such as '1 minute'; default: drain and end"},
@@ -121,6 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options:
             subparser.add_argument(f"--{option}", **OPTIONS[option])
         subparser.set_defaults(action=action)
+    _add_result_option(commands.choices["sql"])
 
     query_command = commands.add_parser("query", help="Show or save a named query.")
     names = query_command.add_subparsers(required=True, metavar="name")
@@ -145,7 +148,7 @@ def _run(call: Call) -> None:
     args = call.args
     daily.run_day(
         call.lake,
-        LandingFolder(call.spark, args.landing, verbatim=bool(args.upload_to)),
+        call.landing,
         call.run.batch_date,
         call.run.run_time,
         full_refresh=args.full_refresh,
@@ -160,10 +163,12 @@ def _upload(call: Call) -> None:
     deliveries.upload_between(call.spark, call.args.landing, call.args.to).groupBy("outcome").count().show()
 
 
-@command("lake", "landing", "batch-date")
+@command("lake", "landing", "batch-date", "any-date")
 def _load(call: Call) -> None:
-    """Append the new files of the arrival window to the raw table."""
-    load.load_window(call.lake, call.landing, call.run)
+    """Append the new files of the arrival window to the raw table, carrying on past unreadable ones."""
+    lake, landing = call.lake, call.landing
+    done = load.load_all(lake, landing) if call.args.any_date else load.load_window(lake, landing, call.run)
+    done.outcomes.groupBy("outcome").count().show()
 
 
 @command("lake", *_CLOCKS)
@@ -202,6 +207,13 @@ def _backfill(call: Call) -> None:
     recovery.backfill(call.lake, call.landing, call.run.run_time, call.args.dates)
 
 
+@command("lake", "to", *_CLOCKS)
+def _resend_repairs(call: Call) -> None:
+    """Export the records with recoverable dates as a batch, and put those files through the daily run."""
+    lake = call.lake
+    daily.resend(lake, with_repaired_dates(lake.read(RAW), call.run), call.target, call.run)
+
+
 @command("lake", "first", "last", "again")
 def _replay(call: Call) -> None:
     """Catch up on loaded batches as if each had been run punctually."""
@@ -328,16 +340,27 @@ def _place_layer(call: Call) -> None:
 
 @command("lake", "statement")
 def _sql(call: Call) -> None:
-    """Show the result of Spark SQL in which the lake's tables are views."""
+    """Show or save the result of Spark SQL in which the lake's tables are views."""
     for name, rows in zip(TABLES, call.lake.read_together(*TABLES.values())):
         rows.createOrReplaceTempView(name)
-    call.spark.sql(call.args.statement).show(SHOWN_ROWS, truncate=False)
+    _show_or_save(call.spark.sql(call.args.statement), call)
+
+
+def _add_result_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--to", help="new folder for the whole result as Parquet; default: show the first rows")
+
+
+def _show_or_save(result: DataFrame, call: Call) -> None:
+    if call.args.to:
+        result.write.parquet(call.args.to)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable) -> None:
     """A query's parameters become options. Clocks default to now, and other dates have to be given."""
     parser.add_argument("--tables", required=True, help="a snapshot, or the root folder of a lake")
-    parser.add_argument("--to", help="new folder for the whole result as Parquet; default: show the first rows")
+    _add_result_option(parser)
     for option in _CLOCKS:
         parser.add_argument(f"--{option}", **OPTIONS[option])
     for parameter in _parameters(query):
@@ -354,10 +377,7 @@ def _run_query(call: Call) -> None:
     clocks = {"run": run, "today": run.today, "run_time": run.run_time, "options": StreamOptions(run_time=run.run_time)}
     values = vars(args) | clocks
     result = args.query(call.spark, args.tables, **{p.name: values[p.name] for p in _parameters(args.query)})
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    _show_or_save(result, call)
 
 
 def _parameters(query: Callable) -> list[inspect.Parameter]:

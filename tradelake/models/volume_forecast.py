@@ -18,7 +18,8 @@ from tradelake.schema import ACCEPTED_CURRENCIES
 from tradelake.sources.scratch import materialize
 
 RECENT_WEEKS = 8
-PATTERN_WEEKS = 52
+# All weeks shape the weekly pattern, but a week counts half as much as one that is this much younger.
+HALF_LIFE_WEEKS = 26
 # Drift is the median growth from one week to the week this much later, so that spikes and outages do not count.
 DRIFT_WEEKS = 13
 
@@ -38,10 +39,11 @@ def forecast_volumes(book: DataFrame, first: date, learn_through: date, days_ahe
     volumes = materialize(daily_volumes(book, first, learn_through + timedelta(days=days_ahead))).withColumns(
         {"weekday": F.dayofweek("day"), "weeks_ago": F.floor(F.datediff(F.lit(learn_through), "day") / 7)}
     )
-    history = volumes.where(F.col("weeks_ago").between(0, PATTERN_WEEKS - 1))
+    history = volumes.where("weeks_ago >= 0")
     recent = history.where(F.col("weeks_ago") < RECENT_WEEKS)
     baselines = recent.groupBy("currency", "weekday").agg(F.avg("trades").alias("baseline_trades"))
-    pattern = history.groupBy("weekday").agg(F.sum("trades").alias("weekday_trades"))
+    weight = F.pow(F.lit(0.5), F.col("weeks_ago") / HALF_LIFE_WEEKS)
+    pattern = history.groupBy("weekday").agg((F.sum(weight * F.col("trades")) / F.sum(weight)).alias("weekday_trades"))
 
     currency = Window.partitionBy("currency")
     weekday_share = F.try_divide("weekday_trades", F.sum("weekday_trades").over(currency))

@@ -12,7 +12,7 @@ from tradelake.functions.csv_lines import field_value, is_data_line, is_well_for
 from tradelake.functions.file_names import batch_date_of, days_named_in, names_a_batch
 from tradelake.operators.hot_keys import first_per_key
 from tradelake.runs import Run
-from tradelake.schema import LOAD_HISTORY, TRADE_FIELDS, WHOLE_DELIVERY
+from tradelake.schema import LOAD_HISTORY, TRADE_FIELDS
 
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 
@@ -48,10 +48,8 @@ def files_of_any_batch(files: DataFrame) -> DataFrame:
 
 
 def not_yet_loaded(files: DataFrame, history: DataFrame) -> DataFrame:
-    """The files, or pieces of files, that the load history does not cover."""
-    loaded = history.select(F.col("file_path").alias("loaded_path"), F.col("piece").alias("loaded_piece"))
-    overlaps = F.col("piece").isin(WHOLE_DELIVERY, F.col("loaded_piece")) | (F.col("loaded_piece") == WHOLE_DELIVERY)
-    return files.join(loaded, (F.col("file_path") == F.col("loaded_path")) & overlaps, "left_anti")
+    """The files whose path is not in the load history."""
+    return files.join(history, "file_path", "left_anti")
 
 
 def raw_rows(lines: DataFrame) -> DataFrame:
@@ -65,16 +63,28 @@ def raw_rows(lines: DataFrame) -> DataFrame:
     return split.withColumns(values).drop("fields", "line_text")
 
 
-def load_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One load history row per file, empty files included."""
-    counts = (
-        lines.where(is_data_line())
-        .groupBy("delivery_id", "piece")
-        .agg(F.count("*").alias("rows_parsed"), F.count_if(is_well_formed(F.col("line_text"))).alias("rows_loaded"))
-    )
+def load_counts(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """One load history row per opened file, empty files included, given the raw rows that were stored from them."""
     return (
-        files.join(counts, ["delivery_id", "piece"], "left")
-        .fillna(0, ["rows_parsed", "rows_loaded"])
-        .withColumn("errors_seen", F.col("rows_parsed") - F.col("rows_loaded"))
+        files.join(rows.groupBy("file_path").agg(F.count("*").alias("rows_loaded")), "file_path", "left")
+        .fillna(0, "rows_loaded")
+        .withColumns({"rows_parsed": F.col("data_lines"), "errors_seen": F.col("data_lines") - F.col("rows_loaded")})
         .select(*LOAD_HISTORY.columns)
+        .hint("rebalance")
+    )
+
+
+def load_outcomes(files: DataFrame, loaded: DataFrame, failed: DataFrame) -> DataFrame:
+    """Each file's outcome: LOADED with its compression and rows, FAILED with an error, or SKIPPED as loaded before."""
+    return (
+        files.select("file_path")
+        .join(loaded.select("file_path", "compression", "rows_loaded"), "file_path", "left")
+        .join(failed.select("file_path", "error_text"), "file_path", "left")
+        .selectExpr(
+            "file_path",
+            "CASE WHEN rows_loaded >= 0 THEN 'LOADED' WHEN error_text IS NULL THEN 'SKIPPED' ELSE 'FAILED' END outcome",
+            "compression",
+            "coalesce(rows_loaded, 0) AS rows_loaded",
+            "error_text",
+        )
     )

@@ -6,7 +6,7 @@ import logging
 import time
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradelake.functions.file_names import batch_file_name
@@ -15,9 +15,10 @@ from tradelake.plans.gate import RunFailedError, enforce_quality
 from tradelake.plans.load import load_window
 from tradelake.plans.stages import process_window
 from tradelake.runs import Run
-from tradelake.schema import LEADING_VERSIONS, LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
+from tradelake.schema import LEADING_VERSIONS, LOAD_FAILURES, LOAD_HISTORY, RAW, REJECTED, STAGED, TRADE_FIELDS, VALID
+from tradelake.sources.batch_files import write_batch_files
 from tradelake.sources.lake import Lake
-from tradelake.sources.landing import Landing, LandingFolder
+from tradelake.sources.landing import Landing, LandingFolder, UploadFolder
 from tradelake.sources.location import Location
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ def run_day(
     with lake.lock.held():
         if upload_folder:
             upload(landing, upload_folder)
-            landing = LandingFolder(lake.spark, upload_folder)
+            landing = UploadFolder(lake.spark, upload_folder)
         if full_refresh:
             refresh(lake, landing, run)
         else:
@@ -58,13 +59,30 @@ def run_day(
         return enforce_quality(lake)
 
 
+def resend(lake: Lake, records: DataFrame, folder: Location, run: Run) -> list[Row]:
+    """Export raw records, such as repairs, as the run's batch in a landing folder of their own, and run that day.
+
+    Records with a line break are left out, since no load accepts them. If the folder holds the batch already,
+    it is not written again, so that after a stop the same call finishes the run on the same files.
+    """
+    landing = LandingFolder(lake.spark, folder)
+    if landing.has(batch_file_name(run.batch_date)):
+        log.warning("%s already holds batch %s, which is used as it is", folder, run.batch_date)
+    else:
+        loadable = records.where(~F.concat_ws("", *TRADE_FIELDS).rlike(r"[\r\n]"))
+        batch = loadable.withColumn("etl_date", F.lit(run.batch_date))
+        write_batch_files(batch, folder, even_if_empty=[run.batch_date])
+    return run_day(lake, landing, run.batch_date, run.run_time)
+
+
 def refresh(lake: Lake, landing: Landing, run: Run) -> None:
-    """Discard the four layers and the load history, and build them from the window's files alone.
+    """Discard the four layers, the load history and all progress, and build them from the window's files alone.
 
     All is published in one step, so readers never see the emptied tables.
     """
     with lake.transaction():
-        lake.clear(RAW, LOAD_HISTORY, STAGED, LEADING_VERSIONS, VALID, REJECTED)
+        lake.clear(RAW, LOAD_HISTORY, LOAD_FAILURES, STAGED, LEADING_VERSIONS, VALID, REJECTED)
+        lake.clear_marks()
         _run_stages(lake, landing, run)
 
 
@@ -72,7 +90,7 @@ def await_batch_file(landing: Landing, batch_date: date, wait: timedelta) -> Non
     """Return once the day's main file is there; raise ``MissingBatchError`` if it is not after ``wait``."""
     name = batch_file_name(batch_date)
     deadline = time.monotonic() + wait.total_seconds()
-    while landing.files().where(F.col("file_path") == name).isEmpty():
+    while not landing.has(name):
         remaining = deadline - time.monotonic()
         if remaining <= 0:
             raise MissingBatchError(f"{name} has not been delivered")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.file_names import is_uploadable
 from tradelake.operators.loading import first_deliveries
+from tradelake.plans.load import report_unreadable
 from tradelake.reports.deliveries import bad_lines
 from tradelake.schema import LANDING_FILES, LANDING_LINES, QUARANTINE
 from tradelake.sources.lake import Lake
@@ -16,29 +17,25 @@ from tradelake.sources.landing import Landing, LandingFolder
 from tradelake.sources.location import Location
 from tradelake.sources.parquet import regrouped
 from tradelake.sources.scratch import materialize
-from tradelake.sources.text_files import LINES_PER_PIECE, write_text_files
 
 
 def upload_between(spark: SparkSession, landing_folder: str | PathLike, upload_folder: str | PathLike) -> DataFrame:
-    """Upload the trade files of a landing folder with their lines unchanged. See ``upload``."""
-    return upload(LandingFolder(spark, landing_folder, verbatim=True), Location(spark, upload_folder))
+    """Upload the trade files of a landing folder byte for byte. See ``upload``."""
+    return upload(LandingFolder(spark, landing_folder), Location(spark, upload_folder))
 
 
-def upload(landing: Landing, folder: Location, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """Copy each top-level ``trades_*.csv`` to the folder as ``<name>.gz``, unless that exists already.
+def upload(landing: Landing, folder: Location) -> DataFrame:
+    """Copy each top-level ``trades_*.csv`` to the folder as one gzip file ``<name>.gz``, unless that exists already.
 
     A file appears whole or not at all, so a retry completes a stopped upload. Returns every delivery with
     its outcome: UPLOADED, SKIPPED if its name was taken, or IGNORED if it is no trade file.
     """
-    target = F.concat("file_path", F.lit(".gz"))
     files = landing.files()
     offered = first_deliveries(files.where(is_uploadable(F.col("file_path"))))
-    new_files = materialize(offered.where(~target.isin(folder.names())))
-    with landing.open(new_files) as lines:
-        line_counts = write_text_files(lines, new_files.withColumn("file_path", target), folder, lines_per_piece)
-
-    uploaded = new_files.join(line_counts, "delivery_id", "left").select(
-        "delivery_id", target.alias("uploaded_name"), F.coalesce("lines", F.lit(0)).alias("uploaded_lines")
+    taken = LandingFolder(folder.spark, folder).files().selectExpr("substring_index(stored_path, '/', 1) AS target")
+    new_files = materialize(offered.selectExpr("*", "file_path || '.gz' AS target").join(taken, "target", "left_anti"))
+    uploaded = new_files.join(landing.compress(new_files, folder), "delivery_id").selectExpr(
+        "delivery_id", "target AS uploaded_name", "lines AS uploaded_lines"
     )
     outcome = (
         F.when(F.col("uploaded_name").isNotNull(), "UPLOADED")
@@ -56,11 +53,10 @@ def archive(lake: Lake, landing: Landing) -> DataFrame:
     A folder forgets a file that is delivered again. The archive does not, and the delivery reports read it.
     """
     with lake.transaction():
-        unseen = landing.files().join(lake.read(LANDING_FILES), "delivery_id", "left_anti")
-        new_files = lake.add(LANDING_FILES, unseen)
-        with landing.open(new_files) as lines:
-            lake.add(LANDING_LINES, lines)
-        return new_files
+        opened = landing.open(landing.files().join(lake.read(LANDING_FILES), "delivery_id", "left_anti"))
+        report_unreadable(opened.files)
+        readable = opened.files.where("error_text IS NULL")
+        return lake.add_together({LANDING_FILES: readable, LANDING_LINES: opened.lines})[LANDING_FILES]
 
 
 def quarantine(lake: Lake) -> DataFrame:

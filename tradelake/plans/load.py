@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,42 +15,71 @@ from tradelake.operators.loading import (
     files_of_any_batch,
     first_deliveries,
     load_counts,
+    load_outcomes,
     not_yet_loaded,
     raw_rows,
 )
-from tradelake.runs import Run
-from tradelake.schema import LOAD_HISTORY, RAW
+from tradelake.runs import Run, window_days
+from tradelake.schema import LOAD_FAILURES, LOAD_HISTORY, RAW
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import Landing
-from tradelake.sources.scratch import materialized
+from tradelake.sources.parquet import empty_table
 
+log = logging.getLogger(__name__)
 
-def load_files(lake: Lake, landing: Landing, files: DataFrame) -> DataFrame:
-    """Append those of the files that were not loaded before, and return their raw rows.
 
-    The rows and the history entries are published together, so no stop can lose or double a file.
+class Load(NamedTuple):
+    """The raw rows that a load appended, and what became of each file. See ``load_outcomes``."""
+
+    rows: DataFrame
+    outcomes: DataFrame
+
+
+def load_files(lake: Lake, landing: Landing, files: DataFrame) -> Load:
+    """Append those of the files that were not loaded before.
+
+    The rows and the history entries are published together, so no stop can lose or double a file. A file that
+    cannot be read to its end adds no row. It is logged, listed in the failures table, and tried by the next load.
     """
     dated = files.withColumn("etl_date", batch_date_of(F.col("file_path")))
-    with (
-        lake.transaction(),
-        materialized(not_yet_loaded(dated, lake.read(LOAD_HISTORY))) as new_files,
-        landing.open(new_files) as lines,
-    ):
-        return lake.add_together({RAW: raw_rows(lines), LOAD_HISTORY: load_counts(new_files, lines)})[RAW]
+    with lake.transaction():
+        opened = landing.open(not_yet_loaded(dated, lake.read(LOAD_HISTORY)))
+        readable, failed = opened.files.where("error_text IS NULL"), opened.files.where("error_text IS NOT NULL")
+        rows, loaded = empty_table(lake.spark, RAW), empty_table(lake.spark, LOAD_HISTORY)
+        if not readable.select("delivery_id").isEmpty():
+            rows = lake.add(RAW, raw_rows(opened.lines))
+            loaded = lake.add(LOAD_HISTORY, load_counts(readable, rows))
+        if report_unreadable(failed):
+            lake.add(LOAD_FAILURES, failed)
+    return Load(rows, load_outcomes(files, loaded, failed))
 
 
-def load_window(lake: Lake, landing: Landing, run: Run) -> DataFrame:
+def report_unreadable(files: DataFrame) -> int:
+    """Log the opened files that have an error, and return how many they are."""
+    failures = files.where("error_text IS NOT NULL").select("file_path", "error_text").collect()
+    for file_path, error_text in failures:
+        log.error("%s cannot be read and is left for a later run: %s", file_path, error_text)
+    return len(failures)
+
+
+def load_window(lake: Lake, landing: Landing, run: Run) -> Load:
     """Load the new files that name a day in the run's arrival window."""
-    return load_files(lake, landing, files_for_runs(first_deliveries(landing.files()), [run]))
+    return load_files(lake, landing, files_for_runs(first_deliveries(landing.files(run.window)), [run]))
 
 
-def load_day_by_day(lake: Lake, landing: Landing, runs: Sequence[Run]) -> DataFrame:
+def load_day_by_day(lake: Lake, landing: Landing, runs: Sequence[Run]) -> Load:
     """Load what a series of runs would: each file by the first run that finds it there and in its window."""
-    return load_files(lake, landing, files_for_runs(first_deliveries(landing.files()), runs, only_if_arrived=True))
+    files = first_deliveries(landing.files(window_days(runs)))
+    return load_files(lake, landing, files_for_runs(files, runs, only_if_arrived=True))
+
+
+def load_all(lake: Lake, landing: Landing) -> Load:
+    """Load all new trade files, whatever their date."""
+    return load_files(lake, landing, files_of_any_batch(first_deliveries(landing.files())))
 
 
-def reload_archive(lake: Lake, landing: Landing) -> DataFrame:
+def reload_archive(lake: Lake, landing: Landing) -> Load:
     """Replace the raw table and the load history with all landed trade files, whatever their date."""
     with lake.transaction():
-        lake.clear(RAW, LOAD_HISTORY)
-        return load_files(lake, landing, files_of_any_batch(first_deliveries(landing.files())))
+        lake.clear(RAW, LOAD_HISTORY, LOAD_FAILURES)
+        return load_all(lake, landing)

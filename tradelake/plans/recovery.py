@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tradelake.operators.rejection import refused
 from tradelake.operators.staging import stage_records, stamped
 from tradelake.plans.load import load_files
 from tradelake.plans.stages import judge_records
-from tradelake.runs import Run, now, scheduled_runs
+from tradelake.runs import Run, now, scheduled_runs, window_days
 from tradelake.schema import LEADING_VERSIONS, LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
 from tradelake.sources.lake import Lake
 from tradelake.sources.landing import Landing
@@ -32,10 +33,11 @@ def apply_runs(lake: Lake, raw: DataFrame, runs: Sequence[Run]) -> None:
 
     ``raw`` has a ``visible_from`` column: the first run that sees the row, or null for all runs.
     """
+    unless_empty = materialized if lake.state_of(STAGED) else nullcontext
     with (
         lake.transaction(),
         materialized(staged_by_runs(raw, runs)) as newly_staged,
-        materialized(stored_by_runs(lake.read(STAGED), newly_staged, runs)) as stored,
+        unless_empty(stored_by_runs(lake.read(STAGED), newly_staged, runs)) as stored,
         materialized(lasting_writes(newly_staged, stored, lake.read(VALID))) as writes,
     ):
         accepted = writes.where("in_book")
@@ -82,17 +84,23 @@ def backfill(
         if dates:
             runs = [Run(batch_date, run_time) for batch_date in dates]
             stored = _visible_to_all(lake.read(RAW))
-            loaded = load_files(lake, landing, files_for_runs(first_deliveries(landing.files()), runs))
+            files = first_deliveries(landing.files(window_days(runs)))
+            loaded = load_files(lake, landing, files_for_runs(files, runs)).rows
             apply_runs(lake, stored.unionByName(loaded.withColumn("visible_from", F.col("run_date"))), runs)
         return dates
 
 
 def rebuild(lake: Lake, run_time: datetime | None = None, since: date | None = None) -> None:
-    """Replace the staged, valid and rejected tables by judging the raw history as a single window."""
+    """Replace the staged, valid and rejected tables by judging the raw history as a single window.
+
+    ``since`` leaves earlier batches out, and so also forgets that replays and streams have been through them.
+    """
     run_time = run_time or now(lake.spark)
     with lake.transaction():
         raw = lake.read(RAW) if since is None else lake.read(RAW).where(F.col("etl_date") >= since)
         lake.clear(VALID, REJECTED, LEADING_VERSIONS)
+        if since is not None:
+            lake.clear_marks()
         records = stamped(stage_records(raw, run_time.date()), run_time)
         judge_records(lake, lake.replace(STAGED, regrouped(records, STAGED)), run_time)
 

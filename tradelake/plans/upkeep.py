@@ -18,14 +18,14 @@ log = logging.getLogger(__name__)
 def compact(lake: Lake, table: Table, buckets: int | None = None) -> None:
     """Fold a table's changes into a new base of evenly sized files, so that reading it takes no join.
 
-    With ``buckets``, the base is laid out by key. Later runs then shuffle their batch to it and leave it in
-    place, provided that they have no more shuffle partitions than it has buckets.
+    ``buckets`` sets how this base and all later ones are laid out by key. Runs shuffle their batch to a bucketed
+    base and leave it in place, provided that they have no more shuffle partitions than it has buckets.
     """
     if buckets and buckets < shuffle_tasks(lake.spark):
         log.warning("with fewer buckets than shuffle partitions, runs will still shuffle %s", table.name)
     with lake.transaction():
         rows = lake.read(table)
-        lake.replace(table, rows if buckets else regrouped(rows, table), buckets)
+        lake.replace(table, rows if buckets or lake.bucket_count(table) else regrouped(rows, table), buckets)
 
 
 def publish_version_history(lake: Lake) -> DataFrame:

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.operators import staging
-from tradelake.queries.snapshot import TODAY, read_table, read_tables
+from tradelake.queries.snapshot import RESEND_RUN, TODAY, read_table, read_tables
 from tradelake.reports import raw_values, reconciliation
+from tradelake.runs import Run
 from tradelake.schema import RAW, VALID
 
 
@@ -37,9 +38,9 @@ def recover_unreadable_dates(spark: SparkSession, folder: str) -> DataFrame:
     return raw_values.recovered_dates(read_table(spark, folder, RAW))
 
 
-def repaired_raw_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw records whose misformatted dates could be recovered, rewritten and ready to be resent."""
-    return raw_values.with_repaired_dates(read_table(spark, folder, RAW))
+def repaired_raw_trades(spark: SparkSession, folder: str, run: Run = RESEND_RUN) -> DataFrame:
+    """Raw records whose misformatted dates could be recovered, rewritten to be resent in the run's batch."""
+    return raw_values.with_repaired_dates(read_table(spark, folder, RAW), run)
 
 
 def execution_date_drift(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries in ``cleaning`` return, in DuckDB SQL."""
 
-from tradelake.queries.rules_sql import FIELDS, LATEST_FIRST, TERMS, TODAY, cleaned, day_in, number_in
+from tradelake.queries.rules_sql import FIELDS, LATEST_FIRST, RESEND_DATE, TERMS, TODAY, cleaned, day_in, number_in
 
 _READERS = {
     "version": number_in("version", "DECIMAL(10,0)"),
@@ -64,13 +64,22 @@ RECOVER_UNREADABLE_DATES = rf"""
 REPAIRED_RAW_TRADES = f"""
     WITH days AS (
         SELECT DISTINCT raw_text, recovered_date::VARCHAR AS iso FROM ({RECOVER_UNREADABLE_DATES})
-        WHERE layout IS NOT NULL)
-    SELECT r.* REPLACE (
-        coalesce(m.iso, maturity_date) AS maturity_date, coalesce(e.iso, execution_date) AS execution_date)
-    FROM raw_trades r
-    LEFT JOIN days m ON m.raw_text = trim(maturity_date, ' ')
-    LEFT JOIN days e ON e.raw_text = trim(execution_date, ' ')
-    WHERE m.iso IS NOT NULL OR e.iso IS NOT NULL"""
+        WHERE layout IS NOT NULL),
+    offers AS (
+        SELECT r.*, m.iso IS NOT NULL OR e.iso IS NOT NULL AS is_broken,
+               [trade_id, version, counterparty, notional, currency,
+                coalesce(m.iso, maturity_date), coalesce(e.iso, execution_date)] AS repair
+        FROM raw_trades r
+        LEFT JOIN days m ON m.raw_text = trim(maturity_date, ' ')
+        LEFT JOIN days e ON e.raw_text = trim(execution_date, ' ')),
+    winning AS (
+        SELECT is_broken, repair FROM {cleaned("offers", f"{RESEND_DATE} + 1", "r.etl_date, is_broken, repair")}
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY trade_id, version
+            ORDER BY {LATEST_FIRST}, is_broken, {", ".join(f"repair[{place}] NULLS FIRST" for place in range(1, 8))}))
+    SELECT {", ".join(f"repair[{place}] AS {name}" for place, name in enumerate(FIELDS.split(", "), 1))},
+           {RESEND_DATE} AS etl_date
+    FROM winning WHERE is_broken"""
 
 EXECUTION_DATE_DRIFT = f"""
     SELECT *, maturity_date >= etl_date AS valid_on_batch_date, maturity_date >= {TODAY} AS valid_today,

@@ -18,8 +18,9 @@ from tradelake.queries.snapshot import (
     unpacked_landing,
 )
 from tradelake.reports.deliveries import delivery_manifest, repeated_deliveries
+from tradelake.reports.lineage import line_fates
 from tradelake.runs import Run, scheduled_runs
-from tradelake.schema import LANDING_FILES, LANDING_LINES, LOAD_HISTORY, RAW, RECORD_COLUMNS
+from tradelake.schema import LANDING_FILES, LANDING_LINES, LOAD_HISTORY, RAW, RECORD_COLUMNS, STAGED, VALID
 from tradelake.sources.batch_files import read_batch_files, write_batch_files
 from tradelake.sources.scratch import scratch_folder
 
@@ -49,7 +50,7 @@ def raw_load_history(
     """Which of the punctual runs from ``first`` to ``last`` loads each file, and with how many rows."""
     lake = trial_lake(spark, snapshot)
     load_day_by_day(lake, archived_landing(spark, snapshot), scheduled_runs(first, last))
-    return lake.read(LOAD_HISTORY).drop("piece")
+    return lake.read(LOAD_HISTORY).drop("compression")
 
 
 def quarantine_bad_lines(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -72,3 +73,8 @@ def export_batch_files(spark: SparkSession, snapshot: str) -> DataFrame:
     target = scratch_folder(spark, "export")
     write_batch_files(read_table(spark, snapshot, RAW), target)
     return read_batch_files(target)
+
+
+def trace_delivered_lines(spark: SparkSession, folder: str, run: Run = DUE_RUN) -> DataFrame:
+    """The fate of every delivered line in the daily run, from not being loaded to entering the book."""
+    return line_fates(*read_tables(spark, folder, LANDING_FILES, LANDING_LINES, RAW, STAGED, VALID), run)

@@ -8,9 +8,17 @@ from tradelake.queries.rules_sql import (
     FIRST_DELIVERIES,
     IS_DATA_LINE,
     IS_WELL_FORMED,
+    LATEST_FIRST,
     QUOTED_FIELDS,
+    REASON_CODE,
+    RUN_TIME,
+    book_after,
+    cleaned,
     loaded,
     names_window,
+    refused,
+    upserted,
+    window_of,
 )
 
 UPLOAD_LANDING_FILES = """
@@ -28,7 +36,8 @@ UPLOAD_LANDING_FILES = """
 LOAD_RAW_TRADES = f"""
     SELECT * FROM raw_trades UNION ALL SELECT {FIELDS}, etl_date FROM {loaded(names_window(BATCH_DATE))}"""
 
-RELOAD_RAW_ARCHIVE = f"SELECT * EXCLUDE (arrived_at) FROM {loaded(f'regexp_matches(file_path, {BATCH_NAME})')}"
+RELOAD_RAW_ARCHIVE = f"""
+    SELECT * EXCLUDE (delivery_id, arrived_at) FROM {loaded(f"regexp_matches(file_path, {BATCH_NAME})")}"""
 
 RAW_LOAD_HISTORY = f"""
     WITH loads AS (
@@ -76,3 +85,29 @@ DUPLICATE_FILES = f"""
 EXPORT_BATCH_FILES = f"""
     SELECT {", ".join(f"nullif({name}, '') AS {name}" for name in FIELDS.split(", "))}, etl_date
     FROM raw_trades WHERE etl_date IS NOT NULL"""
+
+TRACE_DELIVERED_LINES = f"""
+    WITH records AS MATERIALIZED {cleaned(loaded(names_window(BATCH_DATE)), others="etl_date, delivery_id, line_no")},
+    kept AS MATERIALIZED (
+        FROM {window_of(f"(FROM records UNION ALL SELECT *, NULL, NULL FROM {cleaned('raw_trades')})", BATCH_DATE)}
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY trade_id, version ORDER BY {LATEST_FIRST}, delivery_id NULLS FIRST, line_no)),
+    judged AS {window_of(upserted("stg_trades", f"(SELECT {FIELDS}, etl_date, {RUN_TIME} FROM kept)"), BATCH_DATE)},
+    verdicts AS (
+        SELECT delivery_id, line_no, {REASON_CODE} AS reason_code, true AS is_kept
+        FROM kept LEFT JOIN {refused("judged", book_after("judged", "valid_trades"))} USING (trade_id, version))
+    SELECT delivery_id, line_no, file_path,
+           CASE WHEN delivery_id NOT IN (SELECT delivery_id FROM ({FIRST_DELIVERIES}) WHERE {names_window(BATCH_DATE)})
+                    THEN 'NOT_LOADED'
+                WHEN NOT ({IS_DATA_LINE}) THEN 'SKIPPED'
+                WHEN trade_id IS NULL THEN 'MALFORMED'
+                WHEN (etl_date BETWEEN {BATCH_DATE} - 1 AND {BATCH_DATE}) IS NOT TRUE THEN 'OUTSIDE_WINDOW'
+                WHEN is_kept IS NULL THEN 'DUPLICATE'
+                WHEN reason_code IS NOT NULL THEN 'REJECTED'
+                ELSE 'ACCEPTED'
+           END AS fate,
+           trade_id, version, reason_code
+    FROM landing_lines
+    LEFT JOIN landing_files USING (delivery_id)
+    LEFT JOIN records USING (delivery_id, line_no)
+    LEFT JOIN verdicts USING (delivery_id, line_no)"""

@@ -76,13 +76,13 @@ MISSING_BATCHES = """
 UNJUDGED_BATCHES = f"""
     SELECT s.etl_date, count(*) AS unjudged_versions,
            count(*) FILTER (sound AND v.version IS NULL) AS unbooked_versions,
-           count(*) FILTER (sound AND v.version < s.version) AS unapplied_amendments,
-           count(*) FILTER (NOT sound) AS unrecorded_rejections
-    FROM (
-        SELECT *, coalesce(maturity_date >= execution_date, false) AS sound
-        FROM stg_trades ANTI JOIN rejected_trades USING (trade_id, version)) s
-    LEFT JOIN valid_trades v USING (trade_id)
-    WHERE s.etl_date < {BATCH_DATE} - 1 AND (sound AND v.version >= s.version) IS NOT TRUE
+           count(*) FILTER (sound AND v.version <= s.version) AS unapplied_amendments,
+           count(*) FILTER (NOT sound OR v.version > s.version) AS unrecorded_rejections
+    FROM (SELECT *, coalesce(maturity_date >= execution_date, false) AS sound FROM stg_trades) s
+    LEFT JOIN valid_trades v ON v.trade_id = s.trade_id
+    LEFT JOIN rejected_trades r ON r.trade_id = s.trade_id AND r.version = s.version
+    WHERE s.etl_date < {BATCH_DATE} - 1
+      AND (r.etl_date >= s.etl_date OR sound AND v.version >= s.version AND v.etl_date >= s.etl_date) IS NOT TRUE
     GROUP BY s.etl_date"""
 
 BATCH_VOLUME_ANOMALIES = """

@@ -9,6 +9,8 @@ from tradelake.runs import Run
 TODAY = "DATE '2026-08-15'"
 RUN_TIME = "TIMESTAMP '2026-08-15 06:00:00'"
 BATCH_DATE = "DATE '2026-08-14'"
+RESEND_DATE = "DATE '2026-08-16'"
+RESEND_TIME = "TIMESTAMP '2026-08-17 06:00:00'"
 
 TERMS = "counterparty, notional, currency, maturity_date, execution_date"
 FIELDS = f"trade_id, version, {TERMS}"
@@ -58,14 +60,14 @@ def loaded(condition: str) -> str:
         for number, name in enumerate(FIELDS.split(", "), 1)
     )
     return f"""(
-        SELECT file_path, arrived_at, line_no, {values}, {FILE_DATE} AS etl_date
+        SELECT delivery_id, file_path, arrived_at, line_no, {values}, {FILE_DATE} AS etl_date
         FROM (
             SELECT *, {QUOTED_FIELDS} AS fields
             FROM ({FIRST_DELIVERIES}) JOIN landing_lines USING (delivery_id)
             WHERE {condition} AND {IS_DATA_LINE} AND {IS_WELL_FORMED}))"""
 
 
-def cleaned(raw: str, today: str = TODAY) -> str:
+def cleaned(raw: str, today: str = TODAY, others: str = "r.etl_date") -> str:
     return f"""(
         SELECT coalesce(nullif(trim(r.trade_id, ' '), ''), 'UNKNOWN') AS trade_id,
                coalesce({number_in("r.version", "DECIMAL(10,0)")}, 0)::DECIMAL(10,0) AS version,
@@ -74,7 +76,7 @@ def cleaned(raw: str, today: str = TODAY) -> str:
                coalesce(nullif(trim(r.currency, ' '), ''), 'USD') AS currency,
                {day_in("r.maturity_date")} AS maturity_date,
                coalesce({day_in("r.execution_date")}, {today}) AS execution_date,
-               r.etl_date
+               {others}
         FROM {raw} r)"""
 
 

@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.rules import is_due_to_expire
-from tradelake.plans.daily import refresh, run_day
+from tradelake.plans.daily import refresh, resend, run_day
 from tradelake.plans.gate import RunFailedError
 from tradelake.plans.recovery import backfill, missed_batch_dates, rebuild, replay
 from tradelake.plans.stages import accept_window, expire_matured, reject_window, stage_window
 from tradelake.queries.snapshot import (
     DUE_RUN,
     FIRST_WAITING_BATCH,
+    RESEND_RUN,
     TODAY,
     archived_landing,
     judged_trades,
     trial_lake,
     unpacked_landing,
 )
+from tradelake.reports.raw_values import with_repaired_dates
 from tradelake.runs import Run
 from tradelake.schema import RAW, REJECTED, STAGED, VALID
+from tradelake.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +41,16 @@ def daily_trade_run(spark: SparkSession, snapshot: str, run: Run = DUE_RUN) -> D
     return judged_trades(lake)
 
 
+def resend_repaired_trades(spark: SparkSession, snapshot: str, run: Run = RESEND_RUN) -> DataFrame:
+    """The valid and rejected tables after the repaired records were exported and put through a daily run."""
+    lake = trial_lake(spark, snapshot, RAW, STAGED, VALID, REJECTED)
+    try:
+        resend(lake, with_repaired_dates(lake.read(RAW), run), scratch_folder(spark, "repairs"), run)
+    except RunFailedError as failure:
+        log.warning("the run for %s ended as failed: %s", run.batch_date, failure)
+    return judged_trades(lake)
+
+
 def full_refresh_run(spark: SparkSession, snapshot: str, run: Run = DUE_RUN) -> DataFrame:
     """The valid and rejected tables built anew from the files of the run's arrival window alone."""
     lake = trial_lake(spark, snapshot)

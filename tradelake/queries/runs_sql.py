@@ -2,9 +2,12 @@
 
 from datetime import date
 
+from tradelake.queries.cleaning_sql import REPAIRED_RAW_TRADES
 from tradelake.queries.rules_sql import (
     BATCH_DATE,
     FIELDS,
+    RESEND_DATE,
+    RESEND_TIME,
     RUN_TIME,
     TODAY,
     book_after,
@@ -34,6 +37,15 @@ DAILY_TRADE_RUN = f"""
     UNION ALL
     SELECT * FROM ({both_layers("valid_trades", "rejected_trades")}) WHERE NOT {_WAS_DELIVERED}"""
 
+_RAW_WITH_REPAIRS = rf"""(
+    FROM raw_trades
+    UNION ALL
+    SELECT nullif(nullif(COLUMNS(* EXCLUDE (etl_date)), ''), '\N'), etl_date FROM ({REPAIRED_RAW_TRADES})
+    WHERE NOT regexp_matches(concat({FIELDS}), '[\r\n]'))"""
+RESEND_REPAIRED_TRADES = one_run_after_another(
+    [(RESEND_DATE, RESEND_TIME, _RAW_WITH_REPAIRS)], "stg_trades", "valid_trades", "rejected_trades"
+)
+
 FULL_REFRESH_RUN = one_run_after_another(
     [(BATCH_DATE, RUN_TIME, _WINDOW_FILES)], emptied("stg_trades"), emptied("valid_trades"), emptied("rejected_trades")
 )

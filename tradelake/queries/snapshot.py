@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.operators.loading import files_for_runs, first_deliveries
+from tradelake.operators.loading import files_for_runs
 from tradelake.runs import Run
 from tradelake.schema import LANDING_FILES, LANDING_LINES, REJECTED, TRADE_FIELDS, VALID, Table
 from tradelake.sources.archive import LandingArchive
@@ -25,6 +25,8 @@ from tradelake.sources.scratch import scratch_folder
 # is still waiting, and the span of the batches already in the book.
 DUE_RUN = Run.on_schedule(date(2026, 8, 14))
 TODAY = DUE_RUN.today
+# Repairs are resent in the first batch after all that have been delivered.
+RESEND_RUN = Run.on_schedule(date(2026, 8, 16))
 FIRST_WAITING_BATCH = date(2026, 8, 1)
 FIRST_BOOKED_BATCH = date(2024, 8, 1)
 LAST_BOOKED_BATCH = date(2026, 7, 31)
@@ -55,9 +57,9 @@ def archived_landing(spark: SparkSession, snapshot: str) -> LandingArchive:
 
 
 def unpacked_landing(spark: SparkSession, snapshot: str, runs: Sequence[Run] | None = None) -> LandingFolder:
-    """The first delivery of every path as a CSV file in scratch space; with ``runs``, only their windows' files."""
+    """Every delivery, repeated paths too, as a file in scratch space; with ``runs``, only their windows' files."""
     archive = archived_landing(spark, snapshot)
-    files = first_deliveries(archive.files())
+    files = archive.files()
     return archive.unpack(files if runs is None else files_for_runs(files, runs), scratch_folder(spark, "landing"))
 
 

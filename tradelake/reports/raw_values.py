@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.parsing import character_shape, extra_layout_of, is_blank, read_date_in_extra_layout
-from tradelake.operators.hot_keys import salted_join
-from tradelake.operators.staging import DATE_FIELDS, TYPED_FIELDS, cleaned_fields, read_field
-from tradelake.schema import RECORD_COLUMNS, TRADE_FIELDS
+from tradelake.operators.hot_keys import first_per_key, salted_join
+from tradelake.operators.staging import DATE_FIELDS, TYPED_FIELDS, cleaned_fields, latest_first, read_field
+from tradelake.runs import Run
+from tradelake.schema import TRADE_FIELDS, VERSION_KEY
 from tradelake.sources.scratch import materialize
 
 # White space that may hide in an id: space, tab, carriage return, line feed and no-break space.
@@ -83,12 +84,18 @@ def recovered_dates(raw: DataFrame) -> DataFrame:
     return _unreadable_texts(raw, DATE_FIELDS).withColumns({"layout": layout, "recovered_date": day})
 
 
-def with_repaired_dates(raw: DataFrame) -> DataFrame:
-    """The raw rows with a date in one of the extra layouts, rewritten as yyyy-MM-dd so that they can be resent."""
-    recovered = {name: read_date_in_extra_layout(F.trim(name)) for name in DATE_FIELDS}
-    repairable = F.coalesce(*recovered.values()).isNotNull()
-    repaired = {name: F.coalesce(day.cast("string"), name) for name, day in recovered.items()}
-    return raw.where(repairable).withColumns(repaired).select(*RECORD_COLUMNS)
+def with_repaired_dates(raw: DataFrame, run: Run) -> DataFrame:
+    """Raw rows with a date in one of the extra layouts, rewritten as yyyy-MM-dd and dated as the run's batch.
+
+    As the latest delivery, a repair wins in staging. So a row is repaired only if it is the winning delivery of
+    its version now: otherwise its repair would undo a later correction. Of tied rows, a sound one wins.
+    """
+    recovered = {name: read_date_in_extra_layout(F.trim(name)).cast("string") for name in DATE_FIELDS}
+    repair = F.struct(*(F.coalesce(recovered.get(name, F.lit(None)), name).alias(name) for name in TRADE_FIELDS))
+    offers = raw.withColumn("repair", F.when(F.coalesce(*recovered.values()).isNotNull(), repair))
+    order = [*latest_first(), F.asc_nulls_first("repair")]
+    winning = first_per_key(offers.withColumns(cleaned_fields(run.today)), VERSION_KEY, order)
+    return winning.where("repair IS NOT NULL").select("repair.*", F.lit(run.batch_date).alias("etl_date"))
 
 
 def clock_dependent_records(raw: DataFrame, today: date) -> DataFrame:

@@ -51,21 +51,24 @@ def batch_outcomes(raw: DataFrame, book: DataFrame, today: date) -> DataFrame:
 def stranded_versions(staged: DataFrame, book: DataFrame, rejected: DataFrame, run: Run) -> DataFrame:
     """Per batch before the run's window, the staged versions that no run has judged, and no regular run will.
 
-    A judged version is in the rejected table, or is well dated and at or below the book's version.
+    Only a stored row from the same batch or a later one proves that a delivery was judged: a rejection of its
+    version or, if it is well dated, a row of the book with its version or a higher one.
     """
     past = staged.where(F.col("etl_date") < run.window[0])
     versions = past.select(*VERSION_KEY, "etl_date", is_well_dated().alias("is_sound"))
-    held = book.select("trade_id", F.col("version").alias("book_version"))
+    held = book.selectExpr("trade_id", "version AS book_version", "etl_date AS booked_from")
+    refusals = rejected.selectExpr("trade_id AS refused_id", "version AS refused_version", "etl_date AS refused_from")
+    is_refusal = F.expr("trade_id = refused_id AND version = refused_version AND refused_from >= etl_date")
     unjudged = (
         salted_join(versions, held, ["trade_id"], spread_by="version", how="left")
-        .where("NOT is_sound OR book_version IS NULL OR book_version < version")
-        .join(rejected.select(*VERSION_KEY), list(VERSION_KEY), "left_anti")
+        .where("(is_sound AND book_version >= version AND booked_from >= etl_date) IS NOT TRUE")
+        .join(refusals, is_refusal, "left_anti")
     )
     return unjudged.groupBy("etl_date").agg(
         F.count("*").alias("unjudged_versions"),
         F.expr("count_if(is_sound AND book_version IS NULL)").alias("unbooked_versions"),
-        F.expr("count_if(is_sound AND book_version IS NOT NULL)").alias("unapplied_amendments"),
-        F.expr("count_if(NOT is_sound)").alias("unrecorded_rejections"),
+        F.expr("count_if(is_sound AND book_version <= version)").alias("unapplied_amendments"),
+        F.expr("count_if(NOT is_sound OR book_version > version)").alias("unrecorded_rejections"),
     )
 
 

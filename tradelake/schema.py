@@ -46,6 +46,7 @@ class Table:
     """A stored table. New rows replace those with the same ``key``; without a key they are appended.
 
     A bulky table is too large to be rewritten in passing, so only ``compact`` merges its folders.
+    A bucketed table's base is laid out by key, so that reading it shuffles only the changes since.
     """
 
     name: str
@@ -54,6 +55,7 @@ class Table:
     key: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
     is_bulky: bool = False
+    is_bucketed: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -104,8 +106,6 @@ RAW = Table(
     partitioned_by=("etl_date",),
     is_bulky=True,
 )
-# A stream loads a long delivery piece by piece. Every other load records this value as the piece.
-WHOLE_DELIVERY = ""
 LOAD_HISTORY = Table(
     "load_history",
     "raw",
@@ -116,9 +116,16 @@ LOAD_HISTORY = Table(
         "rows_parsed": "bigint",
         "errors_seen": "bigint",
         "rows_loaded": "bigint",
-        "piece": "string",
+        "compression": "string",
     },
 )
+# The last unreadable delivery of each path. It stays listed after a replacement has been loaded.
+LOAD_FAILURES = Table(
+    "load_failures",
+    "raw",
+    {"file_path": "string", "delivery_id": "bigint", "arrived_at": "timestamp_ntz", "error_text": "string"},
+    key=("file_path",),
+)
 # The distinct raw records that the batch totals include.
 COUNTED_RECORDS = Table(
     "counted_records",
@@ -161,6 +168,7 @@ VALID = Table(
     "book",
     {**TRADE_FIELDS, "trade_status": "string", "etl_date": "date", "last_updated_date": "timestamp_ntz"},
     key=("trade_id",),
+    is_bucketed=True,
 )
 VERSION_HISTORY = Table(
     "trade_version_history",
@@ -178,6 +186,7 @@ REJECTED = Table(
     "compliance",
     {**TRADE_FIELDS, "etl_date": "date", "rejection_reason": "string", "last_updated_date": "timestamp_ntz"},
     key=VERSION_KEY,
+    is_bucketed=True,
 )
 
 TABLES = {
@@ -188,6 +197,7 @@ TABLES = {
         QUARANTINE,
         RAW,
         LOAD_HISTORY,
+        LOAD_FAILURES,
         COUNTED_RECORDS,
         BATCH_TOTALS,
         STAGED,

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.csv_lines import is_data_line
 from tradelake.operators.hot_keys import lookup
-from tradelake.schema import LANDING_FILES, WHOLE_DELIVERY
-from tradelake.sources.landing import LandingFolder
+from tradelake.schema import LANDING_FILES
+from tradelake.sources.landing import LandingFolder, OpenFiles
 from tradelake.sources.location import Location
-from tradelake.sources.parallel import shuffle_tasks
 from tradelake.sources.scratch import materialize
-from tradelake.sources.text_files import write_pieces
-
-# Unpacked files are cut so that tasks share them evenly, but into pieces neither tiny nor huge.
-PIECES_PER_TASK = 8
-PIECE_LINES = (10_000, 5_000_000)
+from tradelake.sources.text_files import write_files
 
 
 class LandingArchive:
@@ -27,51 +24,51 @@ class LandingArchive:
         self._files = files
         self._lines = lines
 
-    def files(self) -> DataFrame:
-        return self._files.withColumn("piece", F.lit(WHOLE_DELIVERY))
+    def has(self, file_path: str) -> bool:
+        return not self._files.where(F.col("file_path") == file_path).isEmpty()
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        return self._files
+
+    def open(self, files: DataFrame) -> OpenFiles:
+        chosen = materialize(files)
+        lines = lookup(self._lines, chosen, ["delivery_id"], spread_by="line_no")
+        counts = lines.groupBy("delivery_id").agg(F.count_if(is_data_line()).alias("data_lines"))
+        unknown = dict.fromkeys(("compression", "error_text"), F.lit(None).cast("string"))
+        return OpenFiles(chosen.join(counts, "delivery_id", "left").fillna(0, "data_lines").withColumns(unknown), lines)
 
-    def open(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(lookup(self._lines, files, ["delivery_id"], spread_by="line_no"))
+    def compress(self, files: DataFrame, folder: Location) -> DataFrame:
+        lines = self._lines.selectExpr("delivery_id", "line_no AS position", r"concat(line_text, '\n') AS content")
+        return write_files(files.withColumn("is_gzip", F.lit(True)), lines, folder)
 
-    def unpack(self, files: DataFrame, folder: Location) -> UnpackedFolder:
-        """Write some of the deliveries to a new folder as the plain or gzip files that they were."""
-        log = materialize(files.select(*LANDING_FILES.columns))
+    def unpack(self, files: DataFrame, folder: Location, is_gzip: Column | None = None) -> UnpackedFolder:
+        """Write some of the deliveries to a new folder as files. By default, those named '.gz' are compressed."""
+        name = "concat('no', delivery_id, '-', regexp_replace(right(file_path, 100), '[^A-Za-z0-9_.-]', '+'))"
+        log = materialize(files.selectExpr(*LANDING_FILES.columns, f"{name} AS target"))
         # A line feed would split an archived line in two, and a last carriage return would pass for a line end.
         one_line = F.replace("line_text", F.lit("\n"), F.lit("\r"))
         text = F.when(one_line.endswith("\r"), F.concat(one_line, F.lit("\r"))).otherwise(one_line)
-        # The header has to come first, so any lines numbered before it go last.
-        line_no = F.expr(f"IF(line_no < 1, line_no + {2**62}, line_no)")
-        write_pieces(self._lines.withColumns({"line_no": line_no, "line_text": text}), log, folder, self._piece_size())
-        return UnpackedFolder(folder, log)
-
-    def _piece_size(self) -> int:
-        tasks = shuffle_tasks(self._lines.sparkSession)
-        shortest, longest = PIECE_LINES
-        return min(max(self._lines.count() // (tasks * PIECES_PER_TASK), shortest), longest)
+        # Every line but the header ends the one before it, so a delivery that lacks line 1 starts with a blank one.
+        content = F.when(F.col("line_no") == 1, text).otherwise(F.concat(F.lit("\n"), text))
+        position = F.expr(f"IF(line_no < 1, line_no + {2**62}, line_no) AS position")
+        lines = self._lines.select("delivery_id", position, content.alias("content"))
+        compressed = F.col("file_path").endswith(".gz") if is_gzip is None else is_gzip
+        write_files(log.withColumn("is_gzip", compressed), lines, folder)
+        return UnpackedFolder(folder, log.withColumnRenamed("target", "stored_path"))
 
 
 class UnpackedFolder(LandingFolder):
-    """Files named for their delivery ids, with a log of the path and arrival time of each.
+    """Files with their delivery ids in their names, and a log of the path and arrival time of each.
 
-    A sender's path need not be a safe name on this store, and object stores cannot backdate a file.
+    A folder cannot hold two deliveries of one path, and object stores cannot backdate a file.
     """
 
     def __init__(self, root: Location, log: DataFrame):
         super().__init__(root.spark, root)
         self._log = log
 
-    def files(self) -> DataFrame:
-        return self._log.withColumn("piece", F.lit(WHOLE_DELIVERY))
-
-    def identify(self, stored: DataFrame) -> DataFrame:
-        delivery_id = F.substring_index("stored_path", "=", -1).try_cast("bigint")
-        return stored.withColumn("delivery_id", delivery_id).join(self._log, "delivery_id")
-
-    def stored_paths(self, files: DataFrame) -> list[str]:
-        wanted = {f"delivery_id={row.delivery_id}" for row in files.select("delivery_id").collect()}
-        return [
-            f"{compression}/{name}"
-            for compression in self.root.names()
-            for name in (self.root / compression).names()
-            if name in wanted
-        ]
+    def has(self, file_path: str) -> bool:
+        return not self._log.where(F.col("file_path") == file_path).isEmpty()
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        return super().files().select("stored_path", "size").join(self._log, "stored_path")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.functions.csv_lines import HEADER_LINE
 from tradelake.functions.file_names import batch_date_of, batch_file_name
 from tradelake.schema import TRADE_FIELDS
 from tradelake.sources.location import Location
@@ -23,12 +27,14 @@ _FORMAT = {
 }
 
 
-def write_batch_files(raw: DataFrame, folder: Location, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+def write_batch_files(
+    raw: DataFrame, folder: Location, rows_per_file: int = ROWS_PER_FILE, even_if_empty: Sequence[date] = ()
+) -> list[str]:
     """Write each batch as a folder ``trades_<date>.csv`` of files with a header, and return those names.
 
     One job writes all days without a shuffle; each is then renamed into place. A day that was exported
     before is replaced, and its old files are kept under ``_replaced-*``, where readers do not look.
-    Rows without a batch date are not written.
+    Rows without a batch date are not written. The days ``even_if_empty`` get at least a header.
     """
     fields = [F.col(name).alias(name.upper()) for name in TRADE_FIELDS]
     batches = raw.where(F.col("etl_date").isNotNull()).select(*fields, "etl_date")
@@ -37,6 +43,8 @@ def write_batch_files(raw: DataFrame, folder: Location, rows_per_file: int = ROW
     try:
         writer = batches.write.partitionBy("etl_date")
         writer.options(emptyValue="", maxRecordsPerFile=rows_per_file, **_FORMAT).csv(str(staging))
+        for partition in {f"etl_date={day}" for day in even_if_empty}.difference(staging.names()):
+            (staging / partition / "part-00000.csv").create(f"{HEADER_LINE}\n".encode())
         for partition in staging.names():
             name = batch_file_name(partition.removeprefix("etl_date="))
             if (folder / name).exists():

@@ -12,7 +12,7 @@ from tradelake.functions.csv_lines import HEADER_LINE
 from tradelake.functions.file_names import batch_file_name
 from tradelake.schema import ACCEPTED_CURRENCIES, TRADE_FIELDS
 from tradelake.sources.location import Location
-from tradelake.sources.text_files import write_text_files
+from tradelake.sources.text_files import write_files
 
 # The ranges that values are drawn from, both ends included.
 COUNTERPARTY_NUMBERS = (1, 20)
@@ -66,12 +66,19 @@ def generate_trades(
 
 def deliver_trades(trades: DataFrame, day: date, folder: Location) -> Location:
     """Write generated trades, shuffled, as the day's main landing file. An existing file is never replaced."""
+    target = folder / batch_file_name(day)
+    if target.exists():
+        raise FileExistsError(str(target))
     # Ids look random, so line numbers made from them shuffle the file without a global sort.
     version = F.col("version").cast("bigint")
     place = (F.conv("trade_id", 16, 10).cast("bigint") + version * _ID_STRIDE) % _ID_SPACE
     line_no = 1 + place * max(*SINGLE_VERSIONS, *VERSIONS_PER_AMENDED_TRADE) + version
     records = trades.select(line_no.alias("line_no"), F.concat_ws(",", *TRADE_FIELDS).alias("line_text"))
     one = trades.sparkSession.range(1, 2, numPartitions=1)
-    lines = records.union(one.select("id", F.lit(HEADER_LINE))).selectExpr("1L AS delivery_id", "*")
-    write_text_files(lines, one.select("id", F.lit(batch_file_name(day))).toDF("delivery_id", "file_path"), folder)
-    return folder / batch_file_name(day)
+    lines = records.union(one.select("id", F.lit(HEADER_LINE)))
+    write_files(
+        one.select("id", F.lit(batch_file_name(day)), F.lit(False)).toDF("delivery_id", "target", "is_gzip"),
+        lines.selectExpr("1L AS delivery_id", "line_no AS position", r"concat(line_text, '\n') AS content"),
+        folder,
+    )
+    return target

@@ -27,7 +27,7 @@ from tradelake.operators.upsert import upsert, upsert_in_order
 from tradelake.schema import TABLES, Table
 from tradelake.sources.location import Location
 from tradelake.sources.lock import DEFAULT_PATIENCE, RunLock
-from tradelake.sources.parallel import run_side_by_side
+from tradelake.sources.parallel import run_side_by_side, shuffle_tasks
 from tradelake.sources.parquet import empty_table, read_parquet, regrouped, write_parquet
 
 # Beyond this many change folders, a table's newest ones are merged. The base stays as it is.
@@ -42,13 +42,17 @@ def _everything(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class Manifest:
-    """One published state of the lake. ``bases``, their ``buckets`` and ``changes`` go by table name."""
+    """One published state of the lake. ``bases``, their ``buckets`` and ``changes`` go by table name.
+
+    ``chosen_buckets`` are the numbers that somebody asked for, which also hold for a table's later bases.
+    """
 
     number: int = 0
     layer_folders: dict[str, str] = field(default_factory=dict)
     bases: dict[str, str] = field(default_factory=dict)
     buckets: dict[str, int] = field(default_factory=dict)
     changes: dict[str, list[str]] = field(default_factory=dict)
+    chosen_buckets: dict[str, int] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
 
     def by_table(self) -> tuple[dict, ...]:
@@ -80,6 +84,11 @@ class Lake:
         manifest = self._manifest()
         return [self._read(table, manifest) for table in tables]
 
+    def state_of(self, table: Table) -> str | None:
+        """A text that changes whenever the table does; None if nothing has been written to it."""
+        manifest = self._manifest()
+        return (manifest.changes.get(table.name) or [manifest.bases.get(table.name)])[-1]
+
     def mark(self, name: str) -> str | None:
         """A note that a job left about its progress."""
         return self._manifest().marks.get(name)
@@ -124,13 +133,24 @@ class Lake:
             return dict(zip(rows_by_table, run_side_by_side(self.spark, writes)))
 
     def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> DataFrame:
-        """Make the rows the table's whole content, bucketed on its key if asked. Returns them as stored."""
+        """Make the rows the table's whole content, and return them as stored.
+
+        ``buckets`` holds from now on. Until it is given, a bucketed table gets one per shuffle partition.
+        """
         with self.transaction() as manifest:
+            if buckets:
+                manifest.chosen_buckets[table.name] = buckets
+            buckets = self.bucket_count(table)
             self.adopt(table, self._write(table, rows, "base", buckets))
             if buckets:
                 manifest.buckets[table.name] = buckets
             return self.read(table)
 
+    def bucket_count(self, table: Table) -> int | None:
+        """How many buckets the table's next base will have."""
+        usual = shuffle_tasks(self.spark) if table.is_bucketed else None
+        return self._manifest().chosen_buckets.get(table.name, usual)
+
     def adopt(self, table: Table, parquet_path: str | PathLike | Location) -> None:
         """Make existing Parquet data a table's whole content. It is read in place and never changed."""
         with self.transaction() as manifest:
@@ -156,6 +176,11 @@ class Lake:
         with self.transaction() as manifest:
             manifest.marks[name] = value
 
+    def clear_marks(self) -> None:
+        """Forget all progress, as a job must that discards the tables which the progress was about."""
+        with self.transaction() as manifest:
+            manifest.marks.clear()
+
     def place_layer(self, layer: str, folder: str | PathLike | Location) -> None:
         """Write a layer outside the root from now on, for example under other access rights."""
         with self.transaction() as manifest:

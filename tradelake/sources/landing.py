@@ -2,164 +2,120 @@
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Iterator, Sequence
+from datetime import date
 from os import PathLike
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tradelake.functions.csv_lines import BYTE_ORDER_MARK
-from tradelake.operators.hot_keys import lookup
-from tradelake.schema import LANDING_FILES, WHOLE_DELIVERY
+from tradelake.sources.executors import open_store
+from tradelake.sources.file_lines import LineReader
 from tradelake.sources.location import Location
-from tradelake.sources.scratch import materialized
+from tradelake.sources.text_files import compress_files
 
-# A very long delivery is a folder of pieces, each named for the number of its first line.
-_PIECE_PREFIX = "from_line="
-_PIECE_SUFFIX = rf"/{_PIECE_PREFIX}(-?\d+)/[^/]+$"
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-_LISTING = pa.schema({"relative_path": pa.string(), "modified_millis": pa.int64()})
+log = logging.getLogger(__name__)
+
+# Files that are still being written, and the folders in which Spark and this library prepare or keep files.
+_UNFINISHED_FILE = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
+_WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-.*|_(writing|replaced)-[0-9a-f]{32}")
+_LISTING = pa.schema({"stored_path": pa.string(), "size": pa.int64(), "modified_millis": pa.int64()})
+_FINDINGS = {"compression": pa.string(), "data_lines": pa.int64(), "error_text": pa.string()}
+
+
+class OpenFiles(NamedTuple):
+    """``files`` have gained compression, data_lines and, if unreadable, error_text.
+
+    ``lines`` are those of the readable ones: the files' own columns, then line_no and line_text.
+    """
+
+    files: DataFrame
+    lines: DataFrame
 
 
 class Landing(Protocol):
     """What the jobs need from a source of deliveries."""
 
-    def files(self) -> DataFrame:
-        """delivery_id, file_path, arrived_at and piece."""
+    def has(self, file_path: str) -> bool:
+        """Whether this has been delivered."""
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """delivery_id, file_path and arrived_at of all deliveries, or at least of those that name one of the days."""
+
+    def open(self, files: DataFrame) -> OpenFiles:
+        """The content of some of these files."""
 
-    def open(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The lines of some of these files: the columns of ``files``, then line_no and line_text."""
+    def compress(self, files: DataFrame, folder: Location) -> DataFrame:
+        """Write some of these files as gzip, each at its ``target``. Returns ``delivery_id`` and ``lines``."""
 
 
 class LandingFolder:
-    """Plain or compressed text files below a folder. A file arrived when it was last modified.
+    """Plain or compressed text files anywhere below a folder. A file arrived when it was last modified.
 
-    Senders should write under a name starting with '_' or '.' and rename when done; such names are
-    ignored. With ``verbatim``, lines keep carriage returns and a byte order mark, as a copy needs.
+    Senders should write a file under a name starting with '_' or '.' and rename it when done.
     """
 
-    def __init__(self, spark: SparkSession, root: str | PathLike | Location, verbatim: bool = False):
+    def __init__(self, spark: SparkSession, root: str | PathLike | Location):
         self.spark = spark
         self.root = Location(spark, root).qualified()
-        self._verbatim = verbatim
 
-    def files(self) -> DataFrame:
-        entries = [entry._asdict() for entry in self.root.walk(stop_at=(_PIECE_PREFIX,))]
-        stored = self.spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING)).select(
-            _stored_path(F.col("relative_path")), F.timestamp_millis("modified_millis").alias("modified_at")
-        )
-        return _as_files(self.identify(stored).withColumn("piece", F.lit(WHOLE_DELIVERY)))
-
-    def pieces(self) -> DataFrame:
-        """The files as a stream meets them: a long delivery piece by piece, and an empty file not at all."""
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.root.pattern())
-        stored = listing.select(*self._located(F.col("_metadata.file_path")), F.expr("modificationTime AS modified_at"))
-        return _as_files(self.identify(stored))
-
-    def identify(self, stored: DataFrame) -> DataFrame:
-        """Add the delivery to rows of ``stored_path`` and ``modified_at``. A file delivered again gets a new id."""
-        return stored.selectExpr(
-            "*",
-            "xxhash64(stored_path, modified_at) AS delivery_id",
+    def has(self, file_path: str) -> bool:
+        """A folder of that name counts too, as an export writes it."""
+        return (self.root / file_path).exists()
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Also ``stored_path`` and ``size``. A file that is delivered again gets a new id."""
+        names = [""] if days is None else [f"trades_{day}" for day in days]
+        wanted = (entry for entry in self._walk() if any(name in entry[0] for name in names))
+        entries = [dict(zip(_LISTING.names, entry)) for entry in wanted]
+        return self.spark.createDataFrame(pa.Table.from_pylist(entries, _LISTING)).selectExpr(
+            "xxhash64(stored_path, timestamp_millis(modified_millis)) AS delivery_id",
             "stored_path AS file_path",
-            "CAST(modified_at AS timestamp_ntz) AS arrived_at",
+            "CAST(timestamp_millis(modified_millis) AS timestamp_ntz) AS arrived_at",
+            "stored_path",
+            "size",
         )
 
-    def stored_paths(self, files: DataFrame) -> list[str]:
-        """Where below the root these deliveries lie."""
-        return [row.file_path for row in files.select("file_path").collect()]
-
-    @contextmanager
-    def open(self, files: DataFrame) -> Iterator[DataFrame]:
-        """Only the chosen files are read, so a run's cost does not grow with the folder's history."""
-        paths = self.stored_paths(files)
-        literal_paths = [(self.root / path).pattern() for path in paths]
-        with self.numbered(scan_text(self.spark.read, literal_paths, self._verbatim)) as scanned:
-            lines = scanned.lines(files, on=["file_path"])
-            yield self._with_byte_order_marks(lines, set(paths)) if self._verbatim else lines
-
-    @contextmanager
-    def numbered(self, scan: DataFrame) -> Iterator[ScannedFiles]:
-        """Number the lines of a ``scan_text`` result, such as a micro-batch, without shuffling them.
-
-        Lines are counted per file split, and each split is told how many lines come before it. The scan is
-        cached so that both passes see the same splits; a block lost with its executor is simply read again.
-        """
-        lines = scan.withColumn("position", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-        counted = lines.groupBy("uri", "split_start", "modified_at").agg(
-            F.min("position").alias("first_position"), F.count("*").alias("lines")
+    def open(self, files: DataFrame) -> OpenFiles:
+        """Only the chosen files are planned and read, so a run's cost does not grow with the folder's history."""
+        reader, chosen = LineReader(self.spark, str(self.root)), files.toArrow()
+        inspections = reader.inspect(self.spark, chosen["stored_path"].to_pylist(), chosen["size"].to_pylist())
+        findings = [pa.array([getattr(found, name) for found in inspections], kind) for name, kind in _FINDINGS.items()]
+        inspected = pa.table([*chosen.columns, *findings], [*files.columns, *_FINDINGS])
+        schema = StructType([*files.schema]).add("compression", "string").add("data_lines", "long")
+        return OpenFiles(
+            self.spark.createDataFrame(inspected, schema.add("error_text", "string")),
+            reader.lines(files, chosen, inspections),
         )
-        first_line = F.coalesce(F.col("piece").try_cast("bigint"), F.lit(1))
-        lines_before = F.sum("lines").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("lines")
-        located = counted.select("*", *self._located(F.col("uri")))
-        splits = self.identify(located.withColumn("line_offset", first_line + lines_before - F.col("first_position")))
-        try:
-            with materialized(splits) as stored_splits:
-                yield ScannedFiles(lines.drop("modified_at"), stored_splits)
-        finally:
-            lines.unpersist()
-
-    def _located(self, uri: Column) -> tuple[Column, Column]:
-        """``stored_path`` and ``piece`` of a scanned file."""
-        root_path = re.sub(_SCHEME_AND_HOST, "", str(self.root))
-        # A plus sign in a file's URI is literal, but url_decode would read it as a space.
-        path = F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
-        relative_path = F.substr(path, F.lit(len(root_path) + 2))
-        return _stored_path(relative_path), F.regexp_extract(relative_path, _PIECE_SUFFIX, 1).alias("piece")
-
-    def _with_byte_order_marks(self, lines: DataFrame, paths: set[str]) -> DataFrame:
-        """Spark's text reader drops the mark without a trace, so the files' first bytes are looked at."""
-        plain_files = paths.intersection(entry.relative_path for entry in self.root.walk(stop_at=(_PIECE_PREFIX,)))
-        marked = [path for path in plain_files if (self.root / path).read_bytes(3) == BYTE_ORDER_MARK.encode()]
-        lost_its_mark = (F.col("line_no") == 1) & F.col("file_path").isin(marked)
-        mark = F.when(lost_its_mark, BYTE_ORDER_MARK).otherwise("")
-        return lines.withColumn("line_text", F.concat(mark, "line_text"))
-
-
-class ScannedFiles:
-    """The files, or pieces of files, that one scan has read."""
-
-    def __init__(self, lines: DataFrame, splits: DataFrame):
-        self._lines = lines
-        self._splits = splits
-
-    def files(self) -> DataFrame:
-        return _as_files(self._splits.where("split_start = 0"))
-
-    def open(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(self.lines(files, on=["file_path", "piece"]))
-
-    def lines(self, files: DataFrame, on: list[str]) -> DataFrame:
-        splits = self._splits.select(*on, "uri", "split_start", "line_offset").join(files, on)
-        lines = lookup(self._lines, splits, ["uri", "split_start"], spread_by="position")
-        return lines.select(*files.columns, (F.col("position") + F.col("line_offset")).alias("line_no"), "line_text")
-
-
-def scan_text(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], keep_carriage_returns: bool = False
-) -> DataFrame:
-    """Lines with the file split that they come from. Compression is recognised by the file's extension."""
-    text = reader.format("text").schema("value string").options(lineSep="\n", recursiveFileLookup=True).load(paths)
-    line = F.col("value")
-    if not keep_carriage_returns:
-        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        line.alias("line_text"),
-    )
-
-
-def _stored_path(relative_path: Column) -> Column:
-    return F.regexp_replace(relative_path, _PIECE_SUFFIX, "").alias("stored_path")
-
-
-def _as_files(identified: DataFrame) -> DataFrame:
-    return identified.select(*LANDING_FILES.columns, "piece")
+
+    def compress(self, files: DataFrame, folder: Location) -> DataFrame:
+        return compress_files(files, self.root, folder)
+
+    def _walk(self) -> Iterator[tuple[str, int, int]]:
+        """Unlike Spark's own listing, this has empty files, and those in folders named like ``_emea``."""
+        store, root = open_store(str(self.root))
+        folders = [""]
+        while folders:
+            prefix = folders.pop()
+            for entry in store.get_file_info(fs.FileSelector(f"{root}/{prefix}", allow_not_found=True)):
+                name, is_folder = entry.base_name, entry.type == fs.FileType.Directory
+                if (_WORK_FOLDER if is_folder else _UNFINISHED_FILE).fullmatch(name):
+                    if is_folder or not (name == "_SUCCESS" or name.endswith(".crc")):
+                        log.warning("skipped %s%s, which is named as unfinished or replaced", prefix, name)
+                elif is_folder:
+                    folders.append(f"{prefix}{name}/")
+                else:
+                    yield prefix + name, entry.size or 0, (entry.mtime_ns or 0) // 1_000_000
+
+
+class UploadFolder(LandingFolder):
+    """Uploaded files under the paths with which they were delivered, so that no load takes both copies."""
+
+    def files(self, days: Sequence[date] | None = None) -> DataFrame:
+        return super().files(days).withColumn("file_path", F.regexp_replace("stored_path", r"\.gz\z", ""))

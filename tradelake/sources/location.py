@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
 from os import PathLike
-from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -16,13 +14,6 @@ from pyspark.sql import SparkSession
 HIDDEN_PREFIXES = ("_", ".")
 
 
-class FileEntry(NamedTuple):
-    """A file found below a folder."""
-
-    relative_path: str
-    modified_millis: int
-
-
 class Location:
     """A file or folder, reached through the Hadoop file system that the session is configured with."""
 
@@ -65,36 +56,19 @@ class Location:
         names = (status.getPath().getName() for status in store.listStatus(path))
         return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
-    def walk(self, stop_at: tuple[str, ...] = ()) -> Iterator[FileEntry]:
-        """The visible files below this folder. Unlike Spark's own listing, this includes empty ones.
-
-        A folder is not listed beyond its first subfolder that has one of the prefixes ``stop_at``.
-        """
-        store, root = self._resolve()
-        folders = [("", root)] if store.exists(root) else []
-        while folders:
-            prefix, folder = folders.pop()
-            for status in store.listStatus(folder):
-                path = status.getPath()
-                name = path.getName()
-                if name.startswith(HIDDEN_PREFIXES):
-                    continue
-                if status.isDirectory():
-                    folders.append((f"{prefix}{name}/", path))
-                    if name.startswith(stop_at):
-                        break
-                else:
-                    yield FileEntry(prefix + name, status.getModificationTime())
+    def is_file(self) -> bool:
+        store, path = self._resolve()
+        return store.isFile(path)
 
     def make_folder(self) -> None:
         store, path = self._resolve()
         store.mkdirs(path)
 
-    def read_bytes(self, limit: int | None = None) -> bytes:
-        """A small file's content, or the first ``limit`` bytes of any file."""
+    def read_bytes(self) -> bytes:
+        """A small file's content."""
         store, path = self._resolve()
         with closing(store.open(path)) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
 
     def create(self, content: bytes = b"") -> None:
         """Write a small new file. Raises ``FileExistsError`` rather than overwrite."""

@@ -16,6 +16,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads: ``spark.sql.files.maxPartitionBytes``, in whatever unit it was set."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def run_side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that the last tasks of one leave no executor idle.
 

@@ -1,96 +1,135 @@
-"""Write numbered lines as text files, in order, without sending a long file through one task.
+"""Writing single files of any size, plain or gzip-compressed.
 
-A delivery is cut into pieces of about ``LINES_PER_PIECE`` lines, each in a folder ``from_line=<n>``. They
-are written in parallel, and unlike one huge gzip file they can be read in parallel too.
+Tasks write the pieces of a file side by side. Gzip members may simply follow one another, so all that is left for
+one task is to copy the pieces' bytes together. A file appears whole, by a rename, and is never overwritten.
 """
 
 from __future__ import annotations
 
-import gzip
-from functools import partial
-from itertools import islice
+import shutil
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.csv_lines import BYTE_ORDER_MARK
 from tradelake.operators.hot_keys import lookup
+from tradelake.sources.executors import map_rows, open_store
 from tradelake.sources.location import Location
-from tradelake.sources.parallel import run_side_by_side, shuffle_tasks
+from tradelake.sources.parallel import shuffle_tasks, split_bytes
 from tradelake.sources.scratch import materialize
 
-LINES_PER_PIECE = 500_000
-_BLOCKS_PER_PIECE = 10
-_PIECE = ("delivery_id", "from_line")
-_COMPRESSIONS = ("none", "gzip")
+_PIECES = "delivery_id bigint, position bigint, piece string, lines bigint"
+_COPY_BYTES = 4 * 1024 * 1024
+_GZIP_LEVEL = 4
 
 
-def write_text_files(
-    lines: DataFrame, files: DataFrame, folder: Location, lines_per_piece: int = LINES_PER_PIECE
-) -> DataFrame:
-    """Write each of the ``files`` at its ``file_path``: as one file, or as a folder of pieces if it is long.
+def write_files(files: DataFrame, lines: DataFrame, folder: Location) -> DataFrame:
+    """Write ``lines`` (delivery_id, position, content) in order to ``files`` (delivery_id, target, is_gzip).
 
-    Each path appears whole, by a rename, or not at all; one that exists already raises ``FileExistsError``.
-    Returns what ``write_pieces`` does.
+    A content brings its own line end. Returns each ``delivery_id`` with its number of ``lines``.
     """
-    staging = folder.fresh_child("_writing")
-    try:
-        line_counts = write_pieces(lines, files, staging, lines_per_piece)
-        for delivery_id, path in files.select("delivery_id", "file_path").collect():
-            compression = "gzip" if path.endswith(".gz") else "none"
-            _finished(staging / compression / f"delivery_id={delivery_id}", compression).move_to(folder / path)
-    finally:
-        staging.remove()
-    return line_counts
+    chosen = lookup(lines, files.select("delivery_id", "is_gzip"), ["delivery_id"], spread_by="position")
+    ranged = chosen.repartitionByRange(shuffle_tasks(files.sparkSession), "delivery_id", "position")
+    ordered = ranged.sortWithinPartitions("delivery_id", "position").withColumn("content", F.expr("binary(content)"))
+    with _staging_in(folder) as staging:
+        return staging.publish(files, ordered.mapInArrow(staging.write_lines, _PIECES))
 
 
-def write_pieces(
-    lines: DataFrame, files: DataFrame, folder: Location, lines_per_piece: int = LINES_PER_PIECE
-) -> DataFrame:
-    """Write the lines of the ``files`` below ``<compression>/delivery_id=<id>``, compressed if named '.gz'.
+def compress_files(files: DataFrame, root: Location, folder: Location) -> DataFrame:
+    """Write ``files`` (delivery_id, stored_path, size, target) from below ``root`` as gzip, byte for byte.
 
-    Returns ``delivery_id`` and the number of ``lines`` for the deliveries that have any.
+    Returns each ``delivery_id`` with its number of ``lines``.
     """
-    block_size = max(1, lines_per_piece // _BLOCKS_PER_PIECE)
-    in_blocks = lines.selectExpr("delivery_id", "line_no", "line_text", f"floor((line_no - 1) / {block_size}) AS block")
-    compression = F.when(F.col("file_path").endswith(".gz"), "gzip").otherwise("none").alias("compression")
-    chosen = _assign_pieces(in_blocks, lines_per_piece).join(files.select("delivery_id", compression), "delivery_id")
-    blocks = materialize(chosen)
-    in_pieces = lookup(in_blocks, blocks, ["delivery_id", "block"], spread_by="line_no")
-
-    writes = [partial(_write_in_order, in_pieces, folder, codec) for codec in _COMPRESSIONS]
-    run_side_by_side(lines.sparkSession, writes)
-    return blocks.groupBy("delivery_id").agg(F.sum("lines").alias("lines"))
-
-
-def _assign_pieces(in_blocks: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Group blocks of line numbers into pieces by counting lines, since numbers may skip."""
-    blocks = in_blocks.groupBy("delivery_id", "block").agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
-    lines_before = F.sum("lines").over(Window.partitionBy("delivery_id").orderBy("block")) - F.col("lines")
-    piece = Window.partitionBy("delivery_id", F.expr(f"lines_before div {lines_per_piece}"))
-    return blocks.withColumn("lines_before", lines_before).select(
-        "delivery_id", "block", "lines", F.min("first").over(piece).alias("from_line")
-    )
-
-
-def _write_in_order(in_pieces: DataFrame, folder: Location, compression: str) -> None:
-    tasks = shuffle_tasks(in_pieces.sparkSession)
-    grouped = in_pieces.where(F.col("compression") == compression).repartition(tasks, *_PIECE)
-    # Readers drop a byte order mark at the start of a piece, so one that belongs to a data line is doubled.
-    line = F.col("line_text")
-    loses_mark = F.expr("line_no = from_line AND line_no != 1") & line.startswith(BYTE_ORDER_MARK)
-    text = F.when(loses_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
-    in_order = grouped.sortWithinPartitions(*_PIECE, "line_no").select(*_PIECE, text.alias("line_text"))
-    in_order.write.partitionBy(*_PIECE).text(str(folder / compression), compression)
-
-
-def _finished(delivery: Location, compression: str) -> Location:
-    """What to publish for a delivery: an empty file, its only file, or its folder of pieces."""
-    parts = list(islice(delivery.walk(), 2))
-    if len(parts) > 1:
-        return delivery
-    if parts:
-        return delivery / parts[0].relative_path
-    empty = delivery / "empty"
-    empty.create(gzip.compress(b"") if compression == "gzip" else b"")
-    return empty
+    source, step = str(root), split_bytes(files.sparkSession)
+    starts = f"explode(sequence(0, greatest(size - 1, 0), {step})) AS start"
+    splits = files.selectExpr("delivery_id", "stored_path", starts)
+
+    def compress(delivery_id: int, path: str, start: int) -> Iterator[tuple]:
+        store, source_folder = open_store(source)
+        lines, data = 0, b"\n"
+        with store.open_input_file(f"{source_folder}/{path}") as file, staging.new_piece() as (name, piece):
+            size = file.size()
+            for offset in range(start, min(start + step, size), _COPY_BYTES):
+                data = file.read_at(min(_COPY_BYTES, start + step - offset), offset)
+                piece.write(_encoded(data, is_gzip=True))
+                lines += data.count(b"\n")
+        yield delivery_id, start, name, lines + (start + step >= size and not data.endswith(b"\n"))
+
+    with _staging_in(folder) as staging:
+        pieces = map_rows(splits.repartition(shuffle_tasks(files.sparkSession)), compress, _PIECES)
+        return staging.publish(files.withColumn("is_gzip", F.lit(True)), pieces)
+
+
+@contextmanager
+def _staging_in(folder: Location) -> Iterator[_Staging]:
+    work_folder = folder.qualified().fresh_child("_writing")
+    work_folder.make_folder()
+    try:
+        yield _Staging(str(work_folder))
+    finally:
+        work_folder.remove()
+
+
+def _encoded(data: bytes, is_gzip: bool) -> bytes:
+    return pa.Codec("gzip", _GZIP_LEVEL).compress(data, asbytes=True) if is_gzip else data
+
+
+class _Staging:
+    """A folder for pieces. Each attempt of a task names its own, so a retried task disturbs nothing."""
+
+    def __init__(self, location: str):
+        self._location = location
+
+    @contextmanager
+    def new_piece(self) -> Iterator[tuple[str, pa.NativeFile]]:
+        store, folder = open_store(self._location)
+        name = f"{folder}/{uuid.uuid4().hex}"
+        with store.open_output_stream(name, compression=None) as piece:
+            yield name, piece
+
+    def write_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One piece for each delivery in a sorted partition."""
+        runs = (
+            batch.filter(pc.equal(batch["delivery_id"], key))
+            for batch in batches
+            for key in batch["delivery_id"].unique()
+        )
+        for delivery_id, own_runs in groupby(runs, lambda run: run["delivery_id"][0].as_py()):
+            lines = 0
+            with self.new_piece() as (name, piece):
+                for run in own_runs:
+                    text = pc.binary_join(pa.ListArray.from_arrays([0, len(run)], run["content"]), b"")[0].as_py()
+                    piece.write(_encoded(text, run["is_gzip"][0].as_py()))
+                    lines, position = lines + len(run), run["position"][0].as_py()
+            written = {"delivery_id": delivery_id, "position": position, "piece": name, "lines": lines}
+            yield pa.RecordBatch.from_pylist([written])
+
+    def publish(self, files: DataFrame, pieces: DataFrame) -> DataFrame:
+        rows = files.select("delivery_id", "target", "is_gzip").unionByName(pieces, allowMissingColumns=True)
+        by_file = rows.repartition(shuffle_tasks(rows.sparkSession), "delivery_id").groupBy("delivery_id")
+        whole = by_file.agg(
+            F.max("target").alias("target"),
+            F.max("is_gzip").alias("is_gzip"),
+            F.expr("array_compact(sort_array(collect_list(struct(position, piece))).piece) AS pieces"),
+            F.expr("coalesce(sum(lines), 0) AS lines"),
+        )
+        return materialize(map_rows(whole, self._join, "delivery_id bigint, lines bigint"))
+
+    def _join(self, delivery_id: int, target: str, is_gzip: bool, pieces: list[str], lines: int) -> Iterator[tuple]:
+        store, staging = open_store(self._location)
+        path = f"{staging.rpartition('/')[0]}/{target}"
+        # An earlier attempt of this task may have got as far as the rename.
+        if not store.get_file_info(path).is_file:
+            with self.new_piece() as (name, whole):
+                for piece in pieces:
+                    with store.open_input_file(piece) as content:
+                        shutil.copyfileobj(content, whole, _COPY_BYTES)
+                if not whole.tell():
+                    whole.write(_encoded(b"", is_gzip))
+            store.move(name, path)
+        yield delivery_id, lines

@@ -1,4 +1,8 @@
-"""Streams over the landing folder."""
+"""Streams over the landing folder.
+
+The stream's rows are the files that arrive. Their content goes through the same load as in a daily run, so a
+damaged or misnamed file does not stop the stream, and a file without lines is recorded like any other.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelake.operators.loading import files_for_runs, files_of_any_batch, not_yet_loaded
+from tradelake.operators.loading import files_for_runs, files_of_any_batch, first_deliveries, not_yet_loaded
+from tradelake.plans.gate import RunFailedError
 from tradelake.plans.load import load_files
 from tradelake.plans.recovery import apply_runs
-from tradelake.runs import Run, scheduled_runs
-from tradelake.schema import LOAD_HISTORY, RAW
+from tradelake.runs import Run, scheduled_runs, window_days
+from tradelake.schema import LOAD_FAILURES, LOAD_HISTORY, RAW
 from tradelake.sources.lake import Lake
-from tradelake.sources.landing import LandingFolder, scan_text
+from tradelake.sources.landing import LandingFolder
 from tradelake.streaming.options import StreamOptions, start
-from tradelake.streaming.records import run_micro_batch
+from tradelake.streaming.records import expire_once_a_day, run_micro_batch
 
 CLOSED_THROUGH = "daily stream closed through"
-IDLE_CHECK_SECONDS = 60
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_loading(
@@ -32,13 +38,15 @@ def start_loading(
     With ``into_book``, their records are also staged and judged at once instead of by a daily run.
     """
 
-    def apply_batch(batch: DataFrame) -> None:
-        with landing.numbered(batch) as arrivals:
-            loaded = load_files(lake, arrivals, files_of_any_batch(arrivals.files()))
-        if into_book:
-            run_micro_batch(lake, loaded, options.clock(lake.spark))
+    def apply_batch(arrivals: DataFrame | None = None) -> None:
+        files = _worth_trying(first_deliveries(landing.files()), arrivals, lake)
+        rows = load_files(lake, landing, files_of_any_batch(files)).rows
+        if into_book and rows.isEmpty():
+            expire_once_a_day(lake, options.clock(lake.spark))
+        elif into_book:
+            run_micro_batch(lake, rows, options.clock(lake.spark))
 
-    return start("loading", _line_stream(landing, options), lake, apply_batch, options)
+    return start("loading", _arrivals(landing, options), lake, apply_batch, options, when_idle=apply_batch)
 
 
 def run_daily_stream(
@@ -47,38 +55,42 @@ def run_daily_stream(
     """Drive the daily runs for the batch dates ``first`` to ``last`` from the stream of landing files.
 
     A file is loaded as it lands, on behalf of the first open run that would take it, and days are closed
-    as they fall due, also while no files come. Returns when the stream ends.
+    as they fall due, also while no files come. Returns when the stream ends, and raises ``RunFailedError``
+    if a day that is due then still waits for a file.
     """
+    awaited = None
 
-    def apply_batch(batch: DataFrame) -> None:
-        with landing.numbered(batch) as arrivals:
-            runs = _open_runs(lake, first, last)
-            load_files(lake, arrivals, files_for_runs(arrivals.files(), runs, only_if_arrived=True))
-        close_due_days(lake, landing, first, last, options.clock(lake.spark))
+    def apply_batch(arrivals: DataFrame | None = None) -> None:
+        nonlocal awaited
+        runs = _open_runs(lake, first, last)
+        wanted = files_for_runs(first_deliveries(landing.files(window_days(runs))), runs, only_if_arrived=True)
+        load_files(lake, landing, _worth_trying(wanted, arrivals, lake))
+        awaited = _close_due_days(lake, wanted, runs, options.clock(lake.spark))
 
-    stream = start("daily_runs", _line_stream(landing, options), lake, apply_batch, options)
+    stream = start("daily_runs", _arrivals(landing, options), lake, apply_batch, options, when_idle=apply_batch)
     try:
-        ended = False
-        while not ended:
-            ended = stream.awaitTermination(IDLE_CHECK_SECONDS)
-            if ended or not stream.status["isTriggerActive"]:
-                close_due_days(lake, landing, first, last, options.clock(lake.spark))
+        stream.awaitTermination()
     finally:
         stream.stop()
+    if awaited:
+        raise RunFailedError(f"a day that is due stays open, because the stream has not met {awaited}")
 
 
-def close_due_days(lake: Lake, landing: LandingFolder, first: date, last: date, moment: datetime) -> None:
-    """Carry out the open runs that were due by ``moment``, up to the first whose files are not all loaded yet."""
-    with lake.transaction():
-        due = [run for run in _open_runs(lake, first, last) if run.run_time <= moment]
-        if due:
-            wanted = files_for_runs(landing.pieces(), due, only_if_arrived=True)
-            waiting = not_yet_loaded(wanted, lake.read(LOAD_HISTORY))
-            (held_up,) = waiting.agg(F.min("run_date")).first()
-            due = [run for run in due if held_up is None or run.batch_date < held_up]
-        if due:
-            apply_runs(lake, lake.read(RAW).withColumn("visible_from", F.col("run_date")), due)
-            lake.set_mark(CLOSED_THROUGH, str(due[-1].batch_date))
+def _close_due_days(lake: Lake, wanted: DataFrame, runs: Sequence[Run], moment: datetime) -> str | None:
+    """Carry out the runs that were due by ``moment``, up to the first that waits for a file. Returns that file.
+
+    An unreadable file holds no day up. Once it has been replaced it is a late file, for a backfill.
+    """
+    due = [run for run in runs if run.run_time <= moment]
+    if not due:
+        return None
+    unloaded = not_yet_loaded(wanted.where(F.col("run_date") <= due[-1].batch_date), lake.read(LOAD_HISTORY))
+    untried = unloaded.join(lake.read(LOAD_FAILURES), "delivery_id", "left_anti")
+    awaited = untried.orderBy("run_date", "file_path").first()
+    if due := [run for run in due if not awaited or run.batch_date < awaited.run_date]:
+        apply_runs(lake, lake.read(RAW).withColumn("visible_from", F.col("run_date")), due)
+        lake.set_mark(CLOSED_THROUGH, str(due[-1].batch_date))
+    return awaited and awaited.file_path
 
 
 def _open_runs(lake: Lake, first: date, last: date) -> Sequence[Run]:
@@ -87,5 +99,21 @@ def _open_runs(lake: Lake, first: date, last: date) -> Sequence[Run]:
     return scheduled_runs(first, last)
 
 
-def _line_stream(landing: LandingFolder, options: StreamOptions) -> DataFrame:
-    return scan_text(options.reader(landing.spark), landing.root.pattern())
+def _arrivals(landing: LandingFolder, options: StreamOptions) -> DataFrame:
+    reader = options.reader(landing.spark).format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
+    relative_path = F.substr("path", F.lit(len(str(landing.root)) + 2))
+    return reader.load(landing.root.pattern()).select(relative_path.alias("stored_path"))
+
+
+def _worth_trying(files: DataFrame, arrivals: DataFrame | None, lake: Lake) -> DataFrame:
+    """The files that have just arrived, and those that Spark's file source never reports.
+
+    These are empty files, those in folders named like ``_emea``, and replacements of files that failed.
+    """
+    failures = lake.read(LOAD_FAILURES).selectExpr("file_path", "delivery_id AS failed_id")
+    wanted = r"IF(failed_id IS NULL, size = 0 OR stored_path RLIKE '(^|/)[_.]', failed_id != delivery_id)"
+    known = files.join(failures, "file_path", "left")
+    if arrivals is not None:
+        known = known.join(arrivals.withColumn("is_new", F.lit(True)), "stored_path", "left")
+        wanted += " OR is_new"
+    return known.where(wanted).select(*files.columns)

@@ -6,6 +6,9 @@ Spark repeats after a restart is therefore harmless, and no row is lost or doubl
 
 from __future__ import annotations
 
+import logging
+import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,9 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tradelake.runs import now
-from tradelake.schema import Table
+from tradelake.schema import RECORD_COLUMNS, Table
 from tradelake.sources.lake import Lake
+from tradelake.sources.location import Location
 
+log = logging.getLogger(__name__)
+
+IDLE_CHECK_SECONDS = 60
 # Spark ignores files that are a week older than the newest. Here nothing may be dropped for being late.
 _ANY_FILE_AGE = "3650000d"
 
@@ -46,22 +53,50 @@ class StreamOptions:
 def table_stream(
     spark: SparkSession, path: str | PathLike, table: Table, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """The rows of a Parquet file, or of the files that appear in a folder, as a stream."""
-    parent, _, name = str(path).rstrip("/").rpartition("/")
+    """The records of a Parquet file, or of the files that appear in a folder or its partitions, as a stream."""
+    source = Location(spark, path)
+    parent, _, name = source.qualified().pattern().rpartition("/")
     # A file stream insists on a folder unless the path is a pattern. This one matches just the given name.
-    pattern = f"{parent or '.'}/{{{name}}}"
-    return options.reader(spark).schema(table.ddl).parquet(pattern)
+    pattern = f"{parent}/{{{name}}}" if source.is_file() else f"{parent}/{name}"
+    schema = ", ".join(f"{column} {table.types[column]}" for column in RECORD_COLUMNS)
+    return options.reader(spark).schema(schema).parquet(pattern)
 
 
 def start(
-    name: str, stream: DataFrame, lake: Lake, apply_batch: Callable[[DataFrame], object], options: StreamOptions
+    name: str,
+    stream: DataFrame,
+    lake: Lake,
+    apply_batch: Callable[[DataFrame], object],
+    options: StreamOptions,
+    when_idle: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Start a stream that applies each micro-batch atomically. Its checkpoint lives in the lake."""
+    """Start a stream that applies each micro-batch atomically. Its checkpoint lives in the lake.
+
+    Spark makes no micro-batch without data. ``when_idle`` is the work that falls due regardless: it is done at the
+    start, and every ``IDLE_CHECK_SECONDS`` for as long as the stream keeps running.
+    """
 
     def apply_atomically(batch: DataFrame, _batch_id: int) -> None:
         with lake.transaction():
             apply_batch(batch)
 
+    if when_idle:
+        with lake.transaction():
+            when_idle()
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", str(lake.root / "_streams" / name))
-    return writer.trigger(**trigger).foreachBatch(apply_atomically).start()
+    query = writer.trigger(**trigger).foreachBatch(apply_atomically).start()
+    if when_idle and options.interval:
+        threading.Thread(target=_repeat, args=(when_idle, lake, query), name=f"tradelake-{name}", daemon=True).start()
+    return query
+
+
+def _repeat(when_idle: Callable[[], object], lake: Lake, query: StreamingQuery) -> None:
+    time.sleep(IDLE_CHECK_SECONDS)
+    while query.isActive:
+        try:
+            with lake.transaction():
+                when_idle()
+        except Exception:
+            log.exception("the work between micro-batches failed, and will be tried again")
+        time.sleep(IDLE_CHECK_SECONDS)

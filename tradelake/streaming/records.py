@@ -6,16 +6,18 @@ such state: each micro-batch is reduced and then merged against the stored table
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelake.operators.acceptance import book_changes, winners
+from tradelake.functions.rules import status_on
+from tradelake.operators.acceptance import expiries, winners
 from tradelake.operators.hot_keys import first_per_key
 from tradelake.operators.rejection import SLICE_KEY, is_refused, refused, with_existing_version
-from tradelake.operators.staging import clean_batches, later_than_stored, latest_first, stage_records, stamped
+from tradelake.operators.staging import later_than_stored, latest_first, stage_records, stamped
 from tradelake.operators.upsert import is_small, narrowed_to, trades_of_batch
 from tradelake.reports.layers import status_counts
 from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID, Table
@@ -25,11 +27,20 @@ from tradelake.sources.scratch import materialized
 from tradelake.streaming.options import StreamOptions, start
 
 SWEPT_ON = "streams expired matured trades on"
+COUNTED_AT = "status counts are those of"
+
+Changes = dict[Table, DataFrame]
 
 
 def start_staging(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Keep the staged table at the latest delivery of every trade version in a stream of raw records."""
-    return start("staging", raw, lake, lambda batch: _stage(lake, batch, options.clock(lake.spark)), options)
+
+    def apply_batch(batch: DataFrame) -> None:
+        run_time = options.clock(lake.spark)
+        with materialized(stage_records(batch, run_time.date())) as records:
+            _stage(lake, records, records.count(), run_time)
+
+    return start("staging", raw, lake, apply_batch, options)
 
 
 def start_accepting(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -37,9 +48,9 @@ def start_accepting(staged: DataFrame, lake: Lake, options: StreamOptions = Stre
 
     def apply_batch(batch: DataFrame) -> None:
         run_time, book = options.clock(lake.spark), _read_for(lake, VALID, batch, batch.count())
-        _accept(lake, winners(batch, book, *latest_first()), batch, run_time)
+        _accept(lake, winners(batch, book, *latest_first()), run_time)
 
-    return start("accepting", staged, lake, apply_batch, options)
+    return start("accepting", staged, lake, apply_batch, options, _expiring(lake, options))
 
 
 def start_rejecting(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -51,10 +62,12 @@ def start_dashboard(staged: DataFrame, lake: Lake, options: StreamOptions = Stre
     """Judge a stream of staged versions, and publish the dashboard's counts together with each batch."""
 
     def apply_batch(batch: DataFrame) -> None:
-        _judge(lake, batch, options.clock(lake.spark))
-        lake.replace(STATUS_COUNTS, status_counts(lake.read(VALID), lake.read(REJECTED)))
+        _keeping_counts(lake, lambda: _judge(lake, batch, options.clock(lake.spark)))
+
+    def when_idle() -> None:
+        _keeping_counts(lake, _expiring(lake, options))
 
-    return start("dashboard", staged, lake, apply_batch, options)
+    return start("dashboard", staged, lake, apply_batch, options, when_idle)
 
 
 def start_micro_batch_runs(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -63,16 +76,61 @@ def start_micro_batch_runs(raw: DataFrame, lake: Lake, options: StreamOptions =
     def apply_batch(batch: DataFrame) -> None:
         run_micro_batch(lake, batch, options.clock(lake.spark))
 
-    return start("micro_batch_runs", raw, lake, apply_batch, options)
+    return start("micro_batch_runs", raw, lake, apply_batch, options, _expiring(lake, options))
 
 
 def run_micro_batch(lake: Lake, raw: DataFrame, run_time: datetime) -> None:
     """Take raw records through to the book, publishing all tables together.
 
-    Only records that change the staged table are judged, so a resend costs no write to the book.
+    For every version in the batch, the staged table's winning delivery is judged. That may be one that was
+    staged earlier, which does not prove that it has been judged.
     """
-    with lake.transaction():
-        _judge(lake, _stage(lake, raw, run_time), run_time)
+    with lake.transaction(), materialized(stage_records(raw, run_time.date())) as records:
+        batch_rows = records.count()
+        _stage(lake, records, batch_rows, run_time)
+        staged = _read_for(lake, STAGED, records, batch_rows).join(records, list(STAGED.key), "left_semi")
+        with materialized(staged) as winning:
+            _judge(lake, winning, run_time)
+
+
+def expire_once_a_day(lake: Lake, run_time: datetime) -> Changes:
+    """Trades mature only when the date changes, so only a day's first call searches the whole book for them."""
+    today = run_time.date()
+    if lake.mark(SWEPT_ON) == str(today) or not lake.state_of(VALID):
+        return {}
+    lake.set_mark(SWEPT_ON, str(today))
+    return {VALID: lake.add(VALID, expiries(lake.read(VALID), today))}
+
+
+def _expiring(lake: Lake, options: StreamOptions) -> Callable[[], Changes]:
+    return lambda: expire_once_a_day(lake, options.clock(lake.spark))
+
+
+def _keeping_counts(lake: Lake, change: Callable[[], Changes]) -> None:
+    """Make a transaction's only change, and move the published counts by the rows that it replaced and wrote.
+
+    The tables are counted in full only at first, and after some other job has written to them.
+    """
+
+    def state() -> str:
+        return f"{lake.state_of(VALID)} {lake.state_of(REJECTED)}"
+
+    def counts_of_changed(source: Lake) -> DataFrame:
+        rows = {
+            table: _read_for(source, table, keys, sizes[table]).join(keys, list(table.key), "left_semi")
+            for table, keys in changes.items()
+        }
+        return status_counts(*(rows.get(table, empty_table(lake.spark, table)) for table in (VALID, REJECTED)))
+
+    were_current, changes = lake.mark(COUNTED_AT) == state(), change()
+    if not were_current:
+        lake.replace(STATUS_COUNTS, status_counts(lake.read(VALID), lake.read(REJECTED)))
+    elif changes:
+        names, sizes = STATUS_COUNTS.columns, {table: keys.count() for table, keys in changes.items()}
+        as_published = counts_of_changed(Lake(lake.spark, lake.root)).select(*(-F.col(name) for name in names))
+        moves = lake.read(STATUS_COUNTS).union(counts_of_changed(lake)).union(as_published)
+        lake.replace(STATUS_COUNTS, moves.agg(*(F.sum(name).alias(name) for name in names)))
+    lake.set_mark(COUNTED_AT, state())
 
 
 def _read_for(lake: Lake, table: Table, batch: DataFrame, batch_rows: int) -> DataFrame:
@@ -82,27 +140,24 @@ def _read_for(lake: Lake, table: Table, batch: DataFrame, batch_rows: int) -> Da
     return lake.read(table)
 
 
-def _stage(lake: Lake, raw: DataFrame, run_time: datetime) -> DataFrame:
-    today = run_time.date()
-    stored = _read_for(lake, STAGED, clean_batches(raw, today), raw.count())
-    return lake.add(STAGED, stamped(later_than_stored(stage_records(raw, today), stored), run_time))
+def _stage(lake: Lake, records: DataFrame, batch_rows: int, run_time: datetime) -> None:
+    lake.add(STAGED, stamped(later_than_stored(records, _read_for(lake, STAGED, records, batch_rows)), run_time))
 
 
-def _judge(lake: Lake, staged: DataFrame, run_time: datetime) -> None:
-    accepted = _reject(lake, staged, run_time)
-    _accept(lake, accepted, accepted, run_time)
+def _judge(lake: Lake, staged: DataFrame, run_time: datetime) -> Changes:
+    judged = _reject(lake, staged, run_time)
+    return {VALID: _accept(lake, judged[LEADING_VERSIONS], run_time), REJECTED: judged[REJECTED]}
 
 
-def _accept(lake: Lake, accepted: DataFrame, offered: DataFrame, run_time: datetime) -> None:
-    """Trades mature only when the date changes, so only a day's first batch searches the whole book for them."""
-    today = run_time.date()
-    unswept = empty_table(lake.spark, VALID) if lake.mark(SWEPT_ON) == str(today) else lake.read(VALID)
-    lake.add(VALID, book_changes(stamped(accepted, run_time), offered, unswept, today))
-    lake.set_mark(SWEPT_ON, str(today))
+def _accept(lake: Lake, accepted: DataFrame, run_time: datetime) -> DataFrame:
+    """Returns the rows written to the book. A trade that expired and was then amended has two."""
+    expired = expire_once_a_day(lake, run_time)
+    booked = lake.add(VALID, stamped(accepted, run_time).withColumn("trade_status", status_on(run_time.date())))
+    return booked.union(expired[VALID]) if expired else booked
 
 
-def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> DataFrame:
-    """Judge the batch together with each of its trades' leading version so far, and return the new leaders."""
+def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> Changes:
+    """Judge the batch together with each of its trades' leading version so far. Stores the new leaders too."""
     batch_rows = staged.count()
     leading, book = (_read_for(lake, table, staged, batch_rows) for table in (LEADING_VERSIONS, VALID))
     with (
@@ -110,8 +165,7 @@ def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> DataFrame:
         materialized(_judged(staged, leaders, book)) as judged,
     ):
         new_leaders = judged.where(F.col("is_arrival") & ~is_refused())
-        stored = lake.add_together({REJECTED: stamped(refused(judged), run_time), LEADING_VERSIONS: new_leaders})
-        return stored[LEADING_VERSIONS]
+        return lake.add_together({REJECTED: stamped(refused(judged), run_time), LEADING_VERSIONS: new_leaders})
 
 
 def _judged(staged: DataFrame, leaders: DataFrame, book: DataFrame) -> DataFrame:
