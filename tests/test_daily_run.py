@@ -5,10 +5,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, deliver, stopping_at, tuples
-from tradelake.plans.daily import MissingBatchError, run_day
+from tests.support import Stopped, assert_same_rows, deliver, stopping_at, tuples, write_table
+from tradelake.plans.daily import MissingBatchError, resend, run_day
 from tradelake.plans.gate import QualityGateError
+from tradelake.plans.load import load_window
 from tradelake.reports.layers import status_counts
+from tradelake.reports.raw_values import with_repaired_dates
+from tradelake.runs import Run
 from tradelake.schema import LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
 from tradelake.sources.location import Location
 
@@ -107,6 +110,36 @@ def test_a_failed_check_undoes_nothing_and_a_full_refresh_starts_over(spark, lak
     deliver(landing_path, "trades_2026-08-14.csv", FIRST_LINES[:1])
     deliver(landing_path, "trades_2026-08-01.csv", FIRST_LINES[1:])
     run_in_the_evening(lake, landing, FIRST_DAY, full_refresh=True, upload_folder=Location(spark, tmp_path / "upload"))
-    assert tuples(lake.read(LOAD_HISTORY), "file_path") == [("trades_2026-08-14.csv.gz",)]
+    load_window(lake, landing, Run.on_schedule(FIRST_DAY))
+    assert tuples(lake.read(LOAD_HISTORY), "file_path", "compression") == [("trades_2026-08-14.csv", "gzip")]
     assert [tuples(lake.read(table), "trade_id") for table in (RAW, STAGED, VALID)] == [[("A1",)]] * 3
     assert lake.read(REJECTED).isEmpty()
+
+
+def test_exported_repairs_reach_the_book_and_undo_no_correction(spark, lake, tmp_path):
+    def record(trade_id, maturity, execution, day, counterparty='Smith, "Jr"'):
+        return trade_id, "1", counterparty, "5", "USD", maturity, execution, day
+
+    raw = [
+        record("broken", "01/31/2027", "20260801", SECOND_DAY),
+        record("corrected", "01/31/2027", "2026-08-01", FIRST_DAY),
+        record("corrected", "2028-02-29", "2026-08-01", SECOND_DAY),
+        record("undated", "2027-01-31", "2026-08-02T10:00:00", None),
+        record("two lines", "01/31/2027", "2026-08-01", FIRST_DAY, "a\nb"),
+    ]
+    write_table(tmp_path / "raw.parquet", RAW, raw)
+    lake.adopt(RAW, tmp_path / "raw.parquet")
+    run, folder = Run.on_schedule(date(2026, 8, 16)), Location(spark, tmp_path / "repairs")
+    with stopping_at(lake, STAGED), pytest.raises(Stopped):
+        resend(lake, with_repaired_dates(lake.read(RAW), run), folder, run)
+    resend(lake, with_repaired_dates(lake.read(RAW), run), folder, run)
+
+    assert lake.read(RAW).count() == len(raw) + 2
+    assert_same_rows(
+        tuples(lake.read(VALID), "trade_id", "counterparty", "maturity_date", "execution_date", "etl_date"),
+        [
+            ("broken", 'Smith, "Jr"', date(2027, 1, 31), date(2026, 8, 1), run.batch_date),
+            ("corrected", 'Smith, "Jr"', date(2028, 2, 29), date(2026, 8, 1), SECOND_DAY),
+            ("undated", 'Smith, "Jr"', date(2027, 1, 31), date(2026, 8, 2), run.batch_date),
+        ],
+    )

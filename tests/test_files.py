@@ -1,9 +1,11 @@
 """Reading, uploading, archiving and exporting real files. Their content is made up for the tests."""
 
+import bz2
 import gzip
 import random
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, deliver, frame_of, sql, tuples
@@ -11,7 +13,7 @@ from tradelake.functions.csv_lines import HEADER_LINE
 from tradelake.plans.deliveries import archive, upload, upload_between
 from tradelake.plans.load import load_window, reload_archive
 from tradelake.queries.snapshot import DUE_RUN, archived_landing
-from tradelake.schema import LANDING_FILES, LANDING_LINES, LOAD_HISTORY, RAW, TRADE_FIELDS
+from tradelake.schema import LANDING_FILES, LANDING_LINES, LOAD_FAILURES, LOAD_HISTORY, RAW, TRADE_FIELDS
 from tradelake.sources.batch_files import read_batch_files, write_batch_files
 from tradelake.sources.landing import LandingFolder
 from tradelake.sources.location import Location
@@ -54,15 +56,65 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(lake, landing, l
     assert_same_rows(tuples(lake.read(RAW), "trade_id", "line_no"), [(str(n), n) for n in range(2, 400)] * 2)
 
 
-def test_line_numbers_survive_the_loss_of_cached_blocks(spark, landing, landing_path, tiny_splits):
-    deliver(landing_path, "trades_2020-01-01.csv", [str(number) for number in range(2, 400)])
-    with landing.open(landing.files()) as lines:
-        # Losing executors takes their blocks away, and changes how a new scan would split the files.
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-        numbered = tuples(lines.where("line_no > 1"), "line_text", "line_no")
-    assert_same_rows(numbered, [(str(n), n) for n in range(2, 400)])
+def test_lines_are_not_cached_and_keep_their_numbers_when_read_again(spark, landing, landing_path, tiny_splits):
+    texts = [str(number) * (number % 150) for number in range(2, 160)]
+    deliver(landing_path, "trades_2020-01-01.csv", texts)
+    deliver(landing_path, "trades_2020-01-01.csv.gz", texts)
+    lines = landing.open(landing.files()).lines.where("line_no > 1")
+    for split_bytes in ("300", "500"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        assert_same_rows(tuples(lines, "line_no", "line_text"), [*enumerate(texts, start=2)] * 2)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_no_folder_hides_its_files_and_skipped_ones_are_logged(lake, landing, landing_path, caplog):
+    folders = ["_emea", ".apac", "from_line=1", *(f"desk{number}" for number in range(8))]
+    for folder in [*folders, "_temporary"]:
+        deliver(landing_path, f"{folder}/trades_2026-08-14.csv", [folder])
+    deliver(landing_path, "_trades_2026-08-14.csv", ["still being written"])
+    load_window(lake, landing, DUE_RUN)
+    assert sorted(name for (name,) in tuples(lake.read(RAW), "trade_id")) == sorted(folders)
+    assert "skipped _trades_2026-08-14.csv" in caplog.text and "skipped _temporary" in caplog.text
+
+
+def test_content_tells_compression_and_a_damaged_file_waits_for_its_replacement(lake, landing, landing_path, caplog):
+    text = b"header\nA\nB"
+    long = gzip.compress(b"\n".join(b"%d" % number for number in range(20_001)))
+    contents = {
+        "gzip.csv": gzip.compress(text),
+        "plain.csv.gz": text,
+        "bzip.csv": bz2.compress(text),
+        "zstandard.csv": pa.compress(text, "zstd", asbytes=True),
+        "T10:30.csv": text,
+        "empty.csv.gz": gzip.compress(b""),
+        "cut.csv.gz": long[:-3],
+        "checksum.csv.gz": long[:-8] + bytes(8),
+    }
+    for name, content in contents.items():
+        (landing_path / f"trades_2026-08-14{name}").write_bytes(content)
+
+    def load():
+        rows = tuples(load_window(lake, landing, DUE_RUN).outcomes)
+        assert all((row[1] == "FAILED") == bool(row[4]) for row in rows)
+        return {row[0].removeprefix("trades_2026-08-14"): row[1:4] for row in rows}
+
+    failed, skipped = ("FAILED", None, 0), ("SKIPPED", None, 0)
+    assert load() == {
+        "gzip.csv": ("LOADED", "gzip", 2),
+        "plain.csv.gz": ("LOADED", "none", 2),
+        "bzip.csv": ("LOADED", "bz2", 2),
+        "zstandard.csv": ("LOADED", "zstd", 2),
+        "T10:30.csv": ("LOADED", "none", 2),
+        "empty.csv.gz": ("LOADED", "gzip", 0),
+        "cut.csv.gz": failed,
+        "checksum.csv.gz": failed,
+    }
+    assert "trades_2026-08-14cut.csv.gz cannot be read" in caplog.text
+    assert (lake.read(RAW).count(), lake.read(LOAD_FAILURES).count()) == (10, 2)
+
+    (landing_path / "trades_2026-08-14cut.csv.gz").write_bytes(long)
+    changed = {"cut.csv.gz": ("LOADED", "gzip", 20_000), "checksum.csv.gz": failed}
+    assert load() == dict.fromkeys(contents, skipped) | changed
 
 
 def test_upload_keeps_the_text_and_never_overwrites(spark, landing_path, tmp_path):
@@ -87,13 +139,14 @@ def test_upload_keeps_the_text_and_never_overwrites(spark, landing_path, tmp_pat
     assert not list(target.glob("_*"))
 
 
-def test_a_long_file_is_uploaded_in_pieces_that_load_as_one(spark, lake, landing, landing_path, tmp_path):
-    lines = [(f"\N{BYTE ORDER MARK}{number}", number) for number in range(2, 46)]
-    deliver(landing_path, "trades_2026-08-14.csv", [text for text, _ in lines])
-    upload(landing, Location(spark, tmp_path / "upload"), lines_per_piece=20)
-    assert len(list((tmp_path / "upload" / "trades_2026-08-14.csv.gz").glob("from_line=*"))) == 3
+def test_a_file_of_many_pieces_is_uploaded_as_one_gzip_file(spark, lake, landing, landing_path, tmp_path, tiny_splits):
+    lines = [(f"\N{BYTE ORDER MARK}{number}", number) for number in range(1, 400)]
+    content = "\n".join(text for text, _ in lines).encode()
+    (landing_path / "trades_2026-08-14.csv").write_bytes(content)
+    assert tuples(upload(landing, Location(spark, tmp_path / "upload")), "uploaded_lines") == [(399,)]
+    assert gzip.decompress((tmp_path / "upload" / "trades_2026-08-14.csv.gz").read_bytes()) == content
     load_window(lake, LandingFolder(spark, tmp_path / "upload"), DUE_RUN)
-    assert_same_rows(tuples(lake.read(RAW), "trade_id", "line_no"), lines)
+    assert_same_rows(tuples(lake.read(RAW), "trade_id", "line_no"), lines[1:])
 
 
 def test_archived_lines_are_uploaded_in_order(spark, odd, tmp_path):

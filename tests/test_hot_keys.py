@@ -10,7 +10,6 @@ from tradelake.operators.hot_keys import HotKeys
 from tradelake.operators.rejection import with_existing_version
 from tradelake.queries.catalog import QUERIES
 from tradelake.reports.history import audit_trail, field_changes
-from tradelake.sources import archive
 
 SLICED_QUERIES = [
     "accept_trades",
@@ -40,7 +39,6 @@ def everything_is_large(monkeypatch):
     monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
     monkeypatch.setattr(sequences, "VERSIONS_PER_BLOCK", 2)
     monkeypatch.setattr(order_statistics, "CELLS_PER_PASS", 2)
-    monkeypatch.setattr(archive, "PIECE_LINES", (4, 4))
 
 
 @pytest.mark.parametrize("name", SLICED_QUERIES)

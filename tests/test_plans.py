@@ -1,20 +1,23 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, frame_of, sql, tuples
+from tests.support import assert_same_rows, deliver, frame_of, sql, tuples
 from tradelake.functions.calendar import in_arrival_window
 from tradelake.operators import hot_keys, upsert
 from tradelake.operators.rejection import with_existing_version
 from tradelake.operators.staging import stage_records
+from tradelake.plans.daily import run_day
+from tradelake.plans.recovery import rebuild
 from tradelake.plans.stages import accept_window
 from tradelake.plans.upkeep import compact
 from tradelake.queries.catalog import QUERIES
 from tradelake.queries.runs_sql import ACCEPT_TRADES
 from tradelake.queries.snapshot import DUE_RUN, read_table, trial_lake
-from tradelake.schema import RAW, STAGED, VALID
+from tradelake.schema import RAW, REJECTED, STAGED, VALID
 
 
 @pytest.fixture
@@ -83,3 +86,25 @@ def test_a_large_batch_meets_a_bucketed_book_in_place(spark, odd, plan_of, monke
     plan = plan_of(with_existing_version(lake.read(STAGED), lake.read(VALID)), "simple")
     above_the_scan = plan[: plan.index("tradelake_valid_trades")]
     assert "Exchange" not in above_the_scan[above_the_scan.rindex("LeftSemi") :]
+    rebuild(lake, DUE_RUN.run_time)
+    assert "out of 12" in plan_of(lake.read(VALID).groupBy("trade_id").count())
+
+
+def test_reading_never_shuffles_the_book(lake, landing, landing_path, plan_of, no_automatic_broadcast):
+    def run(day):
+        lines = [f"A,{day},CP_001,1,USD,2027-01-01,2026-08-01", f"B,{day}"]
+        deliver(landing_path, f"trades_2026-08-{day}.csv", lines)
+        run_day(lake, landing, date(2026, 8, day), DUE_RUN.run_time)
+
+    def assert_bases_stay_in_place():
+        for table in (VALID, REJECTED):
+            plan = plan_of(lake.read(table), "simple")
+            above_the_base = plan[: plan.index(f"tradelake_{table.name}")]
+            assert "LeftAnti" in above_the_base and "Exchange" not in above_the_base
+
+    run(12)
+    run(13)
+    assert_bases_stay_in_place()
+    rebuild(lake, DUE_RUN.run_time)
+    run(14)
+    assert_bases_stay_in_place()

@@ -4,9 +4,12 @@ from datetime import date
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, sql, stopping_at, tuples
+from tests.support import Stopped, assert_same_rows, deliver, sql, stopping_at, tuples
+from tradelake.plans.daily import refresh
+from tradelake.plans.load import reload_archive
 from tradelake.plans.recovery import backfill, replay
 from tradelake.queries import rules_sql as rules
+from tradelake.queries.monitoring import unjudged_batches
 from tradelake.queries.runs import backfill_late_batches
 from tradelake.queries.runs_sql import REPLAY_DAILY_RUNS
 from tradelake.queries.snapshot import DUE_RUN, archived_landing, judged_trades, trial_lake
@@ -48,3 +51,22 @@ def test_a_stopped_replay_goes_on_after_its_last_step(spark, odd):
     replay(lake, *days)
     replay(lake, *days)
     assert_same_rows(tuples(judged_trades(lake)), sql(odd, REPLAY_DAILY_RUNS).fetchall())
+
+
+def test_a_replay_restores_the_book_after_a_full_refresh(lake, landing, landing_path):
+    deliver(landing_path, "trades_2026-08-01.csv", ["A,1,CP_001,1,USD,2027-01-01,2026-08-01"])
+    for is_refreshed in (False, True):
+        if is_refreshed:
+            refresh(lake, landing, DUE_RUN)
+        assert lake.read(VALID).isEmpty()
+        reload_archive(lake, landing)
+        replay(lake, date(2026, 8, 1), date(2026, 8, 2))
+        assert tuples(lake.read(VALID), "trade_id") == [("A",)]
+
+
+def test_every_waiting_version_is_unjudged_until_its_batch_has_been_replayed(spark, sample):
+    waiting = sql(sample, "SELECT etl_date, count(*) FROM stg_trades WHERE etl_date < '2026-08-13' GROUP BY ALL")
+    assert_same_rows(tuples(unjudged_batches(spark, sample), "etl_date", "unjudged_versions"), waiting.fetchall())
+    lake = trial_lake(spark, sample, STAGED, VALID, REJECTED)
+    replay(lake, date(2026, 8, 1), date(2026, 8, 12))
+    assert unjudged_batches(spark, str(lake.root)).isEmpty()

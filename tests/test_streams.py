@@ -3,7 +3,10 @@
 The trades are made up for the tests.
 """
 
+import gzip
+import os
 import random
+import time
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -14,15 +17,18 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, deliver, sql, stopping_at, tuples, write_table
 from tradelake.functions.rules import reason_code
 from tradelake.plans.deliveries import upload
+from tradelake.plans.gate import RunFailedError
 from tradelake.plans.load import load_window
-from tradelake.queries import streams_sql
-from tradelake.queries.snapshot import DUE_RUN, trial_lake
+from tradelake.plans.stages import expire_matured
+from tradelake.queries import rules_sql, streams_sql
+from tradelake.queries.snapshot import DUE_RUN, judged_trades, read_table, trial_lake
 from tradelake.queries.streams import DRAIN, stream_daily_runs, stream_micro_batch_runs
-from tradelake.schema import BATCH_TOTALS, RAW, REJECTED, STAGED, STATUS_COUNTS, VALID
+from tradelake.reports.layers import status_counts
+from tradelake.schema import BATCH_TOTALS, LOAD_FAILURES, RAW, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID
 from tradelake.sources.landing import LandingFolder
 from tradelake.sources.location import Location
 from tradelake.streaming import files, records, totals
-from tradelake.streaming.options import table_stream
+from tradelake.streaming.options import StreamOptions, table_stream
 
 FILE_BY_FILE = replace(DRAIN, max_files=1)
 BOTH_LAYERS = [VALID, REJECTED]
@@ -90,12 +96,12 @@ def test_the_stream_and_the_batch_load_share_the_files(spark, lake, landing, lan
     deliver(landing_path, "trades_2026-08-13.csv", ["by the batch load"])
     load_window(lake, landing, DUE_RUN)
     deliver(landing_path, "trades_2001-01-01.csv.gz", ["very late"], datetime(2001, 1, 1))
-    deliver(tmp_path / "sender", "trades_2026-08-14.csv", ["in pieces"] * 15)
-    upload(LandingFolder(spark, tmp_path / "sender"), Location(spark, landing_path), lines_per_piece=10)
+    deliver(tmp_path / "sender", "trades_2026-08-14.csv", ["uploaded"] * 15)
+    upload(LandingFolder(spark, tmp_path / "sender"), Location(spark, landing_path))
 
     files.start_loading(landing, lake, replace(DRAIN, max_files=3)).awaitTermination()
     load_window(lake, landing, DUE_RUN)
-    expected = [("by the batch load",), ("very late",)] + [("in pieces",)] * 15
+    expected = [("by the batch load",), ("very late",)] + [("uploaded",)] * 15
     assert_same_rows(tuples(lake.read(RAW), "trade_id"), expected)
 
 
@@ -107,8 +113,12 @@ def test_a_running_stream_takes_each_landed_file_through_to_the_book(lake, landi
             sent.rename(landing_path / f"trades_2026-08-0{version}.csv")
             stream.processAllAvailable()
             assert tuples(lake.read(VALID), "version") == [(version,)]
+        deliver(landing_path, "_sending", ["delivered again"]).rename(landing_path / "trades_2026-08-01.csv")
+        deliver(landing_path, "_sending", []).rename(landing_path / "trades_2026-08-03.csv")
+        stream.processAllAvailable()
     finally:
         stream.stop()
+    assert lake.read(RAW).count() == 2
     assert tuples(lake.read(REJECTED), "version") == [(1,)]
 
 
@@ -144,3 +154,78 @@ def test_a_day_closes_when_it_is_due_and_all_its_files_are_loaded(lake, landing,
     land("amer/trades_2026-08-01.csv", "too late", 1, day=3, hour=6)
     assert stream_until(9, DRAIN) == [("A", 2, date(2026, 8, 4)), ("B", 1, date(2026, 8, 3))]
     assert tuples(lake.read(REJECTED), "trade_id", "version") == [("A", 1)]
+
+
+def test_days_close_past_empty_damaged_and_oddly_named_files(lake, landing, landing_path):
+    def land(name, content=None):
+        path = deliver(landing_path, name, [f"{name},1,CP_001,1,USD,2027-01-01,2026-08-01"])
+        path.write_bytes(path.read_bytes() if content is None else content)
+        os.utime(path, (0, datetime(2026, 8, 1).timestamp()))
+
+    sound = ["_emea/trades_2026-08-03.csv", "trades_2026-08-01.csv", "trades_2026-08-03T10:30.csv"]
+    for name in sound:
+        land(name)
+    land("trades_2026-08-02.csv.gz", gzip.compress(b""))
+    land("trades_2026-08-02.csv", b"")
+    land("trades_2026-08-02_cut.csv", gzip.compress(b"header\nlate")[:-10])
+    files.run_daily_stream(landing, lake, date(2026, 8, 1), date(2026, 8, 3), DRAIN)
+    assert lake.mark(files.CLOSED_THROUGH) == "2026-08-03"
+    assert sorted(name for (name,) in tuples(lake.read(VALID), "trade_id")) == sound
+    assert tuples(lake.read(LOAD_FAILURES), "file_path") == [("trades_2026-08-02_cut.csv",)]
+
+    deliver(landing_path, "trades_2026-08-02_cut.csv", ["replaced"])
+    files.start_loading(landing, lake, DRAIN).awaitTermination()
+    assert sorted(name for (name,) in tuples(lake.read(RAW), "trade_id")) == sorted([*sound, "replaced"])
+
+
+def test_a_due_day_that_stays_open_fails_the_drain(lake, landing, landing_path, monkeypatch):
+    deliver(landing_path, "trades_2026-08-02.csv", ["A"], datetime(2026, 8, 2))
+    arrivals = files._arrivals
+    monkeypatch.setattr(files, "_arrivals", lambda *arguments: arrivals(*arguments).where("length(stored_path) = 0"))
+    with pytest.raises(RunFailedError, match="trades_2026-08-02.csv"):
+        files.run_daily_stream(landing, lake, date(2026, 8, 2), date(2026, 8, 3), DRAIN)
+
+
+@pytest.mark.parametrize("max_files", [None, 5])
+def test_every_version_streamed_from_partitions_ends_in_a_layer(spark, sample, tmp_path, max_files):
+    raw = read_table(spark, sample, RAW).select(*RECORD_COLUMNS)
+    raw.coalesce(1).write.partitionBy("etl_date").parquet(str(tmp_path / "source"))
+    lake, options = trial_lake(spark, sample, STAGED, VALID, REJECTED), replace(DRAIN, max_files=max_files)
+    source = table_stream(spark, tmp_path / "source", RAW, options)
+    records.start_micro_batch_runs(source, lake, options).awaitTermination()
+    streamed = sql(sample, f"SELECT trade_id, version FROM {rules_sql.deduplicated('raw_trades')}").fetchall()
+    assert streamed and not set(streamed) - set(tuples(judged_trades(lake), "trade_id", "version"))
+
+
+def test_without_any_file_trades_expire_and_the_dashboard_has_its_row(spark, odd, tmp_path):
+    def drained(start, lake):
+        start(table_stream(spark, tmp_path, STAGED), lake, DRAIN).awaitTermination()
+        return lake
+
+    overdue = "trade_status = 'ACTIVE' AND maturity_date < '2026-08-15'"
+    assert not read_table(spark, odd, VALID).where(overdue).isEmpty()
+    assert drained(records.start_accepting, trial_lake(spark, odd, VALID)).read(VALID).where(overdue).isEmpty()
+
+    lake = trial_lake(spark, odd, VALID, REJECTED)
+    for _ in range(2):
+        book, rejected, counts = drained(records.start_dashboard, lake).read_together(VALID, REJECTED, STATUS_COUNTS)
+        assert book.where(overdue).isEmpty() and tuples(counts) == tuples(status_counts(book, rejected))
+        expire_matured(lake, date(2040, 1, 1))
+
+
+def test_an_idle_stream_notices_that_the_date_has_changed(spark, odd, tmp_path, monkeypatch):
+    times = [DUE_RUN.run_time]
+    monkeypatch.setattr("tradelake.streaming.options.IDLE_CHECK_SECONDS", 0.2)
+    monkeypatch.setattr(StreamOptions, "clock", lambda *_: times[-1])
+    lake = trial_lake(spark, odd, VALID, REJECTED)
+    stream = records.start_dashboard(table_stream(spark, tmp_path, STAGED), lake, StreamOptions(interval="1 second"))
+    try:
+        times.append(datetime(2040, 1, 1))
+        deadline = time.monotonic() + 60
+        while lake.mark(records.SWEPT_ON) != "2040-01-01" and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        stream.stop()
+    book, rejected, counts = lake.read_together(VALID, REJECTED, STATUS_COUNTS)
+    assert book.where("trade_status = 'ACTIVE' AND maturity_date < '2040-01-01'").isEmpty()
+    assert tuples(counts) == tuples(status_counts(book, rejected))
