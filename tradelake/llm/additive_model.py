@@ -96,16 +96,31 @@ def _gain(sums: np.ndarray) -> np.ndarray:
     return sums[..., 0] ** 2 / (sums[..., 1] + SHRINKAGE)
 
 
-def _shallow_tree(histogram: np.ndarray, depth: int = 2) -> tuple[float, np.ndarray]:
-    """The gain of the greedy tree over a histogram, and the Newton step of the leaf that holds each cell."""
-    shape, total = histogram.shape[:-1], histogram.reshape(-1, 2).sum(axis=0)
-    cuts = []
-    for axis in (axis for axis, size in enumerate(shape) if depth and size > 1):
-        left = np.moveaxis(histogram, axis, 0).reshape(shape[axis], -1, 2).sum(axis=1).cumsum(axis=0)[:-1]
-        gains = _gain(left) + _gain(total - left)
-        cuts.append((gains.max(), axis, gains.argmax() + 1))
-    if not cuts:
-        return float(_gain(total)), np.full(shape, total[0] / (total[1] + SHRINKAGE))
-    _, axis, cut = max(cuts)
-    gains, steps = zip(*(_shallow_tree(side, depth - 1) for side in np.split(histogram, [cut], axis)))
-    return sum(gains), np.concatenate(steps, axis)
+def _shallow_tree(histogram: np.ndarray) -> tuple[float, np.ndarray]:
+    """The gain of a tree of up to four leaves over a histogram, and the Newton step of each cell's leaf."""
+    if histogram.ndim == 2:
+        return _line_tree(histogram, depth=2)
+    (gain, steps), (turned_gain, turned_steps) = _pair_tree(histogram), _pair_tree(histogram.swapaxes(0, 1))
+    return (gain, steps) if gain >= turned_gain else (turned_gain, turned_steps.T)
+
+
+def _line_tree(bins: np.ndarray, depth: int) -> tuple[float, np.ndarray]:
+    total = bins.sum(axis=0)
+    if not depth or len(bins) == 1:
+        return float(_gain(total)), np.full(len(bins), total[0] / (total[1] + SHRINKAGE))
+    left = bins.cumsum(axis=0)[:-1]
+    cut = (_gain(left) + _gain(total - left)).argmax() + 1
+    gains, steps = zip(*(_line_tree(side, depth - 1) for side in np.split(bins, [cut])))
+    return sum(gains), np.concatenate(steps)
+
+
+def _pair_tree(cells: np.ndarray) -> tuple[float, np.ndarray]:
+    """Cut the first feature, then the second on either side.
+
+    The first cut is chosen for what the second ones will gain, since in a pure interaction it gains nothing itself.
+    """
+    below = cells.cumsum(axis=0).cumsum(axis=1)
+    best = sum((_gain(side) + _gain(side[:, -1:] - side)).max(axis=1) for side in (below, below[-1] - below))
+    sides = np.split(cells, [best.argmax() + 1])
+    gains, steps = zip(*(_line_tree(side.sum(axis=0), depth=1) for side in sides))
+    return sum(gains), np.repeat(steps, [len(side) for side in sides], axis=0)

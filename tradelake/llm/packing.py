@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.bin_patterns import Pattern, plan_bins
 from tradelake.llm.vocabulary import Vocabulary, cut_words, remembering
-from tradelake.llm.workers import as_bytes, binary_array, flat_bytes, ranges, ship_library, slices
+from tradelake.llm.workers import as_bytes, binary_array, flat_bytes, ranges, slices
+from tradelake.sources.executors import ship_library
+from tradelake.sources.parallel import shuffle_tasks
 from tradelake.sources.scratch import materialize
 
 CAPACITY = 1024
@@ -100,7 +102,7 @@ def _numbered(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """
     spark = pieces.sparkSession
     counts = np.array(list(histogram.values()), np.int64)
-    wanted = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = _SLICES_PER_PARTITION * shuffle_tasks(spark)
     shares = {"length": np.array(list(histogram), np.int64), "slices": 1 + counts * wanted // max(counts.sum(), 1)}
     sliced = pieces.join(F.broadcast(spark.createDataFrame(pa.table(shares))), "length")
     sliced = sliced.withColumn("slice", F.pmod(F.xxhash64(*_PIECE_KEY), "slices"))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradelake.llm.viterbi import START, best_path, page_boundaries, product
-from tradelake.llm.workers import as_bytes, map_rows, map_texts, unused_name
+from tradelake.llm.workers import as_bytes, map_texts, unused_name
+from tradelake.sources.executors import map_rows
 from tradelake.sources.scratch import materialize, materialized
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -66,7 +67,7 @@ class TranscriptModel:
         for state, feature, value, count in counts:
             tables[feature].setdefault(value, np.zeros(self._size))[state] += count
         self._emissions = {
-            feature: dict(zip(tables[feature], _log_shares(np.stack([*tables[feature].values()], 1) + _SMOOTHING).T))
+            feature: dict(zip(tables[feature], _log_shares(_backed_off(np.stack([*tables[feature].values()], 1))).T))
             for feature in _FEATURES
         }
 
@@ -220,6 +221,13 @@ def _summed(events: DataFrame) -> DataFrame:
     return events.groupBy("state", "feature", "value").agg(F.sum("count").alias("count"))
 
 
+def _backed_off(counts: np.ndarray) -> np.ndarray:
+    """Smooth each state's counts by those of its kind in all roles, so a rare role still knows every layout."""
+    kinds = _kind(np.arange(len(counts)))
+    pooled = (kinds[:, None] == kinds) @ counts + _SMOOTHING
+    return counts + pooled / pooled.sum(axis=1, keepdims=True) * _SMOOTHING * counts.shape[1]
+
+
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     with np.errstate(divide="ignore"):
         return np.round(1000 * np.log(counts / counts.sum(axis=1, keepdims=True)))

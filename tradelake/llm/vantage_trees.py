@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 
 from tradelake.llm.components import LocalComponents
 from tradelake.llm.sampling import bounded_sample
-from tradelake.llm.workers import ship_library
+from tradelake.sources.executors import ship_library
+from tradelake.sources.parallel import shuffle_tasks
 
 MIN_SHARD_POINTS, MAX_SHARD_POINTS = 1_000, 500_000
 # The top of the trees is fitted on a sample of this size, which steers only the balance of shards, never the result.
@@ -79,7 +80,7 @@ def _search_shards(fingerprints: DataFrame, max_distance: int, spanning: bool) -
     whole = Metric(_ALL_BITS, max_distance)
 
     total = fingerprints.count()
-    even_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    even_share = total // shuffle_tasks(spark)
     shard_points = min(MAX_SHARD_POINTS, max(MIN_SHARD_POINTS, even_share))
     sample_size = min(MAX_SAMPLE, SAMPLE_PER_SHARD * total // shard_points)
     sample = _points(bounded_sample(fingerprints.select("fingerprint"), sample_size).toArrow())

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.workers import map_rows
+from tradelake.sources.executors import map_rows
 from tradelake.sources.scratch import materialize
 
 START = 0

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 from http.client import responses
 from itertools import chain
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,8 +37,10 @@ from tradelake.llm.warc_records import (
     read_headers,
     read_records,
 )
-from tradelake.llm.workers import SLICE_BYTES, ship_library
+from tradelake.llm.workers import SLICE_BYTES
+from tradelake.sources.executors import open_store, ship_library
 from tradelake.sources.location import Location
+from tradelake.sources.parallel import split_bytes
 
 COLUMNS = {
     "file": "string",
@@ -96,7 +97,7 @@ def read_warc(
     """
     register(spark)
     reader = spark.read.format("warc").options(
-        partitionBytes=spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(),
+        partitionBytes=split_bytes(spark),
         minPartitions=spark.sparkContext.defaultParallelism,
     )
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
@@ -162,7 +163,7 @@ class WarcReader(api.DataSourceReader):
         return [predicate for predicate in filters if not _is_on_headers(predicate)]
 
     def partitions(self) -> list[api.InputPartition]:
-        store, root = _open_store(self._location)
+        store, root = open_store(self._location)
         top = store.get_file_info(root)
         entries = [top] if top.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
         listed = {entry.path: entry.size for entry in entries if entry.is_file and entry.size}
@@ -182,7 +183,7 @@ class WarcReader(api.DataSourceReader):
         return [api.InputPartition(group) for group in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
-        store, _ = _open_store(self._location)
+        store, _ = open_store(self._location)
         rows, size = [], 0
         for row in chain.from_iterable(self._rows(store, part) for part in partition.value):
             rows.append(row)
@@ -216,7 +217,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         self._location, self._file_bytes, self._split_bytes = location, file_bytes, split_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
-        store, folder = _open_store(self._location)
+        store, folder = open_store(self._location)
         store.create_dir(folder)
         lots = (batch.slice(first, _BATCH_ROWS) for batch in iterator for first in range(0, len(batch), _BATCH_ROWS))
         members, written = (_encode(row) for lot in lots for row in lot.to_pylist()), WrittenFiles([])
@@ -235,25 +236,20 @@ class WarcWriter(api.DataSourceArrowWriter):
         return written
 
     def commit(self, messages: list[WrittenFiles]) -> None:
-        store, folder = _open_store(self._location)
+        store, folder = open_store(self._location)
         store.create_dir(folder)
         paths = [path for message in messages for path in message.paths]
         with ThreadPoolExecutor() as pool:
             list(pool.map(lambda path: store.move(path + _UNFINISHED, path), paths))
 
     def abort(self, messages: list[WrittenFiles | None]) -> None:
-        store, _ = _open_store(self._location)
+        store, _ = open_store(self._location)
         unfinished = [path + _UNFINISHED for message in messages if message for path in message.paths]
         for entry in store.get_file_info(unfinished):
             if entry.is_file:
                 store.delete_file(entry.path)
 
 
-def _open_store(location: str) -> tuple[fs.FileSystem, str]:
-    has_scheme = re.match(r"[a-z][a-z0-9]*:/", location)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe=":/@") if has_scheme else location)
-
-
 def _boundaries(store: fs.FileSystem, part: FileRange) -> tuple[int, int]:
     if part.end - part.start == part.file_size:
         return part.start, part.end

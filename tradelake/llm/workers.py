@@ -1,43 +1,19 @@
-"""Running this package's Python on the executors, over batches of bounded size."""
+"""Handing whole texts to Python on the executors, in slices of bounded size."""
 
 from __future__ import annotations
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-import tradelake
-from tradelake.sources.scratch import scratch_folder
+from tradelake.sources.executors import ship_library
 
 # Working memory is some multiple of this, or of the longest single text.
 SLICE_BYTES = 4 * 1024 * 1024
 
-_ROWS_AT_ONCE = 256
-_LIBRARY_ARCHIVE = "tradelake-library.zip"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors where it is not installed. Later calls do nothing."""
-    package = Path(tradelake.__file__).parent
-    submitted_as_archive = not package.is_dir()
-    if submitted_as_archive or any(name.endswith(_LIBRARY_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = scratch_folder(spark, "library") / _LIBRARY_ARCHIVE
-    target.create(content.getvalue())
-    spark.sparkContext.addPyFile(str(target.qualified()))
-
 
 def map_texts(text: Column | str, compute: Callable[..., pa.Array], returns: str, *others: Column) -> Column:
     """A column of type ``returns``, computed from slices of whole texts and of any other columns.
@@ -52,21 +28,6 @@ def map_texts(text: Column | str, compute: Callable[..., pa.Array], returns: str
     return F.arrow_udf(in_slices, returns)(as_bytes(text), *others)
 
 
-def map_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], returns: str) -> DataFrame:
-    """The rows that ``expand`` yields for the values of each row."""
-    ship_library(rows.sparkSession)
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(returns)))
-
-    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _ROWS_AT_ONCE):
-                columns = (column.to_pylist() for column in batch.slice(first, _ROWS_AT_ONCE).columns)
-                made = [row for values in zip(*columns) for row in expand(*values)]
-                yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
-
-    return rows.mapInArrow(expand_all, returns)
-
-
 def as_bytes(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
