@@ -51,9 +51,11 @@ def near_duplicate_groups(
     like any others. Repeated rows stay repeated, and a group in which every id is null has a null ``component_id``.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    firsts = _first_of_groups(prints, "doc_id", max_distance)
-    grouped = salted_join(prints, firsts, ["fingerprint"], spread_by="doc_id")
-    return grouped.selectExpr("doc_id", "fingerprint", "first AS component_id")
+    roots = materialize(_roots(prints, "doc_id", max_distance))
+    firsts = roots.groupBy("root").agg(F.min("first").alias("component_id"))
+    components = salted_join(roots, firsts, ["root"], spread_by="fingerprint")
+    grouped = salted_join(prints, components, ["fingerprint"], spread_by="doc_id")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -67,8 +69,9 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = materialize(docs.select(identity.alias("key"), simhash("text", shingle_words).alias("fingerprint")))
     kept = _roots(prints, "key", max_distance).groupBy("root").agg(F.min("first").alias(key)).select(key)
-    survivors = docs.withColumn(key, identity).join(kept, key, "left_semi")
-    return top_per_key(survivors, [key], [F.xxhash64(F.to_json(F.struct("*")))], 1, rank).drop(key, rank)
+    # Repeats are thinned before the one shuffle of the texts, whose partitioning then serves the join as well.
+    unrepeated = top_per_key(docs.withColumn(key, identity), [key], [F.xxhash64(F.to_json(F.struct("*")))], 1, rank)
+    return unrepeated.join(kept, key, "left_semi").drop(key, rank)
 
 
 def _roots(prints: DataFrame, key: str, max_distance: int) -> DataFrame:
@@ -77,10 +80,3 @@ def _roots(prints: DataFrame, key: str, max_distance: int) -> DataFrame:
     parents = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
     joined = distinct.join(parents.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return joined.selectExpr("fingerprint", "first", "coalesce(parent, fingerprint) AS root")
-
-
-def _first_of_groups(prints: DataFrame, key: str, max_distance: int) -> DataFrame:
-    """Per distinct ``fingerprint``: the smallest key of its whole group as ``first``."""
-    roots = materialize(_roots(prints, key, max_distance))
-    firsts = roots.groupBy("root").agg(F.min("first").alias("first"))
-    return salted_join(roots.drop("first"), firsts, ["root"], spread_by="fingerprint").drop("root")
