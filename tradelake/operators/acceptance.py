@@ -18,9 +18,13 @@ def highest_well_dated(staged: DataFrame, *tie_break: Column) -> DataFrame:
     return first_per_key(staged.where(is_well_dated()), ["trade_id"], [F.desc("version"), *tie_break])
 
 
-def winners(staged: DataFrame, book: DataFrame, *tie_break: Column) -> DataFrame:
-    """The records that enter the book. An equal version replaces the stored one; a lower one does not."""
-    held = book_versions(book, staged, staged.count()).withColumnRenamed("trade_id", "held_id")
+def winners(staged: DataFrame, book: DataFrame, *tie_break: Column, rows: int | None = None) -> DataFrame:
+    """The records that enter the book. An equal version replaces the stored one; a lower one does not.
+
+    A caller that has counted ``staged`` passes that as ``rows``.
+    """
+    rows = staged.count() if rows is None else rows
+    held = book_versions(book, staged, rows).withColumnRenamed("trade_id", "held_id")
     is_behind = F.expr("trade_id = held_id AND version < book_version")
     return highest_well_dated(staged, *tie_break).join(held, is_behind, "left_anti")
 

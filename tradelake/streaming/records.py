@@ -47,8 +47,9 @@ def start_accepting(staged: DataFrame, lake: Lake, options: StreamOptions = Stre
     """Keep the book current from a stream of staged versions, and expire matured trades."""
 
     def apply_batch(batch: DataFrame) -> None:
-        run_time, book = options.clock(lake.spark), _read_for(lake, VALID, batch, batch.count())
-        _accept(lake, winners(batch, book, *latest_first()), run_time)
+        rows = batch.count()
+        accepted = winners(batch, _read_for(lake, VALID, batch, rows), *latest_first(), rows=rows)
+        _accept(lake, accepted, options.clock(lake.spark))
 
     return start("accepting", staged, lake, apply_batch, options, _expiring(lake, options))
 
