@@ -68,9 +68,11 @@ def drop_near_duplicates(
     key, rank = unused_name(docs, "key"), unused_name(docs, "rank")
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
     prints = materialize(docs.select(identity.alias("key"), simhash("text", shingle_words).alias("fingerprint")))
-    kept = _roots(prints, "key", max_distance).groupBy("root").agg(F.min("first").alias(key)).select(key)
+    kept = _roots(prints, "key", max_distance).groupBy("root").agg(F.min("first").cast("string").alias(key))
     # Repeats are thinned before the one shuffle of the texts, whose partitioning then serves the join as well.
-    unrepeated = top_per_key(docs.withColumn(key, identity), [key], [F.xxhash64(F.to_json(F.struct("*")))], 1, rank)
+    # That takes a key of text: a struct comes back from Parquet with nullable fields, and is cast and shuffled anew.
+    keyed = docs.withColumn(key, identity.cast("string"))
+    unrepeated = top_per_key(keyed, [key], [F.xxhash64(F.to_json(F.struct("*")))], 1, rank)
     return unrepeated.join(kept, key, "left_semi").drop(key, rank)
 
 
