@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators.hot_keys import lookup
-from tradelake.sources.executors import map_rows, open_store
+from tradelake.sources.executors import map_rows, open_store, ship_library
 from tradelake.sources.location import Location
 from tradelake.sources.parallel import shuffle_tasks, split_bytes
 from tradelake.sources.scratch import materialize
@@ -67,6 +67,7 @@ def compress_files(files: DataFrame, root: Location, folder: Location) -> DataFr
 
 @contextmanager
 def _staging_in(folder: Location) -> Iterator[_Staging]:
+    ship_library(folder.spark)
     work_folder = folder.qualified().fresh_child("_writing")
     work_folder.make_folder()
     try:
