@@ -1,8 +1,12 @@
 """The command line, driven with generated trades."""
 
 import csv
+import os
+import subprocess
+import sys
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from unittest.mock import create_autospec
 
 import pytest
@@ -49,6 +53,17 @@ def test_generate_run_and_report(spark, tmp_path):
     assert spark.read.parquet(f"{report}2").isEmpty()
 
 
+def test_files_are_written_by_executors_that_do_not_have_the_library(tmp_path):
+    """Workers can import what lies in the working folder, so this application is started somewhere else."""
+    home = str(Path(cli.__file__).parent.parent)
+    program = f"import sys; sys.path.insert(0, {home!r}); from tradelake.cli import main; sys.exit(main())"
+    arguments = ["generate", "--to", "landing", "--batch-date", "2026-08-14"]
+    settings = "--conf spark.sql.shuffle.partitions=2 --conf spark.ui.enabled=false --master local[2] pyspark-shell"
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": settings}
+    subprocess.run([sys.executable, "-c", program, *arguments], cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert (tmp_path / "landing" / "trades_2026-08-14.csv").is_file()
+
+
 def test_a_failed_check_is_named_and_fails_the_command(spark, odd, tmp_path, caplog):
     lake = str(tmp_path)
     assert main(["adopt", "--lake", lake, "--table", "valid_trades", "--source", f"{odd}/valid_trades.parquet"]) == 0
