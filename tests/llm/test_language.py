@@ -7,7 +7,7 @@ from tests.llm.support import ODD_TEXTS, documents, sample_rows
 from tests.support import tuples
 from tradelake.llm import language
 from tradelake.llm.language import LanguageModel, keep_identified
-from tradelake.llm.queries import document_languages
+from tradelake.llm.queries import document_languages, language_model
 
 ENGLISH = "the weather was fine and the children played outside with their friends until the evening came"
 GERMAN = "das wetter war schön und die kinder spielten draußen mit ihren freunden bis der abend kam"
@@ -29,6 +29,18 @@ def test_held_out_documents_are_identified(spark, sample):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_two_words_are_mostly_enough(spark, sample):
+    held_out = [row for row in sample_rows(sample, "documents") if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1]
+    pairs = [" ".join(words[len(words) // 2 :][:2]) for words in (row["text"].split() for row in held_out)]
+    found = predictions(spark, language_model(spark, sample), pairs)
+    assert sum(guess.lang_pred == row["lang"] for guess, row in zip(found, held_out)) >= 0.95 * len(held_out)
+    assert sum(guess.rejected for guess in found) <= 0.04 * len(held_out)
+
+
+def test_dictionaries_too_small_to_slice_still_tie(spark):
+    assert tuple(predictions(spark, LanguageModel({"a": b"  ", "b": b""}), ["word"])[0]) == ("a", 0, 0, True)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark):
     found = predictions(spark, MODEL, ODD_TEXTS)
     assert [tuple(row) for row in found[:4]] == [("und", 0, 0, True)] * 4

@@ -2,6 +2,9 @@
 
 Sample text of each language serves as a raw-content Zstandard dictionary. A text is compressed with every
 dictionary, and the language that encodes it in the fewest bytes wins. A narrow win is marked as rejected.
+
+Whole bytes are too coarse a measure for a few words. When the lead is that small, the text is also compressed
+with each quarter of the dictionaries, and the sizes are added: a common word is in all four, a stray one is not.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ _ASCII_NON_LETTERS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() el
 _PADDING = bytes(64)
 # A long text is encoded in parts. As a whole it would soon be its own dictionary, and all languages would tie.
 _PART_BYTES = 4096
+_CLEAR_LEAD_BYTES = 4
+_DICTIONARY_SLICES = 4
 
 
 @dataclass(frozen=True)
@@ -78,24 +83,27 @@ class LanguageModel:
 
     @cached_property
     def _compressors(self) -> dict[str, zstandard.ZstdCompressor]:
-        largest = max(map(len, self.dictionaries.values()), default=0)
-        settings = zstandard.ZstdCompressionParameters.from_level(
-            _LEVEL, source_size=_PART_BYTES, dict_size=largest, min_match=4
-        )
-        compressors = {}
-        for lang, content in self.dictionaries.items():
-            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=settings)
-            compressors[lang] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-        return compressors
+        return _compressors_for(self.dictionaries)
+
+    @cached_property
+    def _slice_compressors(self) -> list[dict[str, zstandard.ZstdCompressor]]:
+        def slice_of(content: bytes, number: int) -> bytes:
+            start, end = (len(content) * edge // _DICTIONARY_SLICES for edge in (number, number + 1))
+            return content[start:end]
+
+        return [
+            _compressors_for({lang: slice_of(content, number) for lang, content in self.dictionaries.items()})
+            for number in range(_DICTIONARY_SLICES)
+        ]
 
     def _best(self, text: str) -> tuple[str, float]:
         if not self.dictionaries or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         words = _words(text)
         parts = [words[start : start + _PART_BYTES] + _PADDING for start in range(0, len(words), _PART_BYTES)]
-        sizes = [(sum(map(len, map(coder.compress, parts))), lang) for lang, coder in self._compressors.items()]
-        (size, lang), *others = sorted(sizes)
+        (size, lang), *others = _ranked_sizes(parts, self._compressors)
+        if others and others[0][0] - size < _CLEAR_LEAD_BYTES:
+            (size, lang), *others = _ranked_sizes(parts, self._compressors, *self._slice_compressors)
         return lang, 1 - size / others[0][0] if others else 1.0
 
     def _predict(self, texts: pa.Array, min_margin: float) -> pa.Array:
@@ -115,6 +123,27 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_margin: float = M
     return docs.where(~model.predict("text", min_margin)["rejected"])
 
 
+def _compressors_for(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+    largest = max(map(len, dictionaries.values()), default=0)
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        _LEVEL, source_size=_PART_BYTES, dict_size=largest, min_match=4
+    )
+    compressors = {}
+    for lang, content in dictionaries.items():
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressors[lang] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+    return compressors
+
+
+def _ranked_sizes(parts: list[bytes], *compressors: dict[str, zstandard.ZstdCompressor]) -> list[tuple[int, str]]:
+    """Each language's bytes for all parts under all of its compressors, fewest first."""
+    return sorted(
+        (sum(len(by_language[lang].compress(part)) for by_language in compressors for part in parts), lang)
+        for lang in compressors[0]
+    )
+
+
 def _words(text: str) -> bytes:
     """Case, digits and ASCII punctuation say little about a language, and would reward junk in a dictionary."""
     return b" %b " % b" ".join(text.lower().encode().translate(_ASCII_NON_LETTERS_TO_SPACE).split())
