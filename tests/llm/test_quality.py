@@ -6,7 +6,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import frame_of, tuples
 from tradelake.llm.additive_model import AdditiveModel
 from tradelake.llm.quality import FEATURES, QualityModel, keep_good, text_features
-from tradelake.llm.queries import quality_scores
+from tradelake.llm.queries import quality_scores, read_table
 
 
 def test_held_out_labels_are_predicted(spark, sample):
@@ -18,6 +18,15 @@ def test_held_out_labels_are_predicted(spark, sample):
     assert sum(tested) >= 0.95 * len(tested) > 50
 
 
+def test_junk_of_a_kind_without_labels_is_refused_and_short_texts_are_not(spark, sample):
+    stuttering = text_features("text")[FEATURES.index("stuttered_word_share")] > 0.5
+    docs = read_table(spark, sample, "documents").where(~stuttering)
+    model = QualityModel.fit(docs, read_table(spark, sample, "labels"))
+    # These texts are made up for the test.
+    texts = ["Word " * 400 + "end.", "Echo. " * 150, "That is it.", "The rain has stopped at last."]
+    assert tuples(keep_good(documents(spark, texts), model), "doc_id") == [(2,), (3,)]
+
+
 def test_a_pair_table_learns_what_no_single_feature_can():
     rows = np.random.default_rng(0).normal(size=(6000, 5))
     labels = ((rows[:, 1] > 0.3) != (rows[:, 3] > -0.2)).astype(float)

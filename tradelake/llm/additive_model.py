@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 
 SINGLE_BINS, PAIR_BINS = 128, 32
-SINGLE_CYCLES, PAIR_CYCLES = 80, 30
+LEADING_CYCLES, SINGLE_CYCLES, PAIR_CYCLES = 40, 80, 30
 PAIRS = 6
 LEARNING_RATE = 0.1
 # Added to a leaf's curvature, which keeps leaves with few rows near zero.
@@ -44,17 +44,23 @@ class AdditiveModel:
     terms: list[Term]
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> AdditiveModel:
-        """Boost the single features, then the pairs that best explain what is left. No rows: everything is 0.5."""
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, leading: tuple[int, ...] = ()) -> AdditiveModel:
+        """Boost the single features, then the pairs that best explain what is left. No rows: everything is 0.5.
+
+        The ``leading`` features are boosted alone at first, so they take the credit that they share with others.
+        """
         model = cls(float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))), [])
         if not len(labels):
             return model
         features = range(rows.shape[1])
-        model._boost([Term.blank(rows, (feature,), SINGLE_BINS) for feature in features], rows, labels, SINGLE_CYCLES)
+        model.terms += [Term.blank(rows, (feature,), SINGLE_BINS) for feature in features]
+        model._boost([model.terms[feature] for feature in leading], rows, labels, LEADING_CYCLES)
+        model._boost(model.terms, rows, labels, SINGLE_CYCLES)
 
         chances = model.probability(rows)
         pairs = [Term.blank(rows, pair, PAIR_BINS) for pair in combinations(features, 2)]
         pairs.sort(key=lambda term: -_shallow_tree(_histogram(term, term.cells(rows), labels, chances))[0])
+        model.terms += pairs[:PAIRS]
         model._boost(pairs[:PAIRS], rows, labels, PAIR_CYCLES)
         return model
 
@@ -71,7 +77,6 @@ class AdditiveModel:
                 step = LEARNING_RATE * _shallow_tree(_histogram(term, cell, labels, _sigmoid(log_odds)))[1]
                 term.table += step
                 log_odds += step.ravel()[cell]
-        self.terms += terms
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

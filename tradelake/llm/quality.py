@@ -1,4 +1,8 @@
-"""A quality classifier: an additive model with pairwise interactions over statistics of each whole text."""
+"""A quality classifier: an additive model with pairwise interactions over statistics of each whole text.
+
+The tables see a text's shares as deviations from those of a typical good text, and also the sum of all deviations.
+Junk of all kinds has a large sum, so its table leads the boosting: that also catches kinds without a label.
+"""
 
 from __future__ import annotations
 
@@ -31,10 +35,8 @@ _BYTE_CLASSES = {
     "non_ascii_share": bytes(range(128, 256)),
 }
 _CLASS_MEMBERS = np.array([[byte in members for byte in range(256)] for members in _BYTE_CLASSES.values()], np.int64)
-FEATURES = (
-    "words",
-    "bytes_per_word",
-    "words_per_line",
+_SIZES = ("words", "bytes_per_word", "words_per_line")
+_SHARES = (
     "distinct_word_share",
     "commonest_word_share",
     "stuttered_word_share",
@@ -42,13 +44,19 @@ FEATURES = (
     "finished_line_share",
     *_BYTE_CLASSES,
 )
+FEATURES = (*_SIZES, *_SHARES)
+# The place of the total deviation among the model's inputs.
+_TOTAL = len(FEATURES)
+# Shares of a few words are mostly chance. In a text of this many words, a deviation counts half.
+_WORDS_OF_HALF_WEIGHT = 20
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Lookup tables over ``FEATURES``; a few kilobytes, however much they were fitted on."""
+    """Lookup tables over ``FEATURES`` and their total deviation; a few kilobytes, whatever they were fitted on."""
 
     tables: AdditiveModel
+    typical_shares: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
@@ -63,11 +71,16 @@ class QualityModel:
             measured = sample.select("doc_id", "quality", text_features("text").alias("features")).distinct()
             table = measured.orderBy(*measured.columns).limit(sample_rows).toArrow()
         rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-        return cls(AdditiveModel.fit(np.asfortranarray(rows), table["quality"].to_numpy().astype(float)))
+        is_good = table["quality"].to_numpy() == 1
+        typical = np.median(rows[is_good, len(_SIZES) :], axis=0) if is_good.any() else np.zeros(len(_SHARES))
+        return cls(AdditiveModel.fit(_as_deviations(rows, typical), is_good.astype(float), (_TOTAL,)), typical)
 
     def score(self, text: Column | str) -> Column:
         """The chance that a text is good. Null is scored as the empty text; a model without labels gives 0.5."""
-        return map_texts(text, lambda texts: pa.array(self.tables.probability(_measure_all(texts))), "double")
+        return map_texts(text, self._score, "double")
+
+    def _score(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self.tables.probability(_as_deviations(_measure_all(texts), self.typical_shares)))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -80,6 +93,14 @@ def text_features(text: Column | str) -> Column:
     return map_texts(text, lambda texts: pa.array(list(_measure_all(texts)), pa.list_(pa.float64())), "array<double>")
 
 
+def _as_deviations(rows: np.ndarray, typical_shares: np.ndarray) -> np.ndarray:
+    """The sizes as they are, each share's deviation weighted by the text's length, and the total deviation."""
+    sizes, shares = np.hsplit(rows, [len(_SIZES)])
+    words = sizes[:, [_SIZES.index("words")]]
+    deviations = (shares - typical_shares) * words / (words + _WORDS_OF_HALF_WEIGHT)
+    return np.asfortranarray(np.column_stack([sizes, deviations, np.abs(deviations).sum(axis=1)]))
+
+
 def _measure_all(texts: pa.Array) -> np.ndarray:
     return np.array([_measure(text) for text in texts.to_pylist()], float).reshape(-1, len(FEATURES))
 
