@@ -3,6 +3,7 @@
 Days are counted within August 2026. The run is for the 14th, with the 13th in its window, and today is the 15th.
 """
 
+import hashlib
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 
 from tests.support import assert_same_rows, tuples, write_snapshot
 from tradelake.queries.catalog import QUERIES
-from tradelake.schema import LANDING_FILES, LANDING_LINES, RAW, REJECTED, STAGED, VALID
+from tradelake.schema import LANDING_FILES, LANDING_LINES, RAW, REJECTED, STAGED, TRADE_FIELDS, VALID
 
 STAMP = datetime(2026, 8, 1)
 
@@ -27,6 +28,11 @@ def raw(trade_id, version, batch, **values):
     return *(None if value is None else str(value) for value in terms(trade_id, version, **values)), day(batch)
 
 
+def sent(batch=1, **texts):
+    """An ordinary raw row in which some fields are replaced by these very texts."""
+    return *(dict(zip(TRADE_FIELDS, raw("A", 1, batch))) | texts).values(), day(batch)
+
+
 def staged(trade_id, version, batch, **values):
     return *terms(trade_id, version, **values), day(batch), STAMP
 
@@ -35,8 +41,8 @@ def booked(trade_id, version, batch=0, status="ACTIVE", **values):
     return *terms(trade_id, version, **values), status, day(batch), STAMP
 
 
-def rejected(trade_id, version, batch=0):
-    return *terms(trade_id, version), day(batch), "STALE_VERSION: made up", STAMP
+def rejected(trade_id, version, batch=0, reason="STALE_VERSION: made up", **values):
+    return *terms(trade_id, version, **values), day(batch), reason, STAMP
 
 
 @pytest.fixture
@@ -233,6 +239,207 @@ def test_landing_file_manifest(check):
     check("landing_file_manifest", {LANDING_FILES: files}, "delivery_id verdict", expected)
 
 
+def test_raw_column_profile(check):
+    rows = [sent(trade_id=text, version=None) for text in (None, "", "  ", " a", "\ta", "a", "a", "B", "B", "😀é😀")]
+    expected = [("trade_id", 1, 2, 1, 7, 3, "B", 2), ("version", 10, 0, 0, 0, None, None, 0)]
+    constants = {"counterparty": "CP", "notional": "100", "currency": "USD"}
+    constants |= {"maturity_date": "2027-09-04", "execution_date": "2026-07-31"}
+    expected += [(name, 0, 0, 0, 1, len(text), text, 10) for name, text in constants.items()]
+    columns = "column_name null_count blank_count padded_count distinct_count max_length top_value top_count"
+    check("raw_column_profile", {RAW: rows}, columns, expected)
+
+
+def test_defaulted_field_report(check):
+    rows = [
+        sent(None, trade_id="UNKNOWN", version="0", notional="9999999999999999.994", maturity_date=" 2027-1-5 "),
+        sent(None, trade_id="  ", version="9999999999.5", notional="9999999999999999.995", maturity_date="2027-02-29"),
+        sent(None, trade_id="\t", version="", notional="NaN", currency=None, execution_date=None),
+    ]
+    counts = [(1, 0), (1, 1), (0, 0), (0, 2), (1, 0), (0, 1), (1, 0)]
+    expected = [(None, name, *pair, sum(pair) / 3) for name, pair in zip(TRADE_FIELDS, counts, strict=True)]
+    columns = "etl_date column_name missing_count unreadable_count defaulted_share"
+    check("defaulted_field_report", {RAW: rows}, columns, expected)
+
+
+def test_unreadable_value_shapes(check):
+    rows = [sent(version=text) for text in ("v2", " v2 ", "V3", "é2", "2.5", " ", None)] + [sent(notional="1,234.50")]
+    expected = [("version", "A9", 3, 2, "V3"), ("version", "é9", 1, 1, "é2")]
+    expected += [("notional", "9,999.99", 1, 1, "1,234.50")]
+    check("unreadable_value_shapes", {RAW: rows}, "column_name shape row_count distinct_values example", expected)
+
+
+def test_recover_unreadable_dates(check):
+    expected = [
+        ("08/02/2026", "MM/dd/yyyy", day(2)),
+        ("20260803", "yyyyMMdd", day(3)),
+        ("2026-08-04T23:59:59", "timestamp", day(4)),
+        ("2026-08-05 00:00:00", "timestamp", day(5)),
+    ]
+    lost = ("13/08/2026", "8/2/2026", "20260229", "00000101", "2026-08-04T24:00:00", "2026-08-04T10:00:00Z")
+    expected += [(text, None, None) for text in lost]
+    rows = [sent(maturity_date=text) for text, *_ in expected] + [sent(maturity_date="2026-8-2")]
+    check("recover_unreadable_dates", {RAW: rows}, "raw_text layout recovered_date", expected)
+
+
+def test_execution_date_drift(check):
+    rows = [raw("A", 1, 10, matures=matures, executed=None) for matures in (9, 10, 10, 15, None)]
+    rows += [raw("B", 1, 16, matures=15, executed=None), raw("C", 1, None, executed=None), raw("D", 1, 10)]
+    expected = [(day(9), False, False, 5), *[(day(10), False, True, 5)] * 2, (day(15), True, False, 5)]
+    expected += [(day(15), True, True, -1)]
+    check("execution_date_drift", {RAW: rows}, "maturity_date valid_today flips drift_days", expected)
+
+
+def test_trade_id_variants(check):
+    rows = [sent(trade_id=text) for text in ("ab", " ab ", "A\u00a0B", "é", "É", "\t", "\n", None, "CD", " CD")]
+    expected = [("ab", "AB", 3, 2, False), ("A\u00a0B", "AB", 3, 1, False), ("AB", "AB", 3, 0, True)]
+    columns = "trade_id normal_id spelling_count raw_rows in_book"
+    check("trade_id_variants", {RAW: rows, VALID: [booked("AB", 1), booked("CD", 1)]}, columns, expected)
+
+
+def test_currency_violations(check):
+    tables = {
+        STAGED: [staged("A", 1, 3, currency="usd"), staged("A", 2, 1, currency="usd", counterparty="UNKNOWN")],
+        VALID: [booked("A", 1), booked("B", 1, currency="CHF")],
+        REJECTED: [rejected("A", 1, currency=""), rejected("B", 1, currency=" USD")],
+    }
+    expected = [("stg_trades", "usd", 2, 1, 2, day(1), day(3))]
+    expected += [("rejected_trades", currency, 1, 1, 1, day(0), day(0)) for currency in ("", " USD")]
+    columns = "table_name currency row_count trade_count counterparty_count first_etl_date last_etl_date"
+    check("currency_violations", tables, columns, expected)
+
+
+def test_missing_batches(check):
+    rows = [raw("A", 1, batch) for batch in (None, -3, *range(2, 15))]
+    paths = ["trades_2026-08-01.csv"] * 2 + ["TRADES_2026-08-01.csv", "trades_2026-08-15/trades_2026-08-01.csv"]
+    files = [(number, path, STAMP) for number, path in enumerate(paths)]
+    expected = [(day(1), 2, day(-3), day(2)), (day(15), 1, day(14), None)]
+    columns = "batch_date waiting_files previous_batch next_batch"
+    check("missing_batches", {RAW: rows, LANDING_FILES: files}, columns, expected)
+
+
+def test_batch_volume_anomalies(spark, tmp_path):
+    latest = {0: (1, "LOW"), -1: (2, "NORMAL"), -2: (8, "NORMAL"), -3: (9, "HIGH")}
+    earlier = {batch - 7 * week: rows for batch in latest for week, rows in enumerate((4, 0, 0, 5, 30), start=1)}
+    tables = {
+        VALID: [booked(f"{batch} {row}", 1, batch) for batch, rows in earlier.items() for row in range(rows)],
+        REJECTED: [rejected(str(batch), row, batch) for batch, (rows, _) in latest.items() for row in range(rows)],
+    }
+    result = QUERIES["batch_volume_anomalies"](spark, write_snapshot(tmp_path, tables))
+    found = {row[0]: row[1:] for row in tuples(result, "batch_date", "usual_count", "row_count", "verdict")}
+    assert [found[day(batch)] for batch in latest] == [(4, *outcome) for outcome in latest.values()]
+    assert [found[date(2024, 9, number)] for number in (4, 5)] == [(None, 0, "NO_BASELINE"), (0, 0, "NORMAL")]
+
+
+def test_layer_counts(check):
+    tables = {RAW: [raw("A", 1, 3), raw("A", 1, 3), raw(" A", 1, None), raw(None, 1, 1)], VALID: [booked("A", 1)]}
+    expected = [("raw_trades", 4, 2, 2, day(1), day(3), None), ("valid_trades", 1, 1, 1, day(0), day(0), STAMP)]
+    expected += [(name, 0, 0, 0, None, None, None) for name in ("stg_trades", "rejected_trades")]
+    columns = "table_name row_count trade_count batch_count first_etl_date last_etl_date last_updated_date"
+    check("layer_counts", tables, columns, expected)
+
+
+def test_dashboard_counts(check):
+    book = [booked("A", 3, matures=1), booked("B", 1, status="active"), booked("C", 1, status="EXPIRED ")]
+    tables = {VALID: book, REJECTED: [rejected("A", 1), rejected("A", 2)]}
+    expected = [(1, "Active", 1, 3), (2, "Expired", 0, 3), (3, "Rejected", 2, 3)]
+    check("dashboard_counts", tables, "sort_order status trades total_trades", expected)
+
+
+def test_exposure_rollup(check):
+    book = [booked("A", 1), booked("B", 2, status="EXPIRED", notional=-30)]
+    book += [booked("C", 0, counterparty="cp", notional=0)]
+    expected = [(3, "CP", "ACTIVE", 1, 0, 100, 100), (3, "CP", "EXPIRED", 1, 1, -30, -30)]
+    expected += [(3, "cp", "ACTIVE", 1, 0, 0, 0), (2, "CP", None, 2, 1, 70, 100), (2, "cp", None, 1, 0, 0, 0)]
+    columns = "depth counterparty trade_status trades amended_trades total_notional max_notional"
+    check("exposure_rollup", {VALID: book}, columns, [*expected, (1, None, None, 3, 1, 70, 100)])
+
+
+def test_outstanding_notional_by_day(spark, tmp_path):
+    spans = {"always": (-5000, 5000, 1), "one day": (2, 2, -10), "two days": (2, 3, 100), "never": (4, 1, 1000)}
+    book = [booked(name, 1, executed=first, matures=last, notional=size) for name, (first, last, size) in spans.items()]
+    result = QUERIES["outstanding_notional_by_day"](spark, write_snapshot(tmp_path, {VALID: book}))
+    rows = tuples(result, "book_date", "live_trades", "live_notional", "maturing_trades", "maturing_notional")
+    assert len(rows) == (date(2031, 8, 1) - date(2024, 8, 1)).days
+    eventful = [row for row in rows if row[1:] != (1, 1, 0, 0)]
+    assert_same_rows(eventful, [(day(2), 3, 91, 1, -10), (day(3), 2, 101, 1, 100)])
+
+
+def test_largest_active_trades(check):
+    book = [booked(trade_id, 1, matures=15) for trade_id in "aABCDEFGHI"] + [booked("Z", 1, notional=1000)]
+    book += [booked("0", 1, matures=14), booked("1", 1, status="EXPIRED"), booked("2", 1, currency="EUR", notional=0)]
+    expected = [(1, "Z", 2000, 0.5), *((rank, name, 2000, 0.05) for rank, name in enumerate("ABCDEFGHI", start=2))]
+    check("largest_active_trades", {VALID: book}, "size_rank trade_id pair_notional pair_share", expected)
+
+
+def test_rejection_reason_summary(check):
+    rows = [rejected("A", 1, -31, "X: june"), rejected("A", 2, 0, "Y"), rejected("A", 3, 1, "X: a: b")]
+    rows += [rejected("A", 4, 31, "X"), rejected("B", 1, 1, "Y:"), rejected("C", 1, 1, "y")]
+    expected = [(date(2026, 6, 1), "X", 1, 1, 1.0, 0), (date(2026, 7, 1), "Y", 1, 1, 1.0, 0)]
+    expected += [(day(1), "X", 2, 1, 0.5, 0), (day(1), "Y", 1, 1, 0.25, 1), (day(1), "y", 1, 1, 0.25, 0)]
+    columns = "batch_month reason_code rejections trades month_share previous_rejections"
+    check("rejection_reason_summary", {REJECTED: rows}, columns, expected)
+
+
+def test_counterparty_scorecard(check):
+    invalid, early, stale = "INVALID_MATURITY_DATE", "MATURITY_BEFORE_EXECUTION: made up", "STALE_VERSION"
+    faults = [("P", invalid), ("Q", invalid), ("Q", early), ("Q", stale), ("Q", f"{invalid} :")]
+    tables = {
+        VALID: [booked("A", 1, counterparty="P"), booked("B", 1, counterparty="R")],
+        REJECTED: [rejected("C", row, reason=reason, counterparty=name) for row, (name, reason) in enumerate(faults)],
+    }
+    expected = [("P", 1, 1, 0, 0, 0.5, 1), ("Q", 0, 1, 1, 1, 0.5, 1), ("R", 1, 0, 0, 0, 0.0, 3)]
+    columns = "counterparty valid_rows invalid_maturity_rows early_maturity_rows stale_rows date_fault_rate fault_rank"
+    check("counterparty_scorecard", tables, columns, expected)
+
+
+def test_audit_sample(check):
+    rows = [rejected("É", version) for version in range(-5, 55)] + [rejected("B", 1, currency="usd")]
+    drawn = sorted(range(-5, 55), key=lambda version: hashlib.sha256(f"audit-2026|É|{version}".encode()).digest())
+    expected = [("É", version, number, 60, 1.2) for number, version in enumerate(drawn[:50], start=1)]
+    columns = "trade_id version draw_no stratum_rows weight"
+    check("audit_sample", {REJECTED: rows}, columns, [*expected, ("B", 1, 1, 1, 1.0)])
+
+
+def test_suspect_valid_trades(check):
+    book = [booked("unknown", 1, status="EXPIRED", notional="0.01", matures=14), booked("UNKNOWN", 0, notional=0)]
+    book += [booked("A", 1, status="EXPIRED", matures=15, executed=1, counterparty="UNKNOWN", currency="usd")]
+    findings = {
+        "UNKNOWN": "UNKNOWN_ID VERSION_NOT_POSITIVE NOTIONAL_NOT_POSITIVE",
+        "A": "EXPIRED_EARLY EXECUTED_AFTER_BATCH UNKNOWN_COUNTERPARTY CURRENCY_NOT_ACCEPTED",
+    }
+    expected = [(trade_id, finding) for trade_id, names in findings.items() for finding in names.split()]
+    check("suspect_valid_trades", {VALID: book}, "trade_id finding", expected)
+
+
+def test_notional_outliers(check):
+    book = [booked(f"P{row}", 1, notional=size) for row, size in enumerate((-5, 0, 1, 1, 100, 300, 300, 900))]
+    book += [booked(f"Q{size}", 1, notional=size, currency="EUR") for size in range(5)]
+    rows = [staged("A", row, 1, notional=size) for row, size in enumerate(("2000", "2000.01", "5", "4.99", "0"))]
+    rows += [staged("B", 1, 1, notional=10**6, currency="EUR")]
+    expected = [(1, 100, 6, "HIGH", 20.0001), (3, 100, 6, "LOW", 0.0499)]
+    columns = "version median_notional history_trades direction ratio"
+    check("notional_outliers", {STAGED: rows, VALID: book}, columns, expected)
+
+
+def test_trade_audit_trail(check):
+    tables = {
+        STAGED: [staged("A", 10, 1), staged("A", 2, 1), staged("A", 1, 4), staged("a", 1, 9)],
+        VALID: [booked("A", 2, 1)],
+        REJECTED: [rejected("A", 2, 1, "why")],
+    }
+    expected = [("A", 1, 5, 2, None, None), ("A", 2, 5, 2, "why", 0), ("A", 3, 5, 2, "ACTIVE", 0)]
+    expected += [("A", 4, 5, 10, None, 0), ("A", 5, 5, 1, None, 3), ("a", 1, 1, 1, None, None)]
+    check("trade_audit_trail", tables, "trade_id entry_no entry_count version detail days_since_previous", expected)
+
+
+def test_duplicate_files(check):
+    contents = {1: "hxxy", 2: "gy xx", 3: "hxyx", 4: "hxyy", 5: "hxy", 6: "hXxy", 7: "h ", 8: "h ", 99: "hxxy"}
+    lines = [(file, number, line) for file, text in contents.items() for number, line in enumerate(text, start=1)]
+    files = [(file, f"{file}.csv", STAMP) for file in range(2, 9)] + [(1, "2.csv", STAMP + timedelta(seconds=1))]
+    columns = "delivery_id original_delivery_id data_lines same_path"
+    check("duplicate_files", {LANDING_FILES: files, LANDING_LINES: lines}, columns, [(1, 2, 3, True), (3, 2, 3, False)])
+
+
 def test_the_forecast_learns_from_its_oldest_weeks_too(spark, tmp_path):
     def forecast(name, book):
         result = QUERIES["daily_volume_forecast"](spark, write_snapshot(tmp_path / name, {VALID: book}))
