@@ -11,7 +11,7 @@ from tradelake.llm import vantage_trees
 from tradelake.llm.components import connected_components
 from tradelake.llm.queries import simhash_groups
 from tradelake.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tradelake.llm.vantage_trees import close_pairs, spanning_links
+from tradelake.llm.vantage_trees import Sharding, close_pairs, spanning_links
 from tradelake.operators import hot_keys
 
 
@@ -89,6 +89,35 @@ def test_no_pair_is_lost_at_the_boundaries_of_shards(spark, monkeypatch, distanc
     assert smallest_reachable(tuples(spanning_links(fingerprints, distance))) == smallest_reachable(expected)
 
 
+def tight_group(copies, loose_bits):
+    """The distinct fingerprints of near copies, each with a few of the same bits flipped, in random order."""
+    chance = np.random.default_rng(loose_bits)
+    flips = np.uint64(1) << chance.integers(loose_bits, size=(copies, 4), dtype=np.uint64)
+    return chance.permutation(np.unique(np.bitwise_or.reduce(flips, axis=1) ^ np.uint64(0xC3A5C85C97CB3127)))
+
+
+@pytest.mark.parametrize("loose_bits", [32, 64])
+def test_no_shard_grows_with_a_tight_group(loose_bits):
+    points = tight_group(200_000, loose_bits)
+    sharding = Sharding(points[:3200], per_shard=64, max_distance=3)
+    assert max(len(members) for _, members in sharding.deal(points)) <= 2 * len(points) * 64 / 3200
+
+
+@pytest.mark.parametrize("distance", [2, 3])
+def test_no_pair_is_lost_where_the_trees_fork(spark, monkeypatch, distance):
+    monkeypatch.setattr(vantage_trees, "MAX_SHARD_POINTS", 300)
+    values = tight_group(3000, 32).view(np.int64).tolist()
+    found = close_pairs(frame_of(spark, fingerprint=values), distance)
+    assert_same_rows(tuples(found), all_close_pairs(values, distance))
+
+
+def test_no_pair_is_lost_where_a_task_forks(spark, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "MIN_SHARD_POINTS", 10_000)
+    values = tight_group(6000, 32).view(np.int64).tolist()
+    assert len(values) > vantage_trees.TIGHT_LEAF_POINTS
+    assert_same_rows(tuples(close_pairs(frame_of(spark, fingerprint=values), 3)), all_close_pairs(values))
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(-20, 20), 40)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(500, spoke) for spoke in range(100, 150)]

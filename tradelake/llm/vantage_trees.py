@@ -7,12 +7,15 @@ points into such overlapping shards, one task each, and every task grows the tre
 
 On all 64 bits the shell would hold over half of the outside, at every level. But two fingerprints within distance
 ``d`` are within ``d // 2`` on one of their halves, where the shell is far thinner. So each half gets its own tree.
+
+A large group of near copies is so tight that even this shell would hold most of it. There the tree forks in the same
+way once more: the bits that vary are dealt into ``d + 1`` sets, a close pair is equal on one of them, and on that set
+a boundary needs no shell at all. So no group is too tight to be split, and no shard grows with a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +30,14 @@ from tradelake.sources.parallel import shuffle_tasks
 MIN_SHARD_POINTS, MAX_SHARD_POINTS = 1_000, 500_000
 # The top of the trees is fitted on a sample of this size, which steers only the balance of shards, never the result.
 SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 4_000_000
-LEAF_POINTS = 256
+# A task compares all points of a leaf with each other. Forks are costly, so a tight cluster makes larger leaves.
+LEAF_POINTS, TIGHT_LEAF_POINTS = 256, 4096
 
 _HALVES = (np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF << 32))
 _ALL_BITS = _HALVES[0] | _HALVES[1]
 _VANTAGE_TRIALS = 4
-# The largest share of a node's points that a branch may get: good enough to stop trying, and still worth having.
-_GOOD_SHARE, _USEFUL_SHARE = 0.65, 0.8
+# The largest share of a node's points that a branch may get: good enough to stop trying, and still better than a fork.
+_GOOD_SHARE, _USEFUL_SHARE = 0.65, 0.75
 _COMPARISONS_AT_ONCE = 1 << 20
 
 
@@ -44,6 +48,10 @@ class Metric(NamedTuple):
     reach: int
 
 
+# Those in which a branch may draw its boundaries, thinnest shell first. The last two are on a half and on all bits.
+Metrics = tuple[Metric, ...]
+
+
 class Boundary(NamedTuple):
     metric: Metric
     vantage: np.uint64
@@ -56,11 +64,45 @@ class Boundary(NamedTuple):
 
 
 class Node(NamedTuple):
-    """A node at the top of a tree. A branch is another node or the number of a shard."""
-
-    boundary: Boundary
-    inside: Node | int
-    outside: Node | int
+    """A node at the top of the tree. A branch is another node or the number of a shard.
+
+    A boundary has an inside and an outside branch. A fork has no boundary, and gives every point to all branches.
+    """
+
+    boundary: Boundary | None
+    branches: list[Node | int]
+
+
+class Sharding:
+    """The top of the tree, grown until at most ``per_shard`` points of the sample are left in each shard."""
+
+    def __init__(self, sample: np.ndarray, per_shard: int, max_distance: int):
+        self._per_shard = per_shard
+        self.metrics_of_shard: list[Metrics] = []
+        whole = Metric(_ALL_BITS, max_distance)
+        self._root = Node(None, [self._grow(sample, (Metric(half, max_distance // 2), whole)) for half in _HALVES])
+
+    def deal(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each shard that gets some of the points, and those points."""
+        waiting = [(self._root, points)]
+        while waiting:
+            node, members = waiting.pop()
+            if not isinstance(node, Node):
+                yield node, members
+            elif node.boundary is None:
+                waiting += [(branch, members) for branch in node.branches]
+            else:
+                sides = zip(node.branches, node.boundary.sides(members))
+                waiting += [(branch, members[side]) for branch, side in sides if side.any()]
+
+    def _grow(self, sample: np.ndarray, metrics: Metrics) -> Node | int:
+        if len(sample) > self._per_shard:
+            if boundary := _choose_boundary(sample, metrics):
+                return Node(boundary, [self._grow(sample[side], metrics) for side in boundary.sides(sample)])
+            if forks := _forks(sample, metrics):
+                return Node(None, [self._grow(sample, fork) for fork in forks])
+        self.metrics_of_shard.append(metrics)
+        return len(self.metrics_of_shard) - 1
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -76,36 +118,31 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 def _search_shards(fingerprints: DataFrame, max_distance: int, spanning: bool) -> DataFrame:
     spark = fingerprints.sparkSession
     ship_library(spark)
-    halves = [Metric(mask, max_distance // 2) for mask in _HALVES]
-    whole = Metric(_ALL_BITS, max_distance)
-
     total = fingerprints.count()
     even_share = total // shuffle_tasks(spark)
     shard_points = min(MAX_SHARD_POINTS, max(MIN_SHARD_POINTS, even_share))
     sample_size = min(MAX_SAMPLE, SAMPLE_PER_SHARD * total // shard_points)
     sample = _points(bounded_sample(fingerprints.select("fingerprint"), sample_size).toArrow())
     per_shard = max(1, shard_points * len(sample) // max(total, 1))
-    trees = spark.sparkContext.broadcast([_grow(sample, [half, whole], per_shard, count()) for half in halves])
+    sharding = spark.sparkContext.broadcast(Sharding(sample, per_shard, max_distance))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for points in _regrouped(batches):
-            for half, tree in enumerate(trees.value):
-                shards, members = zip(*_route(tree, points))
-                dealt = np.concatenate(members).view(np.int64)
-                columns = [np.full(len(dealt), half), np.repeat(shards, list(map(len, members))), dealt]
-                yield pa.record_batch(columns, ["half", "shard", "fingerprint"])
+            shards, members = zip(*sharding.value.deal(points))
+            columns = [np.repeat(shards, list(map(len, members))), np.concatenate(members).view(np.int64)]
+            yield pa.record_batch(columns, ["shard", "fingerprint"])
 
     def search(shard: pa.Table) -> pa.Table:
         signed = np.sort(shard["fingerprint"].to_numpy())
-        pairs = _local_pairs(signed.view(np.uint64), halves[shard["half"][0].as_py()], whole)
+        pairs = _local_pairs(signed.view(np.uint64), sharding.value.metrics_of_shard[shard["shard"][0].as_py()])
         if spanning:
             larger, smaller = LocalComponents(len(signed)).linked(pairs).stars()
         else:
             larger, smaller = np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1)
         return pa.table({"node": signed[larger], "parent": signed[smaller]})
 
-    dealt = fingerprints.select("fingerprint").mapInArrow(deal, "half bigint, shard bigint, fingerprint bigint")
-    return dealt.groupBy("half", "shard").applyInArrow(search, "node bigint, parent bigint")
+    dealt = fingerprints.select("fingerprint").mapInArrow(deal, "shard bigint, fingerprint bigint")
+    return dealt.groupBy("shard").applyInArrow(search, "node bigint, parent bigint")
 
 
 def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -124,46 +161,45 @@ def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield np.concatenate(lot)
 
 
-def _choose_boundary(points: np.ndarray, metrics: list[Metric]) -> Boundary | None:
+def _choose_boundary(points: np.ndarray, metrics: Metrics) -> Boundary | None:
     """A boundary whose larger side is small, in the first metric that has one; None in a tight cluster."""
-    best, best_size = None, _USEFUL_SHARE * len(points)
+    best, best_size = None, len(points)
     for metric in metrics:
+        # Without a shell no point is copied, so any split is worth having.
+        useful_size = _USEFUL_SHARE * len(points) if metric.reach else len(points)
         for vantage in points[:: max(1, len(points) // _VANTAGE_TRIALS)]:
             distances = np.bitwise_count((points ^ vantage) & metric.mask)
             within = np.cumsum(np.bincount(distances, minlength=65 + metric.reach))
             sizes = np.maximum(within[metric.reach :], len(points) - within[:65])
-            if sizes.min() < best_size:
+            if sizes.min() < min(best_size, useful_size):
                 best, best_size = Boundary(metric, vantage, int(sizes.argmin())), sizes.min()
             if best_size <= _GOOD_SHARE * len(points):
                 return best
     return best
 
 
-def _grow(sample: np.ndarray, metrics: list[Metric], per_shard: int, numbers: Iterator[int]) -> Node | int:
-    boundary = _choose_boundary(sample, metrics) if len(sample) > per_shard else None
-    if boundary is None:
-        return next(numbers)
-    return Node(boundary, *(_grow(sample[side], metrics, per_shard, numbers) for side in boundary.sides(sample)))
-
+def _forks(points: np.ndarray, metrics: Metrics) -> list[Metrics]:
+    """The metrics of branches that together see every close pair; none if so few bits vary that all are close."""
+    half, whole = metrics[-2:]
+    ones = {1 << bit: np.count_nonzero(points & np.uint64(1 << bit)) for bit in range(64)}
+    rarer = {bit: min(count, len(points) - count) for bit, count in ones.items()}
+    varying, sets = sorted(filter(rarer.get, rarer), key=rarer.get), whole.reach + 1
+    if len(varying) < sets:
+        return []
+    return [(Metric(np.uint64(sum(varying[first::sets])), 0), half, whole) for first in range(sets)]
 
-def _route(tree: Node | int, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    if not isinstance(tree, Node):
-        yield tree, points
-        return
-    for branch, side in zip((tree.inside, tree.outside), tree.boundary.sides(points)):
-        if side.any():
-            yield from _route(branch, points[side])
 
-
-def _local_pairs(points: np.ndarray, half: Metric, whole: Metric) -> Iterator[np.ndarray]:
+def _local_pairs(points: np.ndarray, metrics: Metrics) -> Iterator[np.ndarray]:
     """Blocks of close pairs, as a row of larger and a row of smaller positions. Pairs in an overlap repeat."""
-    waiting = [np.arange(len(points))]
+    waiting, whole = [(np.arange(len(points)), metrics)], metrics[-1]
     while waiting:
-        members = waiting.pop()
+        members, metrics = waiting.pop()
         values = points[members]
-        boundary = _choose_boundary(values, [half, whole]) if len(members) > LEAF_POINTS else None
-        if boundary is not None:
-            waiting += [members[side] for side in boundary.sides(values)]
+        if len(members) > LEAF_POINTS and (boundary := _choose_boundary(values, metrics)):
+            waiting += [(members[side], metrics) for side in boundary.sides(values)]
+            continue
+        if len(members) > TIGHT_LEAF_POINTS and (forks := _forks(values, metrics)):
+            waiting += [(members, fork) for fork in forks]
             continue
         step = max(1, _COMPARISONS_AT_ONCE // len(members))
         for first in range(0, len(members), step):
