@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.file_names import batch_date_of
-from tradelake.operators.acceptance import book_changes
+from tradelake.functions.rules import status_on
+from tradelake.operators.acceptance import book_changes, highest_well_dated
 from tradelake.operators.catch_up import lasting_writes, staged_by_runs, stored_by_runs
 from tradelake.operators.loading import days_late, files_for_runs, first_deliveries, not_yet_loaded
-from tradelake.operators.rejection import refused
+from tradelake.operators.rejection import refused, with_existing_version
 from tradelake.operators.staging import stage_records, stamped
 from tradelake.plans.load import load_files
-from tradelake.plans.stages import judge_records
 from tradelake.runs import Run, now, scheduled_runs, window_days
 from tradelake.schema import LEADING_VERSIONS, LOAD_HISTORY, RAW, REJECTED, STAGED, VALID
 from tradelake.sources.lake import Lake
@@ -93,6 +93,7 @@ def backfill(
 def rebuild(lake: Lake, run_time: datetime | None = None, since: date | None = None) -> None:
     """Replace the staged, valid and rejected tables by judging the raw history as a single window.
 
+    With no book to join, both judged tables are written straight from the staged one, without scratch space.
     ``since`` leaves earlier batches out, and so also forgets that replays and streams have been through them.
     """
     run_time = run_time or now(lake.spark)
@@ -102,7 +103,13 @@ def rebuild(lake: Lake, run_time: datetime | None = None, since: date | None = N
         if since is not None:
             lake.clear_marks()
         records = stamped(stage_records(raw, run_time.date()), run_time)
-        judge_records(lake, lake.replace(STAGED, regrouped(records, STAGED)), run_time)
+        staged = lake.replace(STAGED, regrouped(records, STAGED))
+        lake.add_together(
+            {
+                VALID: highest_well_dated(staged).withColumn("trade_status", status_on(run_time.date())),
+                REJECTED: refused(with_existing_version(staged, lake.read(VALID))),
+            }
+        )
 
 
 def missed_batch_dates(lake: Lake, landing: Landing) -> list[date]:
