@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame_of, tuples
 from tradelake.llm.queries import archived_pages
 from tradelake.llm.queries_sql import ARCHIVED_PAGES
 from tradelake.llm.warc_records import DamagedArchiveError, encode_record, read_records
-from tradelake.llm.warc_source import read_warc, write_warc
+from tradelake.llm.warc_source import find_damage, read_warc, write_warc
 from tradelake.llm.web_archive import archive_inventory, archive_pages, restore_pages
 from tradelake.operators import hot_keys
 
@@ -111,6 +111,26 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_damage_is_listed_and_the_records_around_it_are_kept(spark, tmp_path):
+    payloads = [prose(seed, 3000).encode() for seed in range(6)]
+    plain = [record("resource", payload) for payload in payloads]
+    files = {
+        "ours.warc.gz": [encode_record({"WARC-Type": "resource"}, payload) for payload in payloads],
+        "theirs.warc.gz": [gzip.compress(content) for content in plain],
+        "plain.warc": plain,
+    }
+    for name, parts in files.items():
+        wrong_checksum = parts[1][:-8] + bytes(4) + parts[1][-4:]
+        second = wrong_checksum if name.endswith(".gz") else parts[1].replace(b"content-length", b"?")
+        damaged = [parts[0], second, parts[2], bytes(40) + parts[3][40:], parts[4], parts[5][:-500]]
+        (tmp_path / name).write_bytes(b"".join(damaged))
+
+    kept = read_warc(spark, str(tmp_path), ["record_type", "payload"], "record_type = 'resource'", skip_damaged=True)
+    assert_same_rows(tuples(kept), [("resource", payload) for payload in payloads[::2]] * 3)
+    listed = tuples(find_damage(spark, str(tmp_path)), F.substring_index("file", "/", -1))
+    assert_same_rows(listed, [(name,) for name in files] * 3)
+
+
 def test_large_files_are_valid_gzip_and_are_split_between_records(spark, tmp_path):
     payloads = [prose(seed, 100).encode() for seed in range(100)]
     rows = frame_of(spark, record_type=["resource"] * 100, payload=payloads).coalesce(1)

@@ -23,7 +23,7 @@ class DamagedArchiveError(ValueError):
 class Block:
     """The content of one record, readable until the next record is asked for."""
 
-    def __init__(self, stream: BinaryIO, length: int):
+    def __init__(self, stream: io.BufferedReader, length: int):
         self._stream, self.unread = stream, length
 
     def readline(self, limit: int) -> bytes:
@@ -31,8 +31,15 @@ class Block:
         self.unread -= len(line)
         return line
 
-    def read(self, limit: int | None = None) -> bytes:
-        wanted = self.unread if limit is None else min(limit, self.unread)
+    def read_rest(self) -> bytes:
+        """All that is left. Looking past the record's end makes its gzip member verify the checksum first."""
+        content = self._read(self.unread)
+        while self._stream.peek(1)[:1] in (b"\r", b"\n"):
+            self._stream.read(1)
+        return content
+
+    def _read(self, limit: int) -> bytes:
+        wanted = min(limit, self.unread)
         content = self._stream.read(wanted)
         if len(content) < wanted:
             raise DamagedArchiveError("a record is cut off")
@@ -44,7 +51,7 @@ class Block:
             self._stream.seek(self.unread - 1, io.SEEK_CUR)
             self.unread = 1
         while self.unread:
-            self.read(_CHUNK_BYTES)
+            self._read(_CHUNK_BYTES)
 
 
 class Record(NamedTuple):
@@ -98,7 +105,6 @@ def read_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Reco
         stream = io.BufferedReader(member, _HEAD_BYTES)
         while record := _next_record(stream):
             yield record._replace(offset=start)
-            # A block that has been read is followed to the end of its member, where the checksum is verified.
             if length and record.block.unread:
                 break
             record.block.skip()
@@ -107,6 +113,17 @@ def read_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Reco
         raise DamagedArchiveError("a record is cut off")
 
 
+def find_next_start(file: io.BufferedReader, after: int, end: int) -> int:
+    """The first place beyond ``after`` that looks like the start of a record, or of its gzip member; else ``end``."""
+    file.seek(0)
+    opening = b"WARC/1." if file.read(5) == b"WARC/" else _SKIPPABLE_HEADER[:3]
+    for start in range(after + 1, end, _CHUNK_BYTES):
+        file.seek(start)
+        if (found := file.read(_CHUNK_BYTES + len(opening)).find(opening)) >= 0:
+            return min(start + found, end)
+    return end
+
+
 def _next_record(stream: BinaryIO) -> Record | None:
     line = b"\n"
     while line in (b"\r\n", b"\n"):

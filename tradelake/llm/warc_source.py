@@ -4,6 +4,8 @@ Reading plans partitions of about ``partitionBytes``: small files are grouped, a
 the ``.offsets`` file that the writer leaves beside it. Headers are parsed first and tested against the predicates
 that Spark pushes down. The payload is read only if they hold and the schema asks for it.
 
+Damage fails the job, unless the schema has a column ``damage``. Then it is a row, and reading goes on behind it.
+
 Files are opened with ``pyarrow.fs``, so they can be on a shared mount, HDFS or an object store.
 """
 
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +37,7 @@ from tradelake.llm.warc_records import (
     Record,
     encode_head,
     encode_record,
+    find_next_start,
     read_headers,
     read_records,
 )
@@ -83,28 +87,34 @@ _COMPARISONS = {
     api.StringContains: operator.contains,
     api.In: lambda value, choices: value in choices or (None if None in choices else False),
 }
+_DAMAGE = "damage"
 _SUFFIXES, _OFFSETS, _UNFINISHED = (".warc", ".warc.gz"), ".offsets", ".open"
 _BATCH_ROWS, _BUFFER_BYTES = 1024, 256 * 1024
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), where: Column | str = "true"
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """The records that satisfy ``where``, of a file or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     Leave ``payload`` out of ``columns`` to read headers only. Absent headers are null, and names in the two maps
     are in lower case. A digest is given as ``algorithm:hex``. A damaged file fails the job, with its name.
+
+    With ``skip_damaged``, reading goes on at whatever looks like the next record, and ``find_damage`` tells what
+    was passed over. Next to damage, a record inside another's payload can be taken for one of the file's own.
     """
-    register(spark)
-    reader = spark.read.format("warc").options(
-        partitionBytes=split_bytes(spark),
-        minPartitions=spark.sparkContext.defaultParallelism,
-    )
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    records = reader.schema(schema).load(str(Location(spark, path).qualified())).where(where)
-    # Spark 4.1 keeps one set of pushed predicates per load(), and applies the latest to every use of the frame.
-    # It pushes nothing past a non-deterministic filter, so this frame is safe to filter in several ways.
-    return records.where("spark_partition_id() >= 0")
+    if skip_damaged:
+        return _load(spark, path, [*columns, _DAMAGE], where).where(F.isnull(_DAMAGE)).drop(_DAMAGE)
+    return _load(spark, path, columns, where)
+
+
+def find_damage(spark: SparkSession, path: str) -> DataFrame:
+    """Read everything, and list each unreadable stretch: its ``file``, an ``offset`` up to it, and the ``damage``."""
+    return _load(spark, path, ["file", "offset", "payload", _DAMAGE], F.isnotnull(_DAMAGE)).drop("payload")
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, split_bytes: int = SPLIT_BYTES) -> None:
@@ -194,15 +204,26 @@ class WarcReader(api.DataSourceReader):
         yield pa.RecordBatch.from_pylist(rows, self._schema)
 
     def _rows(self, store: fs.FileSystem, part: FileRange) -> Iterator[dict]:
-        wants_payload = "payload" in self._schema.names
+        (start, end), is_reported = _boundaries(store, part), False
         with io.BufferedReader(store.open_input_file(part.path), _BUFFER_BYTES) as file:
-            try:
-                for record in read_records(file, *_boundaries(store, part)):
-                    row = {"file": part.path, **_header_columns(record)}
-                    if all(_holds(predicate, row) for predicate in self._predicates):
-                        yield row | {"payload": _payload(record, row["http_headers"])} if wants_payload else row
-            except DamagedArchiveError as error:
-                raise DamagedArchiveError(f"{part.path}: {error}") from error
+            while start < end:
+                try:
+                    for record in read_records(file, start, end):
+                        start = record.offset
+                        yield from self._if_wanted({"file": part.path, **_header_columns(record)}, record)
+                        is_reported = False
+                    return
+                except DamagedArchiveError as error:
+                    if _DAMAGE not in self._schema.names:
+                        raise DamagedArchiveError(f"{part.path}: {error}") from error
+                    if not is_reported:
+                        yield from self._if_wanted({"file": part.path, "offset": start, _DAMAGE: str(error)})
+                    start, is_reported = find_next_start(file, start, end), True
+
+    def _if_wanted(self, row: dict, record: Record | None = None) -> Iterator[dict]:
+        if all(_holds(predicate, row) for predicate in self._predicates):
+            wants_payload = record is not None and "payload" in self._schema.names
+            yield row | {"payload": _payload(record, row["http_headers"])} if wants_payload else row
 
 
 @dataclass
@@ -250,6 +271,20 @@ class WarcWriter(api.DataSourceArrowWriter):
                 store.delete_file(entry.path)
 
 
+def _load(spark: SparkSession, path: str, columns: Sequence[str], where: Column | str) -> DataFrame:
+    register(spark)
+    reader = spark.read.format("warc").options(
+        partitionBytes=split_bytes(spark),
+        minPartitions=spark.sparkContext.defaultParallelism,
+    )
+    types = COLUMNS | {_DAMAGE: "string"}
+    schema = ", ".join(f"{name} {types[name]}" for name in columns)
+    records = reader.schema(schema).load(str(Location(spark, path).qualified())).where(where)
+    # Spark 4.1 keeps one set of pushed predicates per load(), and applies the latest to every use of the frame.
+    # It pushes nothing past a non-deterministic filter, so this frame is safe to filter in several ways.
+    return records.where("spark_partition_id() >= 0")
+
+
 def _boundaries(store: fs.FileSystem, part: FileRange) -> tuple[int, int]:
     if part.end - part.start == part.file_size:
         return part.start, part.end
@@ -270,7 +305,7 @@ def _holds(predicate: api.Filter, row: dict) -> bool | None:
     if isinstance(predicate, api.Not):
         inner = _holds(predicate.child, row)
         return None if inner is None else not inner
-    value = row[predicate.attribute[0]]
+    value = row.get(predicate.attribute[0])
     if isinstance(predicate, api.IsNull | api.IsNotNull):
         return (value is None) == isinstance(predicate, api.IsNull)
     if isinstance(predicate, api.EqualNullSafe):
@@ -299,7 +334,7 @@ def _header_columns(record: Record) -> dict:
 
 def _payload(record: Record, http_headers: dict[str, str]) -> bytes:
     """The rest of the block without chunk framing. Some crawlers strip the framing but keep the header."""
-    content = record.block.read()
+    content = record.block.read_rest()
     if "chunked" not in http_headers.get("transfer-encoding", "").lower():
         return content
     framed, chunks = io.BytesIO(content), []
