@@ -3,10 +3,14 @@
 Every stage takes the session, the documents that the stage before kept, and the folder of the input tables, from
 which it fits its model or reads the benchmark. All but the last return rows of their input with all its columns.
 No documents in means no rows out. A repeated row is kept or dropped alike until near-deduplication keeps one.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES WORK_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.llm.decontamination import remove_contaminated
@@ -16,7 +20,9 @@ from tradelake.llm.quality import keep_good
 from tradelake.llm.queries import END_OF_DOCUMENT_ID, language_model, quality_model, read_table
 from tradelake.llm.simhash import drop_near_duplicates
 from tradelake.llm.vocabulary import Vocabulary
-from tradelake.sources.scratch import materialize
+from tradelake.session import session_builder
+from tradelake.sources.location import Location
+from tradelake.sources.scratch import scratch_folder
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +59,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result to shared storage and reading it back."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result to shared storage and reading it back.
+
+    Results go to scratch space, or stay in ``work_folder`` under the names of their stages. A run that was stopped
+    goes on after the last stage that it finished there, so give every corpus a work folder of its own.
+    """
+    work = Location(spark, work_folder) if work_folder else scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if (result := _finished_result(work, name)) is None:
+            result = work.fresh_child(name)
+            stage(spark, docs, sf_dir).write.parquet(str(result))
+        docs = spark.read.parquet(str(result))
     return docs
+
+
+def _finished_result(work: Location, stage_name: str) -> Location | None:
+    """Every attempt writes a folder of its own, which Spark marks once all its files are in place."""
+    attempts = (work / name for name in work.names() if name.startswith(f"{stage_name}-"))
+    return next((attempt for attempt in attempts if (attempt / "_SUCCESS").exists()), None)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("work_folder", help="where each stage's result stays; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    pieces = run(session_builder().getOrCreate(), options.tables, options.work_folder)
+    pieces.selectExpr("count_if(piece = 0) documents", "sum(length) tokens", "count_if(offset = 0) sequences").show()
+
+
+if __name__ == "__main__":
+    main()
