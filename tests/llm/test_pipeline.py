@@ -1,8 +1,10 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import CLASHING_NAMES, ODD_TEXTS, sample_rows
+from tests.support import Stopped, assert_same_rows, tuples
 from tradelake.sources.scratch import materialize
 
 
@@ -32,6 +34,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample):
     assert sorted(row.doc_id for row in pack(spark, docs, sample).where("piece = 0").collect()) == [0, 1, 2, 3, 4]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, sample, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    expected, stages = tuples(corpus_pipeline.run(spark, sample)), corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, sample, str(tmp_path / "work"))
+    (tmp_path / "work" / f"{stages[2][0]}-unfinished").mkdir()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    corpus_pipeline.main([sample, str(tmp_path / "work")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping)
+    assert_same_rows(tuples(corpus_pipeline.run(spark, sample, str(tmp_path / "work"))), expected)
+
+
 def test_nothing_is_packed_when_nothing_is_labelled(spark, sample, tmp_path):
     for name in ("labels", "benchmark"):
         pq.write_table(pq.read_table(f"{sample}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
