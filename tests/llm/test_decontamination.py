@@ -10,7 +10,7 @@ from tradelake.llm import decontamination
 from tradelake.llm.decontamination import find_contamination, remove_contaminated
 from tradelake.llm.queries import contamination_report
 from tradelake.llm.queries_sql import CONTAMINATION_REPORT
-from tradelake.llm.suffix_arrays import SuffixArray
+from tradelake.llm.suffix_arrays import PATTERN_END, SHARD_BREAK, SuffixArray, sorted_suffixes
 
 
 def words_of(text):
@@ -79,3 +79,19 @@ def test_suffixes_are_sorted_up_to_the_next_break():
     words = [*random.Random(0).choices([0, 1, 2], [1, 30, 5], k=800), 0]
     suffixes = [words[at : words.index(0, at)] for at in SuffixArray(np.array(words), len(words)).order]
     assert suffixes == sorted(words[at : words.index(0, at)] for at, word in enumerate(words) if word)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_every_suffix_finds_all_its_places_at_every_length(seed):
+    chance = random.Random(seed)
+    words = [*chance.choices([SHARD_BREAK, 1, 2, 3], [1, 20, 8, 1], k=300), SHARD_BREAK]
+    patterns = [*chance.choices([PATTERN_END, 1, 2, 4], [2, 20, 8, 1], k=120), PATTERN_END]
+    starts = [at for at, word in enumerate(patterns) if word != PATTERN_END and chance.random() < 0.8]
+    suffixes = sorted_suffixes(np.array(patterns), np.array(starts))
+
+    expected = {(start, place) for start in starts for place in range(len(words))}
+    for depth, found in enumerate(SuffixArray(np.array(words), len(patterns)).search(np.array(patterns), suffixes)):
+        expected = {(start, place) for start, place in expected if patterns[start + depth] == words[place + depth]}
+        phrases = zip(found.starts, found.of_start)
+        assert {(start, place) for start, phrase in phrases for place in found.places_of(phrase)} == expected
+    assert not expected

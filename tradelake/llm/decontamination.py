@@ -2,6 +2,7 @@
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every suffix of every
 benchmark item is binary-searched in every shard, which yields its longest verbatim matches and all their places.
+The benchmark's suffixes are sorted once, so those that begin alike share their searches.
 The documents are never shuffled, so copies and common passages cost no more than other text.
 
 Words are runs of digits, ASCII letters and anything beyond ASCII, with A-Z in lower case. A match counts from
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm.suffix_arrays import PATTERN_END, SHARD_BREAK, SuffixArray
+from tradelake.llm.suffix_arrays import PATTERN_END, SHARD_BREAK, SuffixArray, sorted_suffixes
 from tradelake.llm.workers import as_bytes, binary_array, flat_bytes, map_texts, ranges, unused_name
 
 WINDOW_WORDS = 10
@@ -132,7 +134,9 @@ class _Block:
         self._item_starts = bounds[:-1] + np.arange(len(lengths))
         self._item_at = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + 1)
         self._needed = np.minimum(lengths, window)
-        self._suffix_counts = np.where(lengths > 0, lengths - self._needed + 1, 0)
+        suffix_counts = np.where(lengths > 0, lengths - self._needed + 1, 0)
+        self._suffixes = sorted_suffixes(self._patterns, ranges(self._item_starts, suffix_counts))
+        self._least_needed = int(lengths[lengths > 0].min(initial=window))
         self._longest_item = int(lengths.max(initial=0))
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -160,19 +164,20 @@ class _Block:
         """Per place, the length of its longest match and the suffix that gives it. Per text, all matching items."""
         index = SuffixArray(shard, self._longest_item)
         lengths, sources, items = np.zeros(len(shard), np.int64), np.zeros(len(shard), np.int64), defaultdict(set)
-        steps = index.search(self._patterns, ranges(self._item_starts, self._suffix_counts))
-        for length, (suffixes, low, high) in enumerate(steps, start=1):
-            needed = self._needed[self._item_at[suffixes]]
-            # Equal suffixes share a range and unequal ones are disjoint, so a step touches each place at most once.
-            counting = np.flatnonzero(needed <= length)
-            firsts = counting[np.unique(low[counting], return_index=True)[1]]
-            places = index.order[ranges(low[firsts], (high - low)[firsts])]
-            lengths[places], sources[places] = length, np.repeat(suffixes[firsts], (high - low)[firsts])
-
-            items_by_range = defaultdict(set)
-            for first, end, item in np.stack([low, high, self._item_at[suffixes]], 1)[needed == length].tolist():
-                items_by_range[first, end].add(self._item_ids[item])
-            for (first, end), item_ids in items_by_range.items():
-                for text in set(text_at[index.order[first:end]].tolist()):
+        steps, no_suffix = enumerate(index.search(self._patterns, self._suffixes), start=1), len(self._patterns)
+        for length, phrases in islice(steps, self._least_needed - 1, None):
+            item = self._item_at[phrases.starts]
+            counts, begins_to_count = self._needed[item] <= length, self._needed[item] == length
+            first_suffix = np.full(phrases.count, no_suffix, phrases.starts.dtype)
+            np.minimum.at(first_suffix, phrases.of_start[counts], phrases.starts[counts])
+            source = first_suffix[phrases.of_place]
+            places = phrases.places[source != no_suffix]
+            lengths[places], sources[places] = length, source[source != no_suffix]
+
+            items_by_phrase = defaultdict(set)
+            for phrase, number in zip(phrases.of_start[begins_to_count].tolist(), item[begins_to_count].tolist()):
+                items_by_phrase[phrase].add(self._item_ids[number])
+            for phrase, item_ids in items_by_phrase.items():
+                for text in set(text_at[phrases.places_of(phrase)].tolist()):
                     items[text] |= item_ids
         return lengths, sources, items

@@ -3,13 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
+from tradelake.llm.workers import ranges
+
 # Words are numbered from 1. These end a suffix of the shard and a pattern, and match nothing.
 SHARD_BREAK, PATTERN_END = 0, -1
 
 
+class Phrases(NamedTuple):
+    """The distinct runs of some number of words that both the patterns and the shard have, numbered in sorted order.
+
+    ``starts`` are where they begin in the patterns and ``places`` where in the shard, both grouped by phrase.
+    """
+
+    count: int
+    starts: np.ndarray
+    of_start: np.ndarray
+    places: np.ndarray
+    of_place: np.ndarray
+
+    def places_of(self, phrase: int) -> np.ndarray:
+        return self.places[slice(*np.searchsorted(self.of_place, (phrase, phrase + 1)))]
+
+
 class SuffixArray:
     """``order`` lists the position of every word, sorted by the suffix that starts there."""
 
@@ -29,22 +48,32 @@ class SuffixArray:
             ranks[self.order[tied]] = breaks + np.maximum.accumulate(np.where(opens_group, tied, 0))
             tied, span = tied[~(opens_group & np.append(opens_group[1:], True))], 2 * span
 
-    def search(self, patterns: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For 1, 2, ... words: the ``starts`` in ``patterns`` that still match, and their ranges in ``order``."""
-        low, high, depth = np.zeros_like(starts), np.full_like(starts, len(self.order)), 0
-        while len(starts):
-            wanted = patterns[starts + depth]
-            low = self._first_at_least(wanted, depth, low, high)
-            high = self._first_at_least(wanted + 1, depth, low, high)
-            found = low < high
-            starts, low, high, depth = starts[found], low[found], high[found], depth + 1
-            yield starts, low, high
-
-    def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        low, high = low.copy(), high.copy()
-        while len(searching := np.flatnonzero(low < high)):
-            middle = (low[searching] + high[searching]) // 2
-            below = self._words[self.order[middle] + depth] < wanted[searching]
-            low[searching[below]] = middle[below] + 1
-            high[searching[~below]] = middle[~below]
-        return low
+    def search(self, patterns: np.ndarray, starts: np.ndarray) -> Iterator[Phrases]:
+        """For 1, 2, ... words: the suffixes of ``patterns`` that still match, and all their places.
+
+        ``starts`` must come from ``sorted_suffixes``. Suffixes that agree so far are then neighbours and share one
+        binary search for their next word, among the places that still match.
+        """
+        found, depth = Phrases(1, starts, np.zeros(len(starts), np.int64), self.order, np.zeros_like(self.order)), 0
+        while len(found.starts):
+            offered = (found.of_place << 32) + self._words[found.places + depth]
+            wanted = (found.of_start << 32) + patterns[found.starts + depth]
+            firsts = np.flatnonzero(np.append(True, wanted[1:] != wanted[:-1]))
+            low, high = (np.searchsorted(offered, wanted[firsts], side) for side in ("left", "right"))
+            kept = np.flatnonzero(low < high)
+            sharers, occurrences = np.diff(firsts, append=len(wanted))[kept], (high - low)[kept]
+            found = Phrases(
+                len(kept),
+                found.starts[ranges(firsts[kept], sharers)],
+                np.repeat(np.arange(len(kept)), sharers),
+                found.places[ranges(low[kept], occurrences)],
+                np.repeat(np.arange(len(kept)), occurrences),
+            )
+            depth += 1
+            yield found
+
+
+def sorted_suffixes(patterns: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The ``starts`` in the order of the suffixes of ``patterns`` that begin there."""
+    order = SuffixArray(np.where(patterns == PATTERN_END, SHARD_BREAK, patterns), len(patterns)).order
+    return order[np.isin(order, starts, kind="table")].astype(np.int32)
