@@ -1,18 +1,34 @@
+import base64
 import os
 import random
 from pathlib import Path
 
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_TEXTS, documents, sample_rows
 from tests.support import assert_same_rows, tuples
 from tradelake.llm.queries import document_token_counts
 from tradelake.llm.token_counts import merge_count, token_count
+from tradelake.llm.tokenizer_files import SPLIT_PATTERN, PieceModel, RankFile, open_tokenizer
 from tradelake.llm.vocabulary import Vocabulary
 
 FRAGMENTS = [*"aZs1 \n\t.,'<é語😀 \u0085 　 \x1c", "  ", "\n\n", "'ll", "the", "<|endoftext|>", "ế", "…"]
 
 
+def odd_and_random_texts():
+    chance = random.Random(0)
+    return ODD_TEXTS * 2 + ["".join(chance.choices(FRAGMENTS, k=chance.randrange(30))) for _ in range(5000)]
+
+
+def library_encoder(path, pattern=SPLIT_PATTERN):
+    if path.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(path)).encode
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    return tiktoken.Encoding(path.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def test_sample_counts_are_the_tokenizers(spark, sample, library_ids):
     counts = [(row, len(library_ids(row["text"]))) for row in sample_rows(sample, "documents")]
     expected = [(row["doc_id"], len(row["text"].encode()), count, count > 512) for row, count in counts]
@@ -20,12 +36,37 @@ def test_sample_counts_are_the_tokenizers(spark, sample, library_ids):
 
 
 def test_odd_and_random_texts_count_as_the_tokenizer_does(spark, vocabulary, library_ids):
-    chance = random.Random(0)
-    texts = ODD_TEXTS * 2 + ["".join(chance.choices(FRAGMENTS, k=chance.randrange(30))) for _ in range(5000)]
+    texts = odd_and_random_texts()
     counts = tuples(documents(spark, texts), token_count("text", vocabulary))
     assert counts == [(len(library_ids(text)),) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"])
+def test_other_kinds_of_file_count_as_their_libraries_do(spark, sample, name):
+    path = Path(os.environ["TOKENIZER_DIR"], name)
+    texts = [*odd_and_random_texts(), "<s>a\u2581 b</s> <0x41>"]
+    texts += [row["text"] for row in sample_rows(sample, "documents")]
+    counts, encode = tuples(documents(spark, texts), token_count("text", open_tokenizer(path))), library_encoder(path)
+    assert counts == [(len(encode(text or "")),) for text in texts]
+
+
+def test_a_rank_file_can_have_another_split_pattern(spark):
+    path, pattern = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), r"\p{N}{1,3}|(\P{N}|\n){1,7}"
+    texts, encode = odd_and_random_texts(), library_encoder(path, pattern)
+    counts = tuples(documents(spark, texts), token_count("text", RankFile(path, pattern)))
+    assert counts == [(len(encode(text or "")),) for text in texts]
+
+
+def test_a_piece_model_that_normalises_text_is_refused(monkeypatch):
+    def encode_trimmed(model, texts, **options):
+        return encode(model, [" ".join(text.split()) for text in texts], **options)
+
+    encode = SentencePieceProcessor.encode
+    monkeypatch.setattr(SentencePieceProcessor, "encode", encode_trimmed)
+    with pytest.raises(ValueError, match="plain BPE"):
+        PieceModel(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def test_an_empty_table_has_no_counts(spark, vocabulary):
     assert tuples(documents(spark, []), token_count("text", vocabulary)) == []
 

@@ -18,6 +18,7 @@ from tradelake.llm.quality import MIN_SCORE, QualityModel
 from tradelake.llm.sampling import in_fold
 from tradelake.llm.simhash import near_duplicate_groups
 from tradelake.llm.token_counts import token_count
+from tradelake.llm.tokenizer_files import open_tokenizer
 from tradelake.llm.vocabulary import Vocabulary
 from tradelake.llm.web_archive import archive_inventory, archive_pages
 from tradelake.sources.scratch import scratch_folder
@@ -53,7 +54,7 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer_file: str
     counted = read_table(spark, folder, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        token_count("text", Vocabulary(tokenizer_file)).alias("n_tokens"),
+        token_count("text", open_tokenizer(tokenizer_file)).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Callable
 from functools import cached_property
 from heapq import heapify, heappop, heappush
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
-from tradelake.llm.vocabulary import Vocabulary, cut_words, remembering
+from tradelake.llm.vocabulary import Words, remembering
 from tradelake.llm.workers import map_texts
 
+Ranks = dict[tuple[str, str], float]
 
-def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
+
+class MergeRules(Protocol):
+    """What counting needs from a tokenizer file. ``open_tokenizer`` reads the three usual kinds."""
+
+    def merge_ranks(self) -> Ranks:
+        """The rank of every pair of symbols that merges."""
+
+    def cut(self, texts: pa.Array) -> Words:
+        """The texts as words that can be tokenised apart."""
+
+    def pieces_of(self, word: bytes) -> tuple[list[str], int]:
+        """The runs of initial symbols within which merging goes on, and the number of tokens besides them."""
+
+
+def token_count(text: Column | str, rules: MergeRules) -> Column:
     """The tokens of each whole text, with none added; 0 for null. A special token's string counts as that token."""
-    counter = SparkSession.active().sparkContext.broadcast(_Counter(vocabulary))
+    counter = SparkSession.active().sparkContext.broadcast(TokenCounter(rules))
     return map_texts(text, lambda texts: counter.value.count(texts), "bigint")
 
 
-def merge_count(piece: str, ranks: dict[tuple[str, str], int]) -> int:
+def merge_count(piece: str, ranks: Ranks) -> int:
     """How often two neighbouring symbols merge, taking the pair of lowest rank first, and of those the leftmost.
 
     Takes O(n log n). A merge leaves outdated pairs in the heap, which are recognised by their rank when popped.
@@ -51,31 +65,24 @@ def merge_count(piece: str, ranks: dict[tuple[str, str], int]) -> int:
     return merges
 
 
-class _Counter:
+class TokenCounter:
     """Builds its tables on first use, so that only the vocabulary is broadcast."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        longest_first = sorted(vocabulary.special_tokens, key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+    def __init__(self, rules: MergeRules):
+        self._rules = rules
 
     def count(self, texts: pa.Array) -> pa.Array:
-        words = cut_words(texts)
+        words = self._rules.cut(texts)
         return pa.array(np.diff(words.running_total(np.array(self._count_words(words.distinct), np.int64))))
 
     @cached_property
     def _count_words(self) -> Callable[[list[bytes]], list[int]]:
-        rules = json.loads(self._vocabulary.definition)["model"]["merges"]
-        ranks = {tuple(rule.split(" ") if isinstance(rule, str) else rule): rank for rank, rule in enumerate(rules)}
-        # The file's own splitter, since regular expression engines disagree on the newest letters of Unicode.
-        pieces_of = self._vocabulary.tokenizer.pre_tokenizer.pre_tokenize_str
+        ranks, pieces_of = self._rules.merge_ranks(), self._rules.pieces_of
 
         def count_word(word: bytes) -> int:
-            parts = self._special.split(word.decode(errors="replace"))
-            tokens = len(parts) - 1
-            for part in parts:
-                for piece, _ in pieces_of(part):
-                    tokens += len(piece) - merge_count(piece, ranks)
+            pieces, tokens = pieces_of(word)
+            for piece in pieces:
+                tokens += len(piece) - merge_count(piece, ranks)
             return tokens
 
         return remembering(count_word)

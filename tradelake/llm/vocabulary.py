@@ -35,7 +35,8 @@ class Vocabulary:
         settings = json.loads(self.definition)
         if not _is_plain_byte_level_bpe(settings):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        self.special_tokens = [token["content"] for token in settings["added_tokens"]]
+        longest_first = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -44,6 +45,23 @@ class Vocabulary:
         tokenizer.no_padding()
         return tokenizer
 
+    def merge_ranks(self) -> dict[tuple[str, str], int]:
+        rules = json.loads(self.definition)["model"]["merges"]
+        return {tuple(rule.split(" ") if isinstance(rule, str) else rule): rank for rank, rule in enumerate(rules)}
+
+    def cut(self, texts: pa.Array) -> Words:
+        return cut_words(texts)
+
+    def pieces_of(self, word: bytes) -> tuple[list[str], int]:
+        """The word's pre-tokens with one character for each byte, and the number of special tokens between them."""
+        parts = self._special.split(word.decode(errors="replace"))
+        return [piece for part in parts for piece, _ in self._split(part)], len(parts) - 1
+
+    @cached_property
+    def _split(self) -> Callable[[str], list[tuple[str, tuple[int, int]]]]:
+        """The file's own splitter, since regular expression engines disagree on the newest letters of Unicode."""
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str
+
 
 class Words(NamedTuple):
     """Texts as numbers of ``distinct`` words. Text ``i`` is ``numbers[starts[i]:starts[i + 1]]``."""
@@ -70,9 +88,12 @@ def cut_words(texts: pa.Array) -> Words:
     is_cut[places] = np.where(data[places] <= ord(" "), ~after_white_space, after_letter)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    encoded = binary_array(data, cuts).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Words(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return numbered_words(binary_array(data, cuts), np.searchsorted(cuts, offsets))
+
+
+def numbered_words(words: pa.Array, starts: np.ndarray) -> Words:
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy(), starts)
 
 
 def remembering(compute: Callable[[bytes], Result]) -> Callable[[list[bytes]], list[Result]]:
