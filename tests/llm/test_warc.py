@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame_of, tuples
 from tradelake.llm.queries import archived_pages
 from tradelake.llm.queries_sql import ARCHIVED_PAGES
 from tradelake.llm.warc_records import DamagedArchiveError, encode_record, read_records
-from tradelake.llm.warc_source import find_damage, read_warc, write_warc
+from tradelake.llm.warc_source import find_damage, index_warc, read_warc, write_warc
 from tradelake.llm.web_archive import archive_inventory, archive_pages, restore_pages
 from tradelake.operators import hot_keys
 
@@ -43,6 +43,16 @@ ENCODINGS = {
 }
 
 
+def read_in_small_partitions(spark, path, **options):
+    """The sorted payloads, and the number of partitions that had any."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = tuples(read_warc(spark, str(path), **options), "payload", F.spark_partition_id())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    return sorted(payload for payload, _ in read), len({partition for _, partition in read})
+
+
 def test_the_sample_matches_its_sql(spark, sample):
     assert_same_rows(tuples(archived_pages(spark, sample)), run_sql(sample, ARCHIVED_PAGES, "pages"))
 
@@ -137,13 +147,27 @@ def test_large_files_are_valid_gzip_and_are_split_between_records(spark, tmp_pat
     write_warc(rows, str(tmp_path), file_bytes=20_000, split_bytes=1000)
     files = list(tmp_path.glob("*.warc.gz"))
     assert len(files) == 2 and sum(gzip.decompress(file.read_bytes()).count(b"WARC/1.1") for file in files) == 100
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    try:
-        read = tuples(read_warc(spark, str(tmp_path)), "payload", F.spark_partition_id())
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert sorted(payload for payload, _ in read) == sorted(payloads)
-    assert len({partition for _, partition in read}) >= 5
+    read, partitions = read_in_small_partitions(spark, tmp_path)
+    assert read == sorted(payloads) and partitions >= 5
+
+
+def test_files_of_other_writers_are_split_once_they_are_indexed(spark, tmp_path):
+    payloads = [record("resource", prose(seed, 100).encode()) for seed in range(100)]
+    plain = [record("resource", payload) for payload in payloads]
+    members = b"".join(map(gzip.compress, plain))
+    files = {"plain.warc": b"".join(plain), "members.warc.gz": members, "cut.warc.gz": members + members[:30]}
+    for name, content in {**files, "whole.warc.gz": gzip.compress(b"".join(plain)), "small.warc": plain[0]}.items():
+        (tmp_path / name).write_bytes(content)
+    assert read_in_small_partitions(spark, tmp_path / "members.warc.gz") == (sorted(payloads), 1)
+
+    outcome = F.substring_index("file", "/", -1), F.col("splits") > 1, F.isnotnull("damage")
+    expected = [("whole.warc.gz", False, False), *((name, True, name == "cut.warc.gz") for name in files)]
+    assert_same_rows(tuples(index_warc(spark, str(tmp_path), split_bytes=1000), *outcome), expected)
+    assert index_warc(spark, str(tmp_path), split_bytes=1000).isEmpty()
+
+    read, partitions = read_in_small_partitions(spark, tmp_path / "members.warc.gz")
+    assert read == sorted(payloads) and partitions >= 5
+    assert read_in_small_partitions(spark, tmp_path, skip_damaged=True)[0] == sorted(payloads * 4 + payloads[:1])
 
 
 @pytest.mark.parametrize("name", ENCODINGS)

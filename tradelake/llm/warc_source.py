@@ -1,8 +1,8 @@
 """A Python data source that reads and writes WARC files, under the format name ``warc``.
 
 Reading plans partitions of about ``partitionBytes``: small files are grouped, and a large one is split if it has
-the ``.offsets`` file that the writer leaves beside it. Headers are parsed first and tested against the predicates
-that Spark pushes down. The payload is read only if they hold and the schema asks for it.
+the ``.offsets`` file that the writer, or ``index_warc``, leaves beside it. Headers are parsed first and tested against
+the predicates that Spark pushes down. The payload is read only if they hold and the schema asks for it.
 
 Damage fails the job, unless the schema has a column ``damage``. Then it is a row, and reading goes on behind it.
 
@@ -42,9 +42,10 @@ from tradelake.llm.warc_records import (
     read_records,
 )
 from tradelake.llm.workers import SLICE_BYTES
-from tradelake.sources.executors import open_store, ship_library
+from tradelake.sources.executors import map_rows, open_store, ship_library
 from tradelake.sources.location import Location
-from tradelake.sources.parallel import split_bytes
+from tradelake.sources.parallel import shuffle_tasks, split_bytes
+from tradelake.sources.scratch import materialize
 
 COLUMNS = {
     "file": "string",
@@ -127,6 +128,34 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, sp
     writer.save(str(Location(records.sparkSession, folder).qualified()))
 
 
+def index_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Let the finished files of other writers be split too, by leaving their record boundaries beside them.
+
+    One task goes through each file that is larger than ``split_bytes`` and has none yet. Returns per ``file`` its
+    ``splits`` and any ``damage``, beyond which it stays in one piece. So does a file that is a single gzip member.
+    """
+    location = str(Location(spark, path).qualified())
+    sizes, indexed = _archives(location)
+    files = pa.array([file for file, size in sizes.items() if size > split_bytes and file not in indexed], pa.string())
+
+    def index(file: str) -> list[tuple]:
+        store, offsets, damage = open_store(location)[0], [0], None
+        with io.BufferedReader(store.open_input_file(file), _BUFFER_BYTES) as content:
+            try:
+                for record in read_records(content, 0, content.raw.size()):
+                    if record.offset - offsets[-1] >= split_bytes:
+                        offsets.append(record.offset)
+            except DamagedArchiveError as error:
+                damage = str(error)
+        draft = f"{file}{_OFFSETS}-{uuid.uuid4().hex}{_UNFINISHED}"
+        _write_offsets(store, draft, offsets)
+        store.move(draft, file + _OFFSETS)
+        return [(file, len(offsets), damage)]
+
+    tasks = spark.createDataFrame(pa.table({"file": files})).repartition(max(1, min(len(files), shuffle_tasks(spark))))
+    return materialize(map_rows(tasks, index, f"file string, splits bigint, {_DAMAGE} string"))
+
+
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available, with pushdown on. Without ``read_warc``, load anew for every scan."""
     ship_library(spark)
@@ -173,16 +202,12 @@ class WarcReader(api.DataSourceReader):
         return [predicate for predicate in filters if not _is_on_headers(predicate)]
 
     def partitions(self) -> list[api.InputPartition]:
-        store, root = open_store(self._location)
-        top = store.get_file_info(root)
-        entries = [top] if top.is_file else store.get_file_info(fs.FileSelector(root, recursive=True))
-        listed = {entry.path: entry.size for entry in entries if entry.is_file and entry.size}
-        sizes = {path: listed[path] for path in sorted(listed) if top.is_file or path.endswith(_SUFFIXES)}
+        sizes, indexed = _archives(self._location)
         target = min(self._partition_bytes, max(SPLIT_BYTES, sum(sizes.values()) // self._min_partitions))
 
         groups, room = [[]], target
         for path, size in sizes.items():
-            step = target if path + _OFFSETS in listed else size
+            step = target if path in indexed else size
             for start in range(0, size, step):
                 end = min(size, start + step)
                 if groups[-1] and end - start > room:
@@ -251,8 +276,7 @@ class WarcWriter(api.DataSourceArrowWriter):
                     size += file.write(member)
                     if size >= self._file_bytes:
                         break
-            with store.open_output_stream(path + _OFFSETS + _UNFINISHED, None) as file:
-                file.write("".join(f"{offset}\n" for offset in offsets).encode())
+            _write_offsets(store, path + _OFFSETS + _UNFINISHED, offsets)
             written.paths += [path + _OFFSETS, path]
         return written
 
@@ -285,6 +309,21 @@ def _load(spark: SparkSession, path: str, columns: Sequence[str], where: Column
     return records.where("spark_partition_id() >= 0")
 
 
+def _archives(location: str) -> tuple[dict[str, int], set[str]]:
+    """The size of the file, or of each archive below the folder, and which of them have their offsets beside them."""
+    store, root = open_store(location)
+    is_file = store.get_file_info(root).is_file
+    entries = store.get_file_info([root, root + _OFFSETS] if is_file else fs.FileSelector(root, recursive=True))
+    listed = {entry.path: entry.size for entry in entries if entry.is_file and entry.size}
+    sizes = {path: listed[path] for path in sorted(listed) if path == root or path.endswith(_SUFFIXES)}
+    return sizes, {path for path in sizes if path + _OFFSETS in listed}
+
+
+def _write_offsets(store: fs.FileSystem, path: str, offsets: Sequence[int]) -> None:
+    with store.open_output_stream(path, None) as file:
+        file.write("".join(f"{offset}\n" for offset in offsets).encode())
+
+
 def _boundaries(store: fs.FileSystem, part: FileRange) -> tuple[int, int]:
     if part.end - part.start == part.file_size:
         return part.start, part.end
