@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame_of, tuples
-from tradelake.llm.sketches import as_text, containment, from_text, merge, merge_groups, resemblance, sketch
+from tradelake.llm.sketches import (
+    as_text,
+    containment,
+    containment_in_merged,
+    from_text,
+    merge,
+    merge_groups,
+    resemblance,
+    sketch,
+)
+from tradelake.operators import hot_keys
 
 
 def hashes_of(text):
@@ -59,5 +69,19 @@ def test_groups_merge_into_rows(spark):
     assert_same_rows(tuples(merge_groups(rows, ["early"], "kept")), expected)
 
 
+def test_documents_are_measured_against_a_whole_merged_corpus(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MIN_SLICE_ROWS", 3)
+    earlier = [prose(seed, 400) for seed in range(3)]
+    texts = [None, "", f"{earlier[1]} {earlier[2]}", *(f"{earlier[0]} {prose(seed, 400)}" for seed in range(10, 20))]
+    ids = [*range(len(texts) - 1), None]
+    merged = merge_groups(documents(spark, earlier).withColumn("kept", sketch("text")), ["doc_id"], "kept")
+    rows = documents(spark, texts * 2, ids * 2).withColumn("kept", sketch("text"))
+
+    known, kept = set().union(*map(hashes_of, earlier)), [set(plain_sketch(hashes_of(text))) for text in texts]
+    expected = [(key, len(own), len(own & known) / len(own) if own else None) for key, own in zip(ids, kept)]
+    assert_same_rows(tuples(containment_in_merged(rows, "doc_id", "kept", merged)), expected)
+    assert containment_in_merged(rows.limit(0), "doc_id", "kept", merged.limit(0)).isEmpty()
+
+
 def test_an_empty_table_has_no_sketches(spark):
     assert tuples(documents(spark, []), sketch("text")) == []

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.shingles import shingle_hashes
 from tradelake.llm.workers import map_texts
+from tradelake.operators.hot_keys import salted_join
+from tradelake.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
@@ -64,6 +66,22 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
+def containment_in_merged(
+    rows: DataFrame, key: str, sketches: str, merged: DataFrame, fraction: float = FRACTION
+) -> DataFrame:
+    """How much of each key's text is in a result of ``merge_groups``, such as that of a whole earlier crawl.
+
+    Returns the ``key``, the number of ``hashes`` that the estimate rests on, and ``containment``, which is null if
+    there are none. Rows with equal keys, null ones too, count as one text. Shingles that many texts share are salted.
+    """
+    comparable = F.filter(sketches, lambda value: value <= _threshold(fraction))
+    hashes = materialize(rows.select(F.col(key).alias("key"), F.explode_outer(comparable).alias("hash")))
+    known = merged.select("hash").distinct().withColumn("known", F.lit(True))
+    marked = salted_join(hashes, known, ["hash"], spread_by="key", how="left").distinct()
+    counted = marked.groupBy("key").agg(F.count("hash").alias("hashes"), F.count("known").alias("known"))
+    return counted.select(F.col("key").alias(key), "hashes", F.try_divide("known", "hashes").alias("containment"))
+
+
 def resemblance(first: Column | str, second: Column | str) -> Column:
     """The estimated Jaccard similarity of two texts' shingles; 1 if neither has any."""
     shared = F.size(F.array_intersect(first, second))
