@@ -178,6 +178,17 @@ def test_days_close_past_empty_damaged_and_oddly_named_files(lake, landing, land
     assert sorted(name for (name,) in tuples(lake.read(RAW), "trade_id")) == sorted([*sound, "replaced"])
 
 
+def test_a_restart_retries_a_file_that_failed_without_having_changed(lake, landing, landing_path):
+    path = deliver(landing_path, "trades_2026-08-02.csv.gz", ["A"])
+    whole = path.read_bytes()
+    # The cut is made up for the test. With the time kept, it stands for a read that broke off.
+    for content, loaded in ((whole[:-10], []), (whole, [("A",)]), (whole, [("A",)])):
+        path.write_bytes(content)
+        os.utime(path, (0, datetime(2026, 8, 2).timestamp()))
+        files.start_loading(landing, lake, DRAIN).awaitTermination()
+        assert tuples(lake.read(RAW), "trade_id") == loaded
+
+
 def test_a_due_day_that_stays_open_fails_the_drain(lake, landing, landing_path, monkeypatch):
     deliver(landing_path, "trades_2026-08-02.csv", ["A"], datetime(2026, 8, 2))
     arrivals = files._arrivals

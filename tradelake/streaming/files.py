@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ def start_loading(
     The stream shares the load history with the batch load, so between them each path is loaded once.
     With ``into_book``, their records are also staged and judged at once instead of by a daily run.
     """
+    passes = count()
 
     def apply_batch(arrivals: DataFrame | None = None) -> None:
-        files = _worth_trying(first_deliveries(landing.files()), arrivals, lake)
+        files = _worth_trying(first_deliveries(landing.files()), arrivals, lake, is_starting=next(passes) == 0)
         rows = load_files(lake, landing, files_of_any_batch(files)).rows
         if into_book and rows.isEmpty():
             expire_once_a_day(lake, options.clock(lake.spark))
@@ -58,13 +60,13 @@ def run_daily_stream(
     as they fall due, also while no files come. Returns when the stream ends, and raises ``RunFailedError``
     if a day that is due then still waits for a file.
     """
-    awaited = None
+    awaited, passes = None, count()
 
     def apply_batch(arrivals: DataFrame | None = None) -> None:
         nonlocal awaited
         runs = _open_runs(lake, first, last)
         wanted = files_for_runs(first_deliveries(landing.files(window_days(runs))), runs, only_if_arrived=True)
-        load_files(lake, landing, _worth_trying(wanted, arrivals, lake))
+        load_files(lake, landing, _worth_trying(wanted, arrivals, lake, is_starting=next(passes) == 0))
         awaited = _close_due_days(lake, wanted, runs, options.clock(lake.spark))
 
     stream = start("daily_runs", _arrivals(landing, options), lake, apply_batch, options, when_idle=apply_batch)
@@ -105,13 +107,15 @@ def _arrivals(landing: LandingFolder, options: StreamOptions) -> DataFrame:
     return reader.load(landing.root.pattern()).select(relative_path.alias("stored_path"))
 
 
-def _worth_trying(files: DataFrame, arrivals: DataFrame | None, lake: Lake) -> DataFrame:
+def _worth_trying(files: DataFrame, arrivals: DataFrame | None, lake: Lake, is_starting: bool) -> DataFrame:
     """The files that have just arrived, and those that Spark's file source never reports.
 
     These are empty files, those in folders named like ``_emea``, and replacements of files that failed.
+    A stream that is starting tries every failed file again, since the fault may have been the store's.
     """
     failures = lake.read(LOAD_FAILURES).selectExpr("file_path", "delivery_id AS failed_id")
-    wanted = r"IF(failed_id IS NULL, size = 0 OR stored_path RLIKE '(^|/)[_.]', failed_id != delivery_id)"
+    retried = "true" if is_starting else "failed_id != delivery_id"
+    wanted = f"IF(failed_id IS NULL, size = 0 OR stored_path RLIKE '(^|/)[_.]', {retried})"
     known = files.join(failures, "file_path", "left")
     if arrivals is not None:
         known = known.join(arrivals.withColumn("is_new", F.lit(True)), "stored_path", "left")
