@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import chain
 from os import PathLike
 from typing import NamedTuple, Protocol
 
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 # Files that are still being written, and the folders in which Spark and this library prepare or keep files.
 _UNFINISHED_FILE = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
 _WORK_FOLDER = re.compile(r"_temporary|\.spark-staging-.*|_(writing|replaced)-[0-9a-f]{32}")
+_LISTINGS_AT_ONCE = 32
 _LISTING = pa.schema({"stored_path": pa.string(), "size": pa.int64(), "modified_millis": pa.int64()})
 _FINDINGS = {"compression": pa.string(), "data_lines": pa.int64(), "error_text": pa.string()}
 
@@ -98,20 +101,29 @@ class LandingFolder:
         return compress_files(files, self.root, folder)
 
     def _walk(self) -> Iterator[tuple[str, int, int]]:
-        """Unlike Spark's own listing, this has empty files, and those in folders named like ``_emea``."""
+        """Unlike Spark's own listing, this has empty files, and those in folders named like ``_emea``.
+
+        The folders of a level are listed side by side, since each costs a round trip to the store.
+        """
         store, root = open_store(str(self.root))
+
+        def entries_in(prefix: str) -> list[tuple[str, fs.FileInfo]]:
+            entries = store.get_file_info(fs.FileSelector(f"{root}/{prefix}", allow_not_found=True))
+            return [(prefix, entry) for entry in entries]
+
         folders = [""]
-        while folders:
-            prefix = folders.pop()
-            for entry in store.get_file_info(fs.FileSelector(f"{root}/{prefix}", allow_not_found=True)):
-                name, is_folder = entry.base_name, entry.type == fs.FileType.Directory
-                if (_WORK_FOLDER if is_folder else _UNFINISHED_FILE).fullmatch(name):
-                    if is_folder or not (name == "_SUCCESS" or name.endswith(".crc")):
-                        log.warning("skipped %s%s, which is named as unfinished or replaced", prefix, name)
-                elif is_folder:
-                    folders.append(f"{prefix}{name}/")
-                else:
-                    yield prefix + name, entry.size or 0, (entry.mtime_ns or 0) // 1_000_000
+        with ThreadPoolExecutor(_LISTINGS_AT_ONCE) as pool:
+            while folders:
+                level, folders = pool.map(entries_in, folders), []
+                for prefix, entry in chain.from_iterable(level):
+                    name, is_folder = entry.base_name, entry.type == fs.FileType.Directory
+                    if (_WORK_FOLDER if is_folder else _UNFINISHED_FILE).fullmatch(name):
+                        if is_folder or not (name == "_SUCCESS" or name.endswith(".crc")):
+                            log.warning("skipped %s%s, which is named as unfinished or replaced", prefix, name)
+                    elif is_folder:
+                        folders.append(f"{prefix}{name}/")
+                    else:
+                        yield prefix + name, entry.size or 0, (entry.mtime_ns or 0) // 1_000_000
 
 
 class UploadFolder(LandingFolder):
