@@ -69,6 +69,15 @@ def test_a_passage_at_the_end_of_a_long_text_removes_it_and_nine_words_do_not(sp
     assert tuples(kept, "doc_id") == [(1,), (2,), (3,), (4,)]
 
 
+def test_a_long_item_is_found_whole_in_many_edited_copies(spark):
+    item, edits = prose(0, 4000).split(), range(20, 3980, 40)
+    texts = [" ".join([*item[:at], "edited", *item[at + 1 :]]) for at in edits]
+    benchmark = frame_of(spark, item_id=[1, 2], text=[" ".join(item), " ".join(["other", *item[1005:1019]])])
+    rows = sorted(find_contamination(documents(spark, texts), benchmark).collect())
+    found = [(row.item_ids, row.n_hit, [tuple(match) for match in row.matches]) for row in rows]
+    assert found == [(["1", "2"], 3999, [(0, at, "1", 0), (at + 1, 3999 - at, "1", at + 1)]) for at in edits]
+
+
 def test_empty_tables(spark):
     docs, nothing = documents(spark, ["some words"]), documents(spark, [])
     assert tuples(find_contamination(docs, nothing.withColumnRenamed("doc_id", "item_id"))) == [(0, 2, [], [], 0)]

@@ -137,7 +137,7 @@ class _Block:
         suffix_counts = np.where(lengths > 0, lengths - self._needed + 1, 0)
         self._suffixes = sorted_suffixes(self._patterns, ranges(self._item_starts, suffix_counts))
         self._least_needed = int(lengths[lengths > 0].min(initial=window))
-        self._longest_item = int(lengths.max(initial=0))
+        self._window, self._longest_item = window, int(lengths.max(initial=0))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The findings for the texts of one shard."""
@@ -161,10 +161,14 @@ class _Block:
         return pa.StructArray.from_arrays(fields, ["n_words", "item_ids", "matches"])
 
     def _match(self, shard: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[int, set[str]]]:
-        """Per place, the length of its longest match and the suffix that gives it. Per text, all matching items."""
+        """Per place, the length of its longest match and the suffix that gives it. Per text, all matching items.
+
+        A match that lies inside a longer one may be given as shorter than it is.
+        """
         index = SuffixArray(shard, self._longest_item)
         lengths, sources, items = np.zeros(len(shard), np.int64), np.zeros(len(shard), np.int64), defaultdict(set)
-        steps, no_suffix = enumerate(index.search(self._patterns, self._suffixes), start=1), len(self._patterns)
+        steps = enumerate(index.search(self._patterns, self._suffixes, outermost_after=self._window), start=1)
+        no_suffix = len(self._patterns)
         for length, phrases in islice(steps, self._least_needed - 1, None):
             item = self._item_at[phrases.starts]
             counts, begins_to_count = self._needed[item] <= length, self._needed[item] == length

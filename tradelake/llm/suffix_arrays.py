@@ -48,11 +48,12 @@ class SuffixArray:
             ranks[self.order[tied]] = breaks + np.maximum.accumulate(np.where(opens_group, tied, 0))
             tied, span = tied[~(opens_group & np.append(opens_group[1:], True))], 2 * span
 
-    def search(self, patterns: np.ndarray, starts: np.ndarray) -> Iterator[Phrases]:
+    def search(self, patterns: np.ndarray, starts: np.ndarray, outermost_after: int | None = None) -> Iterator[Phrases]:
         """For 1, 2, ... words: the suffixes of ``patterns`` that still match, and all their places.
 
         ``starts`` must come from ``sorted_suffixes``. Suffixes that agree so far are then neighbours and share one
-        binary search for their next word, among the places that still match.
+        binary search for their next word, among the places that still match. Beyond ``outermost_after`` words, a
+        match is not followed if it is sure to be the tail of a longer one, so a long quotation is walked only once.
         """
         found, depth = Phrases(1, starts, np.zeros(len(starts), np.int64), self.order, np.zeros_like(self.order)), 0
         while len(found.starts):
@@ -71,6 +72,15 @@ class SuffixArray:
             )
             depth += 1
             yield found
+            if depth == outermost_after:
+                found = self._without_tails(found, patterns)
+
+    def _without_tails(self, found: Phrases, patterns: np.ndarray) -> Phrases:
+        """Drop the places that have the same word before them as all the starts of their phrase."""
+        before, firsts = patterns[found.starts - 1], np.searchsorted(found.of_start, np.arange(found.count))
+        least, most = np.minimum.reduceat(before, firsts), np.maximum.reduceat(before, firsts)
+        kept = self._words[found.places - 1] != np.where(least == most, least, PATTERN_END)[found.of_place]
+        return found._replace(places=found.places[kept], of_place=found.of_place[kept])
 
 
 def sorted_suffixes(patterns: np.ndarray, starts: np.ndarray) -> np.ndarray:
