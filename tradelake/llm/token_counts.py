@@ -31,7 +31,10 @@ class MergeRules(Protocol):
 
 
 def token_count(text: Column | str, rules: MergeRules) -> Column:
-    """The tokens of each whole text, with none added; 0 for null. A special token's string counts as that token."""
+    """The tokens of each whole text, with none added; 0 for null.
+
+    A special token's string counts as that token in a ``tokenizers`` file, and as ordinary text in the other kinds.
+    """
     counter = SparkSession.active().sparkContext.broadcast(TokenCounter(rules))
     return map_texts(text, lambda texts: counter.value.count(texts), "bigint")
 
