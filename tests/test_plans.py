@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_rows, deliver, frame_of, sql, tuples
 from tradelake.functions.calendar import in_arrival_window
@@ -18,6 +19,7 @@ from tradelake.queries.catalog import QUERIES
 from tradelake.queries.runs_sql import ACCEPT_TRADES
 from tradelake.queries.snapshot import DUE_RUN, read_table, trial_lake
 from tradelake.schema import RAW, REJECTED, STAGED, VALID
+from tradelake.streaming.records import run_micro_batch
 
 
 @pytest.fixture
@@ -108,3 +110,27 @@ def test_reading_never_shuffles_the_book(lake, landing, landing_path, plan_of, n
     rebuild(lake, DUE_RUN.run_time)
     run(14)
     assert_bases_stay_in_place()
+
+
+def test_reading_shuffles_only_the_keys_of_the_newest_change(spark, odd, plan_of, no_automatic_broadcast):
+    lake = trial_lake(spark, odd, VALID)
+    for _ in range(3):
+        lake.add(VALID, read_table(spark, odd, VALID))
+        last_branch = plan_of(lake.read(VALID), "simple").rpartition("\n   +- ")[2]
+        assert "counterparty" in last_branch and not re.search("Exchange|Join", last_branch)
+
+
+def test_a_large_micro_batch_meets_each_table_once(spark, odd, plan_of, monkeypatch, no_automatic_broadcast):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df, "simple"))
+        write(writer, path)
+
+    monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    lake = trial_lake(spark, odd, STAGED, VALID, REJECTED)
+    run_micro_batch(lake, read_table(spark, odd, RAW), DUE_RUN.run_time)
+    staging = plans[0]
+    assert "RLIKE" in staging and staging.count("Join") == 1 and staging.count("Exchange") == 2
+    assert not any("LeftSemi" in plan for plan in plans)

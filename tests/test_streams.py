@@ -14,8 +14,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, deliver, sql, stopping_at, tuples, write_table
+from tests.support import assert_same_rows, deliver, sql, stopping_at, tuples, write_snapshot, write_table
 from tradelake.functions.rules import reason_code
+from tradelake.operators import hot_keys, upsert
 from tradelake.plans.deliveries import upload
 from tradelake.plans.gate import RunFailedError
 from tradelake.plans.load import load_window
@@ -83,6 +84,36 @@ def test_micro_batch_runs_supersede_correct_and_ignore_resends(spark, lake, tmp_
     )
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_staged_delivery_that_wins_is_judged_and_keeps_its_stamp(spark, tmp_path, monkeypatch, is_large):
+    before, now, maturity = datetime(2026, 8, 6), DRAIN.run_time, date(2027, 1, 1)
+
+    def stored(trade_id, day, matures=maturity):
+        return trade_id, 1, "stored", 1, "USD", matures, date(2026, 8, 1), date(2026, 8, day), before
+
+    def sent(trade_id, day, version="1", counterparty="sent"):
+        return trade_id, version, counterparty, "1", "USD", str(maturity), "2026-08-01", date(2026, 8, day)
+
+    if is_large:
+        monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
+        monkeypatch.setattr(hot_keys, "MIN_SLICE_ROWS", 1)
+    staged = [stored(name, 5) for name in ("older", "equal", "newer", "unsent", "copied", "copied", "twice")]
+    raw = [sent("older", 4), sent("equal", 5, counterparty="stored"), sent("newer", 6), sent("newer", 6, "2")]
+    tables = {STAGED: [*staged, stored("twice", 3, None)], RAW: [*raw, sent("copied", 6), sent("twice", 4)]}
+    snapshot = write_snapshot(tmp_path, tables)
+    lake = trial_lake(spark, snapshot, STAGED, VALID, REJECTED)
+    booked = [(name, 1, "stored") for name in ("older", "equal", "twice")]
+    booked += [("newer", 2, "sent"), ("copied", 1, "sent")]
+    refused = [("twice", 1, "stored"), ("newer", 1, "sent")]
+    kept = [(*row, before if "stored" in row else now) for row in [*booked, *refused, ("unsent", 1, "stored")]]
+    shown = "trade_id", "version", "counterparty"
+    for _ in range(2):
+        records.run_micro_batch(lake, read_table(spark, snapshot, RAW), now)
+        assert_same_rows(tuples(lake.read(VALID), *shown), booked)
+        assert_same_rows(tuples(lake.read(REJECTED), *shown), refused)
+        assert_same_rows(tuples(lake.read(STAGED), *shown, "last_updated_date"), kept)
+
+
 def test_micro_batch_runs_lose_no_trade_or_rejection_and_lower_no_version(spark, odd):
     rows = tuples(stream_micro_batch_runs(spark, odd), "layer", "trade_id", "version")
     book = [(trade, version) for layer, trade, version in rows if layer == "valid"]

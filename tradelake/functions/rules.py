@@ -44,15 +44,17 @@ def is_active_on(today: date) -> Column:
 
 def rejection_reason(existing_version: Column) -> Column:
     """The code and details of the first rule that a record breaks; null if it breaks none."""
-    too_early = F.format_string(
-        f"{MATURITY_BEFORE_EXECUTION}: maturity_date (%s) < execution_date (%s)",
-        F.col("maturity_date").cast("string"),
-        F.col("execution_date").cast("string"),
+
+    def shown(label: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{label} ("), value.cast("string"), F.lit(")"))
+
+    too_early = F.concat(
+        shown(f"{MATURITY_BEFORE_EXECUTION}: maturity_date", F.col("maturity_date")),
+        shown(" < execution_date", F.col("execution_date")),
     )
-    stale = F.format_string(
-        f"{STALE_VERSION}: incoming version (%s) < existing version (%s)",
-        F.col("version").cast("string"),
-        existing_version.cast("string"),
+    stale = F.concat(
+        shown(f"{STALE_VERSION}: incoming version", F.col("version")),
+        shown(" < existing version", existing_version),
     )
     return (
         F.when(has_no_maturity(), f"{INVALID_MATURITY_DATE}: NULL or unparseable date")

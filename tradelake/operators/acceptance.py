@@ -29,9 +29,10 @@ def winners(staged: DataFrame, book: DataFrame, *tie_break: Column, rows: int |
     return highest_well_dated(staged, *tie_break).join(held, is_behind, "left_anti")
 
 
-def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int, book_rows: int | None = None) -> DataFrame:
     """``trade_id`` and ``book_version`` for at least the trades of a batch."""
-    return trades_of_batch(book, batch, batch_rows).select("trade_id", F.col("version").alias("book_version"))
+    held = trades_of_batch(book, batch, batch_rows, book_rows)
+    return held.select("trade_id", F.col("version").alias("book_version"))
 
 
 def expiries(book: DataFrame, today: date) -> DataFrame:

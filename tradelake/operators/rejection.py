@@ -13,7 +13,9 @@ from tradelake.operators.hot_keys import HotKeys
 SLICE_KEY = ("trade_id", "salt")
 
 
-def with_existing_version(staged: DataFrame, book: DataFrame, by_run: bool = False) -> DataFrame:
+def with_existing_version(
+    staged: DataFrame, book: DataFrame, by_run: bool = False, book_rows: int | None = None
+) -> DataFrame:
     """Add ``existing_version``: what the book holds for the trade once these records have been accepted.
 
     So a version is stale even if its successor came in the same batch, and it does not matter whether
@@ -21,13 +23,14 @@ def with_existing_version(staged: DataFrame, book: DataFrame, by_run: bool = Fal
     the runs up to their own, and ``final_version`` is what the book holds after all of them.
 
     The records are shuffled once. A runaway trade is cut into slices by version, and every slice is given
-    the trade's best offer as a helper row without a version of its own.
+    the trade's best offer as a helper row without a version of its own. A caller that knows roughly how large
+    the book is passes ``book_rows``, which can save a join and never changes the result.
     """
     hot = HotKeys(staged, ["trade_id"])
     records = staged.withColumn("offer", F.when(is_well_dated(), F.col("version")))
     hot_trades = hot.marked(records).where("is_hot").groupBy("trade_id", *(["run_date"] if by_run else []))
     helpers = hot.copied(hot_trades.agg(F.max("offer").alias("offer")))
-    held = hot.copied(book_versions(book, staged, hot.row_count))
+    held = hot.copied(book_versions(book, staged, hot.row_count, book_rows))
 
     in_slice = Window.partitionBy(*SLICE_KEY)
     spans = {"existing_version": in_slice}

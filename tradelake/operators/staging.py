@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.calendar import wall_clock
@@ -68,12 +68,24 @@ def stage_records(raw: DataFrame, today: date) -> DataFrame:
     return latest_deliveries(clean_batches(raw, today))
 
 
-def later_than_stored(records: DataFrame, staged: DataFrame) -> DataFrame:
-    """The records that are new, or a later delivery than the staged row of their version."""
-    precedence = f"struct({', '.join(DELIVERY_PRECEDENCE)})"
-    stored = staged.selectExpr("trade_id AS stored_id", "version AS stored_version", f"{precedence} AS stored")
-    is_no_news = F.expr(f"trade_id = stored_id AND version = stored_version AND {precedence} <= stored")
-    return records.join(stored, is_no_news, "left_anti")
+def later_than_stored(records: DataFrame, staged: DataFrame, else_stored: bool = False) -> DataFrame:
+    """The records that are new, or a later delivery than the staged row of their version.
+
+    With ``else_stored``, that staged row stands in for each of the others, so every version has its winning delivery.
+    """
+
+    def precedence(prefix: str = "") -> Column:
+        return F.struct(*(F.col(prefix + name).alias(name) for name in DELIVERY_PRECEDENCE))
+
+    stored = staged.toDF(*(f"stored_{name}" for name in staged.columns))
+    same_version = F.expr("trade_id = stored_trade_id AND version = stored_version")
+    if not else_stored:
+        return records.join(stored, same_version & (precedence() <= precedence("stored_")), "left_anti")
+    # Adopted data may hold a version more than once. Its rows stay or go together.
+    latest = F.max(precedence("stored_")).over(Window.partitionBy("stored_trade_id", "stored_version"))
+    is_no_news = same_version & (precedence() <= F.col("latest_stored"))
+    winning = (f"IF(stored_trade_id IS NULL, {name}, stored_{name}) AS {name}" for name in records.columns)
+    return records.join(stored.withColumn("latest_stored", latest), is_no_news, "left").selectExpr(*winning)
 
 
 def stamped(records: DataFrame, run_time: datetime) -> DataFrame:

@@ -84,6 +84,15 @@ class Lake:
         manifest = self._manifest()
         return [self._read(table, manifest) for table in tables]
 
+    def stored_rows(self, table: Table) -> int:
+        """How many rows the table's files hold, replaced ones included. No column is read to find that."""
+        manifest = self._manifest()
+        if table.name not in manifest.bases:
+            return 0
+        rows = read_parquet(self.spark, table, manifest.bases[table.name]).count()
+        folders = manifest.changes.get(table.name)
+        return rows + self._read_changes(table, folders).count() if folders else rows
+
     def state_of(self, table: Table) -> str | None:
         """A text that changes whenever the table does; None if nothing has been written to it."""
         manifest = self._manifest()
@@ -243,14 +252,21 @@ class Lake:
     def _with_changes(
         self, table: Table, stored: DataFrame, folders: Sequence[str], narrow: Narrowing = _everything
     ) -> DataFrame:
+        """Nothing replaces the rows of the newest folder, so only their keys are shuffled."""
+
+        def changes_in(some: Sequence[str]) -> DataFrame:
+            return narrow(self._read_changes(table, some))
+
         if not folders:
             return stored
-        changes = narrow(self._read_changes(table, folders))
         if not table.key:
-            return stored.unionByName(changes.drop("change"))
-        if len(folders) == 1:
-            return upsert(stored, changes.drop("change"), table.key)
-        return upsert_in_order(stored, changes, table.key, "change")
+            return stored.unionByName(changes_in(folders).drop("change"))
+        *earlier, newest = folders
+        if len(earlier) > 1:
+            stored = upsert_in_order(stored, changes_in(earlier), table.key, "change")
+        elif earlier:
+            stored = upsert(stored, changes_in(earlier).drop("change"), table.key)
+        return upsert(stored, changes_in([newest]).drop("change"), table.key)
 
     def _read_changes(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """One scan for each parent folder. There are several once a layer has moved, or after ``start_from``."""

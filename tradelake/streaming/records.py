@@ -17,7 +17,7 @@ from tradelake.functions.rules import status_on
 from tradelake.operators.acceptance import expiries, winners
 from tradelake.operators.hot_keys import first_per_key
 from tradelake.operators.rejection import SLICE_KEY, is_refused, refused, with_existing_version
-from tradelake.operators.staging import later_than_stored, latest_first, stage_records, stamped
+from tradelake.operators.staging import clean_batches, later_than_stored, latest_first, stage_records, stamped
 from tradelake.operators.upsert import is_small, narrowed_to, trades_of_batch
 from tradelake.reports.layers import status_counts
 from tradelake.schema import LEADING_VERSIONS, RECORD_COLUMNS, REJECTED, STAGED, STATUS_COUNTS, VALID, Table
@@ -34,13 +34,7 @@ Changes = dict[Table, DataFrame]
 
 def start_staging(raw: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Keep the staged table at the latest delivery of every trade version in a stream of raw records."""
-
-    def apply_batch(batch: DataFrame) -> None:
-        run_time = options.clock(lake.spark)
-        with materialized(stage_records(batch, run_time.date())) as records:
-            _stage(lake, records, records.count(), run_time)
-
-    return start("staging", raw, lake, apply_batch, options)
+    return start("staging", raw, lake, lambda batch: _stage(lake, batch, options.clock(lake.spark)), options)
 
 
 def start_accepting(staged: DataFrame, lake: Lake, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -84,14 +78,11 @@ def run_micro_batch(lake: Lake, raw: DataFrame, run_time: datetime) -> None:
     """Take raw records through to the book, publishing all tables together.
 
     For every version in the batch, the staged table's winning delivery is judged. That may be one that was
-    staged earlier, which does not prove that it has been judged.
+    staged earlier, which does not prove that it has been judged. Such a row is written again as it is, so that
+    the rows just staged are exactly those to judge, and the table need not be searched a second time.
     """
-    with lake.transaction(), materialized(stage_records(raw, run_time.date())) as records:
-        batch_rows = records.count()
-        _stage(lake, records, batch_rows, run_time)
-        staged = _read_for(lake, STAGED, records, batch_rows).join(records, list(STAGED.key), "left_semi")
-        with materialized(staged) as winning:
-            _judge(lake, winning, run_time)
+    with lake.transaction():
+        _judge(lake, _stage(lake, raw, run_time, else_stored=True), run_time)
 
 
 def expire_once_a_day(lake: Lake, run_time: datetime) -> Changes:
@@ -141,8 +132,11 @@ def _read_for(lake: Lake, table: Table, batch: DataFrame, batch_rows: int) -> Da
     return lake.read(table)
 
 
-def _stage(lake: Lake, records: DataFrame, batch_rows: int, run_time: datetime) -> None:
-    lake.add(STAGED, stamped(later_than_stored(records, _read_for(lake, STAGED, records, batch_rows)), run_time))
+def _stage(lake: Lake, raw: DataFrame, run_time: datetime, else_stored: bool = False) -> DataFrame:
+    """Returns the rows written. One shuffle of the batch serves both to deduplicate it and to meet the table."""
+    today = run_time.date()
+    staged = _read_for(lake, STAGED, clean_batches(raw, today), raw.count())
+    return lake.add(STAGED, later_than_stored(stamped(stage_records(raw, today), run_time), staged, else_stored))
 
 
 def _judge(lake: Lake, staged: DataFrame, run_time: datetime) -> Changes:
@@ -161,16 +155,18 @@ def _reject(lake: Lake, staged: DataFrame, run_time: datetime) -> Changes:
     """Judge the batch together with each of its trades' leading version so far. Stores the new leaders too."""
     batch_rows = staged.count()
     leading, book = (_read_for(lake, table, staged, batch_rows) for table in (LEADING_VERSIONS, VALID))
+    book_rows = None if is_small(batch_rows) else lake.stored_rows(VALID)
     with (
         materialized(trades_of_batch(leading, staged, batch_rows)) as leaders,
-        materialized(_judged(staged, leaders, book)) as judged,
+        materialized(_judged(staged, leaders, book, book_rows)) as judged,
     ):
         new_leaders = judged.where(F.col("is_arrival") & ~is_refused())
         return lake.add_together({REJECTED: stamped(refused(judged), run_time), LEADING_VERSIONS: new_leaders})
 
 
-def _judged(staged: DataFrame, leaders: DataFrame, book: DataFrame) -> DataFrame:
+def _judged(staged: DataFrame, leaders: DataFrame, book: DataFrame, book_rows: int | None) -> DataFrame:
     """A version that came several times keeps its latest accepted and its latest refused delivery."""
     contenders = staged.selectExpr(*RECORD_COLUMNS, "true AS is_arrival").union(leaders.selectExpr("*", "false"))
-    judged = with_existing_version(contenders, book).withColumn("is_refused", is_refused())
-    return first_per_key(judged, [*SLICE_KEY, "version", "is_refused"], [F.desc("is_arrival"), *latest_first()])
+    judged = with_existing_version(contenders, book, book_rows=book_rows).withColumn("is_refused", is_refused())
+    kept = first_per_key(judged, [*SLICE_KEY, "version", "is_refused"], [F.desc("is_arrival"), *latest_first()])
+    return kept.drop("salt", "is_refused")
