@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -9,11 +10,13 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_same_rows, deliver, frame_of, sql, tuples
 from tradelake.functions.calendar import in_arrival_window
 from tradelake.operators import hot_keys, upsert
+from tradelake.operators.quality import quality_report
 from tradelake.operators.rejection import with_existing_version
 from tradelake.operators.staging import stage_records
+from tradelake.plans import gate
 from tradelake.plans.daily import run_day
 from tradelake.plans.recovery import rebuild
-from tradelake.plans.stages import accept_window
+from tradelake.plans.stages import accept_window, process_window
 from tradelake.plans.upkeep import compact
 from tradelake.queries.catalog import QUERIES
 from tradelake.queries.runs_sql import ACCEPT_TRADES
@@ -134,3 +137,47 @@ def test_a_large_micro_batch_meets_each_table_once(spark, odd, plan_of, monkeypa
     staging = plans[0]
     assert "RLIKE" in staging and staging.count("Join") == 1 and staging.count("Exchange") == 2
     assert not any("LeftSemi" in plan for plan in plans)
+
+
+def test_a_large_day_meets_an_adopted_book_once(spark, odd, plan_of, monkeypatch, no_automatic_broadcast):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df, "simple"))
+        write(writer, path)
+
+    as_small, as_large = (trial_lake(spark, odd, RAW, STAGED, VALID, REJECTED) for _ in range(2))
+    process_window(as_small, DUE_RUN)
+    monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    process_window(as_large, DUE_RUN)
+    assert any("book_version" in plan for plan in plans) and not any("LeftSemi" in plan for plan in plans)
+    for table in (VALID, REJECTED):
+        assert_same_rows(tuples(as_large.read(table)), tuples(as_small.read(table)))
+
+
+def test_a_whole_book_judges_null_and_repeated_ids_as_a_narrowed_one_does(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "SMALL_BATCH_ROWS", 0)
+    ids, days = ["A", "A", None, "B", ""], [DUE_RUN.today] * 5
+    staged = frame_of(spark, trade_id=ids, version=[2, 2, 1, None, 1], maturity_date=days, execution_date=days)
+    book = frame_of(spark, trade_id=[*ids, "C"], version=[1, 3, 9, 1, None, 1])
+    expected = [("A", 2), ("A", 3)] * 2 + [(None, 1), ("", 1)]
+    for has_buckets in (True, False):
+        judged = with_existing_version(staged, book, has_buckets=has_buckets)
+        assert_same_rows(tuples(judged, "trade_id", "existing_version"), expected)
+
+
+def test_the_gate_reads_the_book_once_and_joins_no_table_without_nulls(spark, odd, plan_of, monkeypatch):
+    reports = []
+
+    def note_and_report(read):
+        reports.append(plan_of(quality_report(read), "simple"))
+        return quality_report(read)
+
+    lake = trial_lake(spark, odd, STAGED, VALID, REJECTED)
+    lake.add_together({table: read_table(spark, odd, table) for table in (STAGED, VALID, REJECTED)})
+    monkeypatch.setattr(gate, "quality_report", note_and_report)
+    with suppress(gate.QualityGateError):
+        gate.enforce_quality(lake)
+    assert reports[0].count("FileScan") == plan_of(lake.read(VALID), "simple").count("FileScan")
+    assert reports[0].count("LeftAnti") == 1

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, sql, tuples, write_snapshot
 from tradelake.plans.gate import QualityGateError, enforce_quality
 from tradelake.queries.monitoring import quality_gate
 from tradelake.queries.monitoring_sql import QUALITY_GATE
-from tradelake.queries.snapshot import trial_lake
+from tradelake.queries.snapshot import read_table, trial_lake
 from tradelake.schema import REJECTED, STAGED, VALID
 
 
@@ -31,3 +31,32 @@ def test_all_nine_checks_can_fail_together(spark, tmp_path):
     with pytest.raises(QualityGateError) as gate:
         enforce_quality(trial_lake(spark, snapshot, *broken))
     assert len(gate.value.failed) == 9
+
+
+def test_the_gate_counts_the_faults_that_changes_leave_or_bring(spark, tmp_path):
+    day, stamp, one = date(2026, 8, 14), datetime(2026, 8, 15), Decimal(1)
+
+    def booked(trade_id, currency):
+        return trade_id, one, "CP_001", one, currency, day, day, "ACTIVE", day, stamp
+
+    def refused(trade_id, reason):
+        return trade_id, one, "CP_001", one, "USD", None, day, day, reason, stamp
+
+    book = [booked("mended", "usd"), booked("left", "eur"), booked(None, "eur")] * 2
+    bases = write_snapshot(tmp_path / "bases", {VALID: book, REJECTED: [refused("mended", None)]})
+    changes = {
+        STAGED: [("A", *(None,) * 8)],
+        VALID: [booked("mended", "USD"), booked("new", ""), booked(None, "USD")],
+        REJECTED: [refused("mended", "STALE_VERSION")],
+    }
+    lake, changed = trial_lake(spark, bases, *changes), write_snapshot(tmp_path / "changes", changes)
+    lake.add_together({table: read_table(spark, changed, table) for table in changes})
+
+    with pytest.raises(QualityGateError) as gate:
+        enforce_quality(lake)
+    assert [result[:5] for result in gate.value.failed] == [
+        ("accepted_values", "valid_trades", "currency", 2, 5),
+        ("not_null", "stg_trades", "version", 1, 1),
+        ("not_null", "valid_trades", "trade_id", 3, 3),
+        ("unique", "valid_trades", "trade_id", 1, 2),
+    ]

@@ -29,9 +29,11 @@ def winners(staged: DataFrame, book: DataFrame, *tie_break: Column, rows: int |
     return highest_well_dated(staged, *tie_break).join(held, is_behind, "left_anti")
 
 
-def book_versions(book: DataFrame, batch: DataFrame, batch_rows: int, book_rows: int | None = None) -> DataFrame:
+def book_versions(
+    book: DataFrame, batch: DataFrame, batch_rows: int, book_rows: int | None = None, has_buckets: bool = True
+) -> DataFrame:
     """``trade_id`` and ``book_version`` for at least the trades of a batch."""
-    held = trades_of_batch(book, batch, batch_rows, book_rows)
+    held = trades_of_batch(book, batch, batch_rows, book_rows, has_buckets)
     return held.select("trade_id", F.col("version").alias("book_version"))
 
 

@@ -30,6 +30,10 @@ class Check:
         value = F.col(self.column)
         return value.isNull() if self.name == NOT_NULL else ~value.isin(*self.accepted)
 
+    def is_suspect(self) -> Column:
+        """Whether a row's value has to be counted: it is broken, or it could turn out to be repeated."""
+        return F.col(self.column).isNotNull() if self.name == UNIQUE else self.is_broken()
+
 
 CHECKS = (
     Check(NOT_NULL, STAGED, "trade_id"),
@@ -49,14 +53,12 @@ _LABELS = ["check_name", "table_name", "column_name"]
 def failing_values(read: Callable[[Table], DataFrame], checks: Sequence[Check] = CHECKS) -> DataFrame:
     """Every value that fails a check, as text, with the number of rows that hold it.
 
-    All row-by-row checks of a table share one filtered scan.
+    All checks of a table share one filtered scan and one count.
     """
-    row_checks = [check for check in checks if check.name != UNIQUE]
     parts = [
-        _broken_rows(read(table), [check for check in row_checks if check.table is table])
-        for table in dict.fromkeys(check.table for check in row_checks)
+        _broken_rows(read(table), [check for check in checks if check.table is table])
+        for table in dict.fromkeys(check.table for check in checks)
     ]
-    parts += [_repeated_values(read(check.table), check) for check in checks if check.name == UNIQUE]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -76,20 +78,28 @@ def quality_report(read: Callable[[Table], DataFrame], checks: Sequence[Check] =
     )
 
 
+def suspect_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """At least the rows that fail one of the checks."""
+    return rows.where(reduce(lambda left, right: left | right, (check.is_suspect() for check in checks)))
+
+
 def _labels(check: Check) -> list[Column]:
     return [F.lit(text).alias(label) for label, text in zip(_LABELS, (check.name, check.table.name, check.column))]
 
 
-def _finding(check: Check) -> list[Column]:
-    return [*_labels(check), F.col(check.column).cast("string").alias("failing_value")]
+def _finding(check: Check, check_no: int) -> list[Column]:
+    return [F.when(check.is_suspect(), cell) for cell in (check_no, F.col(check.column).cast("string"))]
 
 
 def _broken_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    broken = rows.where(reduce(lambda left, right: left | right, (check.is_broken() for check in checks)))
-    findings = F.array_compact(F.array(*(F.when(check.is_broken(), F.struct(*_finding(check))) for check in checks)))
-    return broken.select(F.inline(findings)).groupBy(*_LABELS, "failing_value").agg(F.count("*").alias("row_count"))
+    """Checks go by number until their values are counted, which keeps the shuffled rows narrow."""
+    cells = (cell for check_no, check in enumerate(checks) for cell in _finding(check, check_no))
+    findings = suspect_rows(rows, checks).select(F.stack(F.lit(len(checks)), *cells).alias("check_no", "failing_value"))
+    counts = findings.where("check_no IS NOT NULL").groupBy(*findings.columns).agg(F.count("*").alias("row_count"))
+    labels = F.array(*(F.struct(*_labels(check)) for check in checks))[F.col("check_no")]
+    return _repeated_values(counts.withColumn("labels", labels).select("labels.*", "failing_value", "row_count"))
 
 
-def _repeated_values(rows: DataFrame, check: Check) -> DataFrame:
-    counts = rows.where(F.col(check.column).isNotNull()).groupBy(check.column).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1).select(*_finding(check), "row_count")
+def _repeated_values(counts: DataFrame) -> DataFrame:
+    """Of the values counted for a unique check, only the repeated ones fail. Those of other checks all stay."""
+    return counts.where((F.col("check_name") != UNIQUE) | (F.col("row_count") > 1))

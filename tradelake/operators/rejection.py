@@ -14,7 +14,7 @@ SLICE_KEY = ("trade_id", "salt")
 
 
 def with_existing_version(
-    staged: DataFrame, book: DataFrame, by_run: bool = False, book_rows: int | None = None
+    staged: DataFrame, book: DataFrame, by_run: bool = False, book_rows: int | None = None, has_buckets: bool = True
 ) -> DataFrame:
     """Add ``existing_version``: what the book holds for the trade once these records have been accepted.
 
@@ -24,13 +24,14 @@ def with_existing_version(
 
     The records are shuffled once. A runaway trade is cut into slices by version, and every slice is given
     the trade's best offer as a helper row without a version of its own. A caller that knows roughly how large
-    the book is passes ``book_rows``, which can save a join and never changes the result.
+    the book is passes ``book_rows``, and one that knows its layout ``has_buckets``. Either can save a join and a
+    scan of the records, and neither changes the result.
     """
     hot = HotKeys(staged, ["trade_id"])
     records = staged.withColumn("offer", F.when(is_well_dated(), F.col("version")))
     hot_trades = hot.marked(records).where("is_hot").groupBy("trade_id", *(["run_date"] if by_run else []))
     helpers = hot.copied(hot_trades.agg(F.max("offer").alias("offer")))
-    held = hot.copied(book_versions(book, staged, hot.row_count, book_rows))
+    held = hot.copied(book_versions(book, staged, hot.row_count, book_rows, has_buckets))
 
     in_slice = Window.partitionBy(*SLICE_KEY)
     spans = {"existing_version": in_slice}

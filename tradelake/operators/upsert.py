@@ -27,14 +27,17 @@ def narrowed_to(stored: DataFrame, small_batch: DataFrame, key: Sequence[str]) -
     return stored.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")
 
 
-def trades_of_batch(stored: DataFrame, batch: DataFrame, batch_rows: int, stored_rows: int | None = None) -> DataFrame:
+def trades_of_batch(
+    stored: DataFrame, batch: DataFrame, batch_rows: int, stored_rows: int | None = None, has_buckets: bool = True
+) -> DataFrame:
     """At least the stored rows of the trades in a batch of any size. A bucketed table can stay in place.
 
     A table known to be no larger than a large batch is kept whole: narrowing would shuffle more rows than it drops.
+    So is a table known to have no buckets, since all of it would be shuffled just to narrow it.
     """
     if is_small(batch_rows):
         return narrowed_to(stored, batch, ["trade_id"])
-    if stored_rows is not None and stored_rows <= batch_rows:
+    if not has_buckets or (stored_rows is not None and stored_rows <= batch_rows):
         return stored
     return stored.join(batch.select("trade_id").distinct(), "trade_id", "left_semi")
 

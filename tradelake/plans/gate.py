@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
-from tradelake.operators.quality import quality_report
+from tradelake.operators.quality import CHECKS, NOT_NULL, quality_report, suspect_rows
+from tradelake.schema import Table
 from tradelake.sources.lake import Lake
+from tradelake.sources.parquet import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +29,7 @@ class QualityGateError(RunFailedError):
 
 def enforce_quality(lake: Lake) -> list[Row]:
     """Evaluate and log all checks, then raise ``QualityGateError`` if any failed. No table is changed."""
-    results = sorted(quality_report(lake.read).collect())
+    results = sorted(quality_report(partial(_rows_to_check, lake)).collect())
     for result in results:
         log.log(logging.INFO if result.passed else logging.WARNING, "check %s", _describe(result))
     if failed := [result for result in results if not result.passed]:
@@ -34,6 +37,19 @@ def enforce_quality(lake: Lake) -> list[Row]:
     return results
 
 
+def _rows_to_check(lake: Lake, table: Table) -> DataFrame:
+    """The table, or no rows if it is only checked for nulls and holds none.
+
+    Applying a table's changes reads and shuffles all their keys, while Parquet's statistics rule out nulls without
+    reading a row. The trial read may also show a null that a change has replaced, so it can only clear a table.
+    """
+    checks = [check for check in CHECKS if check.table is table]
+    only_nulls_fail = all(check.name == NOT_NULL for check in checks)
+    if only_nulls_fail and lake.read(table, partial(suspect_rows, checks=checks)).isEmpty():
+        return empty_table(lake.spark, table)
+    return lake.read(table)
+
+
 def _describe(result: Row) -> str:
     verdict = "passed" if result.passed else f"{result.failures} failures in {result.failing_rows} rows"
     return f"{result.check_name} on {result.table_name}.{result.column_name}: {verdict}"

@@ -48,10 +48,12 @@ def process_window(lake: Lake, run: Run) -> None:
 
 def judge_records(lake: Lake, records: DataFrame, run_time: datetime) -> None:
     """Update the book and the rejected table from staged records, joining them to the book only once."""
-    with lake.transaction(), materialized(with_existing_version(records, lake.read(VALID))) as judged:
-        accepted = stamped(judged.where(~is_refused()), run_time)
-        changes = book_changes(accepted, accepted, lake.read(VALID), run_time.date())
-        lake.add_together({VALID: changes, REJECTED: stamped(refused(judged), run_time)})
+    with lake.transaction():
+        book = lake.read(VALID)
+        with materialized(with_existing_version(records, book, has_buckets=lake.has_buckets(VALID))) as judged:
+            accepted = stamped(judged.where(~is_refused()), run_time)
+            changes = book_changes(accepted, accepted, book, run_time.date())
+            lake.add_together({VALID: changes, REJECTED: stamped(refused(judged), run_time)})
 
 
 def expire_matured(lake: Lake, today: date) -> DataFrame:

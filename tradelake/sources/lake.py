@@ -93,6 +93,10 @@ class Lake:
         folders = manifest.changes.get(table.name)
         return rows + self._read_changes(table, folders).count() if folders else rows
 
+    def has_buckets(self, table: Table) -> bool:
+        """Whether the table's present base is laid out by key. Adopted data is not, until it is compacted."""
+        return table.name in self._manifest().buckets
+
     def state_of(self, table: Table) -> str | None:
         """A text that changes whenever the table does; None if nothing has been written to it."""
         manifest = self._manifest()
