@@ -75,6 +75,42 @@ def test_the_index_finds_every_damaged_notice_that_trying_all_places_does(spark)
     assert_same_rows(tuples(found), expected)
 
 
+def test_the_corpus_is_read_once_and_only_texts_that_can_match_are_kept(spark, tmp_path):
+    texts = ["All rights reserved.", "reserved all the rights", "all rights", "the terms of this license", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    read_again = license_report(spark, str(tmp_path)).inputFiles()
+    assert not any("documents.parquet" in path for path in read_again)
+    kept = tuples(spark.read.parquet(*read_again), "doc_id", "candidate_text")
+    assert_same_rows(kept, enumerate([*texts[:2], None, None, None]))
+
+
+@pytest.mark.parametrize("further", [[], [Template("x", "Licence École"), Template("y", "licence école")]])
+def test_only_ascii_letters_match_in_either_case(spark, further):
+    # These look-alike notices are made up for the test.
+    texts = [
+        "Creative Commons Attribution-ShareAli\N{KELVIN SIGN}e",
+        "é CREATIVE COMMONS ATTRIBUTION-SHAREALIKE",
+        "under the MİT License",
+        "\N{KELVIN SIGN} UNDER a MIT LICENSE",
+        "LICENCE ÉCOLE",
+        "licence école",
+        "the the",
+        "",
+        None,
+    ]
+    templates = (*NOTICES, *further)
+    found = scan_licenses(documents(spark, texts), templates)
+    assert_same_rows(tuples(found, "doc_id", "n_words"), enumerate(len(words_of(text)) for text in texts))
+    assert_same_rows(tuples(found.selectExpr("doc_id", "inline(matches)")), every_alignment(texts, templates))
+
+
+def test_lowering_turns_only_the_kelvin_sign_into_ascii(spark):
+    beyond_ascii = [chr(code) for code in range(0x80, 0x110000) if not 0xD800 <= code <= 0xDFFF]
+    ((lowered,),) = tuples(documents(spark, [" ".join(beyond_ascii)]).selectExpr("lower(text)"))
+    pairs = zip(beyond_ascii, lowered.split(" "), strict=True)
+    assert [letter for letter, small in pairs if small.isascii()] == ["\N{KELVIN SIGN}"]
+
+
 def test_an_empty_table_has_no_matches(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
 

Split the corpus into words once, and more cheaply, in the licence scan

Symptom: The licence scan (license_report) took 459 CPU seconds per GB, nearly all in the JVM.
Evidence: Counting word frequencies cost as much as the scan itself (120 and 110 JVM seconds): both lowered every text with translate and split it with a pattern of ranges, the slowest steps when timed alone.
Fix: Split every text once, with the separators listed singly and lower wherever it gives the same matches; keep its template words in scratch space, and the text itself for the index only if it has all mandatory words of a template.
Effect: at 0.6 GB of input CPU 529 -> 193 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4746 -> 727 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.33 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 235 -> 165 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,8 @@ The index posts each template under its words of highest inverse document freque
 looks up only those words. Each posting says where its template would have to start; where two agree, the template
 is laid over the text, its mandatory key phrases are verified, and the rest is scored by the weight that matches.
 
-A first pass counts document frequencies and a second scans. Neither shuffles any text.
+The corpus is read once. That leaves in scratch space the template words of each text, to count document frequencies
+from, and for the index those texts that have all mandatory words of some template. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm.license_notices import FAMILIES, NOTICES, Template
+from tradelake.sources.scratch import materialize
 
 MIN_SCORE = 0.7
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The separators are listed one by one: Java looks such characters up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not re.match("[0-9a-z]", chr(code)))
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 class _Slot(NamedTuple):
@@ -41,9 +45,9 @@ class LicenseIndex:
     def __init__(self, docs: DataFrame, templates: Sequence[Template] = (*FAMILIES, *NOTICES)):
         """Weigh the templates' words by how few of all texts in ``docs`` have them."""
         self.templates = tuple(templates)
-        vocabulary = sorted({word for template in self.templates for word in _split(template.text)})
+        vocabulary = _vocabulary(self.templates)
         # No text has the empty word, so it can stand for the text itself.
-        present = F.array_append(F.array_intersect(words("text"), F.expr(f"array({_quoted(vocabulary)})")), "")
+        present = F.array_append(_among(_words_to_match("text", self.templates), vocabulary), "")
         counts = dict(docs.select(F.explode(present).alias("word")).groupBy("word").count().collect())
         rarity = {word: 1 + math.log((1 + counts.get("", 0)) / (1 + counts.get(word, 0))) for word in vocabulary}
         self._slots = [_slots(template, rarity) for template in self.templates]
@@ -60,7 +64,7 @@ class LicenseIndex:
             matches = F.filter(verified, lambda match: match["score"] >= min_score)
             return F.struct(F.size(text_words).cast("bigint").alias("n_words"), matches.alias("matches"))
 
-        return _once(words(text), scan_words)
+        return _once(_words_to_match(text, self.templates), scan_words)
 
     def _agreed(self, text_words: Column, min_score: float) -> Column:
         """The votes that two postings cast. A vote is ``start * number of templates + template``."""
@@ -93,7 +97,9 @@ class LicenseIndex:
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = (*FAMILIES, *NOTICES)) -> DataFrame:
     """``doc_id``, ``n_words`` and ``matches`` for every row, repeated ones too. See ``LicenseIndex.scan``."""
-    return docs.select("doc_id", F.inline(F.array(LicenseIndex(docs, templates).scan("text"))))
+    sifted = materialize(_sifted(docs, templates))
+    index = LicenseIndex(sifted.select(F.array_join("template_words", " ").alias("text")), templates)
+    return sifted.select("doc_id", "n_words", index.scan("candidate_text")["matches"].alias("matches"))
 
 
 def words(text: Column | str) -> Column:
@@ -102,11 +108,45 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
+def _words_to_match(text: Column | str, templates: Sequence[Template]) -> Column:
+    """Like ``words``, but a word that no template can have may differ in case.
+
+    ``lower`` is much faster than ``translate``, but also changes letters beyond ASCII. Of those, only the Kelvin sign
+    becomes plain ASCII, so in other texts ASCII templates cannot tell the difference.
+    """
+    if not all(template.text.isascii() for template in templates):
+        return words(text)
+    quickly = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.when(~F.contains(text, F.lit("\N{KELVIN SIGN}")), quickly).otherwise(words(text))
+
+
+def _sifted(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each row's ``n_words`` and distinct ``template_words``, and as ``candidate_text`` its text if that can match."""
+    keys = (_quoted([_split(template.text)[at] for at in sorted(_mandatory(template))]) for template in templates)
+    key_words = F.array(*(F.expr(f"array({key})") for key in keys))
+    can_match = F.exists(key_words, lambda key: F.forall(key, lambda word: F.array_contains("template_words", word)))
+    return (
+        docs.select("doc_id", "text", _words_to_match("text", templates).alias("words"))
+        .withColumn("n_words", F.size("words").cast("bigint"))
+        .withColumn("template_words", _among(F.col("words"), _vocabulary(templates)))
+        .select("doc_id", "n_words", "template_words", F.when(can_match, F.col("text")).alias("candidate_text"))
+    )
+
+
+def _vocabulary(templates: Sequence[Template]) -> list[str]:
+    return sorted({word for template in templates for word in _split(template.text)})
+
+
+def _among(text_words: Column, vocabulary: Sequence[str]) -> Column:
+    return F.array_intersect(text_words, F.expr(f"array({_quoted(vocabulary)})"))
+
+
 def _split(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
-def _slots(template: Template, rarity: dict[str, float]) -> list[_Slot]:
+def _mandatory(template: Template) -> set[int]:
+    """The positions of the words that every match has in place."""
     template_words, mandatory = _split(template.text), set()
     if len(template_words) < 2:
         raise ValueError(f"a template needs two words: {template.text!r}")
@@ -115,6 +155,11 @@ def _slots(template: Template, rarity: dict[str, float]) -> list[_Slot]:
         if not starts:
             raise ValueError(f"{' '.join(phrase)!r} is not in {template.text!r}")
         mandatory.update(range(starts[0], starts[0] + len(phrase)))
+    return mandatory
+
+
+def _slots(template: Template, rarity: dict[str, float]) -> list[_Slot]:
+    template_words, mandatory = _split(template.text), _mandatory(template)
     total = sum(map(rarity.get, template_words))
     return [_Slot(at, word, rarity[word] / total, at in mandatory) for at, word in enumerate(template_words)]
 
