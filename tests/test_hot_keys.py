@@ -1,5 +1,7 @@
 """Slicing a hot key changes where rows are computed, and never the result."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tradelake.operators import hot_keys, order_statistics, sequences, upsert
 from tradelake.operators.hot_keys import HotKeys
 from tradelake.operators.rejection import with_existing_version
 from tradelake.queries.catalog import QUERIES
+from tradelake.queries.snapshot import TODAY
+from tradelake.reports import reconciliation
 from tradelake.reports.history import audit_trail, field_changes
 
 SLICED_QUERIES = [
@@ -25,6 +29,7 @@ SLICED_QUERIES = [
     "duplicate_bookings",
     "notional_outliers",
     "trade_id_variants",
+    "redelivery_conflicts",
     "quarantine_bad_lines",
     "load_raw_trades",
     "stream_batch_totals",
@@ -73,6 +78,20 @@ def test_the_versions_of_one_trade_are_shared_among_tasks(spark, uncoalesced):
         assert sum(sizes) >= 239_999 and max(sizes) < sum(sizes) / 2
 
 
+def test_runaway_versions_are_not_gathered_to_find_their_conflicts(spark):
+    raw = spark.range(90_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'amended' WHEN 1 THEN 'copied' ELSE string(id) END AS trade_id",
+        "IF(id % 2 = 0, '1', ' 1.0') AS version",
+        "string(IF(id % 3 = 0, id, 1)) AS notional",
+        *(f"string(NULL) AS {name}" for name in ("counterparty", "currency", "maturity_date", "execution_date")),
+        "DATE'2026-08-14' AS etl_date",
+    )
+    with patch.object(reconciliation, "_ordinary_conflicts", wraps=reconciliation._ordinary_conflicts) as gather:
+        conflicts = reconciliation.conflicting_deliveries(raw, TODAY)
+    assert tuples(conflicts, "trade_id", "deliveries", "variants", "undecided") == [("amended", 30_000, 30_000, True)]
+    assert gather.call_args.args[0].count() == 30_000
+
+
 def test_the_median_search_narrows_down_among_close_amounts(spark, monkeypatch):
     monkeypatch.setattr(order_statistics, "CELLS_PER_PASS", 10)
     trades = spark.range(1001).selectExpr(

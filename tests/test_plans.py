@@ -59,6 +59,7 @@ def test_staging_reads_two_partitions_and_thins_copies_before_its_one_shuffle(sp
         ("trade_audit_trail", 1),
         ("amendment_field_changes", 1),
         ("version_sequence_faults", 1),
+        ("redelivery_conflicts", 1),
     ],
 )
 def test_row_level_reports_shuffle_at_most_once(spark, odd, plan_of, name, shuffles):

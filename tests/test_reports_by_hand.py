@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_same_rows, tuples, write_snapshot
+from tradelake.operators import hot_keys
 from tradelake.queries.catalog import QUERIES
 from tradelake.schema import LANDING_FILES, LANDING_LINES, RAW, REJECTED, STAGED, TRADE_FIELDS, VALID
 
@@ -220,6 +221,22 @@ def test_redelivery_conflicts(check):
     check("redelivery_conflicts", {RAW: rows}, "trade_id deliveries variants undecided", expected)
 
 
+@pytest.mark.parametrize("slice_rows", [hot_keys.MIN_SLICE_ROWS, 3, 1])
+def test_redelivery_conflicts_among_missing_keys_and_repeats(check, monkeypatch, slice_rows):
+    monkeypatch.setattr(hot_keys, "MIN_SLICE_ROWS", slice_rows)
+    rows = [(*(None,) * 7, day(1)), (*("",) * 7, day(2)), sent(2, trade_id=" ", version="x"), (None,) * 8]
+    rows += [raw("copies", 1, 1, matures=None)] * 4
+    rows += [raw("restored", 1, 1), raw("restored", 1, 1, notional=7), raw("restored", 1, 3), raw("restored", 1, 3)]
+    rows += [raw("case", 1, 1, currency="usd"), raw("case", 1, 1), raw("case", 2, 1)]
+    expected = [
+        ("UNKNOWN", 0, 3, 2, day(1), day(2), 0, 100, True),
+        ("restored", 1, 4, 2, day(1), day(3), 7, 100, False),
+        ("case", 1, 2, 2, day(1), day(1), 100, 100, True),
+    ]
+    columns = "trade_id version deliveries variants first_etl_date last_etl_date min_notional max_notional undecided"
+    check("redelivery_conflicts", {RAW: rows}, columns, expected)
+
+
 def test_unknown_id_losses(check):
     rows = [raw(None, 1, 2), raw(" ", 1, 2), raw("UNKNOWN", 1, 2, notional=99), raw("", 1, 1, notional=500)]
     expected = [(100, 2, True), (99, 1, False), (500, 1, False)]

Find redelivery conflicts with one shuffle of the records

Symptom: redelivery_conflicts shuffled 208 MB for 40 MB of input.
Evidence: Three groupings in a row each moved nearly every record (84, 56 and 68 MB), because most versions come once and were dropped only at the end.
Fix: Shuffle the records once by trade version and number their variants in a window; only runaway versions, found by counting keys first, keep the stepwise grouping that spreads them over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 412 s, shuffle 2.24 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.11 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 570 -> 352 MB; at 6 GB of input CPU 1480 -> 1381 s, shuffle 13.49 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 6.68 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 705 -> 315 MB; with hot keys, at 1 GB of input CPU 400 -> 450 s, shuffle 2.30 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 1.10 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 570 -> 352 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.rules import has_no_maturity, is_well_dated, matures_before_execution
-from tradelake.operators.hot_keys import salted_join
-from tradelake.operators.staging import clean_batches, latest_deliveries, stage_records
+from tradelake.operators.hot_keys import HotKeys, salted_join
+from tradelake.operators.staging import clean_batches, cleaned_fields, latest_deliveries, stage_records
 from tradelake.runs import Run
 from tradelake.schema import RECORD_COLUMNS, TERMS, UNKNOWN, VERSION_KEY
 
@@ -74,10 +74,41 @@ def stranded_versions(staged: DataFrame, book: DataFrame, rejected: DataFrame, r
 
 def conflicting_deliveries(raw: DataFrame, today: date) -> DataFrame:
     """The trade versions delivered with differing terms. They are ``undecided`` if even the latest batch disagrees."""
-    variants = (
-        clean_batches(raw, today)
-        .groupBy(*VERSION_KEY, *TERMS)
-        .agg(F.count("*").alias("copies"), F.min("etl_date").alias("first_sent"), F.max("etl_date").alias("last_sent"))
+    # Rows are told apart by their key alone, so that the terms of each are cleaned only once.
+    key = {f"cleaned_{name}": cleaned_fields(today)[name] for name in VERSION_KEY}
+    keyed = raw.where("etl_date IS NOT NULL").withColumns(key)
+    marked = HotKeys(keyed, list(key)).marked(keyed)
+    ordinary = _ordinary_conflicts(clean_batches(marked.where("NOT is_hot"), today))
+    return ordinary.unionByName(_runaway_conflicts(clean_batches(marked.where("is_hot"), today)))
+
+
+def _ordinary_conflicts(records: DataFrame) -> DataFrame:
+    """One shuffle brings each version's records together. Most came only once, so grouping first would save little."""
+    by_terms = Window.partitionBy(*VERSION_KEY).orderBy(*TERMS)
+    whole_version = by_terms.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    redelivered = records.withColumns(
+        {
+            "variant_no": F.dense_rank().over(by_terms),
+            "deliveries": F.count("*").over(whole_version),
+            "last_sent": F.max("etl_date").over(whole_version),
+        }
+    ).where("deliveries > 1")
+    latest_variant = F.when(F.col("etl_date") == F.col("last_sent"), F.col("variant_no"))
+    versions = redelivered.groupBy(*VERSION_KEY, "deliveries").agg(
+        F.max("variant_no").cast("bigint").alias("variants"),
+        F.min("etl_date").alias("first_etl_date"),
+        F.max("etl_date").alias("last_etl_date"),
+        F.min("notional").alias("min_notional"),
+        F.max("notional").alias("max_notional"),
+        (F.min(latest_variant) < F.max(latest_variant)).alias("undecided"),
+    )
+    return versions.where("variants > 1")
+
+
+def _runaway_conflicts(records: DataFrame) -> DataFrame:
+    """Summed up in steps, so that no task gets all records of a version, be they copies or all different."""
+    variants = records.groupBy(*VERSION_KEY, *TERMS).agg(
+        F.count("*").alias("copies"), F.min("etl_date").alias("first_sent"), F.max("etl_date").alias("last_sent")
     )
     by_last_batch = variants.groupBy(*VERSION_KEY, "last_sent").agg(
         F.sum("copies").alias("copies"),
